@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.terms import is_purchase, is_sip
 from fundlake.functions.dates import month_number, month_start
 from fundlake.functions.exact import decimals_to_double, exact, exact_sum, exact_sum_if
-from fundlake.operators.ordered import median_of_numbered, number_rows
+from fundlake.operators.ordered import median_of_numbered, number_in_groups
 from fundlake.operators.running import Groups, scan_groups
 from fundlake.operators.sampling import stratified_sample
 from fundlake.operators.screening import add_up
@@ -103,7 +103,7 @@ def audit_sample(transactions: DataFrame, one_in: int = 100, seed: int = 0) -> D
 def concentration(transactions: DataFrame) -> DataFrame:
     """How unevenly a fund's purchases fall on its investors: median stake, top-ten share and Herfindahl index."""
     stakes = transactions.where(is_purchase()).groupBy("amfi_code", "investor_id").agg(exact_sum("amount").alias("stake"))
-    ranked = number_rows(stakes, [F.desc("stake"), "investor_id"], "place", ["amfi_code"], "investors")
+    ranked = number_in_groups(stakes, ["amfi_code"], [F.desc("stake"), "investor_id"], "place", "investors")
     stake, purchases = F.col("stake").cast("double"), F.sum("stake").cast("double")
     return ranked.groupBy("amfi_code", "investors").agg(
         purchases.alias("purchases"),

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.analytics.returns import known_daily_returns
 from fundlake.analytics.terms import TRADING_DAYS_PER_YEAR, annual_deviation, fund_series
-from fundlake.functions.numbers import nav_ticks
+from fundlake.functions.numbers import nav_ticks, varies
 from fundlake.operators.joins import broadcast_if_small, join_null_safe
-from fundlake.operators.ordered import median_of_numbered, number_rows
+from fundlake.operators.ordered import median_of_numbered, number_in_groups
 
 MIN_RETURN_DAYS = 20
 
 
-def _varies(name: str) -> Column:
-    """Aggregate: whether the values differ. A computed variance can be above zero from rounding alone."""
-    return F.min(name) < F.max(name)
-
-
 def risk_metrics(prices: DataFrame, risk_free_rate: float = 0.06) -> DataFrame:
     """Annualized return, volatility and Sharpe ratio, and the edge and mean of the worst 5% of days."""
     ranked = known_daily_returns(prices).withColumns(
@@ -29,7 +24,7 @@ def risk_metrics(prices: DataFrame, risk_free_rate: float = 0.06) -> DataFrame:
     )
     tail = F.when(F.col("worst") <= F.ceil(F.col("return_days") / 20), F.col("daily_return"))
     annual_return = F.avg("daily_return") * TRADING_DAYS_PER_YEAR
-    volatility = F.when(_varies("daily_return"), annual_deviation(F.stddev("daily_return"))).otherwise(0.0)
+    volatility = F.when(varies("daily_return"), annual_deviation(F.stddev("daily_return"))).otherwise(0.0)
     return (
         ranked.where(F.col("return_days") >= MIN_RETURN_DAYS)
         .groupBy("amfi_code", "return_days")
@@ -69,7 +64,7 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
 def _ranked_among_peers(prices: DataFrame) -> DataFrame:
     """Daily returns numbered within their category and day, however many funds that is."""
     returns = known_daily_returns(prices, "category")
-    return number_rows(returns, ["daily_return", "amfi_code"], "place", ["category", "nav_date"], "funds")
+    return number_in_groups(returns, ["category", "nav_date"], ["daily_return", "amfi_code"], "place", "funds")
 
 
 def _median_returns(ranked: DataFrame) -> DataFrame:
@@ -96,8 +91,8 @@ def beta_to_category(prices: DataFrame) -> DataFrame:
         .groupBy("amfi_code", "category")
         .agg(
             F.count("*").alias("return_days"),
-            F.when(_varies(peers), F.try_divide(covariance, F.variance(peers))).alias("beta"),
-            F.when(_varies(peers) & _varies(own), correlation).alias("correlation"),
+            F.when(varies(peers), F.try_divide(covariance, F.variance(peers))).alias("beta"),
+            F.when(varies(peers) & varies(own), correlation).alias("correlation"),
             (F.avg(difference) * TRADING_DAYS_PER_YEAR).alias("excess_return"),
             annual_deviation(F.stddev(difference)).alias("tracking_error"),
         )

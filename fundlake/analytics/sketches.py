@@ -58,12 +58,12 @@ def heavy_investors(transactions: DataFrame, share: float = 0.001) -> DataFrame:
     partial = transactions.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("task")).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(investor_id, {counters})").alias("sketch")
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, a constant key gives no row where there is no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_transactions"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     return (
-        merged.where(F.col("total_transactions") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")), "total_transactions")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})")), "total_transactions")
         .where(F.col("count") >= 0.75 * share * F.col("total_transactions"))
         .toDF("investor_id", "approx_transactions", "total_transactions")
     )

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import join_null_safe
-from fundlake.operators.screening import REASON, accepted, count_matches, refused
+from fundlake.operators.screening import REASON, Rules, accepted, count_matches, refused, with_parsed, with_reason
 from fundlake.operators.selection import keep_first
 from fundlake.sources.feeds import POSITION, Feed
 
 
 class Cleaner(ABC):
-    """Cleans a feed in three steps: screen each row, keep the first copy of each key, repair what is left."""
+    """Cleans a feed in three steps: screen each row, keep the first copy of each key, repair what is left.
+
+    A feed's expressions never change and take hundreds of calls into the JVM to build, so subclasses cache them.
+    """
 
     feed: Feed
     keys: Sequence[str]
@@ -26,14 +29,29 @@ class Cleaner(ABC):
         """The name under which the clean feed is stored."""
         return f"clean_{self.feed.name}"
 
+    @property
     @abstractmethod
-    def screen(self, raw: DataFrame) -> DataFrame:
-        """Every raw row with typed values, and as `reason` the first rule it fails. Other columns stay."""
+    def parsed(self) -> Mapping[str, Column]:
+        """The typed values that replace raw text columns, null where the text is unusable."""
+
+    @property
+    @abstractmethod
+    def derived(self) -> Mapping[str, Column]:
+        """Cheap columns to set after parsing. Unlike the parsed ones, they cost nothing when not selected."""
+
+    @property
+    @abstractmethod
+    def rules(self) -> Rules:
+        """What a typed row is dropped for."""
 
     @abstractmethod
     def counters(self, raw: DataFrame) -> DataFrame:
         """One row with a column per audit counter. A rule counts only the rows that reached it."""
 
+    def screen(self, raw: DataFrame) -> DataFrame:
+        """Every raw row with typed values, and as `reason` the first rule it fails. Other columns stay."""
+        return with_reason(with_parsed(raw, self.parsed).withColumns(self.derived), self.rules)
+
     def first_copies(self, screened: DataFrame) -> DataFrame:
         """Per key, the accepted row that came first in the feed, with the number of accepted `copies`."""
         return keep_first(accepted(screened), self.keys, [POSITION], copies=F.count("*"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
 from fundlake.functions.dates import parse_date
-from fundlake.functions.numbers import parse_number, positive_or_null, round_nav
+from fundlake.functions.numbers import parse_number, round_nav
 from fundlake.functions.text import null_if_missing
-from fundlake.operators.screening import accepted, add_up, with_parsed, with_reason
+from fundlake.operators.screening import Rules, accepted, add_up, with_reason
 from fundlake.operators.selection import keep_first
 from fundlake.operators.series import fill_gaps
 from fundlake.sources.feeds import NAV_HISTORY, POSITION
@@ -27,23 +29,31 @@ class NavCleaner(Cleaner):
     keys = ("amfi_code", "nav_date")
     columns = ("amfi_code", "scheme_name", "nav_date", "nav")
 
-    def screen(self, raw: DataFrame) -> DataFrame:
-        typed = with_parsed(raw, {"nav_date": parse_date("nav_date"), "nav": parse_number("nav")})
-        named = typed.withColumn("scheme_name", null_if_missing("scheme_name"))
-        return with_reason(named, {"bad_date": F.col("nav_date").isNull()})
+    @cached_property
+    def parsed(self) -> dict[str, Column]:
+        return {"nav_date": parse_date("nav_date"), "nav": parse_number("nav")}
+
+    @cached_property
+    def derived(self) -> dict[str, Column]:
+        return {"scheme_name": null_if_missing("scheme_name")}
+
+    @cached_property
+    def rules(self) -> Rules:
+        return {"bad_date": F.col("nav_date").isNull()}
+
+    @cached_property
+    def _fills(self) -> dict[str, Column]:
+        series = Window.partitionBy("amfi_code").orderBy("nav_date")
+        is_valid = F.col("amfi_code").isNotNull() & (F.col("nav") > 0)
+        return {
+            "sent_nav": F.col("nav"),
+            "nav": fill_gaps(F.when(is_valid, round_nav("nav")), series),
+            "priced_on": fill_gaps(F.when(is_valid, F.col("nav_date")), series),
+        }
 
     def repair(self, first_copies: DataFrame) -> DataFrame:
         """Fill `nav`, keeping the value as sent in `sent_nav` and the date it now comes from in `priced_on`."""
-        series = Window.partitionBy("amfi_code").orderBy("nav_date")
-        valid_nav = F.when(F.col("amfi_code").isNotNull(), positive_or_null("nav"))
-        filled = first_copies.withColumns(
-            {
-                "sent_nav": F.col("nav"),
-                "nav": fill_gaps(round_nav(valid_nav), series),
-                "priced_on": fill_gaps(F.when(valid_nav.isNotNull(), F.col("nav_date")), series),
-            }
-        )
-        return with_reason(filled, {"unfillable": F.col("nav").isNull()})
+        return with_reason(first_copies.withColumns(self._fills), {"unfillable": F.col("nav").isNull()})
 
     def for_export(self, raw: DataFrame) -> DataFrame:
         """In order of code and date. Ranges of codes serve the filling too, so that takes no extra shuffle."""

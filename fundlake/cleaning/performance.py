@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
 from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import any_outside, parse_number
 from fundlake.functions.text import is_missing
-from fundlake.operators.screening import REASON, any_null, with_parsed, with_reason
+from fundlake.operators.screening import REASON, Rules, any_null
 from fundlake.sources.feeds import SCHEME_PERFORMANCE
 
 RETURNS = {"1y": "returns_1y_pct", "3y": "returns_3y_pct", "5y": "returns_5y_pct"}
@@ -30,17 +32,20 @@ class PerformanceCleaner(Cleaner):
     keys = ("amfi_code", "period_end_date")
     columns = (*keys, *MEASURES, "is_return_anomaly", "is_expense_ratio_out_of_range")
 
-    def screen(self, raw: DataFrame) -> DataFrame:
-        parsed = {name: parse_number(name) for name in MEASURES}
-        typed = with_parsed(raw, parsed | {"period_end_date": parse_date("period_end_date")})
-        flagged = typed.withColumns(
-            {
-                "is_return_anomaly": any_outside(RETURNS.values(), *RETURN_RANGE),
-                "is_expense_ratio_out_of_range": any_outside(["expense_ratio_pct"], *EXPENSE_RATIO_RANGE),
-            }
-        )
-        rules = {"missing_return": any_null(RETURNS.values()), "bad_date": F.col("period_end_date").isNull()}
-        return with_reason(flagged, rules)
+    @cached_property
+    def parsed(self) -> dict[str, Column]:
+        return {"period_end_date": parse_date("period_end_date"), **{name: parse_number(name) for name in MEASURES}}
+
+    @cached_property
+    def derived(self) -> dict[str, Column]:
+        return {
+            "is_return_anomaly": any_outside(RETURNS.values(), *RETURN_RANGE),
+            "is_expense_ratio_out_of_range": any_outside(["expense_ratio_pct"], *EXPENSE_RATIO_RANGE),
+        }
+
+    @cached_property
+    def rules(self) -> Rules:
+        return {"missing_return": any_null(RETURNS.values()), "bad_date": F.col("period_end_date").isNull()}
 
     def counters(self, raw: DataFrame) -> DataFrame:
         screened = self.screen(raw.withColumn("_sent", F.struct(*RETURNS.values())))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
@@ -10,7 +12,7 @@ from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number
 from fundlake.functions.text import null_if_missing, standardize
 from fundlake.operators.constraints import assert_allowed
-from fundlake.operators.screening import REASON, Rules, with_parsed, with_reason
+from fundlake.operators.screening import REASON, Rules
 from fundlake.sources.feeds import INVESTOR_TRANSACTIONS
 
 TRANSACTION_TYPES = ("SIP", "Lumpsum", "Redemption")
@@ -35,16 +37,6 @@ SPELLINGS = {
 }
 
 
-def _rules() -> Rules:
-    return {
-        "unmapped_type": F.col("transaction_type").isNull(),
-        "unmapped_kyc": F.col("kyc_status").isNull(),
-        "bad_date": F.col("transaction_date").isNull(),
-        "non_positive": F.col("amount") <= 0,
-        "no_amount": F.col("amount").isNull(),
-    }
-
-
 class TransactionCleaner(Cleaner):
     """One row per transaction id, with standard labels, a real date and an amount above zero.
 
@@ -55,15 +47,28 @@ class TransactionCleaner(Cleaner):
     keys = ("transaction_id",)
     columns = tuple(INVESTOR_TRANSACTIONS.content)
 
-    def screen(self, raw: DataFrame) -> DataFrame:
-        parsed = {name: standardize(name, spellings) for name, spellings in SPELLINGS.items()}
-        parsed |= {"transaction_date": parse_date("transaction_date"), "amount": parse_number("amount")}
-        free_text = {name: null_if_missing(name) for name in ("transaction_id", "investor_id", "state")}
-        return with_reason(with_parsed(raw, parsed).withColumns(free_text), _rules())
+    @cached_property
+    def parsed(self) -> dict[str, Column]:
+        labels = {name: standardize(name, spellings) for name, spellings in SPELLINGS.items()}
+        return {**labels, "transaction_date": parse_date("transaction_date"), "amount": parse_number("amount")}
+
+    @cached_property
+    def derived(self) -> dict[str, Column]:
+        return {name: null_if_missing(name) for name in ("transaction_id", "investor_id", "state")}
+
+    @cached_property
+    def rules(self) -> Rules:
+        return {
+            "unmapped_type": F.col("transaction_type").isNull(),
+            "unmapped_kyc": F.col("kyc_status").isNull(),
+            "bad_date": F.col("transaction_date").isNull(),
+            "non_positive": F.col("amount") <= 0,
+            "no_amount": F.col("amount").isNull(),
+        }
 
     def for_export(self, raw: DataFrame) -> DataFrame:
         """Compliance reads these files, so the write fails rather than let an unknown KYC status through."""
         return assert_allowed(self.clean(raw), "kyc_status", KYC_STATUSES)
 
     def counters(self, raw: DataFrame) -> DataFrame:
-        return self._count_screened(self.screen(raw), {rule: F.col(REASON) == rule for rule in _rules()})
+        return self._count_screened(self.screen(raw), {rule: F.col(REASON) == rule for rule in self.rules})

@@ -37,6 +37,11 @@ def any_outside(numbers: Iterable[ColumnOrName], low: float, high: float) -> Col
     return F.coalesce(reduce(or_, outside), F.lit(False))
 
 
+def varies(number: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ. A computed variance can be above zero from rounding alone."""
+    return F.min(number) < F.max(number)
+
+
 def nav_ticks(nav: ColumnOrName) -> Column:
     """A four-place price as a whole number of ten-thousandths, on which double arithmetic is exact."""
     return F.rint(as_column(nav) * 10.0**NAV_PLACES)

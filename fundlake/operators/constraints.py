@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ class Table:
         """The name of the primary key."""
         return next(iter(self.columns))
 
+    @cached_property
     def row_rules(self) -> dict[str, Column]:
         """The constraints that a row can be held against on its own, before it has a primary key."""
         required = [name for name in self.columns if name != self.key and name not in self.nullable]
@@ -73,6 +75,13 @@ def check_rules(
     return per_key.agg(*add_up([*rules, unique_rule])).unpivot([], None, "rule", "violations")
 
 
+def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
+    """Count the nulls and repeats of an integer key. Only a bitmap per 32,768 possible keys is shuffled."""
+    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
+    per_bucket = rows.groupBy(F.bitmap_bucket_number(key)).agg((F.count("*") - distinct).alias("violations"))
+    return per_bucket.agg(F.lit(f"primary_key({key})").alias("rule"), *add_up(["violations"]))
+
+
 def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Count the rows whose non-null key is not in `parent`. Only one count per key enters the join."""
     per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("violations"))
@@ -82,10 +91,9 @@ def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame
 
 def check_table(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Check all of a table's constraints, and its foreign keys to those `parents` that are given."""
-    key_filled = {f"not_null({table.key})": F.col(table.key).isNull()}
     reports = [
-        check_rules(rows, key_filled, [table.key], f"unique({table.key})"),
-        check_rules(rows, table.row_rules(), table.unique, f"unique({', '.join(table.unique)})"),
+        check_primary_key(rows, table.key),
+        check_rules(rows, table.row_rules, table.unique, f"unique({', '.join(table.unique)})"),
         *[check_foreign_key(rows, parents[name], key) for key, name in table.parents.items() if name in parents],
     ]
     return union_all(reports).select(F.lit(table.name).alias("table_name"), "rule", "violations")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.ordered import number_rows
+from fundlake.operators.ordered import number_in_groups
 from fundlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -85,7 +85,7 @@ def correlate_within_groups(
     )
     block, last_block = (F.floor((F.col(name) - 1) / block_series) for name in ("place", "members"))
     tiles = (
-        number_rows(series, ["id"], "place", ["group"], "members")
+        number_in_groups(series, ["group"], ["id"], "place", "members")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), last_block))})
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.ordered import number_rows
+from fundlake.operators.ordered import number_in_groups
 from fundlake.operators.selection import first_k_per_key
 from fundlake.scratch import materialize
 from fundlake.session import ship_with_tasks
@@ -69,9 +69,9 @@ def _search_blocks(points: DataFrame, turns: range, k: int, block_points: int) -
                 yield turned.append_column("position", pa.array(_curve_positions(vectors, turn), pa.binary()))
 
     placed = points.mapInArrow(place, "id bigint, vector array<double>, turn bigint, position binary")
-    numbered = number_rows(placed, ["position", "id"], "place", ["turn"], "points", start=0)
+    numbered = number_in_groups(placed, ["turn"], ["position", "id"], "place", "points")
     # Equal blocks, rather than full ones and a remainder, leave no point with fewer than k others.
-    block = F.floor(F.col("place") / F.col("points") * F.ceil(F.col("points") / block_points))
+    block = F.floor((F.col("place") - 1) / F.col("points") * F.ceil(F.col("points") / block_points))
     blocks = numbered.select("turn", block.alias("block"), "id", "vector").groupBy("turn", "block")
     return blocks.applyInArrow(lambda members: _nearest(members, members, k), _PAIRS)
 

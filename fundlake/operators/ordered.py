@@ -10,6 +10,7 @@ The `order` columns must tell the rows of a group apart. Tied rows cannot be par
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,22 +33,26 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return materialize(rows.orderBy(*keys, *order).withColumns(placed))
 
 
-def number_rows(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    number: str,
-    keys: Sequence[str] = (),
-    size: str | None = None,
-    start: int = 1,
-) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from `start` without gaps.
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], number: str, start: int = 1) -> DataFrame:
+    """Number all rows from `start` without gaps. One short row per slice is collected to line the slices up."""
+    sliced = slice_groups(rows, [], order)
+    shifts: list[int] = []
+    for index, size, first in sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min(SEQUENCE)).collect()):
+        shifts += [start - first] * (index + 1 - len(shifts))
+        start += size
+    # As JSON the list crosses to the JVM in one call, however many slices there are.
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), SLICE)
+    return sliced.withColumn(number, F.col(SEQUENCE) + shift).drop(SLICE, SEQUENCE)
 
-    If `size` is given, a column of that name holds the number of rows in the group.
-    """
+
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], number: str, size: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 1. If `size` is given, a column of that name counts the group's rows."""
     sliced = slice_groups(rows, keys, order)
     pieces = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("_rows"), F.max(SEQUENCE).alias("_last"))
     group = Window.partitionBy(*keys)
-    last_number = F.sum("_rows").over(group.orderBy(SLICE)) + (start - 1)
+    last_number = F.sum("_rows").over(group.orderBy(SLICE))
     sizes = [F.sum("_rows").over(group).alias(size)] if size else []
     shifts = pieces.select(*keys, SLICE, (last_number - F.col("_last")).alias("_shift"), *sizes)
     return (
@@ -61,12 +66,12 @@ def rank_descending(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, rank: str, size: str | None = None
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a strictly larger value, so ties share a rank."""
-    numbered = number_rows(rows, [F.desc(value), row_id], "_number", keys, size)
+    numbered = number_in_groups(rows, keys, [F.desc(value), row_id], "_number", size)
     ranks = numbered.groupBy(*keys, value).agg(F.min("_number").alias(rank))
     return join_null_safe(numbered, ranks, [*keys, value]).drop("_number")
 
 
 def median_of_numbered(value: ColumnOrName, number: str, size: str) -> Column:
-    """Aggregate: the exact median of a group that `number_rows` has numbered by that value."""
+    """Aggregate: the exact median of a group that `number_in_groups` has numbered by that value."""
     in_middle = (F.col(number) * 2 - F.col(size)).between(0, 2)
     return F.avg(F.when(in_middle, as_column(value)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import broadcast_if_small, join_null_safe
-from fundlake.operators.ordered import number_rows
+from fundlake.operators.ordered import number_in_groups
 from fundlake.scratch import materialize
 
 _BAND_BITS = 10
@@ -35,5 +35,5 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
         .agg(F.min("_band").alias("_band"))
     )
     shortlist = join_null_safe(lots, broadcast_if_small(last_bands), strata).where(band <= F.col("_band"))
-    drawn = number_rows(shortlist, ["_lot", row_id], "_draw", strata).where(F.col("_draw") <= quota)
+    drawn = number_in_groups(shortlist, strata, ["_lot", row_id], "_draw").where(F.col("_draw") <= quota)
     return drawn.select(*rows.columns, "stratum_rows", (F.col("stratum_rows") / quota).alias("weight"))

@@ -46,9 +46,9 @@ def refused(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REASON).isNotNull())
 
 
-def drop_breaking(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Keep the rows that break no rule, for when nobody asks why the others went."""
-    return rows.where(reduce(and_, [~broken.eqNullSafe(True) for broken in rules.values()]))
+def breaks_none(rules: Rules) -> Column:
+    """Whether a row keeps all the rules, as a conjunction whose terms Spark can push down one by one."""
+    return reduce(and_, [~broken.eqNullSafe(True) for broken in rules.values()])
 
 
 def count_matches(conditions: Mapping[str, Column]) -> list[Column]:

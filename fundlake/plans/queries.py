@@ -23,6 +23,7 @@ from fundlake.sources.feeds import (
     INVESTOR_TRANSACTIONS,
     NAV_CORRECTIONS,
     NAV_HISTORY,
+    branch_transactions,
     read_feed,
 )
 from fundlake.sources.store import Store
@@ -91,6 +92,15 @@ def read_branch_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
     return records.drop("line_text")
 
 
+def clean_branch_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the transactions in the branches' files by the main feed's rules, in order of file name and line."""
+    store = Store.at(spark, output_dir)
+    raw = branch_transactions(read_feed(spark, data_dir, BRANCH_CSV_LINES))
+    stored = store.replace("clean_branch_transactions", TRANSACTIONS.for_export(raw), "csv")
+    store.publish()
+    return stored.select(*TRANSACTIONS.columns)
+
+
 def load_dim_fund(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the fund dimension, with keys in the order of the master file."""
     store = Store.at(spark, output_dir)

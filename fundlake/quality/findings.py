@@ -15,6 +15,8 @@ from fundlake.operators.constraints import check_rules
 from fundlake.operators.screening import REASON, accepted, add_up, any_null, with_parsed
 from fundlake.operators.selection import union_all
 from fundlake.sources.feeds import POSITION, Feed
+from fundlake.warehouse.schema import Fact
+from fundlake.warehouse.star import screen_for_load
 
 
 def as_sent(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -43,6 +45,16 @@ def broken_constraints(cleaner: Cleaner, typed: DataFrame, master: DataFrame) ->
     return check_rules(matched, rules, unique=cleaner.keys)
 
 
+def load_outcomes(fact: Fact, clean: DataFrame, funds: DataFrame) -> DataFrame:
+    """Count clean rows, and their fund codes, by `outcome`: loaded, or the first constraint they would break."""
+    outcome = F.coalesce(REASON, F.lit("loaded"))
+    return (
+        screen_for_load(fact, clean, funds)
+        .groupBy(F.lit(fact.name).alias("table_name"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("amfi_code").alias("fund_codes"))
+    )
+
+
 def repeated_records(cleaner: Cleaner, raw: DataFrame) -> DataFrame:
     """Each key that was sent more than once: whether its measures agree, and which copy cleaning kept."""
     measure, accepted_position = cleaner.feed.measure, F.when(F.col(REASON).isNull(), F.col(POSITION))

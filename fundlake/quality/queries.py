@@ -13,6 +13,8 @@ from fundlake.cleaning.performance import MEASURES
 from fundlake.operators.selection import union_all
 from fundlake.quality import findings, profiles
 from fundlake.sources.feeds import FUND_MASTER, INVESTOR_TRANSACTIONS, NAV_HISTORY, read_feed
+from fundlake.warehouse.schema import FACTS
+from fundlake.warehouse.views import FeedWarehouse
 
 
 def _per_feed(spark: SparkSession, data_dir: str, examine: Callable[[Cleaner, DataFrame], DataFrame]) -> DataFrame:
@@ -61,6 +63,13 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feed(spark, data_dir, examine).select("stage", "feed", "rule", "violations")
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean rows each fact would load or quarantine, and for which constraint, without writing any."""
+    funds = FeedWarehouse(spark, data_dir).funds
+    clean_feeds = {cleaner: cleaner.clean(read_feed(spark, data_dir, cleaner.feed)) for cleaner in CLEANERS}
+    return union_all(findings.load_outcomes(fact, clean_feeds[fact.source], funds) for fact in FACTS)
+
+
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were sent more than once, whether the copies disagree, and which one was kept."""
 

@@ -18,6 +18,11 @@ def monthly_avg_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.monthly_avg_nav(open_warehouse(spark, data_dir))
 
 
+def monthly_avg_nav_per_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean NAV per month with each fund on its own, also where several share a scheme name."""
+    return standard.monthly_avg_nav(open_warehouse(spark, data_dir), per_fund=True)
+
+
 def sip_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """SIP inflow per year, and its growth."""
     return standard.sip_yoy_growth(open_warehouse(spark, data_dir))

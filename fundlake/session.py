@@ -27,6 +27,10 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression nearly doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs more distinct stages than Spark's default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

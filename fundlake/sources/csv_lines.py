@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_missing
-from fundlake.operators.ordered import number_rows
+from fundlake.operators.ordered import number_in_groups
 from fundlake.operators.selection import keep_first
 
 # Either wholly quoted, with inner quotes doubled, or free of quotes. The possessive quantifiers keep the
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line_text"),
     )
-    return number_rows(lines, ["block", "row"], "line_no", ["file_name"]).select("file_name", "line_no", "line_text")
+    return number_in_groups(lines, ["file_name"], ["block", "row"], "line_no").select("file_name", "line_no", "line_text")
 
 
 def _split_fields(line: Column) -> Column:

@@ -8,12 +8,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.ordered import number_rows
 from fundlake.session import configure
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_text_csv, with_file_position
+from fundlake.sources.csv_lines import parse_csv_lines
 
 POSITION = "feed_pos"
 ARRIVAL = "received_at"
@@ -117,6 +119,12 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
 
 
+def branch_transactions(lines: DataFrame) -> DataFrame:
+    """The well-formed lines of uploaded files as a raw transaction feed, in order of file name and line."""
+    records = parse_csv_lines(lines, INVESTOR_TRANSACTIONS.content).where(~F.col("is_malformed")).drop("line_text")
+    return _as_declared(number_rows(records, ["file_name", "line_no"], POSITION), INVESTOR_TRANSACTIONS)
+
+
 def _require_columns(found: DataFrame, required: list[str], path: str) -> None:
     absent = [name for name in required if name not in found.columns]
     if absent:
@@ -133,14 +141,20 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     _require_columns(text, feed.content, path)
     if POSITION in feed.columns and POSITION not in text.columns:
         text = with_file_position(text, POSITION)
-    if ARRIVAL not in text.columns:
-        text = text.withColumn(ARRIVAL, F.lit(None))
-    # A code that is no integer is just a missing code, but rows cannot be ordered without their position.
-    typed = [
-        F.col(name).cast(kind) if name == POSITION else F.col(name).try_cast(kind)
-        for name, kind in feed.columns.items()
-    ]
-    return text.select(*typed).toDF(*feed.columns)
+    return _as_declared(text, feed)
+
+
+def _as_declared(text: DataFrame, feed: Feed) -> DataFrame:
+    """Give text columns their declared types. Bad values become null, except that rows need their position."""
+
+    def typed(name: str, kind: str) -> Column:
+        value = F.col(name) if name in text.columns else F.lit(None)
+        if name == POSITION:
+            return value.cast(kind)
+        # Tools that keep a column with gaps as floating point write the code 8 as 8.0.
+        return (F.regexp_replace(value, r"\.0*\z", "") if kind == "bigint" else value).try_cast(kind)
+
+    return text.select(*[typed(name, kind).alias(name) for name, kind in feed.columns.items()])
 
 
 def _use_all_cores(rows: DataFrame, path: str) -> DataFrame:

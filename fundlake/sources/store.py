@@ -31,6 +31,10 @@ _VERSION = "_version"
 MAX_PATCHES = 32
 
 
+class MissingTableError(LookupError):
+    """No job has published a table of that name in the folder."""
+
+
 @dataclass(frozen=True)
 class _Entry:
     """Where a table lies: `parts` hold its rows, and `patches` later versions of some, matched by `keys`."""
@@ -45,7 +49,8 @@ class _Entry:
 class Store:
     """The tables of a folder as last published, plus whatever this object has written since.
 
-    Others see those writes only after `publish`. To give them up, stop using the object.
+    Others see those writes only after `publish`. To give them up, stop using the object. `properties` holds
+    small JSON values that are published with the tables, such as a stream's progress or a model's parameters.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,7 +58,7 @@ class Store:
         newest = files.last_match(spark, f"{root}/_commits/*.json")
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = commit.get("version", 0)
-        self.progress: dict[str, int] = commit.get("progress", {})
+        self.properties: dict = commit.get("properties", {})
         self._tables = {name: _Entry(**entry) for name, entry in commit.get("tables", {}).items()}
 
     @classmethod
@@ -71,7 +76,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change what the DataFrame returns."""
         if name not in self:
-            raise KeyError(f"{self.root} has no table {name}")
+            raise MissingTableError(f"{self.root} has no table {name}")
         entry = self._tables[name]
         schema = StructType.fromJson(entry.schema)
         if entry.file_format == "csv":
@@ -129,7 +134,7 @@ class Store:
     def publish(self) -> None:
         """Show everything written so far to all readers, in one step."""
         tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        commit = {"version": self.version + 1, "progress": self.progress, "tables": tables}
+        commit = {"version": self.version + 1, "properties": self.properties, "tables": tables}
         files.create_text(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json", json.dumps(commit))
         self.version += 1
 

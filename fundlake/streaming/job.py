@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -77,7 +78,16 @@ class StreamJob(ABC):
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Computing the batch is what advances Spark's own state, so even a repeated one must be computed.
         computed, store = materialize(batch), self.store()
-        if number > store.progress.get(_LAST_BATCH, -1):
-            self.apply(store, computed)
-            store.progress[_LAST_BATCH] = number
+        if number > store.properties.get(_LAST_BATCH, -1):
+            self.apply(store, self._in_own_session(computed))
+            store.properties[_LAST_BATCH] = number
             store.publish()
+
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """Spark's session for a stateful stream has adaptive execution off, and so would split no hot key."""
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import calendar_attributes, date_key, parse_date
 from fundlake.operators.ordered import number_rows
-from fundlake.operators.screening import REASON, Rules, accepted, refused, with_reason
+from fundlake.operators.screening import REASON, Rules, accepted, breaks_none, refused, with_reason
 from fundlake.operators.selection import union_all
 from fundlake.sources.feeds import POSITION
 from fundlake.warehouse.schema import DIM_DATE, DIM_FUND, Fact
 
 
+@cache
+def _launch_date() -> Column:
+    return parse_date("launch_date")
+
+
 def fund_rows(keyed_master: DataFrame) -> DataFrame:
     """Master rows that have a `fund_key`, as rows of `dim_fund`. The master is trusted and not cleaned."""
-    return DIM_FUND.conform(keyed_master.withColumn("launch_date", parse_date("launch_date")))
+    return DIM_FUND.conform(keyed_master.withColumn("launch_date", _launch_date()))
 
 
 def fund_dimension(master: DataFrame) -> DataFrame:
@@ -37,14 +43,19 @@ def with_dimension_keys(fact: Fact, clean: DataFrame, dim_fund: DataFrame) -> Da
     return clean.drop(*fund_columns).join(dim_fund, "amfi_code", "left").withColumn("date_key", date_key(fact.date))
 
 
-def load_rules(fact: Fact) -> Rules:
-    """What keeps a row of `with_dimension_keys` out of the fact."""
-    return {"known_fund": F.col("fund_key").isNull(), **fact.row_rules()}
+def _load_rules(fact: Fact) -> Rules:
+    return {"known_fund": F.col("fund_key").isNull(), **fact.row_rules}
+
+
+@cache
+def is_loadable(fact: Fact) -> Column:
+    """Whether a row of `with_dimension_keys` may enter the fact."""
+    return breaks_none(_load_rules(fact))
 
 
 def screen_for_load(fact: Fact, clean: DataFrame, dim_fund: DataFrame) -> DataFrame:
     """Clean rows with both dimension keys, and as `reason` the first constraint they break."""
-    return with_reason(with_dimension_keys(fact, clean, dim_fund.select("amfi_code", "fund_key")), load_rules(fact))
+    return with_reason(with_dimension_keys(fact, clean, dim_fund.select("amfi_code", "fund_key")), _load_rules(fact))
 
 
 def number_and_split(fact: Fact, screened: DataFrame, first_key: int = 1) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_of_key
-from fundlake.operators.screening import drop_breaking
 from fundlake.sources.feeds import FUND_MASTER, POSITION, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse import star
@@ -105,7 +104,7 @@ class FeedWarehouse(Warehouse):
         clean = fact.source.clean(read_feed(self.spark, self.data_dir, fact.source.feed))
         keyed = star.with_dimension_keys(fact, clean.withColumnRenamed(POSITION, fact.key), self.funds)
         fund_columns = [name for name in DIM_FUND.columns if name not in fact.columns]
-        return fact.conform(drop_breaking(keyed, star.load_rules(fact)), *fund_columns, fact.date)
+        return fact.conform(keyed.where(star.is_loadable(fact)), *fund_columns, fact.date)
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
