@@ -9,6 +9,7 @@ from fundlake.analytics.returns import known_daily_returns, monthly_returns
 from fundlake.analytics.terms import is_purchase
 from fundlake.operators.correlation import correlate_within_groups
 from fundlake.operators.graphs import connected_components
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.neighbours import nearest_neighbours
 from fundlake.operators.overlap import overlapping_sets
 from fundlake.scratch import materialize
@@ -33,14 +34,13 @@ def correlated_groups(funds: DataFrame, prices: DataFrame, threshold: float = 0.
     link_counts = links.select(F.explode(F.array("code_a", "code_b")).alias("amfi_code")).groupBy("amfi_code").count()
     members = connected_components(links).toDF("amfi_code", "group_code")
     sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    grouped = (
         funds.join(link_counts.toDF("amfi_code", "links"), "amfi_code", "left")
         .join(members, "amfi_code", "left")
         .withColumn("group_code", F.coalesce("group_code", "amfi_code"))
-        .join(sizes, "group_code", "left")
-        .select("amfi_code", "group_code", "group_size", "links")
-        .fillna({"group_size": 1, "links": 0})
     )
+    sized = with_group_summary(grouped, sizes, ["group_code"], "left")
+    return sized.select("amfi_code", "group_code", "group_size", "links").fillna({"group_size": 1, "links": 0})
 
 
 def similar_funds(prices: DataFrame, year: int, k: int = 5) -> DataFrame:

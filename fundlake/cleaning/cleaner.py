@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.joins import join_null_safe
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.screening import REASON, Rules, accepted, count_matches, refused, with_parsed, with_reason
 from fundlake.operators.selection import keep_first
 from fundlake.sources.feeds import POSITION, Feed
@@ -53,8 +53,8 @@ class Cleaner(ABC):
         return with_reason(with_parsed(raw, self.parsed).withColumns(self.derived), self.rules)
 
     def first_copies(self, screened: DataFrame) -> DataFrame:
-        """Per key, the accepted row that came first in the feed, with the number of accepted `copies`."""
-        return keep_first(accepted(screened), self.keys, [POSITION], copies=F.count("*"))
+        """Per key, the accepted row that came first in the feed."""
+        return keep_first(accepted(screened), self.keys, [POSITION])
 
     def repair(self, first_copies: DataFrame) -> DataFrame:
         """Mend values from neighbouring rows, giving a `reason` to rows that cannot be mended."""
@@ -77,12 +77,12 @@ class Cleaner(ABC):
         """Every raw row that `clean` drops, as it was sent, with its `reason` and the copy it lost to."""
         screened = self.screen(raw.withColumn("_raw", F.struct(*self.feed.content)))
         troubled_keys = (
-            self.repair(self.first_copies(screened))
+            self.repair(keep_first(accepted(screened), self.keys, [POSITION], copies=F.count("*")))
             .where((F.col("copies") > 1) | F.col(REASON).isNotNull())
             .select(*self.keys, F.col(POSITION).alias("_first"), F.col(REASON).alias("_unmended"))
         )
         is_repeat = F.col(REASON).isNull() & (F.col(POSITION) > F.col("_first"))
-        judged = join_null_safe(screened, troubled_keys, self.keys, "left").select(
+        judged = with_group_summary(screened, troubled_keys, self.keys, "left").select(
             POSITION,
             F.coalesce(REASON, F.when(is_repeat, "duplicate"), "_unmended").alias(REASON),
             F.when(is_repeat, F.col("_first")).alias("duplicate_of"),

@@ -12,8 +12,9 @@ from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number
 from fundlake.functions.text import null_if_missing, standardize
 from fundlake.operators.constraints import assert_allowed
-from fundlake.operators.screening import REASON, Rules
-from fundlake.sources.feeds import INVESTOR_TRANSACTIONS
+from fundlake.operators.screening import REASON, Rules, accepted
+from fundlake.operators.selection import first_k_per_key
+from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, POSITION
 
 TRANSACTION_TYPES = ("SIP", "Lumpsum", "Redemption")
 KYC_STATUSES = ("Verified", "Pending", "Rejected")
@@ -66,6 +67,10 @@ class TransactionCleaner(Cleaner):
             "no_amount": F.col("amount").isNull(),
         }
 
+    def first_copies(self, screened: DataFrame) -> DataFrame:
+        """These rows are mostly text, for which a limit per key is twice as fast as an aggregate per column."""
+        return first_k_per_key(accepted(screened), self.keys, [POSITION], 1, "_copy").drop("_copy")
+
     def for_export(self, raw: DataFrame) -> DataFrame:
         """Compliance reads these files, so the write fails rather than let an unknown KYC status through."""
         return assert_allowed(self.clean(raw), "kyc_status", KYC_STATUSES)

@@ -11,11 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.catalog import all_queries
-from fundlake.operators.constraints import ConstraintError
+from fundlake.operators.constraints import ConstraintError, raise_on_violations
 from fundlake.plans.clean import read_clean_feeds, read_raw_feeds, write_clean_feeds
-from fundlake.plans.load import fact_sources, load_star
+from fundlake.plans.load import check_stored_tables, fact_sources, load_star
 from fundlake.plans.refresh import refresh
 from fundlake.plans.report import write_reports
+from fundlake.scratch import materialize
 from fundlake.session import build_session
 from fundlake.sources.feeds import FUND_MASTER, FeedError, read_feed
 from fundlake.sources.store import MissingTableError, Store
@@ -38,6 +39,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_star(Store(spark, args.warehouse_dir), master, fact_sources(clean_feeds), args.strict)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check every constraint of a stored warehouse, for instance after appends and merges."""
+    report = materialize(check_stored_tables(Store(spark, args.warehouse_dir)))
+    raise_on_violations(report)
+    return report
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the ten standard reports."""
     return write_reports(Store(spark, args.warehouse_dir), Store(spark, args.output_dir), args.format)
@@ -89,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "raw_dir", "output_dir").add_argument("--strict", **strict)
     add("clean", _clean, "raw_dir", "clean_dir")
     add("load", _load, "raw_dir", "clean_dir", "warehouse_dir").add_argument("--strict", **strict)
+    add("check", _check, "warehouse_dir")
     report = add("report", _report, "warehouse_dir", "output_dir")
     report.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     add("sql", _sql, "warehouse_dir", "statement")

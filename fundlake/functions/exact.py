@@ -36,8 +36,8 @@ def exact_sum_if(condition: Column, value: ColumnOrName) -> Column:
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """The true quotient rounded to at most six `places`, halves away from zero; null for a zero divisor.
 
-    Spark's decimal division rounds too, and rounding twice can turn 0.00499999999 into 0.01. So the
-    remainder is taken off first, which leaves a quotient that ends one digit after `places`.
+    Spark's decimal quotient is already rounded, and rounding twice can turn 0.00499999999 into 0.01.
+    So the remainder is taken off first, which leaves a quotient that ends one digit after `places`.
     """
     dividend, divisor = exact(dividend), exact(divisor)
     remainder = F.try_mod(dividend, divisor * F.lit(Decimal(1).scaleb(-places - 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_purchase
-from fundlake.operators.joins import broadcast_if_small, join_null_safe
+from fundlake.operators.joins import broadcast_if_small, join_null_safe, with_group_summary
 from fundlake.operators.ordered import number_in_groups
 from fundlake.operators.selection import first_k_per_key, union_all
 from fundlake.scratch import materialize
@@ -38,7 +38,7 @@ def house_affinities(history: DataFrame) -> DataFrame:
     market_share = F.sum("held") / held.agg(F.sum("held")).scalar()
     houses = broadcast_if_small(held.groupBy("fund_house").agg(market_share.alias("market_share")))
     investors = held.groupBy("investor_id").agg(F.sum("held").alias("held_in_all"))
-    return materialize(join_null_safe(held.join(investors, "investor_id"), houses, ["fund_house"]))
+    return materialize(join_null_safe(with_group_summary(held, investors, ["investor_id"]), houses, ["fund_house"]))
 
 
 def _most_bought_lists(history: DataFrame) -> DataFrame:
@@ -95,8 +95,9 @@ def best_candidates(candidates: DataFrame, by: str, k: int) -> DataFrame:
 
 def hit_rates(history: DataFrame, later: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:
     """Of the known investors who went on to buy a known fund, the share to whom each method had suggested one."""
-    possible = later.join(history.select("investor_id").distinct(), "investor_id", "left_semi")
-    possible = possible.join(history.select("amfi_code").distinct(), "amfi_code", "left_semi")
+    possible = later
+    for key in _HOLDING:
+        possible = with_group_summary(possible, history.select(key).distinct(), [key], "left_semi")
     for method, suggested in suggestions.items():
         possible = possible.join(suggested.select(*_HOLDING, F.lit(1).alias(method)), _HOLDING, "left")
     investors = possible.groupBy("investor_id").agg(*[F.max(method).alias(method) for method in suggestions])

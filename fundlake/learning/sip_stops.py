@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_redemption, is_sip, is_verified
 from fundlake.functions.dates import month_number
+from fundlake.operators.joins import with_group_summary
 from fundlake.scratch import materialize
 
 QUARTER = 3
@@ -54,7 +55,7 @@ def running_sips(transactions: DataFrame, last_month: date) -> DataFrame:
         ((F.count_if(F.col("last_paid") < -1) + 0.5) / (F.sum("paid_months") + 12)).alias("stops_per_month"),
         (F.sum("redemptions") / F.sum("trades")).alias("redemption_share"),
     )
-    return holdings.where(F.col("last_paid") == 0).join(investors, ["quarters_back", "investor_id"])
+    return with_group_summary(holdings.where(F.col("last_paid") == 0), investors, ["quarters_back", "investor_id"])
 
 
 def _features() -> dict[str, Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import with_group_summary
 from fundlake.scratch import materialize
 
 _HABIT = ["transaction_type", "investor_id", "amfi_code"]
@@ -49,7 +50,7 @@ def score_amounts(transactions: DataFrame, review_from: float = 4.0) -> DataFram
 
     norms = habits = materialize(rows.groupBy(*_HABIT).agg(own_moments.alias("habit")))
     for level, keys in _WIDER_LEVELS.items():
-        norms = norms.join(habits.groupBy(*keys).agg(pooled_moments.alias(level)), keys)
+        norms = with_group_summary(norms, habits.groupBy(*keys).agg(pooled_moments.alias(level)), keys)
     judged = rows.join(norms, _HABIT).withColumns(
         {"mean": F.col("market.sum") / F.col("market.count"), "variance": F.lit(1.0)}
     )

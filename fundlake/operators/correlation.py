@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.ordered import number_in_groups
+from fundlake.scratch import materialize
 from fundlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,7 +77,7 @@ def correlate_within_groups(
     result has (`group`, `id_a`, `id_b`, `common_days`, `correlation`), with `id_a` below `id_b`. A correlation
     is null if either series is constant on the common days. With `at_least`, weaker ones are left out.
     """
-    series = (
+    series = materialize(
         observations.toDF("group", "id", "day", "value")
         .groupBy("group", "id")
         .agg(F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")).alias("points"))

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from fundlake.operators.series import spread_over_days
 from fundlake.scratch import materialize
 
-BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS_SETTING = "spark.fundlake.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow table now, and mark it for broadcast only if it turns out to have few rows.
 
     Left to itself, Spark would learn the size only after it had begun to shuffle the other side.
     """
+    max_rows = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
     computed = materialize(rows)
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
@@ -35,6 +37,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_group_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that has just been grouped by the same keys, of which one may be hot.
+
+    A plain join would reuse the grouping's partitions, and Spark splits a hot key only where both sides come
+    straight from a shuffle. A null-safe join hashes its keys differently, so both always do.
+    """
+    return join_null_safe(rows, summary, keys, how)
+
+
 def asof_join(
     events: DataFrame,
     series: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import ColumnOrName, as_column
-from fundlake.operators.joins import broadcast_if_small, join_null_safe
+from fundlake.operators.joins import broadcast_if_small, join_null_safe, with_group_summary
 from fundlake.scratch import materialize
 
 SLICE = "_slice"
@@ -68,7 +68,7 @@ def rank_descending(
     """Add 1 plus the number of rows in the group with a strictly larger value, so ties share a rank."""
     numbered = number_in_groups(rows, keys, [F.desc(value), row_id], "_number", size)
     ranks = numbered.groupBy(*keys, value).agg(F.min("_number").alias(rank))
-    return join_null_safe(numbered, ranks, [*keys, value]).drop("_number")
+    return with_group_summary(numbered, ranks, [*keys, value]).drop("_number")
 
 
 def median_of_numbered(value: ColumnOrName, number: str, size: str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import with_group_summary
 from fundlake.scratch import materialize
 
 BLOCK_SETS = 256
@@ -29,7 +30,7 @@ def overlapping_sets(memberships: DataFrame, block_sets: int = BLOCK_SETS) -> Da
     """From non-null rows of (set, member), find rows of (`set_a`, `set_b`, `size_a`, `size_b`, `shared`)."""
     distinct = materialize(memberships.toDF("set", "member").distinct())
     widths = distinct.groupBy("member").agg(F.count("*").alias("width"))
-    ranked = distinct.join(widths, "member").withColumn("breadth", F.struct("width", "member"))
+    ranked = with_group_summary(distinct, widths, ["member"]).withColumn("breadth", F.struct("width", "member"))
     sets = materialize(ranked.groupBy("set").agg(F.count("*").alias("size"), F.max("breadth").alias("widest")))
     prefixes = ranked.where(F.col("width") > 1).join(sets, "set").where(F.col("breadth") < F.col("widest"))
 

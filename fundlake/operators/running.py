@@ -60,7 +60,9 @@ class SlicedGroups(Groups):
     """The same results from one window per slice, plus what each slice carries over to the later ones."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(slice_groups(rows, keys, order), [*keys, SLICE], [SEQUENCE])
+        # A task per slice. Left to the windows' own hashing, some tasks would get several and some none.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        super().__init__(slice_groups(rows, keys, order).repartitionById(tasks, SLICE), [*keys, SLICE], [SEQUENCE])
         self.group_keys = keys
 
     def latest_before(self, rows: DataFrame, **values: Column) -> DataFrame:
@@ -87,9 +89,8 @@ def scan_groups(
     """Apply `compute` to the ordinary groups and to the hot ones, passing it the class that suits each."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     rows = materialize(rows)
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    hot_keys = broadcast_if_small(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if hot_keys.isEmpty():
         return compute(rows, Groups)
-    hot_keys = broadcast_if_small(hot_keys)
     ordinary, hot = (join_null_safe(rows, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
     return compute(ordinary, Groups).unionByName(compute(hot, SlicedGroups))

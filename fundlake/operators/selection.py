@@ -1,7 +1,7 @@
 """Choosing rows: the first or last per key, the latest snapshot, the top few.
 
-Per-key choices are aggregates rather than windows. Each task reduces its own copies of a key to one before
-the shuffle, so a key that is repeated billions of times costs no more than any other.
+In every per-key choice, each task reduces its own rows of a key before the shuffle. So a key that is repeated
+billions of times never gathers in one task.
 """
 
 from __future__ import annotations

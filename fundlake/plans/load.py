@@ -1,4 +1,7 @@
-"""The loading job: rebuild the star schema, check it, and only then show it to readers."""
+"""The loading job: rebuild the star schema, check it, and only then show it to readers.
+
+To *stage* a table is to write and check it without publishing it.
+"""
 
 from __future__ import annotations
 
@@ -32,44 +35,48 @@ def ledger_of(table: Table) -> str:
     return f"{table.name}_ledger"
 
 
+def _stored_tables(store: Store, tables: Sequence[Table]) -> dict[str, DataFrame]:
+    return {table.name: store.read(table.name) for table in tables if table.name in store}
+
+
+def _stage(store: Store, table: Table, rows: DataFrame) -> None:
+    """Write a table unpublished, and raise `ConstraintError` if what was written breaks a constraint."""
+    written = store.replace(table.name, rows)
+    store.forget(ledger_of(table))
+    raise_on_violations(check_table(table, written, _stored_tables(store, [DIM_FUND, DIM_DATE])))
+
+
 def stage_dim_fund(store: Store, master: DataFrame) -> None:
-    """Write `dim_fund`, unpublished."""
-    store.replace(DIM_FUND.name, star.fund_dimension(master))
-    store.forget(ledger_of(DIM_FUND))
+    """Stage `dim_fund`. Its keys are new, so the facts that used the old ones leave the store."""
+    _stage(store, DIM_FUND, star.fund_dimension(master))
+    for fact in FACTS:
+        store.forget(fact.name)
 
 
 def stage_dim_date(store: Store, sources: Sources) -> None:
-    """Write `dim_date`, unpublished. Dates of rows that end up in a quarantine are included."""
-    dates = [rows.select(fact.date) for fact, rows in sources.items()]
-    store.replace(DIM_DATE.name, star.date_dimension(dates))
+    """Stage `dim_date`. Dates of rows that end up in a quarantine are included."""
+    _stage(store, DIM_DATE, star.date_dimension(rows.select(fact.date) for fact, rows in sources.items()))
 
 
 def stage_fact(store: Store, fact: Fact, clean: DataFrame) -> None:
-    """Write a fact and the quarantine of its rows that break a constraint, unpublished. Needs `dim_fund`."""
+    """Stage a fact, and the quarantine of its rows that break a constraint. The store must have `dim_fund`."""
     rows, quarantined = star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
-    writes = [partial(store.replace, fact.name, rows), partial(store.replace, fact.quarantine, quarantined)]
+    writes = [partial(_stage, store, fact, rows), partial(store.replace, fact.quarantine, quarantined)]
     run_together(store.spark, writes)
-    store.forget(ledger_of(fact))
 
 
 def stage_tables(store: Store, master: DataFrame, sources: Sources, facts: Sequence[Fact] = FACTS) -> None:
-    """Write both dimensions and then the facts, unpublished."""
+    """Stage both dimensions and then the facts."""
     run_together(store.spark, [partial(stage_dim_fund, store, master), partial(stage_dim_date, store, sources)])
     run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in facts])
 
 
 def check_stored_tables(store: Store) -> DataFrame:
     """One row per constraint of each warehouse table in the store, with its number of violations."""
-    stored = {table.name: store.read(table.name) for table in TABLES if table.name in store}
+    stored = {DIM_FUND.name: store.read(DIM_FUND.name), **_stored_tables(store, [DIM_DATE, *FACTS])}
     return union_all(check_table(table, stored[table.name], stored) for table in TABLES if table.name in stored)
 
 
-def publish_checked(store: Store) -> None:
-    """Publish the staged tables, or raise `ConstraintError` if any of them breaks a constraint."""
-    raise_on_violations(check_stored_tables(store))
-    store.publish()
-
-
 def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool = False) -> DataFrame:
     """Replace all six tables, register them as views, and return the reconciliation of row counts.
 
@@ -80,7 +87,7 @@ def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool =
     stage_tables(store, master, sources)
     if strict:
         raise_on_violations(quarantine_summary(store))
-    publish_checked(store)
+    store.publish()
     StoredWarehouse(store).register_views()
     return reconcile(store, master, sources)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlake.cleaning import NAV, PERFORMANCE, TRANSACTIONS
 from fundlake.cleaning.cleaner import Cleaner
-from fundlake.plans import clean, load, merges, report
+from fundlake.plans import appends, clean, load, merges, report
 from fundlake.plans.refresh import RECONCILIATION
 from fundlake.scratch import scratch_dir
 from fundlake.sources.csv_lines import parse_csv_lines
@@ -50,10 +50,17 @@ def _clean_all(spark: SparkSession, data_dir: str, clean_dir: str) -> load.Sourc
     return load.fact_sources(clean.read_clean_feeds(store))
 
 
+def _ensure_dim_fund(data_dir: str, store: Store) -> None:
+    if DIM_FUND.name not in store:
+        load.stage_dim_fund(store, read_feed(store.spark, data_dir, FUND_MASTER))
+
+
 def _load_one(fact: Fact, data_dir: str, store: Store) -> DataFrame:
-    load.stage_dim_fund(store, read_feed(store.spark, data_dir, FUND_MASTER))
+    """Replace one fact. Stored dimensions keep their keys, so the other facts stay valid."""
+    _ensure_dim_fund(data_dir, store)
     load.stage_fact(store, fact, fact.source.clean(read_feed(store.spark, data_dir, fact.source.feed)))
-    load.publish_checked(store)
+    appends.extend_dim_date(store, store.read(fact.name))
+    store.publish()
     return store.read(fact.name)
 
 
@@ -105,7 +112,7 @@ def load_dim_fund(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Load the fund dimension, with keys in the order of the master file."""
     store = Store.at(spark, output_dir)
     load.stage_dim_fund(store, read_feed(spark, data_dir, FUND_MASTER))
-    load.publish_checked(store)
+    store.publish()
     return store.read(DIM_FUND.name)
 
 
@@ -113,7 +120,7 @@ def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Load the date dimension with every day that occurs in a clean feed."""
     store, raw_feeds = Store.at(spark, output_dir), clean.read_raw_feeds(spark, data_dir)
     load.stage_dim_date(store, load.fact_sources({cleaner: cleaner.clean(raw) for cleaner, raw in raw_feeds.items()}))
-    load.publish_checked(store)
+    store.publish()
     return store.read(DIM_DATE.name)
 
 
@@ -183,8 +190,7 @@ def merge_nav_corrections(spark: SparkSession, data_dir: str, output_dir: str |
 def upsert_dim_fund(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the changes to the fund list to the fund dimension, loading that first if it is not stored yet."""
     store = Store.at(spark, output_dir)
-    if DIM_FUND.name not in store:
-        load.stage_dim_fund(store, read_feed(spark, data_dir, FUND_MASTER))
+    _ensure_dim_fund(data_dir, store)
     return merges.upsert_funds(store, read_feed(spark, data_dir, FUND_CHANGES))
 
 

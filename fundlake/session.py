@@ -15,8 +15,9 @@ T = TypeVar("T")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when a later aggregate would like to reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The feeds compress to about ten bytes a row, so one megabyte is already worth a task.
+    # Rows compress to about ten bytes each, so less data than Spark assumes is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every key they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +37,11 @@ STARTUP_DEFAULTS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `RUNTIME_DEFAULTS` to a session, leaving alone whatever its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # A stream opens a state store per shuffle partition, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_missing
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.ordered import number_in_groups
 from fundlake.operators.selection import keep_first
 
@@ -63,7 +64,7 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     records = (
-        lines.join(headers, "file_name")
+        with_group_summary(lines, headers, ["file_name"])
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(F.col("line_text")))
         .withColumn("fields", F.when(F.array_size("fields") <= F.col("width"), F.col("fields")))

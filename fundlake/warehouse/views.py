@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_of_key
 from fundlake.sources.feeds import FUND_MASTER, POSITION, read_feed

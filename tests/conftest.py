@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from fundlake.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING
 from fundlake.session import build_session, configure
 from tests.awkward_feeds import awkward_feeds
@@ -38,6 +39,7 @@ def wide_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "10")
     session.conf.set(MAX_GROUP_ROWS_SETTING, "40")
     return session
 

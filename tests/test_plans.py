@@ -10,21 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning import CLEANERS
-from fundlake.operators.joins import broadcast_if_small
+from fundlake.operators.joins import MAX_BROADCAST_ROWS_SETTING, broadcast_if_small
 from fundlake.operators.selection import first_k_per_key
 from fundlake.reports.standard import REPORTS, nav_growth, sip_yoy_growth
 from fundlake.scratch import shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, configure
+from fundlake.sources.csv_lines import parse_csv_lines
 from fundlake.sources.feeds import read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse.schema import DIM_FUND, FACT_TRANSACTIONS
-from fundlake.warehouse.views import StoredWarehouse, open_warehouse
+from fundlake.warehouse.views import open_warehouse
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def shuffling_spark(spark):
+    """A session that broadcasts nothing unasked, and for which a partition of 64 kB is already large."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    return session
+
+
 @pytest.fixture(scope="module")
 def hot_fund_warehouse(spark, tmp_path_factory):
     """A made-up warehouse in which one of 1,000 funds has a third of the transactions."""
@@ -44,7 +56,7 @@ def test_reports_need_no_python_no_product_and_no_forced_broadcast(wide_spark, a
 @pytest.mark.parametrize("cleaner", CLEANERS, ids=lambda cleaner: cleaner.feed.name)
 def test_copies_are_reduced_before_any_shuffle_and_no_filter_parses(spark, awkward_dir, cleaner):
     plan = plan_of(cleaner.clean(read_feed(spark, awkward_dir, cleaner.feed)))
-    assert "partial_min_by" in plan.rpartition("Exchange")[2]
+    assert re.search("partial_min_by|WindowGroupLimit .*, 1, Partial", plan.rpartition("Exchange")[2])
     assert not re.search("Filter .*RLIKE", plan)
 
 
@@ -59,21 +71,28 @@ def test_filters_reach_the_stored_files(spark, hot_fund_warehouse):
     assert "ReadSchema: struct<date_key:int,transaction_type:string,amount:double>" in plan
 
 
-def test_a_hot_fund_is_split_when_the_fund_list_is_too_large_to_broadcast(spark, hot_fund_warehouse):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    per_fund = StoredWarehouse(Store(session, hot_fund_warehouse)).transactions.groupBy("fund_key").agg(F.sum("amount"))
+def test_a_hot_fund_is_split_when_the_fund_list_is_too_large_to_broadcast(shuffling_spark, hot_fund_warehouse):
+    per_fund = open_warehouse(shuffling_spark, hot_fund_warehouse).transactions.groupBy("fund_key").agg(F.sum("amount"))
     assert len(per_fund.collect()) == 1000
     assert "SortMergeJoin(skew=true)" in plan_of(per_fund)
 
 
+def test_a_huge_uploaded_file_is_parsed_by_many_tasks(shuffling_spark):
+    number = F.col("id")
+    lines = shuffling_spark.range(0, 100_000, 1, 8).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 1000).cast("string").alias("file_name"),
+        number.alias("line_no"),
+        F.md5(number.cast("string")).alias("line_text"),
+    )
+    checked = parse_csv_lines(lines, ["amount"]).agg(F.count_if(~F.col("is_malformed")))
+    assert checked.collect()[0][0] == 99_000
+    assert "SortMergeJoin(skew=true)" in plan_of(checked)
+
+
 def test_broadcast_happens_only_below_the_limit(wide_spark):
-    large = wide_spark.range(1000)
-    assert "Broadcast" in plan_of(large.join(broadcast_if_small(wide_spark.range(10), max_rows=10), "id"))
-    assert "Broadcast" not in plan_of(large.join(broadcast_if_small(wide_spark.range(11), max_rows=10), "id"))
+    large, limit = wide_spark.range(1000), int(wide_spark.conf.get(MAX_BROADCAST_ROWS_SETTING))
+    assert "Broadcast" in plan_of(large.join(broadcast_if_small(wide_spark.range(limit)), "id"))
+    assert "Broadcast" not in plan_of(large.join(broadcast_if_small(wide_spark.range(limit + 1)), "id"))
 
 
 def test_top_rows_per_key_are_limited_before_the_shuffle(spark):
