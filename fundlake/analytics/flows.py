@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.returns import with_price_on
 from fundlake.analytics.terms import flow_totals, fund_series, inflow, is_lumpsum, is_redemption, is_sip, is_verified
 from fundlake.functions.dates import month_start
-from fundlake.functions.exact import decimals_to_double, exact, exact_sum, exact_sum_if
+from fundlake.functions.exact import exact_net, exact_sum, exact_sum_if, exact_sums
 from fundlake.operators.joins import asof_join
 from fundlake.operators.screening import add_up
 from fundlake.operators.selection import keep_last, union_all
@@ -20,16 +20,15 @@ RUPEES_PER_CRORE = 10_000_000
 
 def monthly_flows(transactions: DataFrame) -> DataFrame:
     """Per fund and month: the amount of each type, the net flow and its running total, and the investors."""
-    months = transactions.groupBy("amfi_code", month_start("transaction_date").alias("month_start")).agg(
-        exact_sum_if(is_sip(), "amount").alias("sip_amount"),
-        exact_sum_if(is_lumpsum(), "amount").alias("lumpsum_amount"),
-        exact_sum_if(is_redemption(), "amount").alias("redemption_amount"),
-        F.count_distinct("investor_id").alias("investors"),
+    types = {"sip_amount": is_sip(), "lumpsum_amount": is_lumpsum(), "redemption_amount": is_redemption()}
+    amounts = [exact_sum_if(is_of_type, "amount").alias(name) for name, is_of_type in types.items()]
+    return (
+        transactions.groupBy("amfi_code", month_start("transaction_date").alias("month_start"))
+        .agg(*amounts, F.count_distinct("investor_id").alias("investors"))
+        .withColumn("net_flow", exact_net(["sip_amount", "lumpsum_amount"], ["redemption_amount"]))
+        .withColumn("cumulative_net_flow", exact_sum("net_flow", fund_series("month_start")))
+        .select("amfi_code", "month_start", *types, "net_flow", "cumulative_net_flow", "investors")
     )
-    net_flow = F.col("sip_amount") + F.col("lumpsum_amount") - F.col("redemption_amount")
-    running = F.sum(net_flow).over(fund_series("month_start"))
-    totals = [net_flow.alias("net_flow"), running.alias("cumulative_net_flow")]
-    return decimals_to_double(months.select(*months.drop("investors").columns, *totals, "investors"))
 
 
 def category_flows(transactions: DataFrame, funds: DataFrame, fund_changes: DataFrame) -> DataFrame:
@@ -45,25 +44,25 @@ def category_flows(transactions: DataFrame, funds: DataFrame, fund_changes: Data
         .where(has_begun & has_not_ended)
         .withColumn("reclassified", moved)
         .groupBy("category", month_start(day).alias("month_start"))
-        .agg(*add_up(["transactions", "purchases", "redemptions", "reclassified"]))
-        .transform(decimals_to_double)
+        .agg(*add_up("transactions"), *exact_sums("purchases", "redemptions"), *add_up("reclassified"))
     )
 
 
 def aum_attribution(assets: DataFrame, prices: DataFrame, transactions: DataFrame) -> DataFrame:
     """Split each change in a fund's size into price movement and flows, beside the flows that were recorded."""
     reports = assets.select("amfi_code", F.col("period_end_date").alias("aum_date"), "aum_cr")
-    daily_flows = transactions.groupBy("amfi_code", F.col("transaction_date").alias("aum_date")).agg(
-        exact_sum(inflow()).alias("flow")
+    daily_flows = transactions.groupBy("amfi_code", "transaction_date").agg(exact_sum(inflow()).alias("flow"))
+    # Going back in time through reports and flows together, the last report seen is the one a flow counts towards.
+    backwards = fund_series(F.coalesce("aum_date", "transaction_date").desc())
+    paired = (
+        union_all([with_price_on(reports, prices, "aum_date", "nav"), daily_flows])
+        .withColumn("aum_date", F.min("aum_date").over(backwards))
+        .where(F.col("aum_date").isNotNull())
+        .groupBy("amfi_code", "aum_date")
+        .agg(F.max("aum_cr").alias("aum_cr"), F.max("nav").alias("nav"), *exact_sums("flow"))
+        .withColumn("prev", F.lag(F.struct("aum_date", "aum_cr", "nav")).over(fund_series("aum_date")))
     )
-    series = fund_series("aum_date")
-    # On one timeline with the flows, each report picks up their running total through its own day.
-    timeline = union_all([with_price_on(reports, prices, "aum_date", "nav"), daily_flows])
-    totalled = timeline.withColumn("flow", exact(F.coalesce(F.sum("flow").over(series), F.lit(0))))
-    figures = F.struct("aum_date", "aum_cr", "nav", "flow")
-    paired = totalled.where(F.col("aum_cr").isNotNull()).withColumn("prev", F.lag(figures).over(series))
-
-    change = (exact("aum_cr") - exact("prev.aum_cr")).cast("double")
+    change = exact_net(["aum_cr"], ["prev.aum_cr"])
     market_effect = F.col("prev.aum_cr") * (F.col("nav") / F.col("prev.nav") - 1)
     return paired.where(F.col("prev").isNotNull()).select(
         "amfi_code",
@@ -72,7 +71,7 @@ def aum_attribution(assets: DataFrame, prices: DataFrame, transactions: DataFram
         change.alias("aum_change_cr"),
         market_effect.alias("market_effect_cr"),
         (change - market_effect).alias("implied_flow_cr"),
-        ((F.col("flow") - F.col("prev.flow")).cast("double") / RUPEES_PER_CRORE).alias("recorded_flow_cr"),
+        (F.coalesce("flow", F.lit(0.0)) / RUPEES_PER_CRORE).alias("recorded_flow_cr"),
     )
 
 
@@ -82,18 +81,24 @@ def activity_cube(transactions: DataFrame) -> DataFrame:
     `total_level` adds 4, 2 and 1 for these three where they are summed over, which tells a subtotal from a
     real null. Rows are reduced to one per investor and cell before the cube multiplies them by eight.
     """
-    per_investor = transactions.groupBy("state", "category", F.year("transaction_date").alias("year"), "investor_id").agg(
-        F.count("*").alias("transactions"),
-        exact_sum("amount").alias("gross_amount"),
-        exact_sum(F.when(~is_verified(), F.col("amount"))).alias("unverified_amount"),
-    )
-    cells = per_investor.cube("state", "category", "year").agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        *add_up(["transactions"]),
-        F.count_distinct("investor_id").alias("investors"),
-        *add_up(["gross_amount", "unverified_amount"]),
+    dimensions = ["state", "category", "year"]
+    return (
+        transactions.withColumn("year", F.year("transaction_date"))
+        .groupBy(*dimensions, "investor_id")
+        .agg(
+            F.count("*").alias("transactions"),
+            exact_sum("amount").alias("gross_amount"),
+            exact_sum_if(~is_verified(), "amount").alias("unverified_amount"),
+        )
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            *add_up("transactions"),
+            F.count_distinct("investor_id").alias("investors"),
+            *exact_sums("gross_amount", "unverified_amount"),
+        )
+        .select("total_level", *dimensions, "transactions", "investors", "gross_amount", "unverified_amount")
     )
-    return decimals_to_double(cells.select("total_level", *cells.drop("total_level").columns))
 
 
 def switch_flows(transactions: DataFrame, within_days: int = 3) -> DataFrame:
@@ -113,6 +118,6 @@ def switch_flows(transactions: DataFrame, within_days: int = 3) -> DataFrame:
         .agg(
             F.count("*").alias("switches"),
             F.count_distinct("investor_id").alias("investors"),
-            exact_sum("amount").cast("double").alias("switched_amount"),
+            exact_sum("amount").alias("switched_amount"),
         )
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_purchase, is_sip
 from fundlake.functions.dates import month_number, month_start
-from fundlake.functions.exact import decimals_to_double, exact, exact_sum, exact_sum_if
+from fundlake.functions.exact import exact_sum, exact_sum_if, exact_sums
 from fundlake.operators.ordered import median_of_numbered, number_in_groups
-from fundlake.operators.running import Groups, scan_groups
+from fundlake.operators.running import Groups, scan_groups, tally_between
 from fundlake.operators.sampling import stratified_sample
 from fundlake.operators.screening import add_up
 from fundlake.scratch import materialize
@@ -34,13 +34,14 @@ def sip_streaks(transactions: DataFrame) -> DataFrame:
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
             F.count("*").cast("int").alias("months"),
-            *add_up(["instalments", "total_amount"]),
+            *add_up("instalments"),
+            *exact_sums("total_amount"),
             F.bool_or("is_last").alias("is_last"),
         )
     )
     is_current = F.col("last_month") == streaks.agg(F.max("last_month")).scalar()
     status = F.when(~F.col("is_last"), "resumed").when(is_current, "running").otherwise("stopped")
-    return decimals_to_double(streaks.withColumn("status", status).drop("streak", "is_last"))
+    return streaks.withColumn("status", status).drop("streak", "is_last")
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
         .agg(exact_sum("amount").alias("purchases"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("investor_id")))
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_investors"), F.sum("purchases").cast("double").alias("purchases"))
+        .agg(F.count("*").alias("active_investors"), *exact_sums("purchases"))
     )
     age = month_number(activity.agg(F.max("month")).scalar()) - month_number("cohort_month")
     calendar = (
@@ -72,18 +73,19 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 def _status_changes(trades: DataFrame, groups: type[Groups]) -> DataFrame:
     """A run's size is the difference between the running totals at its start and at the next run's."""
     in_time = groups(trades, ["investor_id"], ["transaction_date", "transaction_key"])
-    totalled = in_time.sums_before(in_time.rows, trades=F.lit(1), traded=exact("amount"))
+    totalled = in_time.tally_before(in_time.rows, F.lit(1), "amount", "tally")
     compared = in_time.latest_before(totalled, from_status=F.col("kyc_status"))
     run_starts = compared.where(~F.col("kyc_status").eqNullSafe(F.col("from_status")))
-    changes = in_time.latest_before(run_starts, run=F.struct("transaction_date", "trades", "traded"))
+    changes = in_time.latest_before(run_starts, run=F.struct("transaction_date", "tally"))
+    count, amount = tally_between(F.col("run.tally"), F.col("tally"))
     return changes.where(F.col("from_status").isNotNull()).select(
         "transaction_id",
         "investor_id",
         F.col("transaction_date").alias("changed_on"),
         "from_status",
         F.col("kyc_status").alias("to_status"),
-        (F.col("trades") - F.col("run.trades")).alias("prior_transactions"),
-        (exact("traded") - exact("run.traded")).cast("double").alias("prior_amount"),
+        count.alias("prior_transactions"),
+        amount.alias("prior_amount"),
         F.datediff("transaction_date", "run.transaction_date").alias("days_in_status"),
     )
 
@@ -102,12 +104,13 @@ def audit_sample(transactions: DataFrame, one_in: int = 100, seed: int = 0) -> D
 
 def concentration(transactions: DataFrame) -> DataFrame:
     """How unevenly a fund's purchases fall on its investors: median stake, top-ten share and Herfindahl index."""
-    stakes = transactions.where(is_purchase()).groupBy("amfi_code", "investor_id").agg(exact_sum("amount").alias("stake"))
+    bought = transactions.where(is_purchase())
+    stakes = bought.groupBy("amfi_code", "investor_id").agg(exact_sum("amount").alias("stake"))
     ranked = number_in_groups(stakes, ["amfi_code"], [F.desc("stake"), "investor_id"], "place", "investors")
-    stake, purchases = F.col("stake").cast("double"), F.sum("stake").cast("double")
+    stake, purchases = F.col("stake"), exact_sum("stake")
     return ranked.groupBy("amfi_code", "investors").agg(
         purchases.alias("purchases"),
-        median_of_numbered("stake", "place", "investors").cast("double").alias("median_stake"),
-        (exact_sum_if(F.col("place") <= 10, "stake").cast("double") / purchases).alias("top_ten_share"),
+        median_of_numbered("stake", "place", "investors").alias("median_stake"),
+        (exact_sum_if(F.col("place") <= 10, "stake") / purchases).alias("top_ten_share"),
         (F.sum(stake * stake) / (purchases * purchases)).alias("hhi"),
     )

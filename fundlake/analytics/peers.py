@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import fund_series, inflow
 from fundlake.functions.dates import month_start
-from fundlake.functions.exact import decimals_to_double, exact_sum
+from fundlake.functions.exact import exact_net, exact_sum
 from fundlake.operators.ordered import rank_descending
 from fundlake.operators.selection import keep_last
 from fundlake.scratch import materialize
@@ -33,7 +33,7 @@ def scorecard(
     activity = transactions.groupBy("amfi_code").agg(
         F.count("*").alias("transactions"),
         F.count_distinct("investor_id").alias("investors"),
-        exact_sum(inflow()).cast("double").alias("net_flow"),
+        exact_sum(inflow()).alias("net_flow"),
     )
     card = funds.select("amfi_code", "scheme_name")
     for date, figures in dated_figures.items():
@@ -62,18 +62,18 @@ def market_share(assets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("funds"), exact_sum("aum_cr").alias("aum_cr"))
     )
     # One row per month, so the calendar bounds it.
-    markets = F.broadcast(houses.groupBy("month_start").agg(F.sum("aum_cr").cast("double").alias("market")))
-    size, earlier = F.col("aum_cr"), F.lag("aum_cr").over(Window.partitionBy("fund_house").orderBy("month_start"))
+    markets = F.broadcast(houses.groupBy("month_start").agg(exact_sum("aum_cr").alias("market")))
+    earlier = F.lag("aum_cr").over(Window.partitionBy("fund_house").orderBy("month_start"))
     return (
         rank_descending(houses, ["month_start"], "aum_cr", "fund_house", "house_rank")
         .join(markets, "month_start")
+        .withColumn("earlier", earlier)
         .select(
             *houses.columns,
-            (100 * size.cast("double") / F.col("market")).alias("share_pct"),
+            (100 * F.col("aum_cr") / F.col("market")).alias("share_pct"),
             F.col("house_rank").cast("int"),
-            (100 * (size - earlier).cast("double") / earlier.cast("double")).alias("growth_pct"),
+            (100 * exact_net(["aum_cr"], ["earlier"]) / F.col("earlier")).alias("growth_pct"),
         )
-        .transform(decimals_to_double)
     )
 
 
@@ -81,7 +81,8 @@ def plan_costs(performance: DataFrame, assets: DataFrame) -> DataFrame:
     """Per category, the asset-weighted fee of Direct and of Regular plans, from each fund's latest plausible one."""
     ratio, size = F.col("expense_ratio_pct"), F.col("aum_cr")
     direct, regular = F.col("plan_type") == "Direct", F.col("plan_type") == "Regular"
-    plausible = performance.where((direct | regular) & ratio.isNotNull() & (F.col("is_expense_ratio_out_of_range") == 0))
+    is_plausible = ratio.isNotNull() & (F.col("is_expense_ratio_out_of_range") == 0)
+    plausible = performance.where((direct | regular) & is_plausible)
     sized = plausible.join(assets.select("amfi_code", "period_end_date", size), ["amfi_code", "period_end_date"])
 
     def weighted_ratio(plan: Column) -> Column:

@@ -125,8 +125,9 @@ def reported_vs_implied(performance: DataFrame, prices: DataFrame, tolerance_pct
 def sip_backtest(prices: DataFrame, instalment: float = 1000.0, min_instalments: int = 12) -> DataFrame:
     """What buying each fund on its first pricing day of every month came to, and the yearly growth factor."""
     fund = Window.partitionBy("amfi_code")
+    latest = {"end_date": F.max("nav_date").over(fund), "end_nav": F.max_by("nav", "nav_date").over(fund)}
     purchases = (
-        prices.withColumns({"end_date": F.max("nav_date").over(fund), "end_nav": F.max_by("nav", "nav_date").over(fund)})
+        prices.withColumns(latest)
         .groupBy("amfi_code", "end_date", "end_nav", month_start("nav_date"))
         .agg(F.min("nav_date").alias("bought_on"), F.min_by("nav", "nav_date").alias("nav"))
     )

@@ -13,4 +13,5 @@ WITH months AS (
 )
 SELECT this.*, prior.quartile AS prev_quartile
 FROM quartiles this
-LEFT JOIN quartiles prior ON prior.amfi_code = this.amfi_code AND prior.month_start = this.month_start - INTERVAL 1 MONTH
+LEFT JOIN quartiles prior
+    ON prior.amfi_code = this.amfi_code AND prior.month_start = this.month_start - INTERVAL 1 MONTH

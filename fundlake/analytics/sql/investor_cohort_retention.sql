@@ -5,7 +5,8 @@ WITH bought AS (
     FROM loaded_transactions
     WHERE is_purchase
 ), grid AS (
-    SELECT cohort_month, unnest(generate_series(0, date_diff('month', cohort_month, last_month)))::INTEGER AS months_since,
+    SELECT cohort_month,
+        unnest(generate_series(0, date_diff('month', cohort_month, last_month)))::INTEGER AS months_since,
         count(DISTINCT investor_id) AS cohort_size
     FROM bought
     GROUP BY cohort_month, last_month

@@ -74,4 +74,4 @@ class NavCleaner(Cleaner):
             "unfillable": F.when(~fillable, F.count_if(dated)),
         }
         per_fund = per_key.groupBy("amfi_code").agg(*[count.alias(name) for name, count in counts.items()])
-        return per_fund.agg(*add_up(counts))
+        return per_fund.agg(*add_up(*counts))

@@ -5,7 +5,8 @@ WITH texts(text) AS (
     UNION SELECT change_type FROM nav_corrections
 ), normalized AS (
     -- DuckDB lowers the dotted capital I (304) to a plain i, which Unicode does not.
-    SELECT text, lower(replace(regexp_replace(text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), chr(304), '?')) AS word
+    SELECT text,
+        lower(replace(regexp_replace(text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), chr(304), '?')) AS word
     FROM texts
 )
 SELECT text, word,

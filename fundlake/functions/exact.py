@@ -1,65 +1,93 @@
-"""Decimal arithmetic, so that totals do not depend on the order in which tasks add them up.
+"""Arithmetic on the decimals that were written, so that results do not depend on the order of adding up.
 
-Measures are stored as doubles. Casting one to `EXACT` recovers the decimal that was written, as far as ten
-places. A value or total of 10^20 or more fails the job with Spark's overflow error.
+Measures are stored as doubles, and everything here takes and returns doubles. Inside, each value is turned back
+into its decimal, which a double preserves for up to 15 digits, and kept to ten places. An absurdly large or small
+value has no such decimal. It is not allowed to fail the job: it takes part in floating point instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from fundlake.functions import ColumnOrName, as_column
 
-# Eight digits short of Spark's maximum, which leaves room to add and scale without losing places.
-EXACT = DecimalType(30, 10)
+# Eleven digits short of Spark's maximum, which leaves room to sum, and to add two sums, without losing places.
+_EXACT = "decimal(27,10)"
+_SMALLEST, _LARGEST = 1e-6, 1e16
 
 
-def exact(value: ColumnOrName) -> Column:
-    """The value as the decimal it was written as."""
-    return as_column(value).cast(EXACT)
+def _is_absurd(value: Column) -> Column:
+    return ~F.abs(value).between(_SMALLEST, _LARGEST) & (value != 0)
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum, null if there is no value."""
-    return exact(F.sum(exact(value)))
+def _decimal(value: Column, kind: str = _EXACT) -> Column:
+    """The written decimal, or null if there is none."""
+    return F.when(~_is_absurd(value), value).try_cast(kind)
+
+
+def summable_parts(value: ColumnOrName) -> tuple[Column, Column]:
+    """A decimal and a double that add up to the value. The double is 0 unless the value is absurd."""
+    value = as_column(value)
+    is_absurd = _is_absurd(value)
+    return F.when(is_absurd, 0).otherwise(value).cast(_EXACT), F.when(is_absurd, value).otherwise(0.0)
+
+
+def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if `over` is given: the sum, null if there is no value."""
+    decimals, rest = (F.sum(part) if over is None else F.sum(part).over(over) for part in summable_parts(value))
+    return decimals.cast("double") + rest
 
 
 def exact_sum_if(condition: Column, value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum over the rows that meet the condition, 0 if none does."""
-    return F.coalesce(exact_sum(F.when(condition, as_column(value))), F.lit(0))
+    """Aggregate: the sum over the rows that meet the condition, 0 if none does."""
+    return F.coalesce(exact_sum(F.when(condition, as_column(value))), F.lit(0.0))
 
 
-def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
-    """The true quotient rounded to at most six `places`, halves away from zero; null for a zero divisor.
+def exact_sums(*columns: str) -> list[Column]:
+    """Aggregates that total columns under their own names."""
+    return [exact_sum(name).alias(name) for name in columns]
 
-    Spark's decimal quotient is already rounded, and rounding twice can turn 0.00499999999 into 0.01.
-    So the remainder is taken off first, which leaves a quotient that ends one digit after `places`.
-    """
-    dividend, divisor = exact(dividend), exact(divisor)
-    remainder = F.try_mod(dividend, divisor * F.lit(Decimal(1).scaleb(-places - 1)))
-    return F.round(F.try_divide(dividend - remainder, divisor), places)
 
+def exact_net(added: Iterable[ColumnOrName], taken: Iterable[ColumnOrName]) -> Column:
+    """Within a row, some values less some others, so that amounts which cancel give exactly 0."""
+    terms = [*map(as_column, added), *[-as_column(value) for value in taken]]
+    return F.coalesce(reduce(add, map(_decimal, terms)).cast("double"), reduce(add, terms))
 
-def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:
-    """Aggregate: the true mean of the non-null values, rounded with halves away from zero."""
-    return rounded_ratio(exact_sum(value), F.count(value), places)
 
+def exact_worth(units: ColumnOrName, price: ColumnOrName) -> Column:
+    """The product of two values with four places each."""
+    units, price = as_column(units), as_column(price)
+    product = _decimal(units, "decimal(22,4)") * _decimal(price, "decimal(15,4)")
+    return F.coalesce(product.cast("double"), units * price)
 
-def rounded_percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
-    """100 * part / whole, rounded with halves away from zero."""
-    return rounded_ratio(part, whole, places + 2) * 100
 
+def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
+    """The true quotient rounded to at most six `places`, halves away from zero; null for a zero divisor.
 
-def rounded_growth(new: ColumnOrName, old: ColumnOrName, places: int = 2) -> Column:
-    """The change from `old` to `new` in percent, rounded with halves away from zero."""
-    return rounded_percent(exact(new) - exact(old), old, places)
+    Floating point settles it unless the quotient is huge or very near a half, and only those rows pay for
+    decimal division. Spark's decimal quotient is already rounded, and rounding twice can turn 0.00499999999
+    into 0.01. So the remainder is taken off first, which leaves a quotient that ends one digit after `places`.
+    """
+    dividend, divisor = as_column(dividend), as_column(divisor)
+    quotient = F.try_divide(dividend, divisor)
+    scaled = quotient * 10.0**places
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - F.rint(scaled)) < 0.499)
 
+    above, below = _decimal(dividend), _decimal(divisor)
+    remainder = F.try_mod(above, below * F.lit(Decimal(1).scaleb(-places - 1)))
+    return F.coalesce(
+        F.when(is_clear, F.rint(scaled).cast("long") / 10.0**places),
+        F.round(F.try_divide(above - remainder, below), places).cast("double"),
+        F.round(quotient, places),
+    )
 
-def decimals_to_double(rows: DataFrame) -> DataFrame:
-    """Give every decimal column the nearest double, as the last step of a result."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+def rounded_percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+    """100 * part / whole, rounded with halves away from zero."""
+    return F.round(rounded_ratio(part, whole, places + 2) * 100, places)

@@ -25,15 +25,15 @@ def monthly_inflows(transactions: DataFrame, last_month: date) -> DataFrame:
     The map's keys count months from `last_month`, so those above 0 are the future that is to be forecast.
     """
     month = month_number("transaction_date") - month_number(F.lit(last_month))
-    past_total = F.sum(F.when(F.col("month") <= 0, F.col("inflow")))
+    past_total = exact_sum(F.when(F.col("month") <= 0, F.col("inflow")))
     return (
         transactions.where(is_sip() & month.between(1 - HISTORY_MONTHS, max(HORIZONS)))
         .groupBy("amfi_code", month.alias("month"))
         .agg(exact_sum("amount").alias("inflow"))
         .groupBy("amfi_code")
         .agg(
-            (past_total.cast("double") / HISTORY_MONTHS).alias("baseline_amount"),
-            F.map_from_entries(F.collect_list(F.struct("month", F.col("inflow").cast("double")))).alias("inflows"),
+            (past_total / HISTORY_MONTHS).alias("baseline_amount"),
+            F.map_from_entries(F.collect_list(F.struct("month", "inflow"))).alias("inflows"),
         )
         .where(F.col("baseline_amount").isNotNull())
     )

@@ -70,20 +70,18 @@ class LoyaltyModel:
     def candidates(self, history: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
         """Funds that each investor lacks, with `score` and `popularity`, including the best `k` by either."""
         lift = F.col("held") / F.col("held_in_all") / F.col("market_share")
-        wishes = union_all(
-            [
-                affinities.select("investor_id", "held", "fund_house", F.lit(False).alias("is_market"), lift.alias("lift")),
-                affinities.groupBy("investor_id").agg(F.sum("held").alias("held"), F.lit(True).alias("is_market")),
-            ]
-        ).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("held") + k)))
+        own_houses = affinities.withColumns({"is_market": F.lit(False), "lift": lift})
+        market = affinities.groupBy("investor_id").agg(F.sum("held").alias("held"), F.lit(True).alias("is_market"))
+        places = F.explode(F.sequence(F.lit(1), F.col("held") + k))
+        wishes = union_all([own_houses, market]).withColumn("place", places)
         weight = self.loyalty * F.coalesce("lift", F.lit(0.0)) + (1 - self.loyalty)
         offers = join_null_safe(wishes, _most_bought_lists(history), [*_LIST, "place"])
         return (
             union_all([offers.withColumn("score", weight * F.col("popularity")), history])
             .groupBy(*_HOLDING)
-            .agg(F.max("score").alias("score"), F.max("popularity").alias("popularity"), F.count("since").alias("owned"))
-            .where(F.col("owned") == 0)
-            .drop("owned")
+            .agg(F.max("score").alias("score"), F.max("popularity").alias("popularity"), F.max("since").alias("since"))
+            .where(F.col("since").isNull())
+            .drop("since")
         )
 
 

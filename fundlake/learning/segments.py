@@ -20,7 +20,7 @@ def investor_profiles(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("investor_id").agg(
         count.alias("transactions"),
         F.count_distinct("amfi_code").alias("funds"),
-        (exact_sum("amount").cast("double") / count).alias("avg_amount"),
+        (exact_sum("amount") / count).alias("avg_amount"),
         (F.count_if(is_sip()) / count).alias("sip_share"),
         (F.count_if(is_redemption()) / count).alias("redemption_share"),
     )

@@ -28,8 +28,8 @@ _LEAST_DEVIATION = 0.2
 
 def _refine(rows: DataFrame, level: str) -> DataFrame:
     """Move `mean` and `variance` towards those of the level's other transactions."""
-    own = F.col("log_amount")
-    others, total, squares = F.col(f"{level}.count") - 1, F.col(f"{level}.sum") - own, F.col(f"{level}.squares") - own * own
+    own, moments = F.col("log_amount"), F.col(level)
+    others, total, squares = moments["count"] - 1, moments["sum"] - own, moments["squares"] - own * own
     scatter = F.greatest(squares - total * total / F.greatest(others, F.lit(1)), F.lit(0.0))
     freedom = F.greatest(others - 1, F.lit(0))
     return rows.withColumns(

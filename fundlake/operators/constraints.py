@@ -72,21 +72,21 @@ def check_rules(
         return rows.agg(*count_matches(rules)).unpivot([], None, "rule", "violations")
     repeats = F.when(~any_null(unique), F.count("*") - 1).alias(unique_rule)
     per_key = rows.groupBy(*unique).agg(*count_matches(rules), repeats)
-    return per_key.agg(*add_up([*rules, unique_rule])).unpivot([], None, "rule", "violations")
+    return per_key.agg(*add_up(*rules, unique_rule)).unpivot([], None, "rule", "violations")
 
 
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
     """Count the nulls and repeats of an integer key. Only a bitmap per 32,768 possible keys is shuffled."""
     distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
     per_bucket = rows.groupBy(F.bitmap_bucket_number(key)).agg((F.count("*") - distinct).alias("violations"))
-    return per_bucket.agg(F.lit(f"primary_key({key})").alias("rule"), *add_up(["violations"]))
+    return per_bucket.agg(F.lit(f"primary_key({key})").alias("rule"), *add_up("violations"))
 
 
 def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Count the rows whose non-null key is not in `parent`. Only one count per key enters the join."""
     per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("violations"))
     orphans = per_key.join(parent.select(key), key, "left_anti")
-    return orphans.agg(F.lit(f"foreign_key({key})").alias("rule"), *add_up(["violations"]))
+    return orphans.agg(F.lit(f"foreign_key({key})").alias("rule"), *add_up("violations"))
 
 
 def check_table(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -46,7 +46,8 @@ def _nearest(seekers: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -
     best = np.argsort(squares, axis=1, kind="stable")[:, :k]
     distances = np.sqrt(np.take_along_axis(squares, best, axis=1))
     rows, ranks = np.nonzero(np.isfinite(distances))
-    return pa.table({"id": own_ids[rows], "neighbour": other_ids[best[rows, ranks]], "distance": distances[rows, ranks]})
+    neighbours = other_ids[best[rows, ranks]]
+    return pa.table({"id": own_ids[rows], "neighbour": neighbours, "distance": distances[rows, ranks]})
 
 
 def _curve_positions(vectors: np.ndarray, turn: int) -> list[bytes]:

@@ -20,8 +20,10 @@ BLOCK_SETS = 256
 def _count_pairs(memberships: DataFrame, block_sets: int) -> DataFrame:
     """Common members per pair of sets. A wide member's sets are split into blocks that are joined separately."""
     blocks = F.ceil(F.col("width") / block_sets)
-    left = memberships.select("member", F.col("set").alias("set_a"), F.pmod(F.xxhash64("set"), blocks).alias("block"))
-    right = memberships.select("member", F.col("set").alias("set_b"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    own_block, every_block = F.pmod(F.xxhash64("set"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = memberships.select("member", F.col("set").alias("set_a"), own_block.alias("block"))
+    right = memberships.select("member", F.col("set").alias("set_b"), every_block.alias("block"))
+    # A broadcast join would keep the blocks of one member in the task that happens to hold them.
     linked = left.join(right.hint("merge"), ["member", "block"]).where(F.col("set_a") < F.col("set_b"))
     return linked.groupBy("set_a", "set_b").agg(F.count("*").alias("shared"))
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundlake.functions.exact import summable_parts
 from fundlake.operators.joins import broadcast_if_small, join_null_safe
 from fundlake.operators.ordered import SEQUENCE, SLICE, slice_groups
 from fundlake.scratch import materialize
@@ -41,6 +42,12 @@ class Groups:
         summed = self._fold(rows, values, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
         return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in values})
 
+    def tally_before(self, rows: DataFrame, count: Column, amount: str, tally: str) -> DataFrame:
+        """The sums of a count and of an amount as one column, `tally`, for `tally_between` to compare."""
+        decimals, rest = summable_parts(amount)
+        sums = {"_count": count, "_decimals": decimals, "_rest": rest}
+        return self.sums_before(rows, **sums).withColumn(tally, F.struct(*sums)).drop(*sums)
+
     def maxima_before(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Largest values, which are null on a group's first row."""
         return self._fold(rows, values, F.max, F.greatest)
@@ -83,6 +90,15 @@ class SlicedGroups(Groups):
         return joined.withColumns(totals).drop("_carried")
 
 
+def tally_between(earlier: Column, later: Column) -> tuple[Column, Column]:
+    """The count and the exact amount that were added from one tally, or from the start if it is null, to another."""
+    count, decimals, rest = (
+        later[name].cast(kind) - F.coalesce(earlier[name].cast(kind), F.lit(0))
+        for name, kind in (("_count", "long"), ("_decimals", "decimal(37,10)"), ("_rest", "double"))
+    )
+    return count, decimals.cast("double") + rest
+
+
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, type[Groups]], DataFrame]
 ) -> DataFrame:

@@ -56,6 +56,6 @@ def count_matches(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def add_up(counts: Iterable[str]) -> list[Column]:
+def add_up(*counts: str) -> list[Column]:
     """Aggregates that total columns of counts under their own names, giving 0 for no rows."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.functions import ColumnOrName
-from fundlake.functions.exact import rounded_growth, rounded_percent
+from fundlake.functions.exact import exact_net, exact_sum, rounded_percent
 
 
 def forward_fill(value: ColumnOrName, series: WindowSpec) -> Column:
@@ -56,12 +56,17 @@ def spread_over_days(
     )
 
 
+def with_growth(rows: DataFrame, old: str, new: str, growth: str) -> DataFrame:
+    """Add the change from one column to another in percent, rounded to two places."""
+    return rows.withColumn(growth, exact_net([new], [old])).withColumn(growth, rounded_percent(growth, old))
+
+
 def period_growth(totals: DataFrame, period: str, value: str, previous: str, growth: str) -> DataFrame:
     """To one row per period, add the value of the nearest earlier period and the percent change since."""
-    with_previous = totals.withColumn(previous, F.lag(value).over(Window.orderBy(period)))
-    return with_previous.withColumn(growth, rounded_growth(value, previous))
+    return with_growth(totals.withColumn(previous, F.lag(value).over(Window.orderBy(period))), previous, value, growth)
 
 
-def share_of_total(value: str) -> Column:
-    """Each row's percentage of the column's total, in a table already aggregated to a few rows."""
-    return rounded_percent(value, F.sum(value).over(Window.partitionBy()))
+def share_of_total(totals: DataFrame, **shares: str) -> DataFrame:
+    """To a table already aggregated to a few rows, add each one's percentage of the named columns' totals."""
+    wholes = totals.withColumns({share: exact_sum(value, Window.partitionBy()) for share, value in shares.items()})
+    return wholes.withColumns({share: rounded_percent(value, share) for share, value in shares.items()})

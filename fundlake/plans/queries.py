@@ -24,6 +24,7 @@ from fundlake.sources.feeds import (
     NAV_CORRECTIONS,
     NAV_HISTORY,
     branch_transactions,
+    read_branch_lines,
     read_feed,
 )
 from fundlake.sources.store import Store
@@ -92,7 +93,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def read_branch_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the transaction files that branches upload into one raw table, quarantining malformed lines."""
     store = Store.at(spark, output_dir)
-    parsed = parse_csv_lines(read_feed(spark, data_dir, BRANCH_CSV_LINES), INVESTOR_TRANSACTIONS.content)
+    parsed = parse_csv_lines(read_branch_lines(spark, data_dir), INVESTOR_TRANSACTIONS.content)
     records = store.replace("branch_transactions", parsed)
     store.replace("quarantine_branch_lines", records.where("is_malformed").select(*BRANCH_CSV_LINES.columns))
     store.publish()
@@ -102,7 +103,7 @@ def read_branch_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 def clean_branch_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the transactions in the branches' files by the main feed's rules, in order of file name and line."""
     store = Store.at(spark, output_dir)
-    raw = branch_transactions(read_feed(spark, data_dir, BRANCH_CSV_LINES))
+    raw = branch_transactions(read_branch_lines(spark, data_dir))
     stored = store.replace("clean_branch_transactions", TRANSACTIONS.for_export(raw), "csv")
     store.publish()
     return stored.select(*TRANSACTIONS.columns)

@@ -13,7 +13,8 @@ WITH lines AS (
     FROM terminated
 ), records AS (
     SELECT r.file_name, r.line_no, h.fields AS names,
-        CASE WHEN len(r.fields) <= len(h.fields) THEN [if(list_contains(tokens, f), NULL, f) FOR f IN r.fields] END AS fields
+        CASE WHEN len(r.fields) <= len(h.fields)
+             THEN [if(list_contains(tokens, f), NULL, f) FOR f IN r.fields] END AS fields
     FROM (SELECT *, (SELECT list(token) FROM missing_tokens) AS tokens FROM split WHERE NOT is_header) r
     JOIN split h ON h.file_name = r.file_name AND h.is_header
 )

@@ -102,10 +102,10 @@ def feed_coverage(master: DataFrame, prices: DataFrame, transactions: DataFrame,
         .groupBy("amfi_code")
         .agg(
             (F.count("listed") > 0).alias("in_master"),
-            *add_up(["nav_rows", "transaction_rows", "performance_rows"]),
+            *add_up("nav_rows", "transaction_rows", "performance_rows"),
             F.max("nav_date").alias("last_nav_date"),
             F.max("gap").alias("longest_nav_gap_days"),
-            *add_up(["name_mismatch_rows"]),
+            *add_up("name_mismatch_rows"),
         )
     )
 

@@ -77,7 +77,8 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         return findings.repeated_records(cleaner, raw).withColumnRenamed(cleaner.feed.date, "record_date")
 
     keys = ["feed", "transaction_id", "amfi_code", "record_date"]
-    return _per_feed(spark, data_dir, examine).select(*keys, "copies", "distinct_values", "first_pos", "last_pos", "kept_pos")
+    conflicts = _per_feed(spark, data_dir, examine)
+    return conflicts.select(*keys, "copies", "distinct_values", "first_pos", "last_pos", "kept_pos")
 
 
 def fund_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: judged_rows
 WITH keyed AS (
-    SELECT * FROM judged_rows WHERE feed <> 'investor_transactions' AND amfi_code IS NOT NULL AND record_date IS NOT NULL
+    SELECT * FROM judged_rows
+    WHERE feed <> 'investor_transactions' AND amfi_code IS NOT NULL AND record_date IS NOT NULL
     UNION ALL
     SELECT * REPLACE (NULL AS amfi_code, NULL AS record_date) FROM judged_rows WHERE transaction_id IS NOT NULL
 )

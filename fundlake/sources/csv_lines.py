@@ -30,7 +30,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line_text"),
     )
-    return number_in_groups(lines, ["file_name"], ["block", "row"], "line_no").select("file_name", "line_no", "line_text")
+    numbered = number_in_groups(lines, ["file_name"], ["block", "row"], "line_no")
+    return numbered.select("file_name", "line_no", "line_text")
 
 
 def _split_fields(line: Column) -> Column:

@@ -15,7 +15,7 @@ from fundlake.operators.ordered import number_rows
 from fundlake.session import configure
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_text_csv, with_file_position
-from fundlake.sources.csv_lines import parse_csv_lines
+from fundlake.sources.csv_lines import parse_csv_lines, read_lines
 
 POSITION = "feed_pos"
 ARRIVAL = "received_at"
@@ -119,6 +119,14 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
 
 
+def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files under `branch_uploads` or, without that folder, the table they were landed in."""
+    uploads = f"{data_dir}/branch_uploads"
+    if files.exists(configure(spark), uploads):
+        return read_lines(spark, uploads)
+    return read_feed(spark, data_dir, BRANCH_CSV_LINES)
+
+
 def branch_transactions(lines: DataFrame) -> DataFrame:
     """The well-formed lines of uploaded files as a raw transaction feed, in order of file name and line."""
     records = parse_csv_lines(lines, INVESTOR_TRANSACTIONS.content).where(~F.col("is_malformed")).drop("line_text")

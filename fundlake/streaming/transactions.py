@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import flow_totals, is_purchase, is_verified
 from fundlake.cleaning import TRANSACTIONS
-from fundlake.functions.exact import decimals_to_double, exact, exact_sum
-from fundlake.operators.running import Groups, scan_groups
-from fundlake.operators.screening import REASON, accepted, any_null, refused
+from fundlake.functions.exact import exact_net, exact_sums
+from fundlake.operators.running import Groups, scan_groups, tally_between
+from fundlake.operators.screening import REASON, accepted, add_up, any_null, refused
 from fundlake.operators.selection import keep_last
 from fundlake.scratch import materialize
 from fundlake.session import run_together
@@ -71,32 +71,27 @@ class DailyFundFlows(TransactionJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         loadable = accepted(screen_for_load(FACT_TRANSACTIONS, self.new_transactions(batch), self.funds))
         added = loadable.groupBy(*self.keys).agg(*flow_totals())
-        totals = self.with_stored(store, self.table, added, self.keys).groupBy(*self.keys).agg(
-            F.sum("transactions").alias("transactions"),
-            exact_sum("purchases").alias("purchases"),
-            exact_sum("redemptions").alias("redemptions"),
-        )
+        old_and_new = self.with_stored(store, self.table, added, self.keys)
+        totals = old_and_new.groupBy(*self.keys).agg(*add_up("transactions"), *exact_sums("purchases", "redemptions"))
         store.upsert(self.table, totals, self.keys)
 
     def result(self) -> DataFrame:
-        net_flow = F.col("purchases") - F.col("redemptions")
-        return decimals_to_double(self.store().read(self.table).withColumn("net_flow", net_flow))
+        return self.store().read(self.table).withColumn("net_flow", exact_net(["purchases"], ["redemptions"]))
 
 
 def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
     """Give each step the investor's `total` and `purchases` since their last verified one, itself included."""
     in_feed = groups(steps, ["investor_id"], [POSITION])
-    summed = in_feed.sums_before(in_feed.rows, all_total=F.col("total"), all_purchases=F.col("purchases"))
-    running = in_feed.latest_before(summed, reset=F.when(F.col("resets"), F.struct("all_total", "all_purchases")))
-    total_before = exact("all_total") - exact(F.coalesce("reset.all_total", F.lit(0)))
-    purchases_before = F.col("all_purchases") - F.coalesce("reset.all_purchases", F.lit(0))
-    return running.select(
+    tallied = in_feed.tally_before(in_feed.rows, F.col("purchases"), "total", "tally")
+    running = in_feed.latest_before(tallied, reset=F.when(F.col("resets"), F.col("tally")))
+    purchases_before, total_before = tally_between(F.col("reset"), F.col("tally"))
+    return running.withColumn("total_before", total_before).select(
         "investor_id",
         "transaction_id",
         "transaction_date",
         POSITION,
-        total_before.alias("total_before"),
-        exact(F.when(F.col("resets"), 0).otherwise(total_before + F.col("total"))).alias("total"),
+        "total_before",
+        F.when(F.col("resets"), 0.0).otherwise(exact_net(["total_before", "total"], [])).alias("total"),
         F.when(F.col("resets"), 0).otherwise(purchases_before + F.col("purchases")).alias("purchases"),
     )
 
@@ -121,7 +116,7 @@ class KycAlerts(TransactionJob):
             "transaction_date",
             POSITION,
             is_verified().alias("resets"),
-            F.when(~is_verified(), exact("amount")).alias("total"),
+            F.when(~is_verified(), F.col("amount")).alias("total"),
             (~is_verified()).cast("long").alias("purchases"),
         )
         # An investor's stored totals have no position, so they sort first and open the running sums.
@@ -135,7 +130,10 @@ class KycAlerts(TransactionJob):
             F.col("purchases").alias("unverified_purchases"),
         )
         closing = keep_last(running, ["investor_id"], [POSITION]).select("investor_id", "total", "purchases")
-        writes = [partial(store.append, self.table, alerts), partial(store.upsert, self.totals, closing, ["investor_id"])]
+        writes = [
+            partial(store.append, self.table, alerts),
+            partial(store.upsert, self.totals, closing, ["investor_id"]),
+        ]
         run_together(self.spark, writes)
 
     def result(self) -> DataFrame:

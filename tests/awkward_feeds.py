@@ -15,7 +15,9 @@ HOT_FUND, CONSTANT_FUND, WEEKLY_FUND, UNPRICED_FUND, SILENT_FUND, UNKNOWN_FUND =
 
 BAD_DATES = [None, "", "N/A", "31/02/2025", "31-12-9999", "1677-12-31", "2025/01/02", "1-2-25", "2025-01-02\n"]
 BAD_NUMBERS = [None, "", "NaN", " N/A ", "1d", "1,204.50", "Infinity", "1e999", "0x10", "\t5", "0", "-0.0", "-3.5"]
-TEXTS = ["North", "north", "North ", 'Say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "T\u00e9n", None, "NA"]
+TEXTS = [
+    "North", "north", "North ", 'Say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "T\u00e9n", None, "NA"
+]
 CATEGORIES = ["Equity", "equity", "Debt", None]
 TYPES = ["SIP", "sip", "S.I.P.", "SIP ", " Lump Sum\n", "LUMPSUM", "redeem", " Redemption"]
 STATUSES = ["Verified", "KYC Verified\t", "pending", "Pending", "REJECTED"]
@@ -25,7 +27,9 @@ BAD_LABELS = [None, "", "Lump-Sum", "lump  sum", "S\u0130P", "On Hold"]
 def _date_text(random: Random, day: date) -> str | None:
     if random.random() < 0.02:
         return random.choice(BAD_DATES)
-    forms = [day.isoformat(), f" {day:%d-%m-%Y} ", f"{day.day}/{day.month}/{day.year}", f"{day.year}-{day.month}-{day.day}"]
+    forms = [
+        day.isoformat(), f" {day:%d-%m-%Y} ", f"{day.day}/{day.month}/{day.year}", f"{day.year}-{day.month}-{day.day}"
+    ]
     return random.choice(forms)
 
 
@@ -71,7 +75,9 @@ def _prices(random: Random) -> list[dict]:
                 nav = _mostly(random, nav, [f"{level * 10:.2f}", f"{level / 10:.3f}", "0.00004"], 0.005)
                 nav = _mostly(random, nav, BAD_NUMBERS, 1.0 if code == UNPRICED_FUND or offset < 4 else 0.06)
             for copy in range(random.choice([8, 9]) if code == HOT_FUND else _mostly(random, 1, [2])):
-                sent = {"nav_date": _date_text(random, day), "nav": _mostly(random, nav, ["21", None], 0.3 * (copy > 0))}
+                sent = {
+                    "nav_date": _date_text(random, day), "nav": _mostly(random, nav, ["21", None], 0.3 * (copy > 0))
+                }
                 rows.append((day, {"amfi_code": code, "scheme_name": _mostly(random, "Alpha", TEXTS), **sent}))
     return _delivered(random, rows)
 
@@ -85,7 +91,9 @@ def _transactions(random: Random) -> list[dict]:
             "investor_id": _mostly(random, f"I{random.randrange(60)}", ["POOL"] * 18 + ["pool", None], 0.37),
             "amfi_code": _mostly(random, random.choice(CODES), [HOT_FUND] * 18 + [UNKNOWN_FUND, None], 0.4),
             "transaction_type": _mostly(random, random.choice(TYPES), BAD_LABELS),
-            "amount": _mostly(random, random.choice(["0.1", "0.2", "1.005", "0.0008", "25000", "+5e4", "333.33"]), BAD_NUMBERS),
+            "amount": _mostly(
+                random, random.choice(["0.1", "0.2", "1.005", "0.0008", "25000", "+5e4", "333.33"]), BAD_NUMBERS
+            ),
             "transaction_date": _date_text(random, day),
             "kyc_status": _mostly(random, random.choice(STATUSES), BAD_LABELS),
             "state": random.choice(TEXTS),

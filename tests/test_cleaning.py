@@ -130,7 +130,9 @@ def test_a_second_run_replaces_the_ordered_files_and_the_log(wide_spark, awkward
         with part.open(newline="", encoding="utf-8") as lines:
             written += [(int(row["amfi_code"]), row["nav_date"], row["scheme_name"]) for row in csv.DictReader(lines)]
     expected = defined_rows(awkward_dir, "clean_nav_history")
-    assert written == sorted((row["amfi_code"], row["nav_date"].isoformat(), row["scheme_name"] or "") for row in expected)
+    assert written == sorted(
+        (row["amfi_code"], row["nav_date"].isoformat(), row["scheme_name"] or "") for row in expected
+    )
     (text,) = Path(log).glob("*.txt")
     assert ["nav_history", "clean_rows", str(len(expected))] in [line.split() for line in text.read_text().splitlines()]
 
@@ -138,7 +140,9 @@ def test_a_second_run_replaces_the_ordered_files_and_the_log(wide_spark, awkward
 def test_branch_files_are_cleaned_like_the_main_feed(spark, data_root, tmp_path):
     sample = data_root / "sf0.01"
     lines = sorted(defined_rows(sample, "read_branch_csv_files"), key=lambda row: (row["file_name"], row["line_no"]))
-    feed = [{**row, "amfi_code": row["amfi_code"] and int(row["amfi_code"])} for row in lines if not row["is_malformed"]]
+    feed = [
+        {**row, "amfi_code": row["amfi_code"] and int(row["amfi_code"])} for row in lines if not row["is_malformed"]
+    ]
     expected = defined_rows(write_feeds(tmp_path, investor_transactions=feed), "clean_investor_transactions")
     found = tuples(queries.clean_branch_transactions(spark, str(sample)))
     assert len(found) > 1000 and Counter(found) == Counter(tuple(row.values()) for row in expected)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.holdings import units_for
 from fundlake.cleaning.transactions import SPELLINGS
 from fundlake.functions.dates import calendar_attributes, date_key, date_of_key, parse_date
-from fundlake.functions.exact import exact_sum, rounded_ratio
+from fundlake.functions.exact import exact_net, exact_sum, exact_worth, rounded_ratio
 from fundlake.functions.numbers import any_outside, parse_number, round_nav
 from fundlake.functions.rates import balancing_log_growth, cash_flow
 from fundlake.functions.text import MISSING_TOKENS, WHITE_SPACE, null_if_missing, standardize
@@ -27,8 +27,12 @@ def evaluate(spark, expression, schema, rows):
     return [row[0] for row in frame(spark, schema, rows).select(expression).collect()]
 
 
-def half_away_from_zero(value: Fraction, places: int) -> Fraction:
-    return (1 if value >= 0 else -1) * Fraction(math.floor(abs(value) * 10**places + Fraction(1, 2)), 10**places)
+def half_away_from_zero(value: Fraction, places: int) -> float:
+    return (1 if value >= 0 else -1) * math.floor(abs(value) * 10**places + Fraction(1, 2)) / 10**places
+
+
+def as_doubles(pairs):
+    return [(float(a), float(b)) for a, b in pairs]
 
 
 def test_missing_tokens_match_exactly(spark):
@@ -90,7 +94,9 @@ def test_calendar_attributes(spark):
 
 def test_numbers_are_finite_and_plainly_written(spark):
     numbers = {" 1.5 ": 1.5, "+.5": 0.5, "5.": 5.0, "-101530E-4": -10.153, "1e308": 1e308, "1e-999": 0.0}
-    junk = ["1d", "7f", "0x1p3", "NaN", "Infinity", "1e999", "1,204.50", "12.5%", "\t1", "1\n", ".", "1e", "\u0967", None]
+    junk = [
+        "1d", "7f", "0x1p3", "NaN", "Infinity", "1e999", "1,204.50", "12.5%", "\t1", "1\n", ".", "1e", "\u0967", None
+    ]
     found = evaluate(spark, parse_number("text"), "text string", [*numbers, *junk])
     assert found == [*numbers.values(), *[None] * len(junk)]
 
@@ -109,7 +115,14 @@ def test_prices_round_half_to_even(spark):
 
 def test_sums_are_those_of_the_written_decimals(spark):
     amounts = frame(spark, "x double", [(0.1,), (0.2,), (-0.3,), (1e15,), (0.0000000001,), (-1e15,)])
-    assert amounts.agg(exact_sum("x")).first()[0] == Decimal("0.0000000001")
+    assert amounts.agg(exact_sum("x")).first()[0] == 0.0000000001
+
+
+def test_absurd_values_fall_back_to_floating_point(spark):
+    rows = frame(spark, "a double, b double", [(1e300, 4.0), (3e-300, 2e-300), (0.3, 0.1)])
+    found = rows.select(exact_net(["a"], ["b"]), exact_worth("a", "b"), rounded_ratio("a", "b", 2))
+    assert tuples(found) == [(1e300, 4e300, 2.5e299), (3e-300 - 2e-300, 0.0, 1.5), (0.2, 0.03, 3.0)]
+    assert tuples(rows.agg(exact_sum("a"), exact_sum("b"))) == [(1e300, 4.1)]
 
 
 @pytest.mark.parametrize("places", [2, 4])
@@ -117,7 +130,7 @@ def test_ratios_are_rounded_only_once(spark, places):
     random = Random(places)
     pairs = [(str(random.randint(-10**7, 10**7) / 100), random.choice(["8", "-16", "3", "0.0032"])) for _ in range(500)]
     pairs += [("4999999999999", "1e15"), ("49999999999", "1e15"), ("5", "1000"), ("-5", "1000"), ("1e19", "0.0001")]
-    found = evaluate(spark, rounded_ratio("a", "b", places), "a string, b string", [*pairs, ("1", "0")])
+    found = evaluate(spark, rounded_ratio("a", "b", places), "a double, b double", as_doubles([*pairs, ("1", "0")]))
     assert found == [*[half_away_from_zero(Fraction(a) / Fraction(b), places) for a, b in pairs], None]
 
 
@@ -125,7 +138,7 @@ def test_units_are_exact_on_and_beside_halves(spark):
     random = Random(2)
     navs = ["16", "3.2", "80", "0.0001", "1234.5678", "20.0001"]
     pairs = [(f"{random.randint(1, 10**random.randint(1, 13)) / 100:.2f}", random.choice(navs)) for _ in range(3000)]
-    found = evaluate(spark, units_for(F.col("a"), F.col("b")), "a double, b double", [(float(a), float(b)) for a, b in pairs])
+    found = evaluate(spark, units_for(F.col("a"), F.col("b")), "a double, b double", as_doubles(pairs))
     assert found == [half_away_from_zero(Fraction(a) / Fraction(b), 4) for a, b in pairs]
 
 
@@ -141,4 +154,6 @@ def test_rates_balance_flows_even_over_centuries(spark):
         F.collect_list(cash_flow("amount", "day", F.lit(end))).alias("flows")
     )
     factors = dict(tuples(cases.select("name", F.exp(balancing_log_growth("flows", -5.0, 3.0, 1e-12)))))
-    assert factors == {"a year": pytest.approx(1.12), "centuries": pytest.approx(2.0), "only payments": None, "nothing": None}
+    assert factors == {
+        "a year": pytest.approx(1.12), "centuries": pytest.approx(2.0), "only payments": None, "nothing": None
+    }

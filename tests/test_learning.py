@@ -38,7 +38,9 @@ def transactions(spark, warehouse):
 def test_segments_are_tight_and_the_saved_model_assigns_them(spark, warehouse, transactions, tmp_path):
     result = queries.investor_segments(spark, warehouse, str(tmp_path))
     found = result.toArrow().to_pandas().set_index("investor_id").sort_index()
-    kinds = transactions.assign(sip=transactions.transaction_type == "SIP", out=transactions.transaction_type == "Redemption")
+    kinds = transactions.assign(
+        sip=transactions.transaction_type == "SIP", out=transactions.transaction_type == "Redemption"
+    )
     profiles = kinds.groupby("investor_id").agg(
         {"month": "size", "amfi_code": "nunique", "amount": "mean", "sip": "mean", "out": "mean"}
     )
@@ -66,7 +68,8 @@ def test_sip_stops_are_predicted_better_than_chance(spark, warehouse, transactio
     stops = found.stopped.sum()
     area = (found.stop_probability.rank()[found.stopped].mean() - (stops + 1) / 2) / (len(found) - stops)
     assert area >= 0.62 and found.stop_probability.between(0, 1).all()
-    assert Store(spark, str(tmp_path)).properties["sip_stops_quality"] == {"area_under_roc": pytest.approx(area, abs=1e-3)}
+    reported = Store(spark, str(tmp_path)).properties["sip_stops_quality"]
+    assert reported == {"area_under_roc": pytest.approx(area, abs=1e-3)}
 
 
 def test_inflow_forecast_beats_last_years_mean(spark, warehouse, transactions, tmp_path):
@@ -76,7 +79,10 @@ def test_inflow_forecast_beats_last_years_mean(spark, warehouse, transactions, t
     baseline = inflows.loc[:, "2025-01":"2025-12"].mean(axis=1)
     np.testing.assert_allclose(found.actual_amount, inflows.loc[baseline > 0, "2026-01":"2026-03"].values.ravel())
     np.testing.assert_allclose(found.baseline_amount, baseline[baseline > 0].repeat(3))
-    errors = {f"{name}_error": (found[f"{name}_amount"] - found.actual_amount).abs().sum() for name in ("forecast", "baseline")}
+    errors = {
+        f"{name}_error": (found[f"{name}_amount"] - found.actual_amount).abs().sum()
+        for name in ("forecast", "baseline")
+    }
     assert errors["forecast_error"] < errors["baseline_error"] and (found.forecast_amount >= 0).all()
     assert Store(spark, str(tmp_path)).properties["sip_inflows_quality"] == pytest.approx(errors)
 
@@ -144,9 +150,12 @@ def test_funds_without_common_days_get_the_others_commonest_category(spark):
 )
 def test_the_future_never_affects_a_prediction(spark, awkward_dir, tmp_path, query, cutoff, outcomes):
     feeds = awkward_feeds()
-    past = {row["feed_pos"] for row in defined_rows(awkward_dir, "loaded_transactions") if row["transaction_date"] < cutoff}
+    past = {
+        row["feed_pos"] for row in defined_rows(awkward_dir, "loaded_transactions") if row["transaction_date"] < cutoff
+    }
     feeds["investor_transactions"] = [row for row in feeds["investor_transactions"] if row["feed_pos"] in past]
-    with_future, without = (query(spark, folder).drop(*outcomes).toArrow() for folder in (awkward_dir, write_feeds(tmp_path, **feeds)))
+    folders = (awkward_dir, write_feeds(tmp_path, **feeds))
+    with_future, without = (query(spark, folder).drop(*outcomes).toArrow() for folder in folders)
     assert len(with_future) > 0
     assert_same_rows(with_future, without)
 

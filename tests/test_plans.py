@@ -41,8 +41,14 @@ def shuffling_spark(spark):
 def hot_fund_warehouse(spark, tmp_path_factory):
     """A made-up warehouse in which one of 1,000 funds has a third of the transactions."""
     store, number = Store(spark, str(tmp_path_factory.mktemp("hot"))), F.col("id")
-    store.replace(DIM_FUND.name, DIM_FUND.conform(spark.range(1000).select(number.alias("fund_key"), number.alias("amfi_code"))))
-    columns = {"fund_key": F.when(number % 3 == 0, 0).otherwise(number % 1000), "amount": F.rand(1), "date_key": F.lit(20240102)}
+    store.replace(
+        DIM_FUND.name, DIM_FUND.conform(spark.range(1000).select(number.alias("fund_key"), number.alias("amfi_code")))
+    )
+    columns = {
+        "fund_key": F.when(number % 3 == 0, 0).otherwise(number % 1000),
+        "amount": F.rand(1),
+        "date_key": F.lit(20240102),
+    }
     store.replace(FACT_TRANSACTIONS.name, FACT_TRANSACTIONS.conform(spark.range(0, 200_000, 1, 8).withColumns(columns)))
     store.publish()
     return store.root

@@ -28,7 +28,8 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_csv_feeds_are_read_by_header_name_in_file_order(spark, tmp_path):
     (tmp_path / "nav_history.csv").write_bytes(
-        b'\xef\xbb\xbfnav,extra,nav_date,scheme_name,amfi_code\r\n 1.5,x,1/2/2024,"A, ""B""",7\r\nN/A,,,,none\r\n2,,,,8.0\r\n'
+        b'\xef\xbb\xbfnav,extra,nav_date,scheme_name,amfi_code\r\n'
+        b' 1.5,x,1/2/2024,"A, ""B""",7\r\nN/A,,,,none\r\n2,,,,8.0\r\n'
     )
     assert sorted_tuples(read_feed(spark, str(tmp_path), NAV_HISTORY)) == [
         (1, 7, 'A, "B"', "1/2/2024", " 1.5", None),
@@ -64,8 +65,13 @@ def test_an_absent_feed_or_column_fails_clearly(spark, tmp_path):
 
 def test_a_bad_line_affects_no_other(spark):
     long_value = 'x"",' * 50_000
-    texts = ["", '\ufeff"b",a,a', '"open,1', "short", '"1,""2""",\\,z', "1,2,3,4", "  ", 'x"y,1', '"N/A", 5', f'"{long_value}"']
-    lines = frame(spark, "file_name string, line_no bigint, line_text string", [("f", *line) for line in enumerate(texts, 1)])
+    texts = [
+        "", '\ufeff"b",a,a', '"open,1', "short", '"1,""2""",\\,z', "1,2,3,4", "  ", 'x"y,1', '"N/A", 5',
+        f'"{long_value}"',
+    ]
+    lines = frame(
+        spark, "file_name string, line_no bigint, line_text string", [("f", *line) for line in enumerate(texts, 1)]
+    )
     assert sorted_tuples(parse_csv_lines(lines, ["a", "b", "c"]), "line_no", "a", "b", "c", "is_malformed") == [
         (3, None, None, None, True),
         (4, None, "short", None, False),

@@ -48,7 +48,8 @@ def test_a_late_price_fills_the_current_one_but_never_moves_the_date_back(spark,
     deliver(job, NAV_HISTORY, records("feed_pos nav_date nav", (1, "2024-01-09", "N/A")))
     job.catch_up()
     assert job.result().isEmpty()
-    deliver(job, NAV_HISTORY, records("feed_pos nav_date nav", (2, "9/1/2024", "99"), (3, "5/1/2024", "5"), (4, "2/1/2024", "2")))
+    late = records("feed_pos nav_date nav", (2, "9/1/2024", "99"), (3, "5/1/2024", "5"), (4, "2/1/2024", "2"))
+    deliver(job, NAV_HISTORY, late)
     job.catch_up()
     assert sorted_tuples(job.result()) == [(1, date(2024, 1, 9), 5.0, date(2024, 1, 5))]
 

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, feed_frame, frame, records, run_sql,
 
 
 def test_deliveries_extend_a_loaded_warehouse(spark, tmp_path):
-    queries.load_warehouse(spark, write_feeds(tmp_path / "feeds", fund_master=[{}], investor_transactions=[{}]), str(tmp_path))
+    data_dir = write_feeds(tmp_path / "feeds", fund_master=[{}], investor_transactions=[{}])
+    queries.load_warehouse(spark, data_dir, str(tmp_path))
     rows = records(
         "transaction_id amfi_code amount transaction_date",
         ("T9", 1, "9", "1/1/2020"),
@@ -43,7 +44,9 @@ def test_appended_rows_get_defaults_but_must_keep_the_constraints(spark, tmp_pat
     queries.load_fact_performance(spark, data_dir, str(tmp_path / "warehouse"))
 
     def append(schema, *rows):
-        return appends.append_rows(Store(spark, str(tmp_path / "warehouse")), FACT_PERFORMANCE, frame(spark, schema, rows))
+        return appends.append_rows(
+            Store(spark, str(tmp_path / "warehouse")), FACT_PERFORMANCE, frame(spark, schema, rows)
+        )
 
     keys = "date_key int, fund_key bigint, performance_key bigint"
     with pytest.raises(ConstraintError) as refusal:

@@ -40,7 +40,9 @@ def refreshed(spark, tmp_path_factory):
     all_rows = awkward_feeds()
     for feed in (FUND_MASTER, *FACT_FEEDS):
         with (raw_dir / f"{feed.name}.csv").open("w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, feed.content, extrasaction="ignore", quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+            writer = csv.DictWriter(
+                file, feed.content, extrasaction="ignore", quoting=csv.QUOTE_NOTNULL, lineterminator="\n"
+            )
             writer.writeheader()
             writer.writerows(sorted(all_rows[feed.name], key=lambda row: row["feed_pos"]))
     return output_dir, refresh(spark, str(raw_dir), str(output_dir))
@@ -61,7 +63,9 @@ def test_passing_through_files_changes_nothing(spark, refreshed, awkward_dir):
         assert_same_rows(rows.toArrow(), run_sql(awkward_dir, sql_definition(name)))
 
 
-@pytest.mark.parametrize("query", [analytics.fund_scorecard, analytics.kyc_status_changes, analytics.plan_cost_comparison])
+@pytest.mark.parametrize(
+    "query", [analytics.fund_scorecard, analytics.kyc_status_changes, analytics.plan_cost_comparison]
+)
 def test_analyses_also_run_on_a_stored_warehouse(spark, refreshed, awkward_dir, query):
     expected = run_sql(awkward_dir, sql_definition(query.__name__))
     assert_same_rows(query(spark, f"{refreshed[0]}/warehouse").toArrow(), expected)
@@ -98,6 +102,8 @@ def test_command_line(spark, refreshed, tmp_path, capsys):
     assert main(["run", "transaction_mix", warehouse, "--output-dir", str(tmp_path)]) == 0
     assert main(["folders", str(tmp_path)]) == 0
     assert f"transaction_mix\t{tmp_path}/transaction_mix/" in capsys.readouterr().out
+    assert main(["check", warehouse]) == 0
+    assert "foreign_key(fund_key)" in capsys.readouterr().out
     assert main(["list"]) == 0
     assert "fund_max_drawdown" in capsys.readouterr().out
     assert main(["clean", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
@@ -106,8 +112,12 @@ def test_command_line(spark, refreshed, tmp_path, capsys):
 
 def test_a_refused_load_leaves_the_warehouse_as_it_was(spark, tmp_path):
     root = str(tmp_path / "warehouse")
-    report = load.load_star(Store(spark, root), *load_inputs(spark, write_feeds(tmp_path / "a", **SOUND_FEEDS)), strict=True)
-    assert set(tuples(report, "status")) == {("OK",)}
+
+    def attempt(name, strict, **changed_feeds):
+        data_dir = write_feeds(tmp_path / name, **SOUND_FEEDS | changed_feeds)
+        return load.load_star(Store(spark, root), *load_inputs(spark, data_dir), strict)
+
+    assert set(tuples(attempt("sound", strict=True), "status")) == {("OK",)}
     before = Store(spark, root).folders()
 
     bad_rows = {
@@ -116,16 +126,15 @@ def test_a_refused_load_leaves_the_warehouse_as_it_was(spark, tmp_path):
         "scheme_performance": [{"aum_cr": "0"}],
     }
     with pytest.raises(ConstraintError, match="fact_aum: positive") as refusal:
-        load.load_star(Store(spark, root), *load_inputs(spark, write_feeds(tmp_path / "b", **SOUND_FEEDS | bad_rows)), strict=True)
+        attempt("bad rows", strict=True, **bad_rows)
     assert refusal.value.violations == {
         ("fact_nav", "known_fund"): 1,
         ("fact_nav", "positive(nav)"): 1,
         ("fact_transactions", "not_null(investor_id)"): 1,
         ("fact_aum", "positive(aum_cr)"): 1,
     }
-    repeated_fund = write_feeds(tmp_path / "c", **SOUND_FEEDS | {"fund_master": [{}, {}]})
     with pytest.raises(ConstraintError, match=r"dim_fund: unique\(amfi_code\)"):
-        load.load_star(Store(spark, root), *load_inputs(spark, repeated_fund))
+        attempt("repeated fund", strict=False, fund_master=[{}, {}])
     assert Store(spark, root).folders() == before
     assert spark.table("fact_transactions").count() == 2
 
@@ -154,7 +163,9 @@ def test_report_edge_cases(spark, tmp_path):
     data_dir = write_feeds(
         tmp_path,
         fund_master=records("amfi_code scheme_name category", (2, "Twin", "Debt"), (1, "Twin", "Debt")),
-        nav_history=records("amfi_code nav_date nav", (1, "1/1/2024", "10"), (1, "2/1/2024", "10.01"), (2, "1/1/2024", "10.005")),
+        nav_history=records(
+            "amfi_code nav_date nav", (1, "1/1/2024", "10"), (1, "2/1/2024", "10.01"), (2, "1/1/2024", "10.005")
+        ),
         investor_transactions=records("transaction_date amount", ("1/1/2022", "100"), ("1/1/2024", "150")),
         scheme_performance=records(
             "amfi_code period_end_date returns_1y_pct expense_ratio_pct aum_cr",
