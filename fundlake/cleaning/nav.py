@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
+from fundlake.functions import built_once
 from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number, round_nav
 from fundlake.functions.text import null_if_missing
@@ -29,19 +28,23 @@ class NavCleaner(Cleaner):
     keys = ("amfi_code", "nav_date")
     columns = ("amfi_code", "scheme_name", "nav_date", "nav")
 
-    @cached_property
+    @property
+    @built_once
     def parsed(self) -> dict[str, Column]:
         return {"nav_date": parse_date("nav_date"), "nav": parse_number("nav")}
 
-    @cached_property
+    @property
+    @built_once
     def derived(self) -> dict[str, Column]:
         return {"scheme_name": null_if_missing("scheme_name")}
 
-    @cached_property
+    @property
+    @built_once
     def rules(self) -> Rules:
         return {"bad_date": F.col("nav_date").isNull()}
 
-    @cached_property
+    @property
+    @built_once
     def _fills(self) -> dict[str, Column]:
         series = Window.partitionBy("amfi_code").orderBy("nav_date")
         is_valid = F.col("amfi_code").isNotNull() & (F.col("nav") > 0)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
+from fundlake.functions import built_once
 from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import any_outside, parse_number
 from fundlake.functions.text import is_missing
@@ -32,18 +31,21 @@ class PerformanceCleaner(Cleaner):
     keys = ("amfi_code", "period_end_date")
     columns = (*keys, *MEASURES, "is_return_anomaly", "is_expense_ratio_out_of_range")
 
-    @cached_property
+    @property
+    @built_once
     def parsed(self) -> dict[str, Column]:
         return {"period_end_date": parse_date("period_end_date"), **{name: parse_number(name) for name in MEASURES}}
 
-    @cached_property
+    @property
+    @built_once
     def derived(self) -> dict[str, Column]:
         return {
             "is_return_anomaly": any_outside(RETURNS.values(), *RETURN_RANGE),
             "is_expense_ratio_out_of_range": any_outside(["expense_ratio_pct"], *EXPENSE_RATIO_RANGE),
         }
 
-    @cached_property
+    @property
+    @built_once
     def rules(self) -> Rules:
         return {"missing_return": any_null(RETURNS.values()), "bad_date": F.col("period_end_date").isNull()}
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning.cleaner import Cleaner
+from fundlake.functions import built_once
 from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number
 from fundlake.functions.text import null_if_missing, standardize
@@ -48,16 +47,19 @@ class TransactionCleaner(Cleaner):
     keys = ("transaction_id",)
     columns = tuple(INVESTOR_TRANSACTIONS.content)
 
-    @cached_property
+    @property
+    @built_once
     def parsed(self) -> dict[str, Column]:
         labels = {name: standardize(name, spellings) for name, spellings in SPELLINGS.items()}
         return {**labels, "transaction_date": parse_date("transaction_date"), "amount": parse_number("amount")}
 
-    @cached_property
+    @property
+    @built_once
     def derived(self) -> dict[str, Column]:
         return {name: null_if_missing(name) for name in ("transaction_id", "investor_id", "state")}
 
-    @cached_property
+    @property
+    @built_once
     def rules(self) -> Rules:
         return {
             "unmapped_type": F.col("transaction_type").isNull(),

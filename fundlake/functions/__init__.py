@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
@@ -11,3 +15,9 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the column itself."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember expressions that take hundreds of calls into the JVM to build, for as long as Spark is running."""
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(get_active_spark_context(), *arguments))

@@ -3,3 +3,6 @@
 Fitting is distributed. A fitted model is a handful of numbers in a dataclass, which is saved as JSON with the
 results and applied as a plain column expression.
 """
+
+# Fitted weights are rounded to this many places, so that the order in which tasks finish leaves no trace in them.
+WEIGHT_PLACES = 6

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.terms import is_sip
 from fundlake.functions.dates import month_number
 from fundlake.functions.exact import exact_sum
+from fundlake.learning import WEIGHT_PLACES
 
 HISTORY_MONTHS = 12
 HORIZONS = (1, 2, 3)
@@ -74,7 +75,7 @@ class InflowModel:
         if examples.where(F.col("label") != 0).isEmpty():
             return cls([])
         fitted = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal").fit(examples)
-        return cls(fitted.coefficients.tolist())
+        return cls(fitted.coefficients.toArray().round(WEIGHT_PLACES).tolist())
 
     def forecast(self, inflows: DataFrame, last_month: date) -> DataFrame:
         """Per fund and coming month, the forecast beside the actual inflow and the baseline."""

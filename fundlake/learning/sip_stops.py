@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_redemption, is_sip, is_verified
 from fundlake.functions.dates import month_number
+from fundlake.learning import WEIGHT_PLACES
 from fundlake.operators.joins import with_group_summary
 from fundlake.scratch import materialize
 
@@ -86,7 +87,8 @@ class StopModel:
         features = _features()
         examples = known.select(array_to_vector(F.array(*features.values())), F.col("stopped").cast("double"))
         fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.toDF("features", "label"))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
+        weights = fitted.coefficients.toArray().round(WEIGHT_PLACES).tolist()
+        return cls(round(fitted.intercept, WEIGHT_PLACES), dict(zip(features, weights)))
 
     def predict(self, sips: DataFrame) -> DataFrame:
         """The SIPs of the last month with their `stop_probability`, beside what happened."""

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions import built_once
 from fundlake.operators.screening import Rules, add_up, any_null, count_matches
 from fundlake.operators.selection import union_all
 
@@ -43,7 +43,8 @@ class Table:
         """The name of the primary key."""
         return next(iter(self.columns))
 
-    @cached_property
+    @property
+    @built_once
     def row_rules(self) -> dict[str, Column]:
         """The constraints that a row can be held against on its own, before it has a primary key."""
         required = [name for name in self.columns if name != self.key and name not in self.nullable]

@@ -63,4 +63,5 @@ def asof_join(
     """
     towards = "later" if direction == "backward" else "earlier"
     daily = spread_over_days(series, keys, series_date, event_date, towards, max_days)
-    return events.join(daily, [*keys, event_date], "left")
+    # Spark's size estimate overlooks the repetition of rows, and so could pick a broadcast that is far too large.
+    return events.join(daily.hint("merge"), [*keys, event_date], "left")

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning import TRANSACTIONS
-from fundlake.functions.dates import date_of_key
 from fundlake.operators.constraints import Table, check_table, raise_on_violations
 from fundlake.operators.screening import REASON
 from fundlake.operators.selection import union_all
+from fundlake.plans.load import extend_dim_date
 from fundlake.scratch import materialize
 from fundlake.session import run_together
 from fundlake.sources.feeds import POSITION
 from fundlake.sources.store import Store
 from fundlake.warehouse import star
-from fundlake.warehouse.schema import DIM_DATE, DIM_FUND, FACT_TRANSACTIONS, Fact
+from fundlake.warehouse.schema import DIM_FUND, FACT_TRANSACTIONS, Fact
 
 DELIVERY_QUARANTINE = "quarantine_deliveries"
 
@@ -28,13 +28,6 @@ def next_key(store: Store, table: Table) -> int:
     return (highest or 0) + 1
 
 
-def extend_dim_date(store: Store, fact_rows: DataFrame) -> None:
-    """Add the days of new fact rows to `dim_date`, if the store has that table and it lacks them."""
-    if DIM_DATE.name in store:
-        unseen = fact_rows.select("date_key").distinct().join(store.read(DIM_DATE.name), "date_key", "left_anti")
-        store.append(DIM_DATE.name, star.date_dimension([unseen.select(date_of_key("date_key"))]))
-
-
 def append_rows(store: Store, fact: Fact, batch: DataFrame) -> DataFrame:
     """Append ready-keyed rows by column name, and return the fact as read back.
 

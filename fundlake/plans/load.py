@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.dates import date_of_key
 from fundlake.operators.constraints import Table, check_table, raise_on_violations, reconcile_counts
-from fundlake.operators.screening import REASON
+from fundlake.operators.screening import REASON, refused
 from fundlake.operators.selection import union_all
 from fundlake.plans.clean import Feeds
 from fundlake.session import run_together
@@ -58,17 +59,28 @@ def stage_dim_date(store: Store, sources: Sources) -> None:
     _stage(store, DIM_DATE, star.date_dimension(rows.select(fact.date) for fact, rows in sources.items()))
 
 
-def stage_fact(store: Store, fact: Fact, clean: DataFrame) -> None:
-    """Stage a fact, and the quarantine of its rows that break a constraint. The store must have `dim_fund`."""
-    rows, quarantined = star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
-    writes = [partial(_stage, store, fact, rows), partial(store.replace, fact.quarantine, quarantined)]
-    run_together(store.spark, writes)
+def extend_dim_date(store: Store, fact_rows: DataFrame) -> None:
+    """Add the days of new fact rows to `dim_date`, if the store has that table and it lacks them."""
+    if DIM_DATE.name in store:
+        unseen = fact_rows.select("date_key").distinct().join(store.read(DIM_DATE.name), "date_key", "left_anti")
+        store.append(DIM_DATE.name, star.date_dimension([unseen.select(date_of_key("date_key"))]))
 
 
-def stage_tables(store: Store, master: DataFrame, sources: Sources, facts: Sequence[Fact] = FACTS) -> None:
-    """Stage both dimensions and then the facts."""
+def stage_dimensions(store: Store, master: DataFrame, sources: Sources) -> None:
+    """Stage both dimensions."""
     run_together(store.spark, [partial(stage_dim_fund, store, master), partial(stage_dim_date, store, sources)])
-    run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in facts])
+
+
+def stage_fact(store: Store, fact: Fact, clean: DataFrame, add_days: bool = False) -> None:
+    """Stage a fact, and the quarantine of its rows that break a constraint. The store must have `dim_fund`.
+
+    Set `add_days` if `dim_date` was not built from these rows.
+    """
+    rows, quarantined = star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
+    if add_days:
+        extend_dim_date(store, rows)
+    writes = [partial(_stage, store, fact, rows), partial(store.replace, fact.quarantine, quarantined)]
+    run_together(store.spark, writes)
 
 
 def check_stored_tables(store: Store) -> DataFrame:
@@ -84,21 +96,23 @@ def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool =
     quarantine, unless the load is `strict`, which one such row fails. A bad master or a repeated key fails any
     load. Failing means a `ConstraintError` that names tables and rules, with the warehouse left as it was.
     """
-    stage_tables(store, master, sources)
+    stage_dimensions(store, master, sources)
     if strict:
-        raise_on_violations(quarantine_summary(store))
+        raise_on_violations(_count_bad_rows(sources, store.read(DIM_FUND.name)))
+    run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in FACTS])
     store.publish()
     StoredWarehouse(store).register_views()
     return reconcile(store, master, sources)
 
 
-def quarantine_summary(store: Store) -> DataFrame:
-    """The number of quarantined rows per table and the first rule that they broke."""
-    reasons = union_all(
-        store.read(fact.quarantine).select(F.lit(fact.name).alias("table_name"), F.col(REASON).alias("rule"))
-        for fact in FACTS
+def _count_bad_rows(sources: Sources, dim_fund: DataFrame) -> DataFrame:
+    """The rows that would be quarantined, counted by table and by the first rule that they break."""
+    return union_all(
+        refused(star.screen_for_load(fact, rows, dim_fund))
+        .groupBy(F.lit(fact.name).alias("table_name"), F.col(REASON).alias("rule"))
+        .agg(F.count("*").alias("violations"))
+        for fact, rows in sources.items()
     )
-    return reasons.groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
 
 
 def reconcile(store: Store, master: DataFrame, sources: Sources) -> DataFrame:

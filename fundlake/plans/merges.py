@@ -19,8 +19,8 @@ from fundlake.operators.constraints import Table, check_table, raise_on_violatio
 from fundlake.operators.ordered import number_rows
 from fundlake.operators.screening import REASON, accepted, refused, with_parsed, with_reason
 from fundlake.operators.selection import keep_first, keep_last, union_all
-from fundlake.plans.appends import extend_dim_date, next_key
-from fundlake.plans.load import ledger_of
+from fundlake.plans.appends import next_key
+from fundlake.plans.load import extend_dim_date, ledger_of
 from fundlake.scratch import materialize
 from fundlake.session import run_together
 from fundlake.sources.feeds import POSITION

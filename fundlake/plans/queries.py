@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlake.cleaning import NAV, PERFORMANCE, TRANSACTIONS
 from fundlake.cleaning.cleaner import Cleaner
-from fundlake.plans import appends, clean, load, merges, report
+from fundlake.plans import clean, load, merges, report
 from fundlake.plans.refresh import RECONCILIATION
 from fundlake.scratch import scratch_dir
 from fundlake.sources.csv_lines import parse_csv_lines
@@ -59,8 +59,8 @@ def _ensure_dim_fund(data_dir: str, store: Store) -> None:
 def _load_one(fact: Fact, data_dir: str, store: Store) -> DataFrame:
     """Replace one fact. Stored dimensions keep their keys, so the other facts stay valid."""
     _ensure_dim_fund(data_dir, store)
-    load.stage_fact(store, fact, fact.source.clean(read_feed(store.spark, data_dir, fact.source.feed)))
-    appends.extend_dim_date(store, store.read(fact.name))
+    cleaned = fact.source.clean(read_feed(store.spark, data_dir, fact.source.feed))
+    load.stage_fact(store, fact, cleaned, add_days=True)
     store.publish()
     return store.read(fact.name)
 
@@ -163,7 +163,10 @@ def reload_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None
     """Rehearse recovery: abandon a load after its first fact, load again there, and describe the tables' keys."""
     output_dir = output_dir or scratch_dir(spark, "reload")
     master, sources = read_feed(spark, data_dir, FUND_MASTER), _clean_all(spark, data_dir, f"{output_dir}/clean")
-    load.stage_tables(Store(spark, f"{output_dir}/warehouse"), master, sources, [FACT_NAV])
+    abandoned = Store(spark, f"{output_dir}/warehouse")
+    load.stage_dimensions(abandoned, master, sources)
+    load.stage_fact(abandoned, FACT_NAV, sources[FACT_NAV])
+
     restarted = Store(spark, f"{output_dir}/warehouse")
     restarted.replace(RECONCILIATION, load.load_star(restarted, master, sources))
     restarted.publish()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,13 @@ def shared_dir(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if root is None and not context.master.startswith("local"):
+    root, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if root and not (in_use and PurePosixPath(urlparse(root).path).as_posix() in in_use):
+        context.setCheckpointDir(root)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="fundlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
     return context.getCheckpointDir()
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.operators.ordered import number_rows
+from fundlake.sources import files
+
+LARGE_FILE_BYTES = 512 << 20
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and outer white space is data.
 _DIALECT = {
@@ -35,13 +40,25 @@ def read_typed_csv(spark: SparkSession, paths: str | list[str], schema: StructTy
     return spark.read.schema(schema).options(**_READING, multiLine=True, mode="FAILFAST").csv(paths)
 
 
-def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read files that share a header, with every column as text under its header name.
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that share a header, with every column as text under its header name."""
+    return spark.read.options(**_READING, multiLine=not _should_split(spark, path)).csv(path)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and all can safely be cut at any line break.
 
-    A file whose values may hold line breaks has to be read by one task. Turn `multi_line` off for very large
-    files without any, and Spark splits them.
+    They can unless a quoted value spans lines, which leaves a line with an odd number of quotes.
     """
-    return spark.read.options(**_READING, multiLine=multi_line).csv(path)
+    if files.size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return False
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+        return True
+    logging.getLogger(__name__).warning("%s has values with line breaks, so each file is read by one task", path)
+    return False
 
 
 def with_file_position(scanned: DataFrame, position: str) -> DataFrame:

@@ -20,11 +20,6 @@ from fundlake.sources.csv_lines import parse_csv_lines, read_lines
 POSITION = "feed_pos"
 ARRIVAL = "received_at"
 
-# Set to "false" when no CSV value holds a line break, so that Spark can split large files.
-MULTI_LINE_SETTING = "spark.fundlake.csv.multiLine"
-
-_MEGABYTE = 1 << 20
-
 
 class FeedError(ValueError):
     """A feed, or one of its required columns, is absent."""
@@ -115,7 +110,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     for extension, read in (("parquet", _read_parquet), ("csv", _read_csv)):
         path = f"{data_dir}/{feed.name}.{extension}"
         if files.exists(spark, path):
-            return _use_all_cores(read(spark, path, feed), path)
+            return read(spark, path, feed)
     raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
 
 
@@ -145,7 +140,7 @@ def _read_parquet(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    text = read_text_csv(spark, path, multi_line=spark.conf.get(MULTI_LINE_SETTING, "true") == "true")
+    text = read_text_csv(spark, path)
     _require_columns(text, feed.content, path)
     if POSITION in feed.columns and POSITION not in text.columns:
         text = with_file_position(text, POSITION)
@@ -163,11 +158,3 @@ def _as_declared(text: DataFrame, feed: Feed) -> DataFrame:
         return (F.regexp_replace(value, r"\.0*\z", "") if kind == "bigint" else value).try_cast(kind)
 
     return text.select(*[typed(name, kind).alias(name) for name, kind in feed.columns.items()])
-
-
-def _use_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a feed that has too few row groups to keep every core parsing. Large feeds skip this."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if POSITION in rows.columns and 1 < files.size_in_bytes(rows.sparkSession, path) / _MEGABYTE < 4 * cores:
-        return rows.repartition(cores, POSITION)
-    return rows

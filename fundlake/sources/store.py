@@ -27,7 +27,7 @@ from fundlake.sources.csv_files import read_typed_csv, write_csv
 DELETED = "_deleted"
 _VERSION = "_version"
 
-# Readers lay a table's patches over it on every read; after this many it is rewritten in one piece.
+# Readers lay a table's patches over it on every read; beyond this many they are merged.
 MAX_PATCHES = 32
 
 
@@ -85,8 +85,7 @@ class Store:
             rows = self.spark.read.schema(schema).format(entry.file_format).load(self._paths(entry.parts))
         if not entry.patches:
             return rows
-        patch_schema = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "long")
-        patches = self.spark.read.schema(patch_schema).parquet(*self._paths(entry.patches))
+        patches = self._read_patches(entry)
         newest = keep_last(patches, entry.keys, [_VERSION]).where(~F.col(DELETED)).select(*rows.columns)
         return join_null_safe(rows, patches.select(*entry.keys), entry.keys, "left_anti").unionByName(newest)
 
@@ -121,7 +120,7 @@ class Store:
         patch = self._write(name, rows.withColumn(_VERSION, F.lit(len(entry.patches)).cast("long")), "parquet")
         self._tables[name] = replace(entry, patches=[*entry.patches, patch], keys=list(keys))
         if len(entry.patches) >= MAX_PATCHES:
-            self.compact(name)
+            self._merge_patches(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown in many pieces as one."""
@@ -138,6 +137,23 @@ class Store:
         files.create_text(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json", json.dumps(commit))
         self.version += 1
 
+    def _read_patches(self, entry: _Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema).add(DELETED, "boolean").add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*self._paths(entry.patches))
+
+    def _merge_patches(self, name: str) -> None:
+        """Rewrite the table if the patches have grown to a quarter of its size, and otherwise only them."""
+        entry = self._tables[name]
+        patched, whole = (
+            sum(files.size_in_bytes(self.spark, path) for path in self._paths(folders))
+            for folders in (entry.patches, entry.parts)
+        )
+        if 4 * patched >= whole:
+            self.compact(name)
+            return
+        self._tables[name] = replace(entry, patches=())
+        self.upsert(name, keep_last(self._read_patches(entry), entry.keys, [_VERSION]), entry.keys)
+
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 

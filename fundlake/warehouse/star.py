@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions import built_once
 from fundlake.functions.dates import calendar_attributes, date_key, parse_date
 from fundlake.operators.ordered import number_rows
 from fundlake.operators.screening import REASON, Rules, accepted, breaks_none, refused, with_reason
@@ -16,7 +16,7 @@ from fundlake.sources.feeds import POSITION
 from fundlake.warehouse.schema import DIM_DATE, DIM_FUND, Fact
 
 
-@cache
+@built_once
 def _launch_date() -> Column:
     return parse_date("launch_date")
 
@@ -47,7 +47,7 @@ def _load_rules(fact: Fact) -> Rules:
     return {"known_fund": F.col("fund_key").isNull(), **fact.row_rules}
 
 
-@cache
+@built_once
 def is_loadable(fact: Fact) -> Column:
     """Whether a row of `with_dimension_keys` may enter the fact."""
     return breaks_none(_load_rules(fact))
@@ -63,5 +63,7 @@ def number_and_split(fact: Fact, screened: DataFrame, first_key: int = 1) -> tup
 
     Refused rows are sorted behind the others, so one computation of `screened` serves both results.
     """
-    numbered = number_rows(screened, [F.col(REASON).isNotNull(), *fact.key_order], fact.key, start=first_key)
+    needed = {*fact.columns, *fact.key_order, "amfi_code", fact.date, REASON}
+    narrow = screened.select(*[name for name in screened.columns if name in needed])
+    numbered = number_rows(narrow, [F.col(REASON).isNotNull(), *fact.key_order], fact.key, start=first_key)
     return fact.conform(accepted(numbered)), refused(numbered).drop(fact.key, *fact.parents)

@@ -137,6 +137,16 @@ def test_a_second_run_replaces_the_ordered_files_and_the_log(wide_spark, awkward
     assert ["nav_history", "clean_rows", str(len(expected))] in [line.split() for line in text.read_text().splitlines()]
 
 
+def test_uploaded_files_are_read_from_their_folder(spark, tmp_path):
+    upload = tmp_path / "branch_uploads" / "branch_1" / "monday.csv"
+    upload.parent.mkdir(parents=True)
+    upload.write_bytes(b'amount,transaction_id\r\n\r\n5,"B1\r\n7,B2\r\n')
+    found = queries.read_branch_csv_files(spark, str(tmp_path), str(tmp_path / "output"))
+    assert sorted_tuples(found, "line_no", "transaction_id", "amount") == [(3, None, None), (4, "B2", "7")]
+    quarantine = Store(spark, str(tmp_path / "output")).read("quarantine_branch_lines")
+    assert tuples(quarantine) == [(f"file:{upload}", 3, '5,"B1')]
+
+
 def test_branch_files_are_cleaned_like_the_main_feed(spark, data_root, tmp_path):
     sample = data_root / "sf0.01"
     lines = sorted(defined_rows(sample, "read_branch_csv_files"), key=lambda row: (row["file_name"], row["line_no"]))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from fundlake.cleaning import CLEANERS
 from fundlake.operators.joins import MAX_BROADCAST_ROWS_SETTING, broadcast_if_small
 from fundlake.operators.selection import first_k_per_key
 from fundlake.reports.standard import REPORTS, nav_growth, sip_yoy_growth
-from fundlake.scratch import shared_dir
+from fundlake.scratch import materialize, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, configure
 from fundlake.sources.csv_lines import parse_csv_lines
 from fundlake.sources.feeds import read_feed
@@ -113,6 +115,13 @@ def test_a_sessions_own_settings_are_respected(spark):
     assert settings == RUNTIME_DEFAULTS | {"spark.sql.files.openCostInBytes": "8m"}
 
 
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.glob("rdd-*"))
+    rows = materialize(spark.range(10))
+    assert set(folder.glob("rdd-*")) - before and rows.count() == 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

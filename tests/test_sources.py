@@ -8,9 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fundlake.sources import csv_files
 from fundlake.sources import store as store_module
 from fundlake.sources.csv_lines import parse_csv_lines, read_lines
-from fundlake.sources.feeds import MULTI_LINE_SETTING, NAV_HISTORY, FeedError, read_feed
+from fundlake.sources.feeds import NAV_HISTORY, FeedError, read_feed
 from fundlake.sources.store import DELETED, MissingTableError, Store
 from tests.support import frame, sorted_tuples
 
@@ -38,10 +39,24 @@ def test_csv_feeds_are_read_by_header_name_in_file_order(spark, tmp_path):
     ]
 
 
-def test_file_order_is_kept_across_files_and_splits(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
-    session.conf.set(MULTI_LINE_SETTING, "false")
+@pytest.fixture
+def session(spark, monkeypatch):
+    """A session for which a file of a few kilobytes is large."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2048)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return splitting
+
+
+@pytest.mark.parametrize(("value", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_span_lines(session, tmp_path, value, is_split):
+    (tmp_path / "large.csv").write_text("text\n" + f'"{value}"\n' * 1000)
+    rows = csv_files.read_text_csv(session, str(tmp_path))
+    assert sorted_tuples(rows) == [(value,)] * 1000
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
+def test_file_order_is_kept_across_files_and_splits(session, tmp_path):
     folder = tmp_path / "nav_history.csv"
     folder.mkdir()
     for name, codes in (("a.csv", range(1, 301)), ("b.csv", range(301, 1201))):
@@ -100,9 +115,12 @@ def test_readers_see_only_published_tables(spark, tmp_path):
         early_reader.publish()
 
 
-def test_upserts_deletes_and_appends_act_like_a_dictionary(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("size", "is_rewritten"), [(3, True), (20_000, False)])
+def test_upserts_deletes_and_appends_act_like_a_dictionary(spark, tmp_path, monkeypatch, size, is_rewritten):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    random, store, expected = Random(9), Store(spark, str(tmp_path)), {}
+    random, store, expected = Random(9), Store(spark, str(tmp_path)), {key: f"first {key}" for key in range(size)}
+    store.upsert("t", frame(spark, PAIRS, expected.items()), ["key"])
+    (first_folder,) = store.folders()["t"]
     for step in range(7):
         changes = [(key, f"v{step}", random.random() < 0.4) for key in random.sample([None, *range(7)], 4)]
         store.upsert("t", frame(spark, f"{PAIRS}, {DELETED} boolean", changes), ["key"])
@@ -112,4 +130,5 @@ def test_upserts_deletes_and_appends_act_like_a_dictionary(spark, tmp_path, monk
     store.append("t", frame(spark, PAIRS, revived))
     store.publish()
     assert dict(sorted_tuples(Store(spark, str(tmp_path)).read("t"))) == expected | dict(revived)
-    assert revived and len(store.folders()["t"]) <= 4 and all(map(Path.is_dir, map(Path, store.folders()["t"])))
+    assert revived and len(store.folders()["t"]) <= 4
+    assert (first_folder not in store.folders()["t"]) == is_rewritten and Path(first_folder).is_dir()

@@ -15,6 +15,7 @@ from fundlake.cli import main
 from fundlake.definitions import sql_definition
 from fundlake.operators.constraints import ConstraintError
 from fundlake.plans import clean, load
+from fundlake.plans import queries as plans
 from fundlake.plans.refresh import RECONCILIATION, refresh
 from fundlake.reports import queries as reports
 from fundlake.reports.standard import REPORTS
@@ -159,6 +160,32 @@ def test_a_load_that_died_midway_can_simply_be_run_again(spark, tmp_path):
     ]
 
 
+def test_an_absurd_amount_fails_no_query_and_spoils_no_other_total(spark, tmp_path):
+    rows = records(
+        "state amount transaction_type kyc_status",
+        ("A", "1e300", "SIP", "Pending"),
+        ("B", "0.1", "Redemption", "Verified"),
+        ("B", "0.2", "SIP", "Verified"),
+        ("A", "1e-300", "SIP", "Pending"),
+    )
+    data_dir = write_feeds(tmp_path, **SOUND_FEEDS | {"investor_transactions": rows})
+    assert tuples(reports.transactions_by_state(spark, data_dir)) == [("A", 2, 1e300, 5e299), ("B", 2, 0.3, 0.15)]
+    assert sorted_tuples(analytics.kyc_status_changes(spark, data_dir), "prior_amount") == [(0.3,), (1e300,)]
+    assert tuples(analytics.fifo_realized_gains(spark, data_dir)) == [("T2", "I1", 1, 0.01, 0.0, 0.0, 0.0)]
+
+
+def test_reloading_one_fact_keeps_the_others_valid(spark, tmp_path):
+    root, first = str(tmp_path / "warehouse"), write_feeds(tmp_path / "first", **SOUND_FEEDS)
+    plans.load_dim_date(spark, first, root)
+    plans.load_fact_aum(spark, first, root)
+    changed = {"fund_master": [{"amfi_code": 2}, {"amfi_code": 1}], "nav_history": [{"nav_date": "2030-01-01"}]}
+    second = write_feeds(tmp_path / "second", **changed)
+    assert tuples(plans.load_fact_nav(spark, second, root)) == [(1, 1, 20300101, 10.0)]
+    assert set(tuples(load.check_stored_tables(Store(spark, root)), "violations")) == {(0,)}
+    plans.load_dim_fund(spark, second, root)
+    assert "fact_aum" not in Store(spark, root)
+
+
 def test_report_edge_cases(spark, tmp_path):
     data_dir = write_feeds(
         tmp_path,
