@@ -79,13 +79,13 @@ class Cleaner(ABC):
             .select(*self.keys, F.col(POSITION).alias("_first"), F.col(REASON).alias("_unmended"))
         )
         is_repeat = F.col(REASON).isNull() & (F.col(POSITION) > F.col("_first"))
-        judged = with_group_summary(screened, troubled_keys, self.keys, "left").select(
+        traced = with_group_summary(screened, troubled_keys, self.keys, "left").select(
             POSITION,
             F.coalesce(REASON, F.when(is_repeat, "duplicate"), "_unmended").alias(REASON),
             F.when(is_repeat, F.col("_first")).alias("duplicate_of"),
             "_raw.*",
         )
-        return refused(judged)
+        return refused(traced)
 
     def _count_screened(self, screened: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
         """The counters of a feed that has nothing to repair, so that every accepted key is a clean row."""

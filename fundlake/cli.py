@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.catalog import all_queries
 from fundlake.operators.constraints import ConstraintError, raise_on_violations
+from fundlake.plans.appends import append_delivery
 from fundlake.plans.clean import read_clean_feeds, read_raw_feeds, write_clean_feeds
 from fundlake.plans.load import check_stored_tables, fact_sources, load_star
 from fundlake.plans.refresh import refresh
 from fundlake.plans.report import write_reports
 from fundlake.scratch import materialize
 from fundlake.session import build_session
-from fundlake.sources.feeds import FUND_MASTER, FeedError, read_feed
+from fundlake.sources.feeds import FUND_MASTER, INVESTOR_TRANSACTIONS, FeedError, read_feed
 from fundlake.sources.store import MissingTableError, Store
 from fundlake.warehouse.views import StoredWarehouse
 
@@ -39,6 +40,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_star(Store(spark, args.warehouse_dir), master, fact_sources(clean_feeds), args.strict)
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the new transactions of a numbered delivery to the warehouse."""
+    raw = read_feed(spark, args.raw_dir, INVESTOR_TRANSACTIONS)
+    stored = append_delivery(Store(spark, args.warehouse_dir), raw, args.delivery)
+    return stored.where(stored["delivery"] == args.delivery)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check every constraint of a stored warehouse, for instance after appends and merges."""
     report = materialize(check_stored_tables(Store(spark, args.warehouse_dir)))
@@ -97,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "raw_dir", "output_dir").add_argument("--strict", **strict)
     add("clean", _clean, "raw_dir", "clean_dir")
     add("load", _load, "raw_dir", "clean_dir", "warehouse_dir").add_argument("--strict", **strict)
+    add("append", _append, "raw_dir", "warehouse_dir").add_argument("delivery", type=int)
     add("check", _check, "warehouse_dir")
     report = add("report", _report, "warehouse_dir", "output_dir")
     report.add_argument("--format", choices=["parquet", "csv"], default="parquet")

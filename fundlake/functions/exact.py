@@ -54,7 +54,7 @@ def exact_sums(*columns: str) -> list[Column]:
     return [exact_sum(name).alias(name) for name in columns]
 
 
-def exact_net(added: Iterable[ColumnOrName], taken: Iterable[ColumnOrName]) -> Column:
+def exact_net(added: Iterable[ColumnOrName], taken: Iterable[ColumnOrName] = ()) -> Column:
     """Within a row, some values less some others, so that amounts which cancel give exactly 0."""
     terms = [*map(as_column, added), *[-as_column(value) for value in taken]]
     return F.coalesce(reduce(add, map(_decimal, terms)).cast("double"), reduce(add, terms))

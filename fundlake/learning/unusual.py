@@ -51,11 +51,11 @@ def score_amounts(transactions: DataFrame, review_from: float = 4.0) -> DataFram
     norms = habits = materialize(rows.groupBy(*_HABIT).agg(own_moments.alias("habit")))
     for level, keys in _WIDER_LEVELS.items():
         norms = with_group_summary(norms, habits.groupBy(*keys).agg(pooled_moments.alias(level)), keys)
-    judged = rows.join(norms, _HABIT).withColumns(
+    compared = rows.join(norms, _HABIT).withColumns(
         {"mean": F.col("market.sum") / F.col("market.count"), "variance": F.lit(1.0)}
     )
     for level in [*_WIDER_LEVELS, "habit"]:
-        judged = _refine(judged, level)
+        compared = _refine(compared, level)
     score = F.abs(F.col("log_amount") - F.col("mean")) / F.sqrt(F.col("variance") + _LEAST_DEVIATION**2)
-    scored = judged.select(*columns, F.exp("mean").alias("expected_amount"), score.alias("score"))
+    scored = compared.select(*columns, F.exp("mean").alias("expected_amount"), score.alias("score"))
     return scored.withColumn("needs_review", F.col("score") >= review_from)

@@ -51,8 +51,9 @@ def write_clean_feeds(store: Store, raw_feeds: Feeds) -> DataFrame:
 def _write_audit(store: Store, raw_feeds: Feeds) -> None:
     """Keep the counters, ten per feed at most, as a table, as text and in the application's log."""
     audit = store.replace(AUDIT_TABLE, union_all(cleaner.audit(raw) for cleaner, raw in raw_feeds.items()))
-    lines = audit.select(F.format_string("%-22s %-21s %15d", "feed", "metric", "row_count").alias("value"))
-    for line in store.replace(AUDIT_LOG, lines.coalesce(1), "text").collect():
+    by_feed = audit.coalesce(1).sortWithinPartitions("feed", F.monotonically_increasing_id())
+    lines = by_feed.select(F.format_string("%-22s %-21s %15d", "feed", "metric", "row_count").alias("value"))
+    for line in store.replace(AUDIT_LOG, lines, "text").collect():
         logger.info(line.value)
 
 

@@ -1,7 +1,7 @@
 """Each batch job from a folder of raw feeds.
 
-A job stores its tables in `output_dir`, or in the shared scratch folder if none is given. What it returns is
-read back from there.
+A job stores its tables in `output_dir`, or in the shared scratch folder if none is given. A table that it
+returns is read back from there.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from fundlake.warehouse.schema import (
     FACT_NAV,
     FACT_PERFORMANCE,
     FACT_TRANSACTIONS,
+    FACTS,
     Fact,
 )
 
@@ -118,9 +119,12 @@ def load_dim_fund(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the date dimension with every day that occurs in a clean feed."""
+    """Load the date dimension with every day that occurs in a clean feed, or in a fact already stored."""
     store, raw_feeds = Store.at(spark, output_dir), clean.read_raw_feeds(spark, data_dir)
     load.stage_dim_date(store, load.fact_sources({cleaner: cleaner.clean(raw) for cleaner, raw in raw_feeds.items()}))
+    for fact in FACTS:
+        if fact.name in store:
+            load.extend_dim_date(store, store.read(fact.name))
     store.publish()
     return store.read(DIM_DATE.name)
 
@@ -184,9 +188,10 @@ def merge_late_nav_rows(
 
 
 def merge_nav_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the price fact, apply the restated and withdrawn prices, and return it with each row's origin."""
+    """Apply restated and withdrawn prices to the price fact, loading that first if it is not stored yet."""
     store = Store.at(spark, output_dir)
-    _load_one(FACT_NAV, data_dir, store)
+    if FACT_NAV.name not in store:
+        _load_one(FACT_NAV, data_dir, store)
     merges.merge_corrections(store, read_feed(spark, data_dir, NAV_CORRECTIONS))
     return merges.prices_with_origin(store)
 

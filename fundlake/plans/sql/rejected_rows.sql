@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: traced_rows
 SELECT feed, feed_pos, reason, CASE WHEN reason = 'duplicate' THEN first_pos END AS duplicate_of
-FROM judged_rows
+FROM traced_rows
 WHERE reason IS NOT NULL

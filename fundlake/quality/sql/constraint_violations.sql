@@ -1,17 +1,17 @@
--- uses: judged_rows, missing_tokens
+-- uses: traced_rows, missing_tokens
 WITH transactions AS (
     SELECT 'raw' AS stage, j.* REPLACE (
         if(r.transaction_type IN (FROM missing_tokens), NULL, r.transaction_type) AS transaction_type,
         if(r.kyc_status IN (FROM missing_tokens), NULL, r.kyc_status) AS kyc_status
     )
-    FROM judged_transactions j JOIN investor_transactions r USING (feed_pos)
-    UNION ALL SELECT 'clean', * FROM judged_transactions WHERE reason IS NULL
+    FROM traced_transactions j JOIN investor_transactions r USING (feed_pos)
+    UNION ALL SELECT 'clean', * FROM traced_transactions WHERE reason IS NULL
 ), series(stage, feed, amfi_code, record_date, measure) AS (
-    SELECT 'raw', feed, amfi_code, record_date, measure FROM judged_rows WHERE feed <> 'investor_transactions'
-    UNION ALL SELECT 'clean', 'nav_history', amfi_code, nav_date, nav FROM judged_prices WHERE reason IS NULL
+    SELECT 'raw', feed, amfi_code, record_date, measure FROM traced_rows WHERE feed <> 'investor_transactions'
+    UNION ALL SELECT 'clean', 'nav_history', amfi_code, nav_date, nav FROM traced_prices WHERE reason IS NULL
     UNION ALL SELECT 'clean', 'scheme_performance', amfi_code, period_end_date, aum_cr
-    FROM judged_performance WHERE reason IS NULL
-), verdicts(stage, feed, broken) AS (
+    FROM traced_performance WHERE reason IS NULL
+), outcomes(stage, feed, broken) AS (
     SELECT stage, feed, [
         amfi_code IS NULL OR record_date IS NULL OR measure IS NULL,
         measure <= 0,
@@ -37,7 +37,7 @@ WITH transactions AS (
 ), named AS (
     SELECT stage, feed, unnest(broken) AS is_broken,
         unnest(['not_null', 'positive', 'known_fund', 'unique', 'type_allowed', 'kyc_allowed']) AS rule
-    FROM verdicts
+    FROM outcomes
 )
 SELECT stage, feed, rule, count(*) FILTER (is_broken) AS violations
 FROM named

@@ -45,6 +45,3 @@ class FeedHealth(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         store.upsert(self.table, batch, self.keys)
-
-    def result(self) -> DataFrame:
-        return self.store().read(self.table)

@@ -27,6 +27,7 @@ class StreamJob(ABC):
     """
 
     feeds: Sequence[Feed]
+    table: str
 
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
         self.spark, self.inbox_dir, self.output_dir = configure(spark), inbox_dir, output_dir
@@ -39,9 +40,9 @@ class StreamJob(ABC):
     def apply(self, store: Store, batch: DataFrame) -> None:
         """Write the effect of one batch of that plan's output, without publishing it."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as last published."""
+        """The job's main `table` as last published."""
+        return self.store().read(self.table)
 
     def store(self) -> Store:
         """All of the job's tables as last published."""

@@ -1,7 +1,7 @@
--- uses: judged_transactions
+-- uses: traced_transactions
 WITH spells AS (
     SELECT *, count(*) FILTER (kyc_status = 'Verified') OVER (PARTITION BY investor_id ORDER BY feed_pos) AS spell
-    FROM judged_transactions
+    FROM traced_transactions
     WHERE reason IS NULL AND transaction_id IS NOT NULL AND investor_id IS NOT NULL
 ), totals AS (
     SELECT *, sum(rupees) OVER w AS total, count(*) OVER w AS unverified_purchases

@@ -1,5 +1,5 @@
--- uses: judged_prices
+-- uses: traced_prices
 SELECT DISTINCT ON (amfi_code) amfi_code, nav_date, nav, priced_on
-FROM judged_prices
+FROM traced_prices
 WHERE reason IS NULL
 ORDER BY nav_date DESC

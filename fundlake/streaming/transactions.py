@@ -52,9 +52,6 @@ class CleanTransactions(TransactionJob):
         ]
         run_together(self.spark, writes)
 
-    def result(self) -> DataFrame:
-        return self.store().read(self.table)
-
 
 class DailyFundFlows(TransactionJob):
     """Keeps purchases and redemptions per fund and day, counting what the warehouse would load.
@@ -73,10 +70,7 @@ class DailyFundFlows(TransactionJob):
         added = loadable.groupBy(*self.keys).agg(*flow_totals())
         old_and_new = self.with_stored(store, self.table, added, self.keys)
         totals = old_and_new.groupBy(*self.keys).agg(*add_up("transactions"), *exact_sums("purchases", "redemptions"))
-        store.upsert(self.table, totals, self.keys)
-
-    def result(self) -> DataFrame:
-        return self.store().read(self.table).withColumn("net_flow", exact_net(["purchases"], ["redemptions"]))
+        store.upsert(self.table, totals.withColumn("net_flow", exact_net(["purchases"], ["redemptions"])), self.keys)
 
 
 def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
@@ -91,7 +85,7 @@ def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
         "transaction_date",
         POSITION,
         "total_before",
-        F.when(F.col("resets"), 0.0).otherwise(exact_net(["total_before", "total"], [])).alias("total"),
+        F.when(F.col("resets"), 0.0).otherwise(exact_net(["total_before", "total"])).alias("total"),
         F.when(F.col("resets"), 0).otherwise(purchases_before + F.col("purchases")).alias("purchases"),
     )
 
@@ -126,7 +120,7 @@ class KycAlerts(TransactionJob):
             "transaction_id",
             "investor_id",
             "transaction_date",
-            F.col("total").cast("double").alias("unverified_total"),
+            F.col("total").alias("unverified_total"),
             F.col("purchases").alias("unverified_purchases"),
         )
         closing = keep_last(running, ["investor_id"], [POSITION]).select("investor_id", "total", "purchases")
@@ -135,6 +129,3 @@ class KycAlerts(TransactionJob):
             partial(store.upsert, self.totals, closing, ["investor_id"]),
         ]
         run_together(self.spark, writes)
-
-    def result(self) -> DataFrame:
-        return self.store().read(self.table)

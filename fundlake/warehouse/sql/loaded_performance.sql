@@ -1,6 +1,6 @@
--- uses: judged_performance, loaded_funds
+-- uses: traced_performance, loaded_funds
 SELECT row_number() OVER (ORDER BY feed_pos) AS performance_key, *,
     strftime(period_end_date, '%Y%m%d')::INTEGER AS date_key,
     date_trunc('month', period_end_date)::DATE AS month_start
-FROM judged_performance JOIN loaded_funds USING (amfi_code)
+FROM traced_performance JOIN loaded_funds USING (amfi_code)
 WHERE reason IS NULL

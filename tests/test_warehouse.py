@@ -111,6 +111,20 @@ def test_command_line(spark, refreshed, tmp_path, capsys):
     assert "neither nav_history.parquet nor nav_history.csv" in capsys.readouterr().err
 
 
+def test_cleaning_loading_and_appending_as_separate_commands(spark, tmp_path, capsys):
+    raw = write_feeds(tmp_path / "raw", **SOUND_FEEDS | {"nav_history": [{"amfi_code": 404}]})
+    delivery = write_feeds(tmp_path / "delivery", investor_transactions=[{}, {"transaction_id": "fresh"}])
+    clean_dir, warehouse = str(tmp_path / "clean"), str(tmp_path / "warehouse")
+    assert main(["clean", raw, clean_dir]) == 0
+    assert main(["load", raw, clean_dir, warehouse, "--strict"]) == 1
+    assert "fact_nav: known_fund" in capsys.readouterr().err
+    assert main(["load", raw, clean_dir, warehouse]) == 0
+    assert "MISMATCH" in capsys.readouterr().out
+    assert main(["append", delivery, warehouse, "1"]) == 0
+    stored = Store(spark, warehouse).read(FACT_TRANSACTIONS.name)
+    assert sorted_tuples(stored, "transaction_key", "transaction_id") == [(1, "T1"), (2, "T2"), (3, "fresh")]
+
+
 def test_a_refused_load_leaves_the_warehouse_as_it_was(spark, tmp_path):
     root = str(tmp_path / "warehouse")
 
