@@ -33,9 +33,14 @@ def null_if_missing(text: ColumnOrName) -> Column:
     return F.when(~is_missing(text), as_column(text))
 
 
+def _lower(text: ColumnOrName) -> Column:
+    """Lower case as Unicode defines it. On a Turkish JVM, Spark alone would turn a dotted capital I into plain i."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("i\u0307")))
+
+
 def normalize_text(text: ColumnOrName) -> Column:
     """Lower case without outer white space; inner white space stays."""
-    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+    return _lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def standardize(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:
@@ -44,4 +49,4 @@ def standardize(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:
     Few values are padded, so the costlier trimming is only tried after a plain lookup has failed.
     """
     labels = F.create_map(*[F.lit(word) for pair in synonyms.items() for word in pair])
-    return F.coalesce(F.try_element_at(labels, F.lower(text)), F.try_element_at(labels, normalize_text(text)))
+    return F.coalesce(F.try_element_at(labels, _lower(text)), F.try_element_at(labels, normalize_text(text)))
