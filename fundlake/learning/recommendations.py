@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_purchase
@@ -23,6 +23,7 @@ from fundlake.scratch import materialize
 _HOLDING = ["investor_id", "amfi_code"]
 _LIST = ["is_market", "fund_house"]
 _LOYALTIES = [step / 20 for step in range(20)]
+PAGE_PLACES = 10_000
 
 
 def first_purchases(transactions: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +54,13 @@ def _most_bought_lists(history: DataFrame) -> DataFrame:
     return broadcast_if_small(number_in_groups(listed, _LIST, [F.desc("popularity"), "amfi_code"], "place"))
 
 
+def _with_places(wishes: DataFrame, last_place: Column) -> DataFrame:
+    """One row per `place` from 1 on. An account that holds nearly every fund is spread over tasks in pages."""
+    pages = wishes.withColumn("place", F.explode(F.sequence(F.lit(1), last_place, F.lit(PAGE_PLACES))))
+    places = F.sequence("place", F.least(F.col("place") + (PAGE_PLACES - 1), last_place))
+    return pages.repartition("investor_id", "place").withColumn("place", F.explode(places))
+
+
 @dataclass(frozen=True)
 class LoyaltyModel:
     """The chance that an investor's next fund is chosen within a house they already use."""
@@ -72,8 +80,7 @@ class LoyaltyModel:
         lift = F.col("held") / F.col("held_in_all") / F.col("market_share")
         own_houses = affinities.withColumns({"is_market": F.lit(False), "lift": lift})
         market = affinities.groupBy("investor_id").agg(F.sum("held").alias("held"), F.lit(True).alias("is_market"))
-        places = F.explode(F.sequence(F.lit(1), F.col("held") + k))
-        wishes = union_all([own_houses, market]).withColumn("place", places)
+        wishes = _with_places(union_all([own_houses, market]), F.col("held") + k)
         weight = self.loyalty * F.coalesce("lift", F.lit(0.0)) + (1 - self.loyalty)
         offers = join_null_safe(wishes, _most_bought_lists(history), [*_LIST, "place"])
         return (

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.learning import categories, queries, segments, unusual
+from fundlake.learning import categories, queries, recommendations, segments, unusual
 from fundlake.sources.store import Store
 from fundlake.warehouse.schema import FACT_NAV, FACT_TRANSACTIONS
 from fundlake.warehouse.views import open_warehouse
@@ -110,6 +110,27 @@ def test_recommendations_beat_the_most_bought_funds(spark, warehouse, transactio
     )
 
 
+def test_scoring_only_the_heads_of_the_lists_finds_the_best_funds(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGE_PLACES", 3)
+    history, _ = recommendations.first_purchases(open_warehouse(spark, awkward_dir).transactions, date(2025, 2, 1))
+    candidates = recommendations.LoyaltyModel(0.5).candidates(history, recommendations.house_affinities(history), 2)
+    found = sorted_tuples(recommendations.best_candidates(candidates, "score", 2).drop("amfi_code"))
+
+    held = tuples(history, "investor_id", "amfi_code", "fund_house")
+    buyers, house_buyers = Counter(row[1:] for row in held), Counter(row[2] for row in held)
+    expected = []
+    for investor in sorted({row[0] for row in held}):
+        own = {code: house for holder, code, house in held if holder == investor}
+        scores = [
+            count * (list(own.values()).count(house) / len(own) / house_buyers[house] + 1 / len(held)) / 2
+            for (code, house), count in buyers.items()
+            if code not in own
+        ]
+        best = sorted(scores, reverse=True)[:2]
+        expected += [(investor, rank, pytest.approx(score)) for rank, score in enumerate(best, start=1)]
+    assert found == expected
+
+
 def test_categories_are_recognized_from_prices(spark, warehouse, tmp_path):
     found = queries.fund_category_prediction(spark, warehouse, str(tmp_path)).toPandas()
     labelled = found.dropna(subset="category")
