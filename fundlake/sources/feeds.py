@@ -22,7 +22,7 @@ ARRIVAL = "received_at"
 
 
 class FeedError(ValueError):
-    """A feed, or one of its required columns, is absent."""
+    """A feed is absent, lacks a required column, or cannot be delivered."""
 
 
 @dataclass(frozen=True, eq=False)

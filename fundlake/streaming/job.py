@@ -79,7 +79,10 @@ class StreamJob(ABC):
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Computing the batch is what advances Spark's own state, so even a repeated one must be computed.
         computed, store = materialize(batch), self.store()
-        if number > store.properties.get(_LAST_BATCH, -1):
+        last_stored = store.properties.get(_LAST_BATCH, -1)
+        if number < last_stored:
+            raise RuntimeError(f"The stream's saved progress in {self.output_dir} is older than its tables")
+        if number > last_stored:
             self.apply(store, self._in_own_session(computed))
             store.properties[_LAST_BATCH] = number
             store.publish()

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, NAV_HISTORY
+from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, NAV_HISTORY, FeedError
 from fundlake.sources.store import Store
+from fundlake.streaming.backfill import backfill
 from fundlake.streaming.prices import LatestNav, PriceTransactions
 from fundlake.streaming.transactions import CleanTransactions
 from tests.support import feed_frame, records, sorted_tuples
@@ -43,6 +44,18 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monke
     assert quarantined == [(3, "non_positive", "-3"), (8, "no_amount", "tbd")]
 
 
+def test_a_job_refuses_to_start_over_on_top_of_earlier_work(spark, tmp_path, empty_dir):
+    job = LatestNav(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
+    deliver(job, NAV_HISTORY, [{}])
+    with pytest.raises(FeedError, match="deliveries already"):
+        backfill(job, empty_dir)
+    earlier = job.store()
+    earlier.properties["last_batch"] = 5
+    earlier.publish()
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        job.catch_up()
+
+
 def test_a_late_price_fills_the_current_one_but_never_moves_the_date_back(spark, tmp_path):
     job = LatestNav(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
     deliver(job, NAV_HISTORY, records("feed_pos nav_date nav", (1, "2024-01-09", "N/A")))
