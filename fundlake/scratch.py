@@ -9,8 +9,13 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.session import is_single_process, job_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is in the shared folder, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -22,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     if root and not (in_use and PurePosixPath(urlparse(root).path).as_posix() in in_use):
         context.setCheckpointDir(root)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
     return context.getCheckpointDir()
@@ -36,4 +41,14 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for a result that is read twice or iterated on."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    with job_settings(rows.sparkSession):
+        return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: far smaller, and readers skip the columns and folders they do not need."""
+    spark = rows.sparkSession
+    path = scratch_dir(spark, label)
+    with job_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

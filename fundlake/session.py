@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,10 +20,14 @@ RUNTIME_DEFAULTS = {
     # Rows compress to about ten bytes each, so less data than Spark assumes is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+STREAM_DEFAULTS = {
     # Streams remember every key they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -36,18 +42,40 @@ STARTUP_DEFAULTS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_DEFAULTS` to a session, leaving alone whatever its owner has set."""
-    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def _fill_in(spark: SparkSession, extra: Mapping[str, str]) -> list[str]:
+    """Apply `RUNTIME_DEFAULTS` and `extra` where the session's owner has set nothing, and list what was applied."""
+    defaults = {**RUNTIME_DEFAULTS, **extra}
+    if is_single_process(spark):
         # A stream opens a state store per shuffle partition, and Spark's 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply `RUNTIME_DEFAULTS` to a session for good, leaving alone whatever its owner has set."""
+    _fill_in(spark, {})
     return spark
 
 
+@contextmanager
+def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Like `configure`, with `extra` defaults, but only while the block runs. The session is left as it was."""
+    applied = _fill_in(spark, extra or {})
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def build_session(app_name: str = "fundlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a configured session; the master comes from `settings` or from spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_DEFAULTS, **(settings or {})})
@@ -60,7 +88,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Results come back in the order given. If an action fails, its error is raised once all have ended.
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
+    with job_settings(spark), ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
         futures = [pool.submit(action) for action in inheriting]
     return [future.result() for future in futures]
 

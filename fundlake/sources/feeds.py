@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.ordered import number_rows
-from fundlake.session import configure
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_text_csv, with_file_position
 from fundlake.sources.csv_lines import parse_csv_lines, read_lines
@@ -106,7 +105,6 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
     Other columns are ignored. CSV may lack `received_at`, and without `feed_pos` its rows count in file order.
     """
-    configure(spark)
     for extension, read in (("parquet", _read_parquet), ("csv", _read_csv)):
         path = f"{data_dir}/{feed.name}.{extension}"
         if files.exists(spark, path):
@@ -117,7 +115,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files under `branch_uploads` or, without that folder, the table they were landed in."""
     uploads = f"{data_dir}/branch_uploads"
-    if files.exists(configure(spark), uploads):
+    if files.exists(spark, uploads):
         return read_lines(spark, uploads)
     return read_feed(spark, data_dir, BRANCH_CSV_LINES)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fundlake.operators.joins import join_null_safe
 from fundlake.operators.selection import keep_last
 from fundlake.scratch import scratch_dir
-from fundlake.session import configure
+from fundlake.session import job_settings
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_typed_csv, write_csv
 
@@ -54,7 +54,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = configure(spark), root
+        self.spark, self.root = spark, root
         newest = files.last_match(spark, f"{root}/_commits/*.json")
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = commit.get("version", 0)
@@ -159,8 +159,9 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, file_format: str) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        if file_format == "csv":
-            write_csv(rows, f"{self.root}/{folder}")
-        else:
-            rows.write.format(file_format).save(f"{self.root}/{folder}")
+        with job_settings(self.spark):
+            if file_format == "csv":
+                write_csv(rows, f"{self.root}/{folder}")
+            else:
+                rows.write.format(file_format).save(f"{self.root}/{folder}")
         return folder

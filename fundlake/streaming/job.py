@@ -11,13 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.operators.selection import union_all
 from fundlake.scratch import materialize
-from fundlake.session import configure
+from fundlake.session import STREAM_DEFAULTS, job_settings
 from fundlake.sources.feeds import Feed
 from fundlake.sources.store import Store
 
+MAX_BATCH_BYTES_SETTING = "spark.fundlake.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 256 << 30
+
 _LAST_BATCH = "last_batch"
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one batch takes from a feed, unless a single file is larger."""
+    return int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
+
+
 class StreamJob(ABC):
     """Follows the Parquet files that arrive in `inbox_dir/<feed>`, and maintains tables in `output_dir`.
 
@@ -30,7 +38,7 @@ class StreamJob(ABC):
     table: str
 
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
-        self.spark, self.inbox_dir, self.output_dir = configure(spark), inbox_dir, output_dir
+        self.spark, self.inbox_dir, self.output_dir = spark, inbox_dir, output_dir
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -53,16 +61,22 @@ class StreamJob(ABC):
         return f"{self.inbox_dir}/{feed.name}"
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start from the saved progress, with the arguments of Spark's `trigger`."""
-        streams = [self.spark.readStream.schema(feed.schema).parquet(self.inbox(feed)) for feed in self.feeds]
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/_stream")
-            .foreachBatch(self._store_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        """Start from the saved progress, with the arguments of Spark's `trigger`.
+
+        A backlog is taken in batches of `max_batch_bytes`, oldest files first.
+        """
+        bound = {"maxBytesPerTrigger": max_batch_bytes(self.spark)}
+        streams = [self.spark.readStream.load(self.inbox(feed), "parquet", feed.schema, **bound) for feed in self.feeds]
+        # The query keeps a copy of the settings that it starts with.
+        with job_settings(self.spark, STREAM_DEFAULTS):
+            return (
+                self.transform(*streams)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.output_dir}/_stream")
+                .foreachBatch(self._store_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, and stop."""
