@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics.terms import is_purchase, is_sip
 from fundlake.functions.dates import month_number, month_start
 from fundlake.functions.exact import exact_sum, exact_sum_if, exact_sums
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.ordered import median_of_numbered, number_in_groups
 from fundlake.operators.running import Groups, scan_groups, tally_between
 from fundlake.operators.sampling import stratified_sample
@@ -107,10 +108,14 @@ def concentration(transactions: DataFrame) -> DataFrame:
     bought = transactions.where(is_purchase())
     stakes = bought.groupBy("amfi_code", "investor_id").agg(exact_sum("amount").alias("stake"))
     ranked = number_in_groups(stakes, ["amfi_code"], [F.desc("stake"), "investor_id"], "place", "investors")
-    stake, purchases = F.col("stake"), exact_sum("stake")
-    return ranked.groupBy("amfi_code", "investors").agg(
-        purchases.alias("purchases"),
-        median_of_numbered("stake", "place", "investors").alias("median_stake"),
-        (exact_sum_if(F.col("place") <= 10, "stake") / purchases).alias("top_ten_share"),
-        (F.sum(stake * stake) / (purchases * purchases)).alias("hhi"),
+    totals = ranked.groupBy("amfi_code").agg(exact_sum("stake").alias("purchases"))
+    share = F.col("stake") / F.col("purchases")
+    return (
+        with_group_summary(ranked, totals, ["amfi_code"])
+        .groupBy("amfi_code", "investors", "purchases")
+        .agg(
+            median_of_numbered("stake", "place", "investors").alias("median_stake"),
+            (exact_sum_if(F.col("place") <= 10, "stake") / F.col("purchases")).alias("top_ten_share"),
+            F.sum(share * share).alias("hhi"),
+        )
     )

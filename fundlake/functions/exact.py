@@ -1,8 +1,8 @@
 """Arithmetic on the decimals that were written, so that results do not depend on the order of adding up.
 
 Measures are stored as doubles, and everything here takes and returns doubles. Inside, each value is turned back
-into its decimal, which a double preserves for up to 15 digits, and kept to ten places. An absurdly large or small
-value has no such decimal. It is not allowed to fail the job: it takes part in floating point instead.
+into its decimal, which a double preserves for up to 15 digits, and added as such to ten places. Digits beyond those,
+and absurdly large or small values, are neither dropped nor allowed to fail the job: they take part in floating point.
 """
 
 from __future__ import annotations
@@ -31,11 +31,17 @@ def _decimal(value: Column, kind: str = _EXACT) -> Column:
     return F.when(~_is_absurd(value), value).try_cast(kind)
 
 
+def _beyond_decimal(value: Column) -> Column:
+    """What the decimal lacks of the value. Four places or fewer, as money has, are settled without one."""
+    has_few_places = F.rint(value * 1e4) / 1e4 == value
+    lacking = value - value.try_cast(_EXACT).cast("double")
+    return F.when(_is_absurd(value), value).when(~has_few_places, lacking).otherwise(0.0)
+
+
 def summable_parts(value: ColumnOrName) -> tuple[Column, Column]:
-    """A decimal and a double that add up to the value. The double is 0 unless the value is absurd."""
+    """A decimal and a double that add up to the value. The double is 0 unless it is absurd or has over ten places."""
     value = as_column(value)
-    is_absurd = _is_absurd(value)
-    return F.when(is_absurd, 0).otherwise(value).cast(_EXACT), F.when(is_absurd, value).otherwise(0.0)
+    return F.when(_is_absurd(value), 0).otherwise(value).cast(_EXACT), _beyond_decimal(value)
 
 
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
@@ -57,7 +63,8 @@ def exact_sums(*columns: str) -> list[Column]:
 def exact_net(added: Iterable[ColumnOrName], taken: Iterable[ColumnOrName] = ()) -> Column:
     """Within a row, some values less some others, so that amounts which cancel give exactly 0."""
     terms = [*map(as_column, added), *[-as_column(value) for value in taken]]
-    return F.coalesce(reduce(add, map(_decimal, terms)).cast("double"), reduce(add, terms))
+    decimals, rests = zip(*map(summable_parts, terms))
+    return reduce(add, decimals).cast("double") + reduce(add, rests)
 
 
 def exact_worth(units: ColumnOrName, price: ColumnOrName) -> Column:
@@ -81,9 +88,10 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) ->
 
     above, below = _decimal(dividend), _decimal(divisor)
     remainder = F.try_mod(above, below * F.lit(Decimal(1).scaleb(-places - 1)))
+    are_decimals = (_beyond_decimal(dividend) == 0) & (_beyond_decimal(divisor) == 0)
     return F.coalesce(
         F.when(is_clear, F.rint(scaled).cast("long") / 10.0**places),
-        F.round(F.try_divide(above - remainder, below), places).cast("double"),
+        F.when(are_decimals, F.round(F.try_divide(above - remainder, below), places).cast("double")),
         F.round(quotient, places),
     )
 
