@@ -1,0 +1,63 @@
+"""First in, first out for the rare holding with more units than a Spark decimal can count.
+
+Such a holding comes from a mistyped amount. It is matched trade by trade with unlimited precision, apart from all
+others, so that it is neither miscounted nor fails their job. Only its open lots are kept in memory.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterable, Iterator
+from decimal import MAX_PREC, Context, Decimal, localcontext
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from fundlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_HOLDING = ("investor_id", "amfi_code")
+_MEASURES = ("matched_units", "unmatched_units", "short_term_gain", "long_term_gain")
+
+
+def _redeem(lots: deque, sale: dict, long_term_days: int) -> dict:
+    """Use up the oldest of the open `lots`, and return the sale's row."""
+    with localcontext(Context(prec=MAX_PREC, traps=[])):
+        wanted, gains = sale["units"], [0, 0]
+        while wanted > 0 and lots:
+            lot = lots[0]
+            used = min(wanted, lot["units"])
+            is_long_term = (sale["transaction_date"] - lot["transaction_date"]).days > long_term_days
+            gains[is_long_term] += used * (sale["nav"] - lot["nav"])
+            wanted, lot["units"] = wanted - used, lot["units"] - used
+            if not lot["units"] > 0:
+                lots.popleft()
+        measures = map(float, [sale["units"] - wanted, wanted, *gains])
+    return {name: sale[name] for name in ("transaction_id", *_HOLDING)} | dict(zip(_MEASURES, measures))
+
+
+def _sales(trades: Iterable[dict], long_term_days: int) -> Iterator[dict]:
+    for _, own_trades in groupby(trades, itemgetter(*_HOLDING)):
+        lots = deque()
+        for trade in own_trades:
+            trade |= {name: Decimal(repr(trade[name])) for name in ("units", "nav")}
+            if trade["transaction_type"] == "Redemption":
+                yield _redeem(lots, trade, long_term_days)
+            else:
+                lots.append(trade)
+
+
+def match_huge_lots(trades: DataFrame, long_term_days: int) -> DataFrame:
+    """Per redemption among the priced trades, its matched and unmatched units and its gains."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sales = _sales((trade for batch in batches for trade in batch.to_pylist()), long_term_days)
+        while rows := list(islice(sales, 10_000)):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    in_order = trades.repartition(*_HOLDING).sortWithinPartitions(*_HOLDING, "transaction_date", "transaction_key")
+    measures = ", ".join(f"{name} double" for name in _MEASURES)
+    return in_order.mapInArrow(match, f"transaction_id string, investor_id string, amfi_code bigint, {measures}")
