@@ -15,28 +15,28 @@ from fundlake.functions.dates import month_number
 from fundlake.functions.exact import exact_sum
 from fundlake.learning import WEIGHT_PLACES
 
-HISTORY_MONTHS = 12
+BASELINE_MONTHS = 12
 HORIZONS = (1, 2, 3)
 LAGS = (0, 1, 2)
 
 
 def monthly_inflows(transactions: DataFrame, last_month: date) -> DataFrame:
-    """Per fund with a SIP in the year up to `last_month`: that year's monthly mean and a map of `inflows`.
+    """Per fund, a map of all its monthly `inflows`, and the monthly mean of the year up to `last_month`.
 
-    The map's keys count months from `last_month`, so those above 0 are the future that is to be forecast.
+    The map's keys count months from `last_month`, so those above 0 are the future that is to be forecast. The mean
+    is null for a fund without a SIP in that year.
     """
     month = month_number("transaction_date") - month_number(F.lit(last_month))
-    past_total = exact_sum(F.when(F.col("month") <= 0, F.col("inflow")))
+    last_year = exact_sum(F.when(F.col("month").between(1 - BASELINE_MONTHS, 0), F.col("inflow")))
     return (
-        transactions.where(is_sip() & month.between(1 - HISTORY_MONTHS, max(HORIZONS)))
+        transactions.where(is_sip() & (month <= max(HORIZONS)))
         .groupBy("amfi_code", month.alias("month"))
         .agg(exact_sum("amount").alias("inflow"))
         .groupBy("amfi_code")
         .agg(
-            (past_total / HISTORY_MONTHS).alias("baseline_amount"),
+            (last_year / BASELINE_MONTHS).alias("baseline_amount"),
             F.map_from_entries(F.collect_list(F.struct("month", "inflow"))).alias("inflows"),
         )
-        .where(F.col("baseline_amount").isNotNull())
     )
 
 
@@ -44,11 +44,9 @@ def _inflow(months_after_origin: Column | int) -> Column:
     return F.coalesce(F.try_element_at("inflows", F.col("origin") + months_after_origin), F.lit(0.0))
 
 
-def _cases(inflows: DataFrame, origins: range) -> DataFrame:
+def _cases(inflows: DataFrame, origins: Column) -> DataFrame:
     """One row per fund, month forecast from and number of months ahead."""
-    return inflows.withColumn("origin", F.explode(F.lit(list(origins)))).withColumn(
-        "horizon", F.explode(F.lit(list(HORIZONS)))
-    )
+    return inflows.withColumn("origin", F.explode(origins)).withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
 
 
 def _features() -> list[Column]:
@@ -64,11 +62,14 @@ class InflowModel:
 
     @classmethod
     def fit(cls, inflows: DataFrame) -> InflowModel:
-        """Learn from every forecast within the history. Noise grows with size, so large funds weigh less."""
-        size = sum(_inflow(-lag) for lag in LAGS)
+        """Learn from every forecast within the whole history. Noise grows with size, so large funds weigh less."""
+        size, months = sum(_inflow(-lag) for lag in LAGS), F.map_keys("inflows")
+        with_inflow_in_sight = F.flatten(F.transform(months, lambda month: F.sequence(month, month + max(LAGS))))
+        # Before the feed's first month, inflows are unknown rather than zero.
+        first_origin = inflows.agg(F.min(F.array_min(months)) + max(LAGS)).scalar()
         examples = (
-            _cases(inflows, range(len(LAGS) - HISTORY_MONTHS, 0))
-            .where((F.col("origin") + F.col("horizon") <= 0) & (size > 0))
+            _cases(inflows, F.array_distinct(with_inflow_in_sight))
+            .where((F.col("origin") >= first_origin) & (F.col("origin") + F.col("horizon") <= 0))
             .select(array_to_vector(F.array(*_features())), _inflow(F.col("horizon")) - _inflow(0), 1 / size)
             .toDF("features", "label", "weight")
         )
@@ -78,9 +79,9 @@ class InflowModel:
         return cls(fitted.coefficients.toArray().round(WEIGHT_PLACES).tolist())
 
     def forecast(self, inflows: DataFrame, last_month: date) -> DataFrame:
-        """Per fund and coming month, the forecast beside the actual inflow and the baseline."""
+        """Per fund with a baseline and per coming month, the forecast beside the actual inflow and the baseline."""
         expected = sum((weight * feature for weight, feature in zip(self.weights, _features())), _inflow(0))
-        return _cases(inflows, range(1)).select(
+        return _cases(inflows.dropna(subset="baseline_amount"), F.lit([0])).select(
             "amfi_code",
             F.add_months(F.lit(last_month.replace(day=1)), "horizon").alias("month_start"),
             _inflow(F.col("horizon")).alias("actual_amount"),

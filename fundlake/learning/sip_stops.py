@@ -19,11 +19,10 @@ from fundlake.operators.joins import with_group_summary
 from fundlake.scratch import materialize
 
 QUARTER = 3
-TRAINING_QUARTERS = 3
 
 
 def running_sips(transactions: DataFrame, last_month: date) -> DataFrame:
-    """One row per SIP that was paid in `last_month`, or in the month a few `quarters_back` from it.
+    """One row per SIP that was paid in `last_month`, or in the month any number of `quarters_back` from it.
 
     `stopped` looks at the quarter after that month. Every other column looks only at the time up to it.
     """
@@ -37,8 +36,11 @@ def running_sips(transactions: DataFrame, last_month: date) -> DataFrame:
     )
     month, paid = F.col("month") + QUARTER * F.col("quarters_back"), F.col("paid")
     is_past = month <= 0
+    # A month counts for every earlier cutoff whose following quarter it does not lie beyond.
+    furthest_back = F.floor((QUARTER - F.col("month")) / QUARTER).cast("int")
     holdings = materialize(
-        months.withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
+        months.where(F.col("month") <= QUARTER)
+        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), furthest_back)))
         .groupBy("quarters_back", "investor_id", "amfi_code")
         .agg(
             F.count_if(is_past & paid).alias("paid_months"),

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.learning import categories, queries, recommendations, segments, unusual
+from fundlake.learning import categories, queries, recommendations, segments, sip_stops, unusual
+from fundlake.learning.inflows import InflowModel, monthly_inflows
 from fundlake.sources.store import Store
 from fundlake.warehouse.schema import FACT_NAV, FACT_TRANSACTIONS
 from fundlake.warehouse.views import open_warehouse
@@ -87,6 +88,15 @@ def test_inflow_forecast_beats_last_years_mean(spark, warehouse, transactions, t
     assert Store(spark, str(tmp_path)).properties["sip_inflows_quality"] == pytest.approx(errors)
 
 
+def test_the_oldest_history_is_learned_from_too(spark):
+    rows = [("I1", 1, date(2020, month, 1), "SIP", "Verified", 100.0 * month**2) for month in range(1, 13)]
+    schema = "investor_id string, amfi_code bigint, transaction_date date, transaction_type string, kyc_status string"
+    old, last_month = frame(spark, f"{schema}, amount double", rows), date(2025, 12, 1)
+    assert any(InflowModel.fit(monthly_inflows(old, last_month)).weights)
+    outcomes = sorted_tuples(sip_stops.running_sips(old, last_month), "quarters_back", "stopped")
+    assert outcomes == [(20, True), (21, False), (22, False), (23, False)]
+
+
 def test_recommendations_beat_the_most_bought_funds(spark, warehouse, transactions, tmp_path):
     result = queries.fund_recommendations(spark, warehouse, str(tmp_path))
     found = result.toArrow().to_pandas().sort_values("suggestion_rank").groupby("investor_id")
