@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics.returns import known_daily_returns, monthly_returns
 from fundlake.analytics.terms import is_purchase
-from fundlake.operators.correlation import correlate_within_groups
+from fundlake.operators.correlation import correlate_within_groups, link_within_groups
 from fundlake.operators.graphs import connected_components
 from fundlake.operators.joins import with_group_summary
 from fundlake.operators.neighbours import nearest_neighbours
@@ -15,24 +15,27 @@ from fundlake.operators.overlap import overlapping_sets
 from fundlake.scratch import materialize
 
 
+def _house_returns(prices: DataFrame) -> DataFrame:
+    return known_daily_returns(prices, "fund_house").where(F.col("fund_house").isNotNull())
+
+
 def house_correlations(prices: DataFrame, min_days: int = 60, at_least: float | None = None) -> DataFrame:
     """Correlations of daily returns between funds of one house, over the days on which both have a return.
 
     Without `at_least`, the result itself grows with the square of a house's size.
     """
-    returns = known_daily_returns(prices, "fund_house").where(F.col("fund_house").isNotNull())
-    pairs = correlate_within_groups(returns, min_days, at_least)
+    pairs = correlate_within_groups(_house_returns(prices), min_days, at_least)
     return pairs.withColumnsRenamed({"group": "fund_house", "id_a": "code_a", "id_b": "code_b"})
 
 
-def correlated_groups(funds: DataFrame, prices: DataFrame, threshold: float = 0.9) -> DataFrame:
+def correlated_groups(funds: DataFrame, prices: DataFrame, threshold: float = 0.9, min_days: int = 60) -> DataFrame:
     """Group a house's funds that are linked, directly or through others, by a correlation of `threshold` or more.
 
     Such a group is usually one portfolio sold under several plans. It is named after its lowest code.
     """
-    links = materialize(house_correlations(prices, at_least=threshold).select("code_a", "code_b"))
-    link_counts = links.select(F.explode(F.array("code_a", "code_b")).alias("amfi_code")).groupBy("amfi_code").count()
-    members = connected_components(links).toDF("amfi_code", "group_code")
+    linked = materialize(link_within_groups(_house_returns(prices), min_days, threshold))
+    link_counts = linked.groupBy("id").sum("links")
+    members = connected_components(linked.select("id", "reaches")).toDF("amfi_code", "group_code")
     sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         funds.join(link_counts.toDF("amfi_code", "links"), "amfi_code", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundlake.operators.ordered import number_in_groups
@@ -68,15 +68,19 @@ def _correlate_tile(tile: pa.Table, min_days: int, at_least: float | None) -> pa
     )
 
 
-def correlate_within_groups(
-    observations: DataFrame, min_days: int, at_least: float | None = None, block_series: int = BLOCK_SERIES
-) -> DataFrame:
-    """Correlate series over their common days, where those are at least `min_days`.
+def _link_tile(tile: pa.Table, min_days: int, at_least: float) -> pa.Table:
+    """Per series with a link in this tile, its number of them and the lowest id that they lead to within the tile."""
+    pairs = _correlate_tile(tile, min_days, at_least)
+    both_ends = np.concatenate([pairs["id_a"].to_numpy(), pairs["id_b"].to_numpy()])
+    ids, ends, links = np.unique(both_ends, return_inverse=True, return_counts=True)
+    partners, lowest = np.roll(ends, len(pairs)), np.arange(len(ids))
+    while (lowest[ends] != lowest[partners]).any():
+        np.minimum.at(lowest, ends, lowest[partners])
+    return pa.table({"id": ids, "links": links, "reaches": ids[lowest]})
 
-    `observations` has the columns (group, id, date, value), with one row per id and date and no nulls. The
-    result has (`group`, `id_a`, `id_b`, `common_days`, `correlation`), with `id_a` below `id_b`. A correlation
-    is null if either series is constant on the common days. With `at_least`, weaker ones are left out.
-    """
+
+def _tiles(observations: DataFrame, min_days: int, block_series: int) -> GroupedData:
+    """The series of each group, grouped by every pair of its blocks."""
     series = materialize(
         observations.toDF("group", "id", "day", "value")
         .groupBy("group", "id")
@@ -90,8 +94,34 @@ def correlate_within_groups(
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), last_block))})
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
     )
-    (_, group_type), (_, id_type), *_ = series.dtypes
+    return tiles.groupBy("group", "left_block", "right_block")
+
+
+def correlate_within_groups(
+    observations: DataFrame, min_days: int, at_least: float | None = None, block_series: int = BLOCK_SERIES
+) -> DataFrame:
+    """Correlate series over their common days, where those are at least `min_days`.
+
+    `observations` has the columns (group, id, date, value), with one row per id and date and no nulls. The
+    result has (`group`, `id_a`, `id_b`, `common_days`, `correlation`), with `id_a` below `id_b`. A correlation
+    is null if either series is constant on the common days. With `at_least`, weaker ones are left out.
+    """
+    (_, group_type), (_, id_type), *_ = observations.dtypes
     schema = f"`group` {group_type}, id_a {id_type}, id_b {id_type}, common_days bigint, correlation double"
-    return tiles.groupBy("group", "left_block", "right_block").applyInArrow(
+    return _tiles(observations, min_days, block_series).applyInArrow(
         lambda tile: _correlate_tile(tile, min_days, at_least), schema
     )
+
+
+def link_within_groups(
+    observations: DataFrame, min_days: int, at_least: float, block_series: int = BLOCK_SERIES
+) -> DataFrame:
+    """The pairs of `correlate_within_groups` as links, summed up so that no pair leaves its tile.
+
+    There is a row of (`id`, `links`, `reaches`) per series and tile. A series' `links` add up to its number of
+    partners, and the edges from `id` to `reaches` connect the same series as the links do.
+    """
+    _, (_, id_type), *_ = observations.dtypes
+    return _tiles(observations, min_days, block_series).applyInArrow(
+        lambda tile: _link_tile(tile, min_days, at_least), f"id {id_type}, links bigint, reaches {id_type}"
+    )

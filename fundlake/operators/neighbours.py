@@ -8,7 +8,6 @@ have the same size however the points cluster, so work grows with the number of
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +98,8 @@ def nearest_neighbours(
     """Rows of (`id`, `neighbour`, `distance`, `rank`): `k` others for each point, or all if there are fewer.
 
     `points` has a unique bigint id and a vector of doubles, mostly of size one or less. Distances are exact and
-    Euclidean. About the share `recall` of the rows, or more, are true nearest neighbours.
+    Euclidean. About the share `recall` of the rows, or more, are true nearest neighbours; a search that cannot
+    reach that raises `RuntimeError` rather than return less.
     """
     points = materialize(points.toDF("id", "vector"))
     if points.count() <= block_points:
@@ -112,5 +112,4 @@ def nearest_neighbours(
         reached = found.join(F.broadcast(radii), "id").agg(F.avg(is_true_neighbour)).first()[0]
         if reached >= recall:
             return found
-    logging.getLogger(__name__).warning("Found %.0f%% of the true neighbours in %d turns", 100 * reached, MAX_TURNS)
-    return found
+    raise RuntimeError(f"Only {reached:.0%} of the true neighbours were found in {MAX_TURNS} turns; use larger blocks")
