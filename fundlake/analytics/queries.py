@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.analytics import flows, holdings, investors, peers, returns, risk, similarity, sketches
+from fundlake.analytics import flows, holdings, investors, peers, returns, risk, similarity, sketches, statements
 from fundlake.sources.feeds import FUND_CHANGES, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse.history import merger_survivors
@@ -141,6 +141,12 @@ def investor_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.positions(warehouse.transactions, warehouse.prices)
 
 
+def investor_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's monthly statement: opening value, money paid in and taken out, and closing value."""
+    warehouse = open_warehouse(spark, data_dir)
+    return statements.monthly_statements(warehouse.transactions, warehouse.prices)
+
+
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short-term and long-term gains of each redemption, oldest units first."""
     warehouse = open_warehouse(spark, data_dir)

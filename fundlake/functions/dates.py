@@ -90,6 +90,12 @@ def month_number(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def first_day_of(month: ColumnOrName) -> Column:
+    """The first day of the month that has this `month_number`."""
+    before = as_column(month) - 1
+    return F.make_date(F.floor(before / 12), before % 12 + 1, F.lit(1))
+
+
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
     """Calendar parts, English names and 0/1 flags of a day, by column name."""
     return {
