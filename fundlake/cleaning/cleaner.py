@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.joins import with_group_summary
 from fundlake.operators.screening import REASON, Rules, accepted, count_matches, refused, with_parsed, with_reason
 from fundlake.operators.selection import keep_first
-from fundlake.sources.feeds import POSITION, Feed
+from fundlake.sources.feeds import ARRIVAL, POSITION, Feed
 
 
 class Cleaner(ABC):
@@ -42,8 +42,8 @@ class Cleaner(ABC):
         """What a typed row is dropped for."""
 
     @abstractmethod
-    def counters(self, raw: DataFrame) -> DataFrame:
-        """One row with a column per audit counter. A rule counts only the rows that reached it."""
+    def count(self, traced: DataFrame) -> DataFrame:
+        """From `trace`, one row with a column per audit counter. A rule counts only the rows that reached it."""
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Every raw row with typed values, and as `reason` the first rule it fails. Other columns stay."""
@@ -59,15 +59,23 @@ class Cleaner(ABC):
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The clean rows, each with the feed position of the raw row it came from."""
-        return accepted(self.repair(self.first_copies(self.screen(raw)))).select(*self.columns, POSITION)
+        return self._finish(self.first_copies(self.screen(raw)))
+
+    def counters(self, raw: DataFrame) -> DataFrame:
+        """The audit counters of a raw feed, as one row."""
+        return self.count(self.trace(raw))
 
-    def for_export(self, raw: DataFrame) -> DataFrame:
-        """The clean rows as they are written to files."""
-        return self.clean(raw)
+    def trace(self, raw: DataFrame) -> DataFrame:
+        """What `for_export` and `audit` both start from, so that a job need scan and parse the feed only once."""
+        return self.screen(raw.drop(ARRIVAL))
 
-    def audit(self, raw: DataFrame) -> DataFrame:
-        """The counters as rows of (`feed`, `metric`, `row_count`)."""
-        counters = self.counters(raw).withColumn("feed", F.lit(self.feed.name))
+    def for_export(self, traced: DataFrame) -> DataFrame:
+        """From `trace`, the clean rows as they are written to files."""
+        return self._finish(self.first_copies(traced))
+
+    def audit(self, traced: DataFrame) -> DataFrame:
+        """From `trace`, the counters as rows of (`feed`, `metric`, `row_count`)."""
+        counters = self.count(traced).withColumn("feed", F.lit(self.feed.name))
         return counters.unpivot("feed", None, "metric", "row_count")
 
     def rejected(self, raw: DataFrame) -> DataFrame:
@@ -87,6 +95,9 @@ class Cleaner(ABC):
         )
         return refused(traced)
 
+    def _finish(self, first_copies: DataFrame) -> DataFrame:
+        return accepted(self.repair(first_copies)).select(*self.columns, POSITION)
+
     def _count_screened(self, screened: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
         """The counters of a feed that has nothing to repair, so that every accepted key is a clean row."""
         is_accepted = F.col(REASON).isNull()

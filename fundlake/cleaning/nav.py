@@ -58,14 +58,15 @@ class NavCleaner(Cleaner):
         """Fill `nav`, keeping the value as sent in `sent_nav` and the date it now comes from in `priced_on`."""
         return with_reason(first_copies.withColumns(self._fills), {"unfillable": F.col("nav").isNull()})
 
-    def for_export(self, raw: DataFrame) -> DataFrame:
+    def trace(self, raw: DataFrame) -> DataFrame:
+        """One row per key, with its number of `copies`. Rows without a date stay in, as one key per fund."""
+        return keep_first(super().trace(raw), self.keys, [POSITION], copies=F.count("*"))
+
+    def for_export(self, traced: DataFrame) -> DataFrame:
         """In order of code and date. Ranges of codes serve the filling too, so that takes no extra shuffle."""
-        by_code = self.first_copies(self.screen(raw)).repartitionByRange("amfi_code")
-        return accepted(self.repair(by_code)).select(*self.columns).sortWithinPartitions(*self.keys)
+        return self._finish(accepted(traced).repartitionByRange("amfi_code")).sortWithinPartitions(*self.keys)
 
-    def counters(self, raw: DataFrame) -> DataFrame:
-        # Rows without a date stay in, as one key per fund, so that a single pass counts everything.
-        per_key = keep_first(self.screen(raw), self.keys, [POSITION], copies=F.count("*"))
+    def count(self, traced: DataFrame) -> DataFrame:
         dated, copies, nav = F.col("nav_date").isNotNull(), F.col("copies"), F.col("nav")
         fillable = F.count_if(dated & (nav > 0) & F.col("amfi_code").isNotNull()) > 0
         counts = {
@@ -76,5 +77,5 @@ class NavCleaner(Cleaner):
             "non_positive": F.count_if(dated & (nav <= 0)),
             "unfillable": F.when(~fillable, F.count_if(dated)),
         }
-        per_fund = per_key.groupBy("amfi_code").agg(*[count.alias(name) for name, count in counts.items()])
+        per_fund = traced.groupBy("amfi_code").agg(*[count.alias(name) for name, count in counts.items()])
         return per_fund.agg(*add_up(*counts))

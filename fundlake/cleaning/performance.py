@@ -49,17 +49,21 @@ class PerformanceCleaner(Cleaner):
     def rules(self) -> Rules:
         return {"missing_return": any_null(RETURNS.values()), "bad_date": F.col("period_end_date").isNull()}
 
-    def counters(self, raw: DataFrame) -> DataFrame:
-        screened = self.screen(raw.withColumn("_sent", F.struct(*RETURNS.values())))
-        has_returns = ~any_null(RETURNS.values())
-        conditions = {
+    def trace(self, raw: DataFrame) -> DataFrame:
+        """Also marks the returns that were sent, but are no number."""
+        coerced = {
             f"coerced_{span}": F.col(name).isNull() & ~is_missing(F.col("_sent")[name])
             for span, name in RETURNS.items()
         }
-        conditions |= {
+        return super().trace(raw.withColumn("_sent", F.struct(*RETURNS.values()))).withColumns(coerced).drop("_sent")
+
+    def count(self, traced: DataFrame) -> DataFrame:
+        has_returns = ~any_null(RETURNS.values())
+        conditions = {
+            **{f"coerced_{span}": F.col(f"coerced_{span}") for span in RETURNS},
             "missing_return": ~has_returns,
             "return_anomaly": has_returns & F.col("is_return_anomaly"),
             "expense_out_of_range": has_returns & F.col("is_expense_ratio_out_of_range"),
             "bad_date": F.col(REASON) == "bad_date",
         }
-        return self._count_screened(screened, conditions)
+        return self._count_screened(traced, conditions)

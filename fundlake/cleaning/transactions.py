@@ -73,9 +73,9 @@ class TransactionCleaner(Cleaner):
         """These rows are mostly text, for which a limit per key is twice as fast as an aggregate per column."""
         return first_k_per_key(accepted(screened), self.keys, [POSITION], 1, "_copy").drop("_copy")
 
-    def for_export(self, raw: DataFrame) -> DataFrame:
+    def for_export(self, traced: DataFrame) -> DataFrame:
         """Compliance reads these files, so the write fails rather than let an unknown KYC status through."""
-        return assert_allowed(self.clean(raw), "kyc_status", KYC_STATUSES)
+        return assert_allowed(super().for_export(traced), "kyc_status", KYC_STATUSES)
 
-    def counters(self, raw: DataFrame) -> DataFrame:
-        return self._count_screened(self.screen(raw), {rule: F.col(REASON) == rule for rule in self.rules})
+    def count(self, traced: DataFrame) -> DataFrame:
+        return self._count_screened(traced, {rule: F.col(REASON) == rule for rule in self.rules})

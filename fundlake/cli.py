@@ -7,20 +7,26 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.catalog import all_queries
+from fundlake.cleaning.transactions import TRANSACTION_TYPES
 from fundlake.operators.constraints import ConstraintError, raise_on_violations
 from fundlake.plans.appends import append_delivery
 from fundlake.plans.clean import read_clean_feeds, read_raw_feeds, write_clean_feeds
+from fundlake.plans.export import export_tables
 from fundlake.plans.load import check_stored_tables, fact_sources, load_star
 from fundlake.plans.refresh import refresh
+from fundlake.plans.release import release_quarantines
 from fundlake.plans.report import write_reports
 from fundlake.scratch import materialize
 from fundlake.session import build_session
 from fundlake.sources.feeds import FUND_MASTER, INVESTOR_TRANSACTIONS, FeedError, read_feed
 from fundlake.sources.store import MissingTableError, Store
+from fundlake.warehouse.schema import FACTS
+from fundlake.warehouse.slices import read_slice
 from fundlake.warehouse.views import StoredWarehouse
 
 
@@ -47,6 +53,22 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.where(stored["delivery"] == args.delivery)
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the quarantined rows that no longer break a constraint."""
+    return release_quarantines(Store(spark, args.warehouse_dir)).groupBy("table_name", "released").count()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy published tables to a new folder as plain CSV."""
+    export_tables(spark, args.output_dir, args.tables, args.target_dir)
+
+
+def _slice(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the rows of one fund, period or transaction type from a stored fact."""
+    (fact,) = [fact for fact in FACTS if fact.name == args.fact]
+    return read_slice(Store(spark, args.warehouse_dir), fact, args.fund, args.first_day, args.last_day, args.type)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check every constraint of a stored warehouse, for instance after appends and merges."""
     report = materialize(check_stored_tables(Store(spark, args.warehouse_dir)))
@@ -106,6 +128,14 @@ def _parser() -> argparse.ArgumentParser:
     add("clean", _clean, "raw_dir", "clean_dir")
     add("load", _load, "raw_dir", "clean_dir", "warehouse_dir").add_argument("--strict", **strict)
     add("append", _append, "raw_dir", "warehouse_dir").add_argument("delivery", type=int)
+    add("release", _release, "warehouse_dir")
+    add("export", _export, "output_dir", "target_dir").add_argument("tables", nargs="+")
+    fetch = add("slice", _slice, "warehouse_dir")
+    fetch.add_argument("fact", choices=[fact.name for fact in FACTS])
+    fetch.add_argument("--fund", type=int, help="the fund's code")
+    fetch.add_argument("--first-day", type=date.fromisoformat)
+    fetch.add_argument("--last-day", type=date.fromisoformat)
+    fetch.add_argument("--type", choices=TRANSACTION_TYPES, help="for transactions only")
     add("check", _check, "warehouse_dir")
     report = add("report", _report, "warehouse_dir", "output_dir")
     report.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -129,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fundlake").setLevel(logging.INFO)
     try:
         result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (ConstraintError, FeedError, MissingTableError) as error:
+    except (ConstraintError, FeedError, FileExistsError, MissingTableError) as error:
         print(f"fundlake: {error}", file=sys.stderr)
         return 1
     if result is not None:

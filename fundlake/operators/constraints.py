@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fundlake.functions import built_once
 from fundlake.operators.screening import Rules, add_up, any_null, count_matches
 from fundlake.operators.selection import union_all
+from fundlake.session import job_settings
 
 
 class ConstraintError(ValueError):
@@ -77,34 +78,51 @@ def check_rules(
 
 
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
-    """Count the nulls and repeats of an integer key. Only a bitmap per 32,768 possible keys is shuffled."""
-    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
-    per_bucket = rows.groupBy(F.bitmap_bucket_number(key)).agg((F.count("*") - distinct).alias("violations"))
-    return per_bucket.agg(F.lit(f"primary_key({key})").alias("rule"), *add_up("violations"))
+    """Count the nulls and repeats of an integer key, and all rows. Only a bitmap per 32,768 keys is shuffled."""
+    size, distinct = F.count("*"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
+    buckets = rows.groupBy(F.bitmap_bucket_number(key)).agg((size - distinct).alias("violations"), size.alias("rows"))
+    return buckets.agg(F.lit(f"primary_key({key})").alias("rule"), *add_up("violations", "rows"))
 
 
-def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Count the rows whose non-null key is not in `parent`. Only one count per key enters the join."""
-    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("violations"))
-    orphans = per_key.join(parent.select(key), key, "left_anti")
-    return orphans.agg(F.lit(f"foreign_key({key})").alias("rule"), *add_up("violations"))
+def check_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, in one pass, the rows whose non-null integer keys are not in the parent given for each key.
 
+    Only one count per key and value enters the join.
+    """
+    used = rows.select(*[F.col(key).cast("bigint") for key in parents]).unpivot([], None, "key", "value").dropna()
+    known = union_all(parent.select(F.lit(key), key).toDF("key", "value") for key, parent in parents.items())
+    orphans = used.groupBy("key", "value").count().join(known, ["key", "value"], "left_anti")
+    counts = {f"foreign_key({key})": F.when(F.col("key") == key, F.col("count")) for key in parents}
+    return orphans.withColumns(counts).agg(*add_up(*counts)).unpivot([], None, "rule", "violations")
 
-def check_table(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Check all of a table's constraints, and its foreign keys to those `parents` that are given."""
+
+def _inspect(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    given = {key: parents[name] for key, name in table.parents.items() if name in parents}
     reports = [
         check_primary_key(rows, table.key),
         check_rules(rows, table.row_rules, table.unique, f"unique({', '.join(table.unique)})"),
-        *[check_foreign_key(rows, parents[name], key) for key, name in table.parents.items() if name in parents],
+        *([check_foreign_keys(rows, given)] if given else []),
     ]
-    return union_all(reports).select(F.lit(table.name).alias("table_name"), "rule", "violations")
+    return union_all(reports).select(F.lit(table.name).alias("table_name"), "rule", "violations", "rows")
+
+
+def check_table(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Check all of a table's constraints, and its foreign keys to those `parents` that are given, in three scans."""
+    return _inspect(table, rows, parents).drop("rows")
+
 
+def enforce_constraints(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> int:
+    """Raise `ConstraintError` if `check_table` finds anything, and otherwise return the number of rows it saw."""
+    return max(row.rows or 0 for row in raise_on_violations(_inspect(table, rows, parents)))
 
-def raise_on_violations(report: DataFrame) -> None:
-    """Raise `ConstraintError` if a report with one row per `table_name` and `rule` counts anything."""
-    broken = report.where(F.col("violations") > 0).collect()
-    if broken:
-        raise ConstraintError({(row.table_name, row.rule): row.violations for row in broken})
+
+def raise_on_violations(report: DataFrame) -> list[Row]:
+    """Collect a report with one row per `table_name` and `rule`, and raise `ConstraintError` if it counts anything."""
+    with job_settings(report.sparkSession):
+        rows = report.collect()
+    if broken := {(row.table_name, row.rule): row.violations for row in rows if row.violations > 0}:
+        raise ConstraintError(broken)
+    return rows
 
 
 def assert_allowed(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -113,10 +131,14 @@ def assert_allowed(rows: DataFrame, column: str, values: Sequence[str]) -> DataF
     return rows.where(F.assert_true(F.col(column).isin(*values), message).isNull())
 
 
-def reconcile_counts(name: str, source: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """One row that sets a table's size against its source's, with the `status` OK or MISMATCH."""
+def reconcile_counts(name: str, source: DataFrame, loaded: DataFrame | int, quarantined: DataFrame | int) -> DataFrame:
+    """One row that sets a table's size against its source's, with the `status` OK or MISMATCH.
+
+    A side that has been counted already can be given as that number.
+    """
     sides = {"source_rows": source, "loaded_rows": loaded, "quarantined_rows": quarantined}
-    tagged = union_all(rows.select(F.lit(side).alias("side")) for side, rows in sides.items())
-    counts = tagged.agg(*count_matches({side: F.col("side") == side for side in sides}))
+    counted = {side: F.lit(rows).cast("bigint") for side, rows in sides.items() if isinstance(rows, int)}
+    tagged = union_all(rows.select(F.lit(side).alias("side")) for side, rows in sides.items() if side not in counted)
+    counts = tagged.agg(*count_matches({side: F.col("side") == side for side in sides})).withColumns(counted)
     status = F.when(F.col("source_rows") == F.col("loaded_rows"), "OK").otherwise("MISMATCH")
     return counts.select(F.lit(name).alias("table_name"), *sides, status.alias("status"))

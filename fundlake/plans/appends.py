@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning import TRANSACTIONS
-from fundlake.operators.constraints import Table, check_table, raise_on_violations
+from fundlake.operators.constraints import check_table, raise_on_violations
 from fundlake.operators.screening import REASON
 from fundlake.operators.selection import union_all
 from fundlake.plans.load import extend_dim_date
@@ -22,12 +22,6 @@ from fundlake.warehouse.schema import DIM_FUND, FACT_TRANSACTIONS, Fact
 DELIVERY_QUARANTINE = "quarantine_deliveries"
 
 
-def next_key(store: Store, table: Table) -> int:
-    """One more than the table's highest stored primary key, or 1."""
-    highest = store.read(table.name).agg(F.max(table.key)).first()[0] if table.name in store else None
-    return (highest or 0) + 1
-
-
 def append_rows(store: Store, fact: Fact, batch: DataFrame) -> DataFrame:
     """Append ready-keyed rows by column name, and return the fact as read back.
 
@@ -62,10 +56,10 @@ def append_delivery(store: Store, raw_transactions: DataFrame, delivery: int) ->
         screened = screened.join(stored_ids, is_stored, "left_anti")
     new_rows, quarantined = (
         rows.withColumn("delivery", F.lit(delivery))
-        for rows in star.number_and_split(fact, screened, next_key(store, fact))
+        for rows in star.number_and_split(fact, screened, store.next_key(fact.name, fact.key))
     )
     writes = [
-        partial(store.append, fact.name, new_rows),
+        partial(store.append, fact.name, new_rows, fact.layout),
         partial(store.upsert, DELIVERY_QUARANTINE, quarantined, ["delivery", POSITION]),
         partial(extend_dim_date, store, new_rows),
     ]

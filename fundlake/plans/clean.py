@@ -9,16 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.cleaning import CLEANERS
+from fundlake.cleaning import CLEANERS, TRANSACTIONS
 from fundlake.cleaning.cleaner import Cleaner
 from fundlake.operators.screening import REASON
 from fundlake.operators.selection import union_all
+from fundlake.scratch import materialize
 from fundlake.session import run_together
-from fundlake.sources.feeds import POSITION, read_feed
+from fundlake.sources.csv_lines import parse_csv_lines
+from fundlake.sources.feeds import POSITION, branch_transactions, read_feed
 from fundlake.sources.store import Store
 
 AUDIT_TABLE = "cleaning_audit"
 AUDIT_LOG = "cleaning_log"
+BRANCH_TRANSACTIONS = "clean_branch_transactions"
+BRANCH_QUARANTINE = "rejected_branch_transactions"
+BRANCH_AUDIT = "branch_cleaning_audit"
 
 # A table for each feed, raw or clean, under the feed's cleaner.
 Feeds = Mapping[Cleaner, DataFrame]
@@ -32,25 +37,54 @@ def read_raw_feeds(spark: SparkSession, data_dir: str, cleaners: Sequence[Cleane
 
 
 def read_clean_feeds(store: Store) -> Feeds:
-    """The three feeds as `write_clean_feeds` stored them."""
-    return {cleaner: store.read(cleaner.output) for cleaner in CLEANERS}
+    """The three feeds as `write_clean_feeds` stored them. The files are parsed once, however often they are used."""
+    parsed = run_together(store.spark, [partial(materialize, store.read(cleaner.output)) for cleaner in CLEANERS])
+    return dict(zip(CLEANERS, parsed))
 
 
 def write_clean_feeds(store: Store, raw_feeds: Feeds) -> DataFrame:
     """Replace the clean feeds and the audit of an earlier run, all at once, and return the audit."""
 
+    def trace(cleaner: Cleaner) -> DataFrame:
+        return materialize(cleaner.trace(raw_feeds[cleaner]))
+
     def export(cleaner: Cleaner) -> None:
-        store.replace(cleaner.output, cleaner.for_export(raw_feeds[cleaner]), "csv")
+        store.replace(cleaner.output, cleaner.for_export(traced[cleaner]), "csv")
+
+    def audit() -> None:
+        _write_audit(store, union_all(cleaner.audit(rows) for cleaner, rows in traced.items()))
 
-    exports = [partial(export, cleaner) for cleaner in raw_feeds]
-    run_together(store.spark, [*exports, partial(_write_audit, store, raw_feeds)])
+    traced = dict(zip(raw_feeds, run_together(store.spark, [partial(trace, cleaner) for cleaner in raw_feeds])))
+    run_together(store.spark, [*[partial(export, cleaner) for cleaner in raw_feeds], audit])
     store.publish()
     return store.read(AUDIT_TABLE)
 
 
-def _write_audit(store: Store, raw_feeds: Feeds) -> None:
+def write_branch_transactions(store: Store, lines: DataFrame) -> DataFrame:
+    """Clean the transactions in the lines of uploaded files, and return them as stored.
+
+    Every other data line goes to a quarantine with its file, line and reason, and the audit counts them all.
+    """
+    parsed, place = materialize(parse_csv_lines(lines, TRANSACTIONS.feed.content)), ["file_name", "line_no"]
+    raw, malformed = branch_transactions(parsed), parsed.where("is_malformed")
+    traced = materialize(TRANSACTIONS.trace(raw.drop(*place)))
+    rejected = TRANSACTIONS.rejected(raw).join(raw.select(POSITION, *place), POSITION)
+    quarantine = union_all([malformed.select(*place, F.lit("malformed").alias(REASON), "line_text"), rejected])
+    counters = TRANSACTIONS.count(traced).withColumn("malformed", malformed.agg(F.count("*")).scalar())
+    audit = counters.withColumn("raw_rows", F.col("raw_rows") + F.col("malformed"))
+    writes = [
+        partial(store.replace, BRANCH_TRANSACTIONS, TRANSACTIONS.for_export(traced), "csv"),
+        partial(store.replace, BRANCH_QUARANTINE, quarantine),
+        partial(store.replace, BRANCH_AUDIT, audit.unpivot([], None, "metric", "row_count")),
+    ]
+    stored, *_ = run_together(store.spark, writes)
+    store.publish()
+    return stored
+
+
+def _write_audit(store: Store, counters: DataFrame) -> None:
     """Keep the counters, ten per feed at most, as a table, as text and in the application's log."""
-    audit = store.replace(AUDIT_TABLE, union_all(cleaner.audit(raw) for cleaner, raw in raw_feeds.items()))
+    audit = store.replace(AUDIT_TABLE, counters)
     by_feed = audit.coalesce(1).sortWithinPartitions("feed", F.monotonically_increasing_id())
     lines = by_feed.select(F.format_string("%-22s %-21s %15d", "feed", "metric", "row_count").alias("value"))
     for line in store.replace(AUDIT_LOG, lines, "text").collect():

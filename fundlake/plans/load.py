@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_of_key
-from fundlake.operators.constraints import Table, check_table, raise_on_violations, reconcile_counts
+from fundlake.operators.constraints import (
+    Table,
+    check_table,
+    enforce_constraints,
+    raise_on_violations,
+    reconcile_counts,
+)
 from fundlake.operators.screening import REASON, refused
 from fundlake.operators.selection import union_all
 from fundlake.plans.clean import Feeds
+from fundlake.scratch import materialize
 from fundlake.session import run_together
 from fundlake.sources.store import Store
 from fundlake.warehouse import star
@@ -40,18 +47,41 @@ def _stored_tables(store: Store, tables: Sequence[Table]) -> dict[str, DataFrame
     return {table.name: store.read(table.name) for table in tables if table.name in store}
 
 
-def _stage(store: Store, table: Table, rows: DataFrame) -> None:
-    """Write a table unpublished, and raise `ConstraintError` if what was written breaks a constraint."""
-    written = store.replace(table.name, rows)
+def _stage(store: Store, table: Table, rows: DataFrame) -> int:
+    """Write a table unpublished and count what was written. Raise `ConstraintError` if that breaks a constraint."""
+    written = store.replace(table.name, rows, layout=table.layout if isinstance(table, Fact) else None)
     store.forget(ledger_of(table))
-    raise_on_violations(check_table(table, written, _stored_tables(store, [DIM_FUND, DIM_DATE])))
+    return enforce_constraints(table, written, _stored_tables(store, [DIM_FUND, DIM_DATE]) if table.parents else {})
 
 
 def stage_dim_fund(store: Store, master: DataFrame) -> None:
-    """Stage `dim_fund`. Its keys are new, so the facts that used the old ones leave the store."""
+    """Stage `dim_fund`, keeping the stored facts valid.
+
+    They stay as they are if every fund keeps its key, and are otherwise rewritten with the new keys. A master that
+    lacks a fund with facts is refused with `ConstraintError`.
+    """
+    facts = [fact for fact in FACTS if fact.name in store]
+    old_keys = store.read(DIM_FUND.name).select("amfi_code", "fund_key") if facts else None
     _stage(store, DIM_FUND, star.fund_dimension(master))
-    for fact in FACTS:
-        store.forget(fact.name)
+    if not facts:
+        return
+    new_keys = store.read(DIM_FUND.name).select("amfi_code", F.col("fund_key").alias("new_key"))
+    moves = old_keys.join(new_keys, "amfi_code", "left").drop("amfi_code")
+    if not moves.where(~F.col("fund_key").eqNullSafe(F.col("new_key"))).isEmpty():
+        run_together(store.spark, [partial(_rekey, store, fact, moves) for fact in facts])
+
+
+def _rekey(store: Store, fact: Fact, moves: DataFrame) -> None:
+    """Stage a fact and its ledger again, with each `fund_key` replaced by its `new_key`."""
+
+    def moved(name: str) -> DataFrame:
+        rows = store.read(name)
+        return rows.join(moves, "fund_key", "left").withColumn("fund_key", F.col("new_key")).select(*rows.columns)
+
+    ledger = moved(ledger_of(fact)).dropna(subset="fund_key") if ledger_of(fact) in store else None
+    _stage(store, fact, moved(fact.name))
+    if ledger is not None:
+        store.replace(ledger_of(fact), ledger, layout=fact.layout)
 
 
 def stage_dim_date(store: Store, sources: Sources) -> None:
@@ -63,24 +93,28 @@ def extend_dim_date(store: Store, fact_rows: DataFrame) -> None:
     """Add the days of new fact rows to `dim_date`, if the store has that table and it lacks them."""
     if DIM_DATE.name in store:
         unseen = fact_rows.select("date_key").distinct().join(store.read(DIM_DATE.name), "date_key", "left_anti")
-        store.append(DIM_DATE.name, star.date_dimension([unseen.select(date_of_key("date_key"))]))
+        new_days = materialize(unseen.select(date_of_key("date_key").alias("day")))
+        if not new_days.isEmpty():
+            store.append(DIM_DATE.name, star.date_dimension([new_days]))
 
 
 def stage_dimensions(store: Store, master: DataFrame, sources: Sources) -> None:
-    """Stage both dimensions."""
+    """Stage both dimensions for a whole new set of facts. The old facts leave the store."""
+    for fact in FACTS:
+        store.forget(fact.name)
     run_together(store.spark, [partial(stage_dim_fund, store, master), partial(stage_dim_date, store, sources)])
 
 
-def stage_fact(store: Store, fact: Fact, clean: DataFrame, add_days: bool = False) -> None:
+def stage_fact(store: Store, fact: Fact, clean: DataFrame, add_days: bool = False) -> int:
     """Stage a fact, and the quarantine of its rows that break a constraint. The store must have `dim_fund`.
 
-    Set `add_days` if `dim_date` was not built from these rows.
+    Set `add_days` if `dim_date` was not built from these rows. Returns the number of rows found in the stored fact.
     """
     rows, quarantined = star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
     if add_days:
         extend_dim_date(store, rows)
     writes = [partial(_stage, store, fact, rows), partial(store.replace, fact.quarantine, quarantined)]
-    run_together(store.spark, writes)
+    return run_together(store.spark, writes)[0]
 
 
 def check_stored_tables(store: Store) -> DataFrame:
@@ -99,10 +133,10 @@ def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool =
     stage_dimensions(store, master, sources)
     if strict:
         raise_on_violations(_count_bad_rows(sources, store.read(DIM_FUND.name)))
-    run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in FACTS])
+    loaded = run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in FACTS])
     store.publish()
     StoredWarehouse(store).register_views()
-    return reconcile(store, master, sources)
+    return _reconcile(store, master, sources, dict(zip(FACTS, loaded)))
 
 
 def _count_bad_rows(sources: Sources, dim_fund: DataFrame) -> DataFrame:
@@ -115,13 +149,10 @@ def _count_bad_rows(sources: Sources, dim_fund: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(store: Store, master: DataFrame, sources: Sources) -> DataFrame:
+def _reconcile(store: Store, master: DataFrame, sources: Sources, loaded: Mapping[Fact, int]) -> DataFrame:
     """Compare the sizes of the stored tables with their sources'. `dim_date` has no source to compare with."""
-    funds = reconcile_counts(DIM_FUND.name, master, store.read(DIM_FUND.name), master.limit(0))
-    facts = [
-        reconcile_counts(fact.name, sources[fact], store.read(fact.name), store.read(fact.quarantine))
-        for fact in FACTS
-    ]
+    funds = reconcile_counts(DIM_FUND.name, master, store.read(DIM_FUND.name), 0)
+    facts = [reconcile_counts(fact.name, sources[fact], loaded[fact], store.read(fact.quarantine)) for fact in FACTS]
     return union_all([funds, *facts])
 
 

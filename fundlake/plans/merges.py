@@ -19,7 +19,6 @@ from fundlake.operators.constraints import Table, check_table, raise_on_violatio
 from fundlake.operators.ordered import number_rows
 from fundlake.operators.screening import REASON, accepted, refused, with_parsed, with_reason
 from fundlake.operators.selection import keep_first, keep_last, union_all
-from fundlake.plans.appends import next_key
 from fundlake.plans.load import extend_dim_date, ledger_of
 from fundlake.scratch import materialize
 from fundlake.session import run_together
@@ -66,7 +65,7 @@ def _not_yet_outranked(store: Store, table: Table, messages: DataFrame, order: S
     """The messages that rank above the one last applied to their row, so that delivery order is harmless."""
     if ledger_of(table) not in store:
         return messages
-    applied = store.read(ledger_of(table)).select(*table.unique, F.struct(*order).alias("_applied"))
+    applied = store.read_near(ledger_of(table), messages).select(*table.unique, F.struct(*order).alias("_applied"))
     compared = messages.join(applied, [*table.unique], "left")
     return compared.where(F.col("_applied").isNull() | (F.struct(*order) > F.col("_applied"))).drop("_applied")
 
@@ -74,7 +73,7 @@ def _not_yet_outranked(store: Store, table: Table, messages: DataFrame, order: S
 def _with_keys(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give the rows whose primary key is null the next free keys, in `order`, and mark them `is_new`."""
     marked = rows.withColumn("is_new", F.col(table.key).isNull())
-    numbered = number_rows(marked, [F.desc("is_new"), *order], "_free_key", start=next_key(store, table))
+    numbered = number_rows(marked, [F.desc("is_new"), *order], "_free_key", store.next_key(table.name, table.key))
     return numbered.withColumn(table.key, F.coalesce(table.key, "_free_key")).drop("_free_key")
 
 
@@ -99,25 +98,26 @@ def merge_corrections(store: Store, corrections: DataFrame) -> None:
     """Apply restated and withdrawn prices to `fact_nav`, and quarantine the messages that cannot be used.
 
     Per fund and day the latest issued message wins, then the higher id. An updated row keeps its key, and
-    neighbouring rows are not filled again.
+    neighbouring rows are not filled again. Only the months that the messages name are read.
     """
     order, ledger = ["issued_at", "correction_id"], ledger_of(FACT_NAV)
     screened = _screen_corrections(corrections, store.read(DIM_FUND.name))
     usable = accepted(screened).select(*FUND_AND_DATE, F.col("price").alias("nav"), DELETED, *order)
-    winners = _not_yet_outranked(store, FACT_NAV, keep_last(usable, FUND_AND_DATE, order), order)
-    matched = winners.join(store.read(FACT_NAV.name).drop("nav"), [*FUND_AND_DATE], "left")
+    latest = materialize(keep_last(usable, FUND_AND_DATE, order))
+    winners = _not_yet_outranked(store, FACT_NAV, latest, order)
+    matched = winners.join(store.read_near(FACT_NAV.name, latest).drop("nav"), [*FUND_AND_DATE], "left")
     changes = _with_keys(store, FACT_NAV, matched, [DELETED, *FUND_AND_DATE])
 
     entries = changes.select(*FUND_AND_DATE, *order, (~F.col("is_new")).alias("in_feed"))
     if ledger in store:
         # Whether the feed had this row is settled by the first message applied to it.
-        earlier = store.read(ledger).join(entries, [*FUND_AND_DATE], "left_semi")
+        earlier = store.read_near(ledger, latest).join(entries, [*FUND_AND_DATE], "left_semi")
         settled = F.min_by("in_feed", F.struct(*order))
         entries = keep_last(union_all([entries, earlier]), FUND_AND_DATE, order, in_feed=settled)
     unusable = refused(screened).select(*corrections.columns, REASON).distinct()
     writes = [
         partial(store.upsert, FACT_NAV.name, changes.select(*FACT_NAV.columns, DELETED), FUND_AND_DATE),
-        partial(store.upsert, ledger, entries, FUND_AND_DATE),
+        partial(store.upsert, ledger, entries, FUND_AND_DATE, FACT_NAV.layout),
         partial(store.upsert, CORRECTION_QUARANTINE, unusable, ["correction_id"]),
         partial(extend_dim_date, store, changes.where(~F.col(DELETED))),
     ]

@@ -6,13 +6,17 @@ returns is read back from there.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.cleaning import NAV, PERFORMANCE, TRANSACTIONS
 from fundlake.cleaning.cleaner import Cleaner
+from fundlake.operators.selection import union_all
 from fundlake.plans import clean, load, merges, report
-from fundlake.plans.refresh import RECONCILIATION
+from fundlake.plans.release import release_quarantines
+from fundlake.reports.standard import largest_funds
 from fundlake.scratch import scratch_dir
 from fundlake.sources.csv_lines import parse_csv_lines
 from fundlake.sources.feeds import (
@@ -23,11 +27,11 @@ from fundlake.sources.feeds import (
     INVESTOR_TRANSACTIONS,
     NAV_CORRECTIONS,
     NAV_HISTORY,
-    branch_transactions,
     read_branch_lines,
     read_feed,
 )
 from fundlake.sources.store import Store
+from fundlake.warehouse.dictionary import publish_dictionary
 from fundlake.warehouse.history import fund_versions
 from fundlake.warehouse.schema import (
     DIM_DATE,
@@ -39,6 +43,8 @@ from fundlake.warehouse.schema import (
     FACTS,
     Fact,
 )
+from fundlake.warehouse.slices import read_slice
+from fundlake.warehouse.views import StoredWarehouse
 
 
 def _clean_one(cleaner: Cleaner, data_dir: str, store: Store) -> DataFrame:
@@ -103,15 +109,12 @@ def read_branch_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def clean_branch_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the transactions in the branches' files by the main feed's rules, in order of file name and line."""
-    store = Store.at(spark, output_dir)
-    raw = branch_transactions(read_branch_lines(spark, data_dir))
-    stored = store.replace("clean_branch_transactions", TRANSACTIONS.for_export(raw), "csv")
-    store.publish()
+    stored = clean.write_branch_transactions(Store.at(spark, output_dir), read_branch_lines(spark, data_dir))
     return stored.select(*TRANSACTIONS.columns)
 
 
 def load_dim_fund(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the fund dimension, with keys in the order of the master file."""
+    """Load the fund dimension, with keys in the order of the master file. Stored facts stay valid."""
     store = Store.at(spark, output_dir)
     load.stage_dim_fund(store, read_feed(spark, data_dir, FUND_MASTER))
     store.publish()
@@ -163,18 +166,52 @@ def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report.write_reports(Store(spark, f"{output_dir}/warehouse"), Store(spark, f"{output_dir}/reports"))
 
 
-def reload_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: abandon a load after its first fact, load again there, and describe the tables' keys."""
-    output_dir = output_dir or scratch_dir(spark, "reload")
-    master, sources = read_feed(spark, data_dir, FUND_MASTER), _clean_all(spark, data_dir, f"{output_dir}/clean")
-    abandoned = Store(spark, f"{output_dir}/warehouse")
-    load.stage_dimensions(abandoned, master, sources)
-    load.stage_fact(abandoned, FACT_NAV, sources[FACT_NAV])
-
-    restarted = Store(spark, f"{output_dir}/warehouse")
-    restarted.replace(RECONCILIATION, load.load_star(restarted, master, sources))
-    restarted.publish()
-    return load.key_ranges(restarted)
+def _ensure_warehouse(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
+    """The warehouse under `output_dir`, which is loaded first if it is not there yet."""
+    if DIM_FUND.name not in Store(spark, f"{output_dir}/warehouse"):
+        load_warehouse(spark, data_dir, output_dir)
+    return Store(spark, f"{output_dir}/warehouse")
+
+
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every warehouse column with its type, key role, meaning, source and nulls, and save that as text."""
+    output_dir = output_dir or scratch_dir(spark, "dictionary")
+    return publish_dictionary(_ensure_warehouse(spark, data_dir, output_dir), Store(spark, f"{output_dir}/reports"))
+
+
+def read_warehouse_slices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = date(2025, 12, 15),
+    last_day: date = date(2026, 1, 14),
+) -> DataFrame:
+    """Fetch one period, the largest fund and all redemptions from the stored facts, skipping what cannot match."""
+    store = _ensure_warehouse(spark, data_dir, output_dir or scratch_dir(spark, "slices"))
+
+    def fetch(name: str, fact: Fact, measure: str, **conditions: object) -> DataFrame:
+        rows = read_slice(store, fact, **conditions).select(F.lit(name), fact.key, "amfi_code", "full_date", measure)
+        return rows.toDF("read_name", "fact_key", "amfi_code", "full_date", "value")
+
+    reads = [
+        fetch("nav_by_date", FACT_NAV, "nav", first_day=first_day, last_day=last_day),
+        fetch("transactions_by_date", FACT_TRANSACTIONS, "amount", first_day=first_day, last_day=last_day),
+        fetch("transactions_by_type", FACT_TRANSACTIONS, "amount", transaction_type="Redemption"),
+    ]
+    if fund := largest_funds(StoredWarehouse(store), 1).first():
+        reads += [
+            fetch("transactions_by_fund", FACT_TRANSACTIONS, "amount", amfi_code=fund.amfi_code),
+            fetch("performance_by_fund", FACT_PERFORMANCE, "returns_1y_pct", amfi_code=fund.amfi_code),
+            fetch("aum_by_fund", FACT_AUM, "aum_cr", amfi_code=fund.amfi_code),
+        ]
+    return union_all(reads)
+
+
+def release_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the fund list up to date, and load the quarantined rows that were waiting for their funds."""
+    store = _ensure_warehouse(spark, data_dir, output_dir or scratch_dir(spark, "release"))
+    merges.upsert_funds(store, read_feed(spark, data_dir, FUND_CHANGES))
+    return release_quarantines(store)
 
 
 def merge_late_nav_rows(

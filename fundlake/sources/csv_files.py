@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlake.operators.ordered import number_rows
-from fundlake.sources import files
-
-LARGE_FILE_BYTES = 512 << 20
+# Values may span lines, so Spark reads each of these files in one task. This keeps them to about 100 MB.
+MAX_FILE_RECORDS = 1_000_000
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and outer white space is data.
 _DIALECT = {
@@ -31,41 +26,10 @@ _READING = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per task, with ISO dates."""
-    rows.write.options(**_DIALECT).csv(path)
+    """Write a new folder of CSV files of bounded size, with ISO dates. Their names sort in the order of the rows."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_FILE_RECORDS).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read files that must match a schema, failing at the first header or value that does not."""
     return spark.read.schema(schema).options(**_READING, multiLine=True, mode="FAILFAST").csv(paths)
-
-
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that share a header, with every column as text under its header name."""
-    return spark.read.options(**_READING, multiLine=not _should_split(spark, path)).csv(path)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and all can safely be cut at any line break.
-
-    They can unless a quoted value spans lines, which leaves a line with an odd number of quotes.
-    """
-    if files.size_in_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
-        return True
-    logging.getLogger(__name__).warning("%s has values with line breaks, so each file is read by one task", path)
-    return False
-
-
-def with_file_position(scanned: DataFrame, position: str) -> DataFrame:
-    """Number freshly read rows from 1 by file name and place in the file, however the files were split."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(scanned.withColumns(place), list(place), position).drop(*place)

@@ -8,68 +8,82 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import null_if_missing
-from fundlake.operators.joins import with_group_summary
-from fundlake.operators.ordered import number_in_groups
+from fundlake.operators.joins import broadcast_if_small, with_group_summary
 from fundlake.operators.selection import keep_first
+from fundlake.scratch import scratch_table
 
-# Either wholly quoted, with inner quotes doubled, or free of quotes. The possessive quantifiers keep the
-# matching linear and off the stack, however long the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A field is either wholly quoted, with inner quotes doubled, or free of quotes. The possessive quantifiers keep
+# the matching linear and off the stack, however long the line.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as rows of (`file_name`, `line_no`, `line_text`), counting lines from 1."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+def read_lines(spark: SparkSession, path: str, ending: str | None = None) -> DataFrame:
+    """Text files as rows of (`file_name`, `line_no`, `line_text`), counting lines from 1.
+
+    Lines end at `ending`, by default at any of LF, CRLF and CR. The files are scanned once, in splits, and one count
+    per split lines the numbers up.
+    """
+    scanned = spark.read.text(path, lineSep=ending, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_in_groups(lines, ["file_name"], ["block", "row"], "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
+    lines, split = scratch_table(scanned, "lines"), ["file_name", "block"]
+    last_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    shifted = lines.join(broadcast_if_small(splits.select(*split, (last_no - F.col("last_row")).alias("shift"))), split)
+    return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def _split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes, or null if it uses quotes in any other way."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
+    return F.when(line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), fields)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of (`file_name`, `line_no`, `line_text`), with `columns` as text and `is_malformed`.
+def _filled(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("line_text") != "")
 
-    Blank lines are skipped, and a file's first other line is its header. Missing values, columns the header
-    lacks and fields a short line lacks are null. A line is malformed, and all its values null, if it has more
-    fields than the header, or if it or the header misuses quotes.
-    """
-    lines = lines.where(F.trim("line_text") != "")
+
+def find_headers(lines: DataFrame) -> DataFrame:
+    """Per `file_name`, its first line that is not blank: the `header_no`, and the `names` unless it misuses quotes."""
     names = F.transform(_split_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")), _unquote)
-    headers = (
-        keep_first(lines, ["file_name"], ["line_no"])
-        .withColumn("names", names)
-        .select(
-            "file_name",
-            F.col("line_no").alias("header_no"),
-            F.array_size("names").alias("width"),
-            F.struct(*[(F.array_position("names", name) - 1).cast("int").alias(name) for name in columns]).alias("at"),
-        )
-    )
-    records = (
-        with_group_summary(lines, headers, ["file_name"])
+    first = keep_first(_filled(lines), ["file_name"], ["line_no"])
+    return first.select("file_name", F.col("line_no").alias("header_no"), names.alias("names"))
+
+
+def split_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data lines of (`file_name`, `line_no`, `line_text`), with `columns` as written and `is_malformed`.
+
+    Blank lines are skipped. Empty fields without quotes, columns the header lacks and fields a short line lacks are
+    null. A line is malformed, and all its values null, if it has more fields than the header, or if it or the header
+    misuses quotes.
+    """
+    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in columns]
+    layouts = headers.select("file_name", "header_no", F.array_size("names"), F.struct(*places))
+    return (
+        with_group_summary(_filled(lines), layouts.toDF("file_name", "header_no", "width", "at"), ["file_name"])
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(F.col("line_text")))
         .withColumn("fields", F.when(F.array_size("fields") <= F.col("width"), F.col("fields")))
         .withColumns({name: _unquote(F.get("fields", F.col("at")[name])) for name in columns})
+        .select("file_name", "line_no", "line_text", *columns, F.col("fields").isNull().alias("is_malformed"))
     )
-    values = [null_if_missing(name).alias(name) for name in columns]
-    return records.select("file_name", "line_no", "line_text", *values, F.col("fields").isNull().alias("is_malformed"))
+
+
+def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `split_by_header` with each file's own header, and with null for all missing values."""
+    records = split_by_header(lines, find_headers(lines), columns)
+    return records.withColumns({name: null_if_missing(name) for name in columns})

@@ -5,23 +5,30 @@ Dates and measures are declared as text, because deciding what they mean is the
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import broadcast_if_small
 from fundlake.operators.ordered import number_rows
+from fundlake.scratch import scratch_table
 from fundlake.sources import files
-from fundlake.sources.csv_files import read_text_csv, with_file_position
-from fundlake.sources.csv_lines import parse_csv_lines, read_lines
+from fundlake.sources.csv_lines import find_headers, read_lines, split_by_header
+from fundlake.sources.csv_records import read_records
 
 POSITION = "feed_pos"
 ARRIVAL = "received_at"
 
+# A folder for the malformed records of CSV feeds. Without one, such a record fails the job.
+MALFORMED_DIR_SETTING = "spark.fundlake.malformedRecordsDir"
+
 
 class FeedError(ValueError):
-    """A feed is absent, lacks a required column, or cannot be delivered."""
+    """A feed is absent, lacks a required column, has malformed records, or cannot be delivered."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,16 +107,22 @@ BRANCH_CSV_LINES = Feed("branch_csv_lines", {"file_name": "string", "line_no": "
 FACT_FEEDS = (NAV_HISTORY, INVESTOR_TRANSACTIONS, SCHEME_PERFORMANCE)
 
 
+def feed_path(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """The file or folder `<feed>.parquet`, or failing that `<feed>.csv`."""
+    for path in (f"{data_dir}/{feed.name}.parquet", f"{data_dir}/{feed.name}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Read `<feed>.parquet`, or failing that `<feed>.csv`, by column name. Either may be a file or a folder.
+    """Read the feed at `feed_path` by column name, ignoring other columns.
 
-    Other columns are ignored. CSV may lack `received_at`, and without `feed_pos` its rows count in file order.
+    CSV may lack `received_at`, and without `feed_pos` its rows count in file order. No CSV record is lost silently:
+    a malformed one fails the job with its file and line, or is set aside if `MALFORMED_DIR_SETTING` names a folder.
     """
-    for extension, read in (("parquet", _read_parquet), ("csv", _read_csv)):
-        path = f"{data_dir}/{feed.name}.{extension}"
-        if files.exists(spark, path):
-            return read(spark, path, feed)
-    raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
+    path = feed_path(spark, data_dir, feed)
+    return _read_csv(spark, path, feed) if path.endswith(".csv") else _read_parquet(spark, path, feed)
 
 
 def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,32 +133,67 @@ def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, BRANCH_CSV_LINES)
 
 
-def branch_transactions(lines: DataFrame) -> DataFrame:
-    """The well-formed lines of uploaded files as a raw transaction feed, in order of file name and line."""
-    records = parse_csv_lines(lines, INVESTOR_TRANSACTIONS.content).where(~F.col("is_malformed")).drop("line_text")
-    return _as_declared(number_rows(records, ["file_name", "line_no"], POSITION), INVESTOR_TRANSACTIONS)
+def branch_transactions(parsed_lines: DataFrame) -> DataFrame:
+    """The well-formed lines of uploaded files as a raw transaction feed, in order of `file_name` and `line_no`."""
+    records, place = parsed_lines.where(~F.col("is_malformed")).drop("line_text"), ["file_name", "line_no"]
+    return _as_declared(number_rows(records, place, POSITION), INVESTOR_TRANSACTIONS, *place)
 
 
-def _require_columns(found: DataFrame, required: list[str], path: str) -> None:
-    absent = [name for name in required if name not in found.columns]
+def _require_columns(found: list[str], required: list[str], path: str) -> None:
+    absent = [name for name in required if name not in found]
     if absent:
         raise FeedError(f"{path} lacks the required columns {', '.join(absent)}")
 
 
 def _read_parquet(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    _require_columns(spark.read.parquet(path), [name for name in feed.columns if name != ARRIVAL], path)
+    _require_columns(spark.read.parquet(path).columns, [name for name in feed.columns if name != ARRIVAL], path)
     return spark.read.schema(feed.schema).parquet(path)
 
 
+def _check_headers(headers: DataFrame, path: str, feed: Feed) -> bool:
+    """Require the feed's columns in every file, and tell whether the files have positions: all must, or none."""
+    names = F.array_compact(F.coalesce("names", F.array()))
+    header, has_position = F.struct("file_name", names.alias("names")), F.array_contains(names, POSITION)
+    is_incomplete = F.size(F.array_except(F.lit(feed.content), names)) > 0
+    examples = [F.min(F.when(condition, header)) for condition in (is_incomplete, has_position, ~has_position)]
+    incomplete, positioned, unpositioned = headers.agg(*examples).first()
+    if not (positioned or unpositioned):
+        raise FeedError(f"{path} has no header")
+    if incomplete:
+        _require_columns(incomplete.names, feed.content, incomplete.file_name)
+    if positioned and unpositioned:
+        _require_columns(unpositioned.names, [POSITION], unpositioned.file_name)
+    return bool(positioned)
+
+
+def _set_aside(malformed: DataFrame, feed: Feed) -> None:
+    """Fail if there are malformed records, unless the session names a folder to keep them in."""
+    count, first = malformed.agg(F.count("*"), F.min(F.struct("file_name", "line_no"))).first()
+    if not count:
+        return
+    finding = f"{feed.name} has {count} malformed records, the first in line {first.line_no} of {first.file_name}"
+    folder = malformed.sparkSession.conf.get(MALFORMED_DIR_SETTING, None)
+    if not folder:
+        raise FeedError(f"{finding}. To go on without them, name a folder for them in {MALFORMED_DIR_SETTING}")
+    path = f"{folder}/{feed.name}-{uuid.uuid4().hex[:12]}"
+    malformed.select("file_name", "line_no", "line_text").write.parquet(path)
+    logging.getLogger(__name__).warning("%s. They are kept in %s", finding, path)
+
+
 def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    text = read_text_csv(spark, path)
-    _require_columns(text, feed.content, path)
-    if POSITION in feed.columns and POSITION not in text.columns:
-        text = with_file_position(text, POSITION)
+    records, is_malformed = read_records(spark, path), F.col("is_malformed")
+    headers = broadcast_if_small(find_headers(records))
+    has_positions = _check_headers(headers, path, feed)
+    fields = split_by_header(records, headers, list(feed.columns))
+    parsed = scratch_table(fields.withColumn("line_text", F.when(is_malformed, F.col("line_text"))), feed.name)
+    _set_aside(parsed.where(is_malformed), feed)
+    text = parsed.where(~is_malformed)
+    if POSITION in feed.columns and not has_positions:
+        text = number_rows(text, ["file_name", "line_no"], POSITION)
     return _as_declared(text, feed)
 
 
-def _as_declared(text: DataFrame, feed: Feed) -> DataFrame:
+def _as_declared(text: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """Give text columns their declared types. Bad values become null, except that rows need their position."""
 
     def typed(name: str, kind: str) -> Column:
@@ -155,4 +203,4 @@ def _as_declared(text: DataFrame, feed: Feed) -> DataFrame:
         # Tools that keep a column with gaps as floating point write the code 8 as 8.0.
         return (F.regexp_replace(value, r"\.0*\z", "") if kind == "bigint" else value).try_cast(kind)
 
-    return text.select(*[typed(name, kind).alias(name) for name, kind in feed.columns.items()])
+    return text.select(*[typed(name, kind).alias(name) for name, kind in feed.columns.items()], *extra)

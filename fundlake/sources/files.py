@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with a file anywhere in it."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getContentSummary(location).getFileCount() > 0
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)

@@ -13,37 +13,59 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.operators.joins import join_null_safe
-from fundlake.operators.selection import keep_last
+from fundlake.operators.selection import keep_last, union_all
 from fundlake.scratch import scratch_dir
 from fundlake.session import job_settings
 from fundlake.sources import files
 from fundlake.sources.csv_files import read_typed_csv, write_csv
 
 DELETED = "_deleted"
+PARTITION = "_partition"
 _VERSION = "_version"
 
 # Readers lay a table's patches over it on every read; beyond this many they are merged.
 MAX_PATCHES = 32
+# Beyond this many appended parts, the smaller half of them is rewritten as one.
+MAX_PARTS = 32
 
 
 class MissingTableError(LookupError):
     """No job has published a table of that name in the folder."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a Parquet table is arranged so that readers can skip most of it.
+
+    There is a subfolder for each value of `partition`, a SQL expression that gives one of a bounded set of integers
+    and, in a table that takes upserts, uses only its keys. Within it, files and rows follow the `order` columns.
+    """
+
+    partition: str
+    order: Sequence[str]
+
+
 @dataclass(frozen=True)
 class _Entry:
-    """Where a table lies: `parts` hold its rows, and `patches` later versions of some, matched by `keys`."""
+    """Where a table lies: `parts` hold its rows, and `patches` later versions of some, matched by `keys`.
+
+    `highest_key` is the highest primary key in the `measured` folders.
+    """
 
     file_format: str
     schema: dict
-    parts: Sequence[str]
+    parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     keys: Sequence[str] = ()
+    partition: str | None = None
+    order: Sequence[str] = ()
+    highest_key: int = 0
+    measured: Sequence[str] = ()
 
 
 class Store:
@@ -73,58 +95,86 @@ class Store:
         """The folders that make up each table. All others belong to replaced versions or stopped jobs."""
         return {name: self._paths([*entry.parts, *entry.patches]) for name, entry in self._tables.items()}
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change what the DataFrame returns."""
-        if name not in self:
-            raise MissingTableError(f"{self.root} has no table {name}")
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry.schema)
-        if entry.file_format == "csv":
-            rows = read_typed_csv(self.spark, self._paths(entry.parts), schema)
-        else:
-            rows = self.spark.read.schema(schema).format(entry.file_format).load(self._paths(entry.parts))
+    def read(self, name: str, partitions: Column | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change what the DataFrame returns.
+
+        If the table has a `Layout`, subfolders whose `PARTITION` fails the condition `partitions` are skipped.
+        """
+        entry = self._entry(name)
+        rows = self._scan(entry, entry.parts, StructType.fromJson(entry.schema), partitions)
         if not entry.patches:
             return rows
-        patches = self._read_patches(entry)
+        patches = self._read_patches(entry, entry.patches, partitions)
         newest = keep_last(patches, entry.keys, [_VERSION]).where(~F.col(DELETED)).select(*rows.columns)
         return join_null_safe(rows, patches.select(*entry.keys), entry.keys, "left_anti").unionByName(newest)
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make `rows` the whole table, and return it as read back."""
-        part = self._write(name, rows, file_format)
-        self._tables[name] = _Entry(file_format, rows.schema.jsonValue(), [part])
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table, less the partitions that none of `rows` would be stored in."""
+        partition = self._entry(name).partition
+        if partition is None:
+            return self.read(name)
+        touched = [row[0] for row in rows.select(F.expr(partition).cast("int")).distinct().collect()]
+        return self.read(name, F.col(PARTITION).isin(touched))
+
+    def next_key(self, name: str, key: str) -> int:
+        """One more than the highest value that the table's primary key has had, or 1. No folder is measured twice."""
+        if name not in self:
+            return 1
+        entry = self._tables[name]
+        folders = [*entry.parts, *entry.patches]
+        if unmeasured := [folder for folder in folders if folder not in entry.measured]:
+            stored = self._read_patches(entry, unmeasured).where(~F.col(DELETED).eqNullSafe(True))
+            highest = max(entry.highest_key, stored.agg(F.max(key)).first()[0] or 0)
+            entry = self._tables[name] = replace(entry, highest_key=highest, measured=folders)
+        return entry.highest_key + 1
+
+    def replace(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", layout: Layout | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table, and return it as read back. Later appends and upserts keep the `layout`."""
+        entry = _Entry(file_format, rows.schema.jsonValue(), **(asdict(layout) if layout else {}))
+        self._tables[name] = replace(entry, parts=[self._write(name, rows, entry)])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. A column that is new is null in the stored rows."""
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Add rows, matching columns by name. A column that is new is null in the stored rows.
+
+        `layout` applies if this creates the table.
+        """
         entry = self._tables.get(name)
         if entry is None:
-            self.replace(name, rows)
+            self.replace(name, rows, layout=layout)
             return
         rows = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
         entry = self._tables[name] = replace(entry, schema=rows.schema.jsonValue())
         if entry.patches:
             # As a part, a row could be hidden by an earlier patch that deleted its key.
             self.upsert(name, rows, entry.keys)
-        else:
-            self._tables[name] = replace(entry, parts=[*entry.parts, self._write(name, rows, entry.file_format)])
+            return
+        self._tables[name] = replace(entry, parts=[*entry.parts, self._write(name, rows, entry)])
+        if len(entry.parts) >= MAX_PARTS:
+            self._merge_parts(name)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> None:
+        """Insert or replace one row per key, writing only those rows. A true `DELETED` removes the key.
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace one row per key, writing only those rows. A true `DELETED` removes the key."""
+        `layout` applies if this creates the table.
+        """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         entry = self._tables.get(name)
         if entry is None:
-            self.replace(name, rows.where(~F.col(DELETED)).drop(DELETED))
+            self.replace(name, rows.where(~F.col(DELETED)).drop(DELETED), layout=layout)
             return
-        patch = self._write(name, rows.withColumn(_VERSION, F.lit(len(entry.patches)).cast("long")), "parquet")
+        patch = self._write(name, rows.withColumn(_VERSION, F.lit(len(entry.patches)).cast("long")), entry)
         self._tables[name] = replace(entry, patches=[*entry.patches, patch], keys=list(keys))
         if len(entry.patches) >= MAX_PATCHES:
             self._merge_patches(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown in many pieces as one."""
-        self.replace(name, self.read(name), self._tables[name].file_format)
+        entry = self._entry(name)
+        self._tables[name] = replace(entry, parts=[self._write(name, self.read(name), entry)], patches=())
 
     def forget(self, name: str) -> None:
         """Leave a table, if there is one, out of the store from now on. Its files stay."""
@@ -137,9 +187,34 @@ class Store:
         files.create_text(self.spark, f"{self.root}/_commits/{self.version + 1:012d}.json", json.dumps(commit))
         self.version += 1
 
-    def _read_patches(self, entry: _Entry) -> DataFrame:
+    def _entry(self, name: str) -> _Entry:
+        if name not in self:
+            raise MissingTableError(f"{self.root} has no table {name}")
+        return self._tables[name]
+
+    def _scan(
+        self, entry: _Entry, folders: Sequence[str], schema: StructType, partitions: Column | None = None
+    ) -> DataFrame:
+        if entry.file_format == "csv":
+            return read_typed_csv(self.spark, self._paths(folders), schema)
+        if entry.partition is None:
+            return self.spark.read.schema(schema).format(entry.file_format).load(self._paths(folders))
+        # Spark finds the partitions of only one root at a time.
+        reader = self.spark.read.schema(schema.add(PARTITION, "integer"))
+        rows = union_all(reader.parquet(path) for path in self._paths(folders))
+        return (rows if partitions is None else rows.where(partitions)).drop(PARTITION)
+
+    def _read_patches(self, entry: _Entry, folders: Sequence[str], partitions: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(entry.schema).add(DELETED, "boolean").add(_VERSION, "long")
-        return self.spark.read.schema(schema).parquet(*self._paths(entry.patches))
+        return self._scan(entry, folders, schema, partitions)
+
+    def _merge_parts(self, name: str) -> None:
+        """Rewrite the smaller half of the parts as one, which leaves the bulk of the table where it is."""
+        entry = self._tables[name]
+        by_size = sorted(entry.parts, key=lambda part: files.size_in_bytes(self.spark, f"{self.root}/{part}"))
+        small, large = by_size[: MAX_PARTS // 2 + 1], by_size[MAX_PARTS // 2 + 1 :]
+        merged = self._write(name, self._scan(entry, small, StructType.fromJson(entry.schema)), entry)
+        self._tables[name] = replace(entry, parts=[*large, merged])
 
     def _merge_patches(self, name: str) -> None:
         """Rewrite the table if the patches have grown to a quarter of its size, and otherwise only them."""
@@ -152,16 +227,20 @@ class Store:
             self.compact(name)
             return
         self._tables[name] = replace(entry, patches=())
-        self.upsert(name, keep_last(self._read_patches(entry), entry.keys, [_VERSION]), entry.keys)
+        self.upsert(name, keep_last(self._read_patches(entry, entry.patches), entry.keys, [_VERSION]), entry.keys)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def _write(self, name: str, rows: DataFrame, file_format: str) -> str:
+    def _write(self, name: str, rows: DataFrame, entry: _Entry) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{folder}"
         with job_settings(self.spark):
-            if file_format == "csv":
-                write_csv(rows, f"{self.root}/{folder}")
+            if entry.file_format == "csv":
+                write_csv(rows, path)
+            elif entry.partition is None:
+                rows.write.format(entry.file_format).save(path)
             else:
-                rows.write.format(file_format).save(f"{self.root}/{folder}")
+                placed = rows.withColumn(PARTITION, F.expr(entry.partition).cast("int"))
+                placed.orderBy(PARTITION, *entry.order).write.partitionBy(PARTITION).parquet(path)
         return folder

@@ -88,7 +88,8 @@ class StreamJob(ABC):
         if table not in store:
             return rows
         rows = materialize(rows)
-        return union_all([rows, store.read(table).join(rows.select(*keys).distinct(), list(keys), "left_semi")])
+        stored = store.read_near(table, rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return union_all([rows, stored])
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Computing the batch is what advances Spark's own state, so even a repeated one must be computed.

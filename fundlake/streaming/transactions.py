@@ -16,7 +16,7 @@ from fundlake.operators.selection import keep_last
 from fundlake.scratch import materialize
 from fundlake.session import run_together
 from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, POSITION
-from fundlake.sources.store import Store
+from fundlake.sources.store import Layout, Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.job import StreamJob
 from fundlake.warehouse.schema import FACT_TRANSACTIONS
@@ -56,10 +56,12 @@ class CleanTransactions(TransactionJob):
 class DailyFundFlows(TransactionJob):
     """Keeps purchases and redemptions per fund and day, counting what the warehouse would load.
 
-    A late row corrects the day it belongs to, however old. Only the fund-days that change are written.
+    A late row corrects the day it belongs to, however old. A batch reads only the months that it touches, and
+    writes only the fund-days that change.
     """
 
     table, keys = "daily_fund_flows", ("amfi_code", "transaction_date")
+    layout = Layout("year(transaction_date) * 100 + month(transaction_date)", keys)
 
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, funds: DataFrame):
         super().__init__(spark, inbox_dir, output_dir)
@@ -70,7 +72,8 @@ class DailyFundFlows(TransactionJob):
         added = loadable.groupBy(*self.keys).agg(*flow_totals())
         old_and_new = self.with_stored(store, self.table, added, self.keys)
         totals = old_and_new.groupBy(*self.keys).agg(*add_up("transactions"), *exact_sums("purchases", "redemptions"))
-        store.upsert(self.table, totals.withColumn("net_flow", exact_net(["purchases"], ["redemptions"])), self.keys)
+        netted = totals.withColumn("net_flow", exact_net(["purchases"], ["redemptions"]))
+        store.upsert(self.table, netted, self.keys, self.layout)
 
 
 def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
@@ -93,14 +96,15 @@ def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
 class KycAlerts(TransactionJob):
     """Appends an alert when an investor's purchases since their last verified transaction pass a limit.
 
-    Transactions count in feed order, not by date. There is at most one alert between two verified ones.
+    Transactions count in feed order, not by date. There is at most one alert between two verified ones. Investors'
+    totals are stored in hash `buckets`, fixed by the first batch, and a batch reads only those of its investors.
     """
 
     table, totals = "kyc_alerts", "unverified_totals"
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, limit: int = 50_000):
+    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, limit: int = 50_000, buckets: int = 16):
         super().__init__(spark, inbox_dir, output_dir)
-        self.limit = limit
+        self.limit, self.layout = limit, Layout(f"pmod(xxhash64(investor_id), {buckets})", ["investor_id"])
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         identified = self.new_transactions(batch).where(~any_null(["transaction_id", "investor_id"]))
@@ -126,6 +130,6 @@ class KycAlerts(TransactionJob):
         closing = keep_last(running, ["investor_id"], [POSITION]).select("investor_id", "total", "purchases")
         writes = [
             partial(store.append, self.table, alerts),
-            partial(store.upsert, self.totals, closing, ["investor_id"]),
+            partial(store.upsert, self.totals, closing, ["investor_id"], self.layout),
         ]
         run_together(self.spark, writes)

@@ -10,6 +10,9 @@ from fundlake.cleaning.cleaner import Cleaner
 from fundlake.cleaning.transactions import KYC_STATUSES, TRANSACTION_TYPES
 from fundlake.operators.constraints import Table
 from fundlake.sources.feeds import POSITION
+from fundlake.sources.store import Layout
+
+MONTH_OF_KEY = "date_key div 100"
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -18,6 +21,12 @@ class Fact(Table):
 
     source: Cleaner
     key_order: Sequence[str] = (POSITION,)
+    stored_order: Sequence[str] = ("fund_key", "date_key")
+
+    @property
+    def layout(self) -> Layout:
+        """A folder per month, in `stored_order`."""
+        return Layout(MONTH_OF_KEY, self.stored_order)
 
     @property
     def date(self) -> str:
@@ -74,6 +83,8 @@ FACT_TRANSACTIONS = Fact(
     allowed={"transaction_type": TRANSACTION_TYPES, "kyc_status": KYC_STATUSES},
     parents=_DIMENSIONS,
     source=TRANSACTIONS,
+    # The primary key lets a busy day of a large fund be divided among tasks.
+    stored_order=("transaction_type", *FUND_AND_DATE, "transaction_key"),
 )
 FACT_PERFORMANCE = Fact(
     "fact_performance",

@@ -58,12 +58,18 @@ def screen_for_load(fact: Fact, clean: DataFrame, dim_fund: DataFrame) -> DataFr
     return with_reason(with_dimension_keys(fact, clean, dim_fund.select("amfi_code", "fund_key")), _load_rules(fact))
 
 
-def number_and_split(fact: Fact, screened: DataFrame, first_key: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The fact's rows with keys that have no gaps, and the rows for the quarantine.
-
-    Refused rows are sorted behind the others, so one computation of `screened` serves both results.
-    """
-    needed = {*fact.columns, *fact.key_order, "amfi_code", fact.date, REASON}
+def number_for_load(fact: Fact, screened: DataFrame, first_key: int = 1) -> DataFrame:
+    """Give screened rows their primary keys. Refused rows are sorted last, so the others' keys have no gaps."""
+    needed = {*fact.columns, *fact.key_order, "amfi_code", fact.date, POSITION, REASON}
     narrow = screened.select(*[name for name in screened.columns if name in needed])
-    numbered = number_rows(narrow, [F.col(REASON).isNotNull(), *fact.key_order], fact.key, start=first_key)
+    return number_rows(narrow, [F.col(REASON).isNotNull(), *fact.key_order], fact.key, start=first_key)
+
+
+def split_numbered(fact: Fact, numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `number_for_load` for the fact, and those for its quarantine."""
     return fact.conform(accepted(numbered)), refused(numbered).drop(fact.key, *fact.parents)
+
+
+def number_and_split(fact: Fact, screened: DataFrame, first_key: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The fact's rows with their keys, and the rows for the quarantine, from one computation of `screened`."""
+    return split_numbered(fact, number_for_load(fact, screened, first_key))

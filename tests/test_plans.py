@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.cleaning import CLEANERS
+from fundlake.operators.constraints import check_table
 from fundlake.operators.joins import MAX_BROADCAST_ROWS_SETTING, broadcast_if_small
 from fundlake.operators.selection import first_k_per_key
+from fundlake.plans.merges import merge_corrections
+from fundlake.plans.queries import load_fact_nav
 from fundlake.reports.standard import REPORTS, nav_growth, sip_yoy_growth
 from fundlake.scratch import materialize, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, configure
 from fundlake.sources.csv_lines import parse_csv_lines
-from fundlake.sources.feeds import read_feed
+from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, NAV_CORRECTIONS, read_feed
 from fundlake.sources.store import Store
+from fundlake.streaming.backfill import backfill
+from fundlake.streaming.transactions import CleanTransactions, DailyFundFlows, KycAlerts
 from fundlake.warehouse.schema import DIM_FUND, FACT_TRANSACTIONS
 from fundlake.warehouse.views import open_warehouse
+from tests.support import feed_frame, write_feeds
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -115,6 +121,54 @@ def test_a_sessions_own_settings_are_respected(spark):
     assert settings == RUNTIME_DEFAULTS | {"spark.sql.files.openCostInBytes": "8m"}
 
 
+def test_jobs_leave_the_callers_session_as_it_was(spark, tmp_path):
+    session, data_dir = spark.newSession(), write_feeds(tmp_path, investor_transactions=[{}])
+    before = session.conf.getAll
+    assert backfill(CleanTransactions(session, f"{tmp_path}/inbox", f"{tmp_path}/tables"), data_dir, 1).count() == 1
+    assert session.conf.getAll == before
+
+
+@pytest.fixture
+def stored_reads(monkeypatch):
+    """The name and the partition filters of every table that is read from a store."""
+    reads, read = [], Store.read
+
+    def recording(store, name, *partitions):
+        rows = read(store, name, *partitions)
+        reads.append((name, set(re.findall(r"PartitionFilters: \[[^]]*= (\d+)", plan_of(rows)))))
+        return rows
+
+    monkeypatch.setattr(Store, "read", recording)
+    return reads
+
+
+def test_corrections_read_only_their_own_months(spark, tmp_path, stored_reads):
+    data_dir = write_feeds(tmp_path, fund_master=[{}], nav_history=[{}, {"nav_date": "2024-03-01"}])
+    load_fact_nav(spark, data_dir, f"{tmp_path}/warehouse")
+    stored_reads.clear()
+    message = feed_frame(spark, NAV_CORRECTIONS, [{"correction_id": 1, "nav_date": "2024-03-01"}])
+    merge_corrections(Store(spark, f"{tmp_path}/warehouse"), message)
+    assert [filters for name, filters in stored_reads if name == "fact_nav"] == [{"202403"}]
+
+
+@pytest.mark.parametrize("table", [DailyFundFlows.table, KycAlerts.totals])
+def test_a_streams_batch_reads_only_the_partition_that_it_touches(spark, tmp_path, stored_reads, table):
+    folders, funds = (f"{tmp_path}/inbox", f"{tmp_path}/tables"), spark.sql("SELECT 1L fund_key, 1L amfi_code")
+    job = DailyFundFlows(spark, *folders, funds) if table == DailyFundFlows.table else KycAlerts(spark, *folders)
+    history = [{"investor_id": f"I{month}", "transaction_date": f"2024-{month}-1"} for month in range(1, 13)]
+    for rows in (history, [{"feed_pos": 99, "transaction_id": "late"}]):
+        stored_reads.clear()
+        feed_frame(spark, INVESTOR_TRANSACTIONS, rows).write.mode("append").parquet(job.inbox(INVESTOR_TRANSACTIONS))
+        job.catch_up()
+    assert [len(filters) for name, filters in stored_reads if name == table] == [1]
+
+
+def test_checking_a_fact_takes_three_scans(spark, hot_fund_warehouse):
+    parents = {"dim_fund": spark.range(1).toDF("fund_key"), "dim_date": spark.range(1).toDF("date_key")}
+    report = check_table(FACT_TRANSACTIONS, Store(spark, hot_fund_warehouse).read(FACT_TRANSACTIONS.name), parents)
+    assert plan_of(report).count("FileScan") == 3
+
+
 def test_intermediate_results_are_files_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_dir(spark)).path)
     before = set(folder.glob("rdd-*"))
@@ -122,7 +176,8 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert set(folder.glob("rdd-*")) - before and rows.count() == 10
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(cluster)

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from fundlake.operators.running import MAX_GROUP_ROWS_SETTING
 from fundlake.sources import csv_files
 from fundlake.sources import store as store_module
 from fundlake.sources.csv_lines import parse_csv_lines, read_lines
-from fundlake.sources.feeds import NAV_HISTORY, FeedError, read_feed
-from fundlake.sources.store import DELETED, MissingTableError, Store
+from fundlake.sources.feeds import MALFORMED_DIR_SETTING, NAV_HISTORY, FeedError, read_feed
+from fundlake.sources.store import DELETED, PARTITION, Layout, MissingTableError, Store
 from tests.support import frame, sorted_tuples
 
 PAIRS = "key bigint, value string"
+NAV_HEADER = "amfi_code,scheme_name,nav_date,nav"
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -40,20 +43,58 @@ def test_csv_feeds_are_read_by_header_name_in_file_order(spark, tmp_path):
 
 
 @pytest.fixture
-def session(spark, monkeypatch):
+def session(spark):
     """A session for which a file of a few kilobytes is large."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2048)
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    splitting.conf.set(MAX_GROUP_ROWS_SETTING, "40")
     return splitting
 
 
-@pytest.mark.parametrize(("value", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_span_lines(session, tmp_path, value, is_split):
-    (tmp_path / "large.csv").write_text("text\n" + f'"{value}"\n' * 1000)
-    rows = csv_files.read_text_csv(session, str(tmp_path))
-    assert sorted_tuples(rows) == [(value,)] * 1000
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.mark.parametrize("is_split", [True, False])
+def test_records_that_span_lines_and_mix_endings_are_the_same_at_any_split_size(spark, session, tmp_path, is_split):
+    random, pieces = Random(3), ['"', ",", "\n", "\r\n", "\r", " ", "a", '",', '\n"']
+    rows = [(n, *["".join(random.choices(pieces, k=random.randint(1, 4))) for _ in range(3)]) for n in range(1, 1001)]
+    with (tmp_path / "nav_history.csv").open("w", newline="") as file:
+        file.write(f"{NAV_HEADER}\r\n")
+        csv.writer(file, lineterminator="\r\n").writerows(rows[:500])
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(rows[500:])
+    reader = session if is_split else spark
+    found = read_feed(reader, str(tmp_path), NAV_HISTORY)
+    assert sorted_tuples(found, "feed_pos", *NAV_HEADER.split(",")) == [(row[0], *row) for row in rows]
+    tasks = read_lines(reader, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 1) == is_split
+
+
+def test_each_file_has_its_own_column_order(spark, tmp_path):
+    folder = tmp_path / "nav_history.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{NAV_HEADER}\n1,Alpha,day,10\n")
+    (folder / "b.csv").write_text('nav,remark,nav_date,scheme_name,amfi_code\n\n20,x,,"",2')
+    found = sorted_tuples(read_feed(spark, str(tmp_path), NAV_HISTORY))
+    assert found == [(1, 1, "Alpha", "day", "10", None), (2, 2, "", None, "20", None)]
+    (folder / "c.csv").write_text(f"feed_pos,{NAV_HEADER}\n")
+    with pytest.raises(FeedError, match="a.csv lacks the required columns feed_pos"):
+        read_feed(spark, str(tmp_path), NAV_HISTORY)
+
+
+def test_an_unclosed_quote_fails_the_job_or_costs_only_its_own_record(session, tmp_path):
+    odd = {10: '10,"Open,day,1', 50: '50,"Two\nlines",day,1', 70: "70,too,many,fields,1"}
+    lines = [odd.get(n, f"{n},Alpha,day,1") for n in range(1, 201)]
+    (tmp_path / "nav_history.csv").write_text("\n".join([NAV_HEADER, *lines]))
+    with pytest.raises(FeedError, match="2 malformed records, the first in line 11 of .*nav_history.csv"):
+        read_feed(session, str(tmp_path), NAV_HISTORY)
+    session.conf.set(MALFORMED_DIR_SETTING, str(tmp_path / "malformed"))
+    found = sorted_tuples(read_feed(session, str(tmp_path), NAV_HISTORY), "amfi_code")
+    assert found == [(n,) for n in range(1, 201) if n not in (10, 70)]
+    kept = session.read.parquet(f"{tmp_path}/malformed/*")
+    assert sorted_tuples(kept, "line_no", "line_text") == [(11, odd[10]), (72, odd[70])]
+
+
+def test_written_csv_files_have_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_RECORDS", 40)
+    csv_files.write_csv(spark.range(100).coalesce(1), str(tmp_path / "out"))
+    assert [len(part.read_text().splitlines()) for part in sorted(tmp_path.glob("out/*.csv"))] == [41, 41, 21]
 
 
 def test_file_order_is_kept_across_files_and_splits(session, tmp_path):
@@ -132,3 +173,16 @@ def test_upserts_deletes_and_appends_act_like_a_dictionary(spark, tmp_path, monk
     assert dict(sorted_tuples(Store(spark, str(tmp_path)).read("t"))) == expected | dict(revived)
     assert revived and len(store.folders()["t"]) <= 4
     assert (first_folder not in store.folders()["t"]) == is_rewritten and Path(first_folder).is_dir()
+
+
+@pytest.mark.parametrize("layout", [None, Layout("key % 2", ["key"])], ids=["flat", "partitioned"])
+def test_many_appends_leave_few_parts(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    store = Store(spark, str(tmp_path))
+    store.replace("t", frame(spark, PAIRS, [(key, "bulk") for key in range(1, 5001)]), layout=layout)
+    (bulk,) = store.folders()["t"]
+    for _ in range(9):
+        store.append("t", frame(spark, PAIRS, [(store.next_key("t", "key"), "added")]))
+        assert len(store.folders()["t"]) <= 4 and bulk in store.folders()["t"]
+    assert sorted_tuples(store.read("t"), "key") == [(key,) for key in range(1, 5010)]
+    assert store.read("t", F.col(PARTITION) == 0).count() == (2504 if layout else 5009)

@@ -96,3 +96,30 @@ def test_fund_changes_may_come_again_and_outdated_ones_are_ignored(spark, awkwar
     for delivery in (changes, changes.where("effective_date < DATE '2025-03-01'")):
         again = merges.upsert_funds(Store(spark, str(tmp_path)), delivery)
         assert sorted_tuples(again) == [(*fund, "unchanged") for fund in current]
+
+
+def test_rows_are_released_once_their_fund_is_known(spark, tmp_path):
+    data_dir = write_feeds(
+        tmp_path / "feeds",
+        fund_master=[{}],
+        fund_changes=[{"change_id": 1, "amfi_code": 2, "effective_date": date(2030, 1, 1)}],
+        nav_history=records("amfi_code nav_date nav", (1, "2/1/2024", "1"), (2, "3/1/2024", ""), (2, "2/1/2024", "2")),
+        investor_transactions=records("amfi_code investor_id", (2, None), (2, "I1"), (3, "I1")),
+        scheme_performance=[{"amfi_code": 2, "aum_cr": "0"}],
+    )
+    second, third, month_end = date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 31)
+    outcomes = [
+        ("fact_aum", 1, 2, month_end, False, None, None),
+        ("fact_nav", 2, 2, third, True, 2, 3),
+        ("fact_nav", 3, 2, second, True, 2, 2),
+        ("fact_performance", 1, 2, month_end, True, 2, 1),
+        ("fact_transactions", 1, 2, second, False, None, None),
+        ("fact_transactions", 2, 2, second, True, 2, 1),
+        ("fact_transactions", 3, 3, second, False, None, None),
+    ]
+    for expected in (outcomes, [row for row in outcomes if not row[4]]):
+        assert sorted_tuples(queries.release_quarantined_rows(spark, data_dir, str(tmp_path))) == expected
+    store = Store(spark, f"{tmp_path}/warehouse")
+    assert sorted_tuples(store.read("fact_nav")) == [(1, 1, 20240102, 1), (2, 2, 20240102, 2), (3, 2, 20240103, 2)]
+    waiting = sorted_tuples(store.read("quarantine_fact_transactions"), "feed_pos", "reason")
+    assert waiting == [(1, "not_null(investor_id)"), (3, "known_fund")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -16,13 +17,17 @@ from fundlake.definitions import sql_definition
 from fundlake.operators.constraints import ConstraintError
 from fundlake.plans import clean, load
 from fundlake.plans import queries as plans
+from fundlake.plans.merges import prices_with_origin
 from fundlake.plans.refresh import RECONCILIATION, refresh
 from fundlake.reports import queries as reports
 from fundlake.reports.standard import REPORTS
 from fundlake.session import run_together
 from fundlake.sources.feeds import FACT_FEEDS, FUND_MASTER, read_feed
 from fundlake.sources.store import Store
+from fundlake.warehouse.dictionary import dictionary_markdown, publish_dictionary
 from fundlake.warehouse.schema import FACT_NAV, FACT_TRANSACTIONS, TABLES
+from fundlake.warehouse.slices import read_slice
+from fundlake.warehouse.views import open_warehouse
 from tests.awkward_feeds import awkward_feeds
 from tests.support import assert_same_rows, records, run_sql, sorted_tuples, tuples, write_feeds
 
@@ -196,8 +201,73 @@ def test_reloading_one_fact_keeps_the_others_valid(spark, tmp_path):
     second = write_feeds(tmp_path / "second", **changed)
     assert tuples(plans.load_fact_nav(spark, second, root)) == [(1, 1, 20300101, 10.0)]
     assert set(tuples(load.check_stored_tables(Store(spark, root)), "violations")) == {(0,)}
-    plans.load_dim_fund(spark, second, root)
-    assert "fact_aum" not in Store(spark, root)
+
+
+def test_reloading_the_fund_list_keeps_rekeys_or_refuses(spark, tmp_path):
+    correction = {"correction_id": 1, "nav": "11"}
+    first, root = write_feeds(tmp_path / "first", **SOUND_FEEDS, nav_corrections=[correction]), f"{tmp_path}/warehouse"
+    plans.load_warehouse(spark, first, str(tmp_path))
+    corrected = tuples(plans.merge_nav_corrections(spark, first, root))
+
+    def answers():
+        return run_together(spark, [partial(tuples, report(open_warehouse(spark, root))) for report in REPORTS])
+
+    expected, folders = answers(), Store(spark, root).folders()
+    plans.load_dim_fund(spark, first, root)
+    assert answers() == expected and Store(spark, root).folders()["fact_aum"] == folders["fact_aum"]
+
+    plans.load_dim_fund(spark, write_feeds(tmp_path / "reordered", fund_master=[{"amfi_code": 2}, {}]), root)
+    assert answers() == expected and tuples(Store(spark, root).read("fact_aum"), "fund_key") == [(2,)]
+    assert tuples(prices_with_origin(Store(spark, root))) == corrected
+
+    folders = Store(spark, root).folders()
+    with pytest.raises(ConstraintError, match="fund_key"):
+        plans.load_dim_fund(spark, write_feeds(tmp_path / "shrunk", fund_master=[{"amfi_code": 2}]), root)
+    assert Store(spark, root).folders() == folders
+
+
+def test_an_export_opens_with_a_plain_reader_and_is_never_overwritten(spark, refreshed, tmp_path, capsys):
+    output, target = str(refreshed[0]), tmp_path / "export"
+    assert main(["export", output, str(target), "dim_fund", "no_such_table"]) == 1 and not target.exists()
+    assert main(["export", output, str(target), "dim_fund", "clean_investor_transactions"]) == 0
+    rows = []
+    for part in target.glob("clean_investor_transactions/*.csv"):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    stored = Store(spark, f"{output}/clean").read("clean_investor_transactions").fillna("")
+    assert sorted((row["state"], float(row["amount"])) for row in rows) == sorted_tuples(stored, "state", "amount")
+    assert "feed_pos" not in rows[0]
+    assert main(["export", output, str(target), "fact_nav"]) == 1 and not (target / "fact_nav").exists()
+    assert "already holds files" in capsys.readouterr().err
+
+
+def test_the_dictionary_describes_what_is_stored(spark, refreshed, awkward_dir, tmp_path):
+    rows = plans.warehouse_data_dictionary(spark, awkward_dir, str(refreshed[0])).collect()
+    entries = {(row.table_name, row.column_name): row[2:8] for row in rows if row.definition and row.source}
+    warehouse = Store(spark, f"{refreshed[0]}/warehouse")
+    stateless = warehouse.read("fact_transactions").where("state IS NULL").count()
+    assert len(entries) == 43 and entries["fact_transactions", "state"] == (9, "string", True, None, None, stateless)
+    assert entries["fact_nav", "date_key"] == (3, "int", False, "foreign", "dim_date", 0)
+    assert [entries["dim_date", name][3] for name in ("date_key", "full_date", "year")] == ["primary", "unique", None]
+    assert (Path(__file__).parents[1] / "COLUMNS.md").read_text() == dictionary_markdown() + "\n"
+    retyped = Store(spark, str(tmp_path))
+    retyped.replace("dim_fund", warehouse.read("dim_fund").withColumn("launch_date", F.lit("soon")))
+    with pytest.raises(ConstraintError, match="launch_date, date"):
+        publish_dictionary(retyped, retyped)
+
+
+def test_slices_skip_folders_and_push_their_filters_down(spark, refreshed):
+    warehouse, period = Store(spark, f"{refreshed[0]}/warehouse"), (date(2025, 1, 15), date(2025, 2, 14))
+    whole = open_warehouse(spark, warehouse.root).transactions.where(F.col("transaction_date").between(*period))
+    sips = whole.where("transaction_type = 'SIP'")
+    code = sips.first().amfi_code
+    rows = read_slice(warehouse, FACT_TRANSACTIONS, code, *period, "SIP")
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    assert re.search(r"PartitionFilters: .*>= 202501.*<= 202502", plan)
+    assert "EqualTo(fund_key," in plan and "EqualTo(transaction_type,SIP)" in plan
+    assert sorted_tuples(rows, "transaction_id") == sorted_tuples(sips.where(f"amfi_code = {code}"), "transaction_id")
+    assert read_slice(warehouse, FACT_NAV, amfi_code=-404).isEmpty()
+    assert main(["slice", warehouse.root, "fact_nav", "--fund", str(code), "--last-day", "2025-01-31"]) == 0
 
 
 def test_report_edge_cases(spark, tmp_path):
