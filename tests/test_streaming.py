@@ -12,7 +12,7 @@ from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, NAV_HISTORY, FeedError
 from fundlake.sources.store import Store
 from fundlake.streaming.backfill import backfill
 from fundlake.streaming.prices import LatestNav, PriceTransactions
-from fundlake.streaming.transactions import CleanTransactions
+from fundlake.streaming.transactions import CleanTransactions, KycAlerts
 from tests.support import feed_frame, records, sorted_tuples
 
 
@@ -44,6 +44,21 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monke
     assert quarantined == [(3, "non_positive", "-3"), (8, "no_amount", "tbd")]
 
 
+def test_an_unverified_total_is_carried_over_a_crash_and_alerts_once(spark, tmp_path, monkeypatch):
+    job = KycAlerts(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
+    columns = "feed_pos transaction_id kyc_status amount"
+    first, second = records(columns, (1, "A", "Pending", "5e4"), (2, "B", "Pending", "1"))
+    deliver(job, INVESTOR_TRANSACTIONS, [first])
+    job.catch_up()
+    assert job.result().isEmpty()
+    deliver(job, INVESTOR_TRANSACTIONS, [second])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="publish"):
+        patched.delattr(Store, "publish")
+        job.catch_up()
+    job.catch_up()
+    assert sorted_tuples(job.result()) == [("B", "I1", date(2024, 1, 2), 50_001.0, 2)]
+
+
 def test_a_job_refuses_to_start_over_on_top_of_earlier_work(spark, tmp_path, empty_dir):
     job = LatestNav(spark, str(tmp_path / "inbox"), str(tmp_path / "tables"))
     deliver(job, NAV_HISTORY, [{}])
