@@ -72,8 +72,9 @@ class ExactDeduplicator(StreamJob):
         return folder + slash + "{" + name.replace(",", r"\,") + "}"
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        # Both branches below read this shuffle of short rows, so the texts are scanned once.
-        arrivals = self._digests(docs).repartition("locator")
+        # Both branches below read this one shuffle of short rows, so the texts are scanned once.
+        shared = self._digests(docs).select("digest", F.struct(*_by_id()).alias("arrival")).repartition("arrival")
+        arrivals = shared.select("arrival.doc_id", "arrival.locator", "digest")
         # The time is that of the batch. It keeps an original from being displaced by a later, lower id.
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
         originals = timed.groupBy("digest").agg(F.min(F.struct("seen_at", *_by_id())).alias("original"))
