@@ -75,6 +75,13 @@ def _word_ends(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return ends[~after_wide_space]
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells every byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 class BatchEncoder:
     """Encodes as the file's library does, without begin or end tokens, truncation or padding. Made inside a task."""
 
@@ -88,6 +95,7 @@ class BatchEncoder:
             self._library.no_padding()
         else:
             self._library = SentencePieceProcessor(model_proto=file.content)
+        self._token_bytes = _token_bytes(self._library) if file.splits_at_words else None
         self._forget()
 
     def counts(self, texts: Texts) -> np.ndarray:
@@ -131,10 +139,22 @@ class BatchEncoder:
         coded = pa.concat_arrays([self._parts, parts]).dictionary_encode()
         self._parts = coded.dictionary
         calls = range(known, len(self._parts), _PARTS_PER_CALL)
-        encoded = [self._call_library(self._parts[first : first + _PARTS_PER_CALL]) for first in calls]
+        encode = self._encode_joined if self._file.splits_at_words else self._call_library
+        encoded = [encode(self._parts[first : first + _PARTS_PER_CALL]) for first in calls]
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return coded.indices.to_numpy()[known:]
 
+    def _encode_joined(self, parts: pa.Array) -> pa.Array:
+        """The library is twice as fast on long strings, so parts are joined wherever the seam is a safe cut again."""
+        data, offsets = Texts.of(parts)
+        breaks = offsets[~np.isin(offsets, _word_ends(data, 1, len(data)))]
+        ids = self._call_library(Texts(data, breaks).to_arrow()).flatten()
+        bytes_before = np.append(0, np.cumsum(self._token_bytes[ids.to_numpy()]))
+        if bytes_before[-1] != len(data):
+            # Some bytes were not UTF-8 or have no token, so the tokens do not show where the parts end.
+            return self._call_library(parts)
+        return pa.LargeListArray.from_arrays(np.searchsorted(bytes_before, offsets), ids)
+
     def _call_library(self, parts: pa.Array) -> pa.Array:
         strings = [part.decode(errors="replace") for part in parts.to_pylist()]
         if self._file.is_json:

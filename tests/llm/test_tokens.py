@@ -72,6 +72,12 @@ def test_cutting_into_parts_changes_no_rank(small_parts, rank_ids, text):
     assert small_parts.decode(small_parts.encode(text)) == text.encode()
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(small_batches, whole_ids):
+    # The text is deliberately corrupted for the test.
+    broken = b"one \xff two\xc3 three"
+    assert small_batches.ids(Texts.of(pa.array([broken])))[0].tolist() == whole_ids(broken.decode(errors="replace"))
+
+
 def test_millions_of_characters_without_a_safe_cut_round_trip():
     codec, text = RankCodec(Path(tokenizer_path(RANK_FILE)).read_bytes()), " " * 1_200_000 + "ab" * 600_000
     assert codec.decode(codec.encode(text)) == text.encode()
