@@ -31,7 +31,8 @@ class Shape(NamedTuple):
 
 
 _ALNUM = r"\p{L}\p{M}\p{N}"
-_START, _END = f"(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
+# The first test is implied by the second, but several times as fast, and rules out most positions.
+_START, _END = f"(?<![a-z])(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _LOCAL_PHONE = r"\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
 _SECRET_NAMES = "(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
@@ -53,19 +54,20 @@ SHAPES = (
     Shape(PHONE, r"\+\d", r"\d{8,14}"),
     Shape(PHONE, "", _LOCAL_PHONE),
 )
-_ANY_SHAPE = "|".join(f"(?:{shape.lead})(?:{shape.written})" for shape in SHAPES)
 
 
 def _any_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(words)})"
 
 
+# A plain word that is followed by another starts no shape, and is spared trying them all.
+_ANY_SHAPE = r"(?!\p{Ll}*+[.,]?\s\p{L})" + _any_of(f"(?:{shape.lead})(?:{shape.written})" for shape in SHAPES)
 _TITLES, _GIVEN_NAMES = " ".join(TITLES.values()).split(), given_names(FEMALE) + given_names(MALE)
 _TITLE, _GIVEN = _any_of(_TITLES), _any_of(_GIVEN_NAMES)
 _NAME_WORD = r"(?:(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?|[\x{900}-\x{963}]+)"
-# The look-ahead only spares most positions the long lists of words.
+# The long lists of words are tried only where two words in a row do not start with a small ASCII letter.
 _PERSON = (
-    rf"(?![ a-z]){_START}"
+    rf"(?![ -@a-z])(?=\S{{1,30}}+ [^a-z]){_START}"
     rf"(?:(?:{_TITLE}\.? ){{1,3}}(?:{_NAME_WORD} )?|(?:{_GIVEN} ){{1,2}}(?:\p{{Lu}}\. )?){_NAME_WORD}{_END}"
 )
 
