@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fundlake.definitions import sql_definition
 from fundlake.llm import queries
+from tests.llm.brute_force import plain_components, plain_fingerprint, stripped_plainly
 from tests.llm.samples import documents, odd_rows, prose, rows_of
-from tests.llm.test_duplicates import plain_components, plain_fingerprint
-from tests.llm.test_repeats import stripped_plainly
 from tests.support import assert_same_rows, sorted_tuples, tuples
 
 

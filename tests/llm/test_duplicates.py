@@ -6,16 +6,15 @@ import hashlib
 import random
 import re
 from collections import Counter
-from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from fundlake.llm.components import lowest_reachable
 from fundlake.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates, exact_duplicate_groups
 from fundlake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tests.llm.brute_force import plain_components, plain_fingerprint
 from tests.llm.samples import bag, documents, documents_table, odd_rows, prose, rows_of, runs_python
 from tests.support import frame, tuples
 
@@ -67,22 +66,6 @@ def test_dropping_exact_copies_keeps_one_whole_row_each(spark):
     assert bag(kept, "doc_id", "text") <= Counter(odd_rows()) and {-7, 1} <= {row["doc_id"] for row in kept}
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
-    bits = [f"{xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
-    return int("0" + "".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
-
-
-def plain_components(values: set[int], max_distance: int) -> dict[int, set[int]]:
-    groups = {value: {value} for value in values}
-    for left, right in combinations(values, 2):
-        if ((left ^ right) % 2**64).bit_count() <= max_distance and groups[left] is not groups[right]:
-            merged = groups[left] | groups[right]
-            groups.update(dict.fromkeys(merged, merged))
-    return groups
-
-
 def test_near_groups_match_brute_force(spark):
     rows = odd_rows() + [(100 + n, f"{prose(n % 3 + 50, 3000)} {prose(n, n % 9)}") for n in range(15)]
     prints = [plain_fingerprint(text) for _, text in rows]

@@ -11,23 +11,10 @@ from hypothesis import strategies as st
 
 from fundlake.llm.repeats import remove_repeats
 from fundlake.llm.suffix_array import SuffixSorter, difference_cover
+from tests.llm.brute_force import stripped_plainly
 from tests.llm.samples import documents, odd_rows, prose, rows_of
 
 
-def stripped_plainly(texts: list[bytes], length: int) -> list[tuple[bytes, int]]:
-    """Each text's remaining bytes and its number of removed runs."""
-    seen = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
-    results = []
-    for text in texts:
-        removed = np.zeros(len(text), bool)
-        for at in range(len(text) - length + 1):
-            if seen[text[at : at + length]] > 1:
-                removed[at : at + length] = True
-        runs = int(np.diff(removed, prepend=False, append=False).sum()) // 2
-        results.append((np.frombuffer(text, np.uint8)[~removed].tobytes(), runs))
-    return results
-
-
 def assert_stripped(spark, rows: list[tuple], length: int, **options) -> list[dict]:
     found = rows_of(remove_repeats(documents(spark, rows), length, **options), "spans")
     expected = stripped_plainly([(text or "").encode() for _, text in rows], length)
