@@ -12,7 +12,7 @@ from fundlake.functions.dates import month_start
 from fundlake.functions.numbers import nav_ticks
 from fundlake.functions.rates import balancing_log_growth, cash_flow
 from fundlake.operators.joins import asof_join
-from fundlake.operators.series import spread_over_days
+from fundlake.operators.series import spread_over_days, trailing_extremes
 
 # A price stands for this many days after its own, which covers weekly pricing and long weekends.
 PRICE_SHELF_DAYS = 7
@@ -64,16 +64,15 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 
 def rolling_stats(prices: DataFrame) -> DataFrame:
     """Mean NAV and volatility over the last 30 calendar days, and the high and low of the last 365."""
-    series = fund_series(F.unix_date("nav_date"))
-    month, year = series.rangeBetween(-29, 0), series.rangeBetween(-364, 0)
-    return daily_returns(prices).select(
+    month = fund_series(F.unix_date("nav_date")).rangeBetween(-29, 0)
+    monthly = daily_returns(prices).select(
         "amfi_code",
         "nav_date",
+        "nav",
         F.avg("nav").over(month).alias("avg_nav_30d"),
         annual_deviation(F.stddev("daily_return").over(month)).alias("volatility_30d"),
-        F.max("nav").over(year).alias("high_365d"),
-        F.min("nav").over(year).alias("low_365d"),
     )
+    return trailing_extremes(monthly, ["amfi_code"], "nav_date", "nav", 365, "high_365d", "low_365d").drop("nav")
 
 
 def price_spikes(prices: DataFrame, threshold_pct: int = 20) -> DataFrame:

@@ -61,6 +61,29 @@ def with_growth(rows: DataFrame, old: str, new: str, growth: str) -> DataFrame:
     return rows.withColumn(growth, exact_net([new], [old])).withColumn(growth, rounded_percent(growth, old))
 
 
+def trailing_extremes(
+    rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int, high: str, low: str
+) -> DataFrame:
+    """Add the `high` and `low` of each series' values over the `days` up to and including each row's day.
+
+    A sliding window would go through all its rows again for each. Instead the calendar is cut into blocks of `days`,
+    so that every span is the end of one block and the start of the next, and both are running aggregates.
+    """
+    own, number = F.col("_own"), F.unix_date(day)
+    doubled = rows.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
+        {"_block": F.floor(number / days) + (~own).cast("int"), "_place": F.pmod(number, F.lit(days))}
+    )
+    block = Window.partitionBy(*keys, "_block")
+    start = block.orderBy("_place")
+    end_of_previous = block.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, -1)
+    parts = [(F.when(own, F.col(value)), start), (F.when(~own, F.col(value)), end_of_previous)]
+    extremes = {
+        high: F.greatest(*[F.max(values).over(frame) for values, frame in parts]),
+        low: F.least(*[F.min(values).over(frame) for values, frame in parts]),
+    }
+    return doubled.withColumns(extremes).where(own).drop("_own", "_block", "_place")
+
+
 def period_growth(totals: DataFrame, period: str, value: str, previous: str, growth: str) -> DataFrame:
     """To one row per period, add the value of the nearest earlier period and the percent change since."""
     return with_growth(totals.withColumn(previous, F.lag(value).over(Window.orderBy(period))), previous, value, growth)
