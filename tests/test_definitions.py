@@ -45,5 +45,6 @@ def test_query_matches_its_definition(results, folders, name, feeds):
 
 @pytest.mark.parametrize("feeds", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_query_without_definition_gives_no_rows_for_no_input(results, name, feeds):
-    assert len(results[name, feeds].result()) == 0
+def test_query_without_definition_makes_up_no_rows_for_no_input(results, name, feeds):
+    described_columns = 43 if name == "warehouse_data_dictionary" else 0
+    assert len(results[name, feeds].result()) == described_columns
