@@ -26,22 +26,24 @@ def _is_absurd(value: Column) -> Column:
     return ~F.abs(value).between(_SMALLEST, _LARGEST) & (value != 0)
 
 
-def _decimal(value: Column, kind: str = _EXACT) -> Column:
+def _decimal(value: Column, kind: str) -> Column:
     """The written decimal, or null if there is none."""
     return F.when(~_is_absurd(value), value).try_cast(kind)
 
 
-def _beyond_decimal(value: Column) -> Column:
-    """What the decimal lacks of the value. Four places or fewer, as money has, are settled without one."""
-    has_few_places = F.rint(value * 1e4) / 1e4 == value
-    lacking = value - value.try_cast(_EXACT).cast("double")
-    return F.when(_is_absurd(value), value).when(~has_few_places, lacking).otherwise(0.0)
+def _whole_decimal(value: Column) -> Column:
+    """The written decimal, or null if there is none or it would lose digits."""
+    return F.when(~_is_absurd(value) & (value.try_cast(_EXACT).cast("double") == value), value).try_cast(_EXACT)
 
 
 def summable_parts(value: ColumnOrName) -> tuple[Column, Column]:
     """A decimal and a double that add up to the value. The double is 0 unless it is absurd or has over ten places."""
     value = as_column(value)
-    return F.when(_is_absurd(value), 0).otherwise(value).cast(_EXACT), _beyond_decimal(value)
+    is_absurd = _is_absurd(value)
+    decimal = F.when(is_absurd, 0).otherwise(value).cast(_EXACT)
+    # Money has four places at most, and is spared the conversion back.
+    may_lose = is_absurd | (F.rint(value * 1e4) / 1e4 != value)
+    return decimal, F.when(may_lose, value - decimal.cast("double")).otherwise(0.0)
 
 
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
@@ -63,8 +65,7 @@ def exact_sums(*columns: str) -> list[Column]:
 def exact_net(added: Iterable[ColumnOrName], taken: Iterable[ColumnOrName] = ()) -> Column:
     """Within a row, some values less some others, so that amounts which cancel give exactly 0."""
     terms = [*map(as_column, added), *[-as_column(value) for value in taken]]
-    decimals, rests = zip(*map(summable_parts, terms))
-    return reduce(add, decimals).cast("double") + reduce(add, rests)
+    return F.coalesce(reduce(add, map(_whole_decimal, terms)).cast("double"), reduce(add, terms))
 
 
 def exact_worth(units: ColumnOrName, price: ColumnOrName) -> Column:
@@ -86,12 +87,11 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) ->
     scaled = quotient * 10.0**places
     is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - F.rint(scaled)) < 0.499)
 
-    above, below = _decimal(dividend), _decimal(divisor)
+    above, below = _whole_decimal(dividend), _whole_decimal(divisor)
     remainder = F.try_mod(above, below * F.lit(Decimal(1).scaleb(-places - 1)))
-    are_decimals = (_beyond_decimal(dividend) == 0) & (_beyond_decimal(divisor) == 0)
     return F.coalesce(
         F.when(is_clear, F.rint(scaled).cast("long") / 10.0**places),
-        F.when(are_decimals, F.round(F.try_divide(above - remainder, below), places).cast("double")),
+        F.round(F.try_divide(above - remainder, below), places).cast("double"),
         F.round(quotient, places),
     )
 
