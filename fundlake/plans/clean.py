@@ -33,7 +33,8 @@ logger = logging.getLogger(__name__)
 
 def read_raw_feeds(spark: SparkSession, data_dir: str, cleaners: Sequence[Cleaner] = CLEANERS) -> Feeds:
     """The raw feed of each cleaner. An absent feed fails here, before anything is written."""
-    return {cleaner: read_feed(spark, data_dir, cleaner.feed) for cleaner in cleaners}
+    reads = [partial(read_feed, spark, data_dir, cleaner.feed) for cleaner in cleaners]
+    return dict(zip(cleaners, run_together(spark, reads)))
 
 
 def read_clean_feeds(store: Store) -> Feeds:

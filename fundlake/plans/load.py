@@ -98,25 +98,29 @@ def extend_dim_date(store: Store, fact_rows: DataFrame) -> None:
             store.append(DIM_DATE.name, star.date_dimension([new_days]))
 
 
-def stage_dimensions(store: Store, master: DataFrame, sources: Sources) -> None:
-    """Stage both dimensions for a whole new set of facts. The old facts leave the store."""
+def begin_load(store: Store, master: DataFrame) -> None:
+    """Stage `dim_fund` for a whole new set of facts, which can be done while their feeds are still being cleaned."""
     for fact in FACTS:
         store.forget(fact.name)
-    run_together(store.spark, [partial(stage_dim_fund, store, master), partial(stage_dim_date, store, sources)])
+    stage_dim_fund(store, master)
 
 
-def stage_fact(store: Store, fact: Fact, clean: DataFrame, add_days: bool = False) -> int:
-    """Stage a fact, and the quarantine of its rows that break a constraint. The store must have `dim_fund`.
+def _keyed_rows(store: Store, fact: Fact, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
 
-    Set `add_days` if `dim_date` was not built from these rows. Returns the number of rows found in the stored fact.
-    """
-    rows, quarantined = star.number_and_split(fact, star.screen_for_load(fact, clean, store.read(DIM_FUND.name)))
-    if add_days:
-        extend_dim_date(store, rows)
+
+def _stage_with_quarantine(store: Store, fact: Fact, rows: DataFrame, quarantined: DataFrame) -> int:
     writes = [partial(_stage, store, fact, rows), partial(store.replace, fact.quarantine, quarantined)]
     return run_together(store.spark, writes)[0]
 
 
+def stage_fact(store: Store, fact: Fact, clean: DataFrame) -> None:
+    """Stage one fact, its new days, and the quarantine of its rows that break a constraint. Needs `dim_fund`."""
+    rows, quarantined = _keyed_rows(store, fact, clean)
+    extend_dim_date(store, rows)
+    _stage_with_quarantine(store, fact, rows, quarantined)
+
+
 def check_stored_tables(store: Store) -> DataFrame:
     """One row per constraint of each warehouse table in the store, with its number of violations."""
     stored = {DIM_FUND.name: store.read(DIM_FUND.name), **_stored_tables(store, [DIM_DATE, *FACTS])}
@@ -130,10 +134,18 @@ def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool =
     quarantine, unless the load is `strict`, which one such row fails. A bad master or a repeated key fails any
     load. Failing means a `ConstraintError` that names tables and rules, with the warehouse left as it was.
     """
-    stage_dimensions(store, master, sources)
+    begin_load(store, master)
+    return finish_load(store, master, sources, strict)
+
+
+def finish_load(store: Store, master: DataFrame, sources: Sources, strict: bool = False) -> DataFrame:
+    """All of `load_star` that comes after `begin_load`."""
     if strict:
         raise_on_violations(_count_bad_rows(sources, store.read(DIM_FUND.name)))
-    loaded = run_together(store.spark, [partial(stage_fact, store, fact, sources[fact]) for fact in FACTS])
+    keying = [partial(_keyed_rows, store, fact, sources[fact]) for fact in FACTS]
+    *keyed, _ = run_together(store.spark, [*keying, partial(stage_dim_date, store, sources)])
+    writes = [partial(_stage_with_quarantine, store, fact, *rows) for fact, rows in zip(FACTS, keyed)]
+    loaded = run_together(store.spark, writes)
     store.publish()
     StoredWarehouse(store).register_views()
     return _reconcile(store, master, sources, dict(zip(FACTS, loaded)))

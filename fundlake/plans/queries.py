@@ -15,6 +15,7 @@ from fundlake.cleaning import NAV, PERFORMANCE, TRANSACTIONS
 from fundlake.cleaning.cleaner import Cleaner
 from fundlake.operators.selection import union_all
 from fundlake.plans import clean, load, merges, report
+from fundlake.plans.refresh import clean_and_load
 from fundlake.plans.release import release_quarantines
 from fundlake.reports.standard import largest_funds
 from fundlake.scratch import scratch_dir
@@ -52,12 +53,6 @@ def _clean_one(cleaner: Cleaner, data_dir: str, store: Store) -> DataFrame:
     return store.read(cleaner.output).select(*cleaner.columns)
 
 
-def _clean_all(spark: SparkSession, data_dir: str, clean_dir: str) -> load.Sources:
-    store = Store(spark, clean_dir)
-    clean.write_clean_feeds(store, clean.read_raw_feeds(spark, data_dir))
-    return load.fact_sources(clean.read_clean_feeds(store))
-
-
 def _ensure_dim_fund(data_dir: str, store: Store) -> None:
     if DIM_FUND.name not in store:
         load.stage_dim_fund(store, read_feed(store.spark, data_dir, FUND_MASTER))
@@ -67,7 +62,7 @@ def _load_one(fact: Fact, data_dir: str, store: Store) -> DataFrame:
     """Replace one fact. Stored dimensions keep their keys, so the other facts stay valid."""
     _ensure_dim_fund(data_dir, store)
     cleaned = fact.source.clean(read_feed(store.spark, data_dir, fact.source.feed))
-    load.stage_fact(store, fact, cleaned, add_days=True)
+    load.stage_fact(store, fact, cleaned)
     store.publish()
     return store.read(fact.name)
 
@@ -154,9 +149,7 @@ def load_fact_aum(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feeds into `clean`, load `warehouse` from those files, and reconcile the row counts."""
-    output_dir = output_dir or scratch_dir(spark, "load")
-    master, sources = read_feed(spark, data_dir, FUND_MASTER), _clean_all(spark, data_dir, f"{output_dir}/clean")
-    return load.load_star(Store(spark, f"{output_dir}/warehouse"), master, sources)
+    return clean_and_load(spark, data_dir, output_dir or scratch_dir(spark, "load"))
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

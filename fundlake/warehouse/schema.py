@@ -12,7 +12,8 @@ from fundlake.operators.constraints import Table
 from fundlake.sources.feeds import POSITION
 from fundlake.sources.store import Layout
 
-MONTH_OF_KEY = "date_key div 100"
+# What a date key is divided by to leave its month or its year.
+BY_MONTH, BY_YEAR = 100, 10_000
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -21,12 +22,13 @@ class Fact(Table):
 
     source: Cleaner
     key_order: Sequence[str] = (POSITION,)
+    period: int = BY_MONTH
     stored_order: Sequence[str] = ("fund_key", "date_key")
 
     @property
     def layout(self) -> Layout:
-        """A folder per month, in `stored_order`."""
-        return Layout(MONTH_OF_KEY, self.stored_order)
+        """A folder per `period`, in `stored_order`."""
+        return Layout(f"date_key div {self.period}", self.stored_order)
 
     @property
     def date(self) -> str:
@@ -98,6 +100,7 @@ FACT_PERFORMANCE = Fact(
     parents=_DIMENSIONS,
     defaults={"is_return_anomaly": 0, "is_expense_ratio_out_of_range": 0},
     source=PERFORMANCE,
+    period=BY_YEAR,
 )
 FACT_AUM = Fact(
     "fact_aum",
@@ -106,6 +109,7 @@ FACT_AUM = Fact(
     positive=("aum_cr",),
     parents=_DIMENSIONS,
     source=PERFORMANCE,
+    period=BY_YEAR,
 )
 
 FACTS = (FACT_NAV, FACT_TRANSACTIONS, FACT_PERFORMANCE, FACT_AUM)
