@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,12 +141,23 @@ def load_star(store: Store, master: DataFrame, sources: Sources, strict: bool =
 
 def finish_load(store: Store, master: DataFrame, sources: Sources, strict: bool = False) -> DataFrame:
     """All of `load_star` that comes after `begin_load`."""
+    days_staged = Event()
+
+    def load_days() -> None:
+        try:
+            stage_dim_date(store, sources)
+        finally:
+            days_staged.set()
+
+    def load_fact(fact: Fact) -> int:
+        """A fact is keyed while `dim_date` is being built, but must be checked against the finished one."""
+        rows, quarantined = _keyed_rows(store, fact, sources[fact])
+        days_staged.wait()
+        return _stage_with_quarantine(store, fact, rows, quarantined)
+
     if strict:
         raise_on_violations(_count_bad_rows(sources, store.read(DIM_FUND.name)))
-    keying = [partial(_keyed_rows, store, fact, sources[fact]) for fact in FACTS]
-    *keyed, _ = run_together(store.spark, [*keying, partial(stage_dim_date, store, sources)])
-    writes = [partial(_stage_with_quarantine, store, fact, *rows) for fact, rows in zip(FACTS, keyed)]
-    loaded = run_together(store.spark, writes)
+    _, *loaded = run_together(store.spark, [load_days, *[partial(load_fact, fact) for fact in FACTS]])
     store.publish()
     StoredWarehouse(store).register_views()
     return _reconcile(store, master, sources, dict(zip(FACTS, loaded)))
