@@ -16,18 +16,31 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import normalize_text
 from fundlake.llm.person_names import FEMALE, FEMALE_SURNAME, FEMALE_SURNAME_ENDING, MALE, SURNAME, TITLES, given_names
 
-EMAIL, SECRET, IPV4, IPV6 = "email", "secret", "ipv4", "ipv6"
-IBAN, CARD, NATIONAL_ID, PHONE = "iban", "card", "national_id", "phone"
+EMAIL, SECRET, IPV4, IPV6, MAC = "email", "secret", "ipv4", "ipv6", "mac_address"
+IBAN, CARD, NATIONAL_ID, PHONE, STREET = "iban", "card", "national_id", "phone", "street_address"
 # The kinds in which everything but capitals and digits is formatting.
 _GROUPED = (IBAN, CARD, NATIONAL_ID, PHONE)
+# The kinds in which case is formatting.
+_CASELESS = (EMAIL, IPV6, MAC)
+
+# Words for kinds of streets. English puts them after the name, French and Spanish before, and German joins them to it.
+_ENGLISH_STREETS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Marg|Road|Rd|Street|St|Terrace"
+_FRENCH_STREETS = "[Aa]llée|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Ii]mpasse|[Qq]uai|[Rr]ue"
+_SPANISH_STREETS = "Avenida|Calle|Camino|Paseo|Plaza"
+STREET_WORD = f"(?:{_ENGLISH_STREETS}|{_FRENCH_STREETS}|{_SPANISH_STREETS})"
+STREET_ENDING = r"(?:allee|gasse|platz|straße|strasse|str\.|weg)"
 
 
 class Shape(NamedTuple):
-    """One way to write a kind of entity, as patterns without capturing groups."""
+    """One way to write a kind of entity, as patterns without capturing groups.
+
+    `context` looks ahead from the end of a mention, and is no part of it.
+    """
 
     kind: str
     lead: str
     written: str
+    context: str = ""
 
 
 _ALNUM = r"\p{L}\p{M}\p{N}"
@@ -35,6 +48,13 @@ _ALNUM = r"\p{L}\p{M}\p{N}"
 _START, _END = f"(?<![a-z])(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _LOCAL_PHONE = r"\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+_NAME_WORD = r"(?:(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?|[\x{900}-\x{963}]+)"
+_STREET_NAME = rf"(?:(?:de[ls]?|du|l[aeo]s?) ){{0,2}}{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+# A house number is no part of a longer number or of an e-mail address.
+_LEADING_NUMBER, _TRAILING_NUMBER = r"(?=\d)(?<!\d[.,:])\d{1,5}[A-Za-z]?,?", r"\d{1,3}[a-z]?(?![.,:-]\d|@)"
+_BASE64 = "[A-Za-z0-9+/]"
+# A password that is already masked by stars has nothing that a surrogate could change.
+_URL_PASSWORD = r"(?=[^\s/@]{0,127}[A-Za-z0-9])[^\s/@]{3,128}+"
 _SECRET_NAMES = "(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 # After a colon, which prose has too, only a quoted value or one with a digit counts.
 _ASSIGNED = r"""["']?\h*(?:=\h*["']?|:\h*(?:["']|(?=[^\s"']*\d)))"""
@@ -43,16 +63,25 @@ _ASSIGNED = r"""["']?\h*(?:=\h*["']?|:\h*(?:["']|(?=[^\s"']*\d)))"""
 SHAPES = (
     Shape(EMAIL, "", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,127}}+@(?:[{_ALNUM}-]{{1,63}}\.){{1,8}}[\p{{L}}\p{{M}}]{{2,24}}"),
     Shape(SECRET, "AKIA|ASIA", "[A-Z0-9]{16}"),
-    Shape(SECRET, "gh[pousr]_|sk-|sk_live_|xox[abp]-", r"(?=[\w-]*\d)[\w-]{20,}"),
+    Shape(SECRET, "AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-", r"(?=[\w-]*\d)[\w-]{20,}"),
+    Shape(SECRET, "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
+    Shape(SECRET, "Bearer (?!eyJ)", r"(?=[\w.~+/-]*\d)[\w.~+/-]{19,}\w"),
+    Shape(SECRET, r"PRIVATE KEY-----(?:\s|\\n)++", rf"{_BASE64}{{16,}}+(?:(?:\r?\n|\\n) *+{_BASE64}++)*+"),
+    Shape(SECRET, r"[a-z][a-z0-9+]{1,15}+://[^\s:/@\[]{0,64}+:", _URL_PASSWORD, "(?=@)"),
     Shape(SECRET, _SECRET_NAMES + _ASSIGNED, rf"""[^\s"']{{5,}}[{_ALNUM}]"""),
     Shape(IBAN, "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?"),
     Shape(IPV4, "", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Shape(IPV6, "", rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}"),
+    Shape(MAC, "", r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})"),
     Shape(CARD, "", r"(?=\d)(?<!\d\.)(?:\d{15,16}|[3-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})"),
     Shape(NATIONAL_ID, "", r"\d{3}-\d{2}-\d{4}|[A-Z]{5}\d{4}[A-Z]"),
     Shape(PHONE, r"\+\d{1,3}[ .-]", rf"{_LOCAL_PHONE}|\(?\d(?:[ .()-]{{0,2}}\d){{6,11}}(?!\.\d)"),
     Shape(PHONE, r"\+\d", r"\d{8,14}"),
     Shape(PHONE, "", _LOCAL_PHONE),
+    Shape(STREET, "", rf"{_LEADING_NUMBER} (?:{_NAME_WORD} ){{1,3}}(?:{_ENGLISH_STREETS})"),
+    Shape(STREET, "", rf"{_LEADING_NUMBER} (?:{_FRENCH_STREETS}) {_STREET_NAME}", f"(?![{_ALNUM}._%+-]*+@)"),
+    Shape(STREET, "", rf"(?:{_SPANISH_STREETS}) {_STREET_NAME},? {_TRAILING_NUMBER}"),
+    Shape(STREET, "", rf"\p{{Lu}}\p{{Ll}}{{2,30}}{STREET_ENDING} {_TRAILING_NUMBER}"),
 )
 
 
@@ -61,10 +90,10 @@ def _any_of(words: Iterable[str]) -> str:
 
 
 # A plain word that is followed by another starts no shape, and is spared trying them all.
-_ANY_SHAPE = r"(?!\p{Ll}*+[.,]?\s\p{L})" + _any_of(f"(?:{shape.lead})(?:{shape.written})" for shape in SHAPES)
+_NO_PLAIN_WORD = r"(?!\p{Ll}*+[.,]?\s\p{L})"
+_ANY_SHAPE = _NO_PLAIN_WORD + _any_of(f"(?:{shape.lead})(?:{shape.written}){shape.context}" for shape in SHAPES)
 _TITLES, _GIVEN_NAMES = " ".join(TITLES.values()).split(), given_names(FEMALE) + given_names(MALE)
 _TITLE, _GIVEN = _any_of(_TITLES), _any_of(_GIVEN_NAMES)
-_NAME_WORD = r"(?:(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?|[\x{900}-\x{963}]+)"
 # The long lists of words are tried only where two words in a row do not start with a small ASCII letter.
 _PERSON = (
     rf"(?![ -@a-z])(?=\S{{1,30}}+ [^a-z]){_START}"
@@ -111,7 +140,7 @@ def parse_mentions(mentions: DataFrame) -> DataFrame:
 
     value = (
         F.when(kind.isin(*_GROUPED), F.regexp_replace(written, "[^A-Z0-9]", ""))
-        .when(kind.isin(EMAIL, IPV6), normalize_text(written))
+        .when(kind.isin(*_CASELESS), normalize_text(written))
         .otherwise(written)
     )
     return (
@@ -127,7 +156,7 @@ def rewritten_mention(surrogate: Column) -> Column:
     """For a row of `parse_mentions`: the mention with another value, in the same grouping and case."""
     kind, written = F.col("kind"), F.col("written")
     regrouped = interleave(F.split(written, "[A-Z0-9]"), F.split(surrogate, ""))
-    is_shouted = kind.isin(EMAIL, IPV6) & ~written.rlike(r"\p{Ll}") & written.rlike(r"\p{Lu}")
+    is_shouted = kind.isin(*_CASELESS) & ~written.rlike(r"\p{Ll}") & written.rlike(r"\p{Lu}")
     # On a Turkish JVM, Spark alone could give a dotted capital I.
     shouted = F.upper(F.translate(surrogate, "i", "I"))
     return F.concat("lead", F.when(kind.isin(*_GROUPED), regrouped).when(is_shouted, shouted).otherwise(surrogate))

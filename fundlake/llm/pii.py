@@ -57,8 +57,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Replace the entities in each `text`, and add how many mentions that were, `n_replaced`, and their `pii_kinds`.
 
-    Covers e-mail and IP addresses, phone, card and account numbers, national ids, credentials and personal names.
-    Once a text names a person, each word of that name is replaced wherever it stands in the text.
+    Covers e-mail, street, IP and hardware addresses, phone, card and account numbers, national ids, personal names
+    and credentials, private keys and passwords in URLs among them. Once a text names a person, each word of that
+    name is replaced wherever it stands in the text.
 
     The same `key` gives the same surrogates on every run, except where other entities collide with them. It appears
     in query plans, so guard Spark's event logs like the key. Without one, a key is derived from all entities

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundlake.llm.entities import CARD, EMAIL, IBAN, IPV4, IPV6
+from fundlake.llm.entities import CARD, EMAIL, IBAN, IPV4, IPV6, MAC, STREET, STREET_ENDING, STREET_WORD
 from fundlake.llm.person_names import FEMALE, FEMALE_SURNAME, MALE, SCRIPTS, SURNAME, Script
 
 # After so many collisions in a row a format counts as crowded, and the next surrogates are one place longer.
@@ -136,13 +136,28 @@ def _name(word: Column, kind: Column, seed: Column, extra: Column) -> Column:
     return F.coalesce(*[F.when(word.rlike(script.letters), in_script(script)) for script in others], in_script(default))
 
 
+def _street(address: Column, seed: Column, extra: Column) -> Column:
+    """Another house number in a street of another name. The words that say what kind of street it is stay."""
+
+    def drawn(word: Column, place: Column) -> Column:
+        own_seed = F.concat_ws(":", seed, place)
+        number = F.regexp_replace(_scrambled(F.concat(F.repeat(F.lit("0"), extra), word), own_seed), "^0", "1")
+        ending = F.regexp_extract(word, f"{STREET_ENDING}?,?$", 0)
+        name = F.concat(_name(word, F.lit(SURNAME), own_seed, extra), ending)
+        return F.when(word.rlike(r"^\d"), number).when(word.rlike(rf"^\p{{Ll}}|^{STREET_WORD}$"), word).otherwise(name)
+
+    return F.array_join(F.transform(F.split(address, " "), drawn), " ")
+
+
 def draw_surrogate(kind: Column, value: Column, attempt: Column, seed: Column, key: bytes) -> Column:
     """A candidate of the entity's kind and format. `seed` must be the `keyed_hash` of the attempt and the value."""
     extra = F.floor(attempt / ATTEMPTS_PER_LENGTH).cast("int")
-    padded = F.concat(F.repeat(F.left(value, F.lit(1)), F.when(kind.isin(IBAN, IPV6), 0).otherwise(extra)), value)
+    padding = F.when(kind.isin(IBAN, IPV6, MAC), 0).otherwise(extra)
+    padded = F.concat(F.repeat(F.regexp_extract(value, r"[\p{L}\p{N}]", 0), padding), value)
     scrambled = _scrambled(padded, seed)
     return (
         F.when(kind.isin(FEMALE, MALE, SURNAME, FEMALE_SURNAME), _name(value, kind, seed, extra))
+        .when(kind == STREET, _street(value, seed, extra))
         .when(kind == EMAIL, _email(value, scrambled, key))
         .when(kind == IPV4, _ipv4(value, seed, extra > 0))
         .when(kind == CARD, _card(value, scrambled))
