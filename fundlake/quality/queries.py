@@ -11,8 +11,8 @@ from fundlake.cleaning import CLEANERS, PERFORMANCE
 from fundlake.cleaning.cleaner import Cleaner
 from fundlake.cleaning.performance import MEASURES
 from fundlake.operators.selection import union_all
-from fundlake.quality import findings, profiles
-from fundlake.sources.feeds import FUND_MASTER, INVESTOR_TRANSACTIONS, NAV_HISTORY, read_feed
+from fundlake.quality import findings, profiles, uploads
+from fundlake.sources.feeds import BRANCH_UPLOAD_LINES, FUND_MASTER, INVESTOR_TRANSACTIONS, NAV_HISTORY, read_feed
 from fundlake.warehouse.schema import FACTS
 from fundlake.warehouse.views import FeedWarehouse
 
@@ -90,3 +90,14 @@ def fund_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def nav_fill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every filled price was copied from, so that stale values can be seen."""
     return findings.fill_lineage(read_feed(spark, data_dir, NAV_HISTORY))
+
+
+def branch_upload_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival of a branch file, how many of its lines are usable, and which earlier one it repeats or revises."""
+    return uploads.upload_register(read_feed(spark, data_dir, BRANCH_UPLOAD_LINES))
+
+
+def reconcile_branch_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest valid version of each uploaded transaction, and whether the main feed lacks it, agrees or differs."""
+    versions = uploads.newest_versions(read_feed(spark, data_dir, BRANCH_UPLOAD_LINES))
+    return uploads.reconcile_with_feed(versions, read_feed(spark, data_dir, INVESTOR_TRANSACTIONS))

@@ -57,33 +57,33 @@ def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("line_text") != "")
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """Per `file_name`, its first line that is not blank: the `header_no`, and the `names` unless it misuses quotes."""
+def find_headers(lines: DataFrame, file: str = "file_name") -> DataFrame:
+    """Per `file`, its first line that is not blank: the `header_no`, and the `names` unless it misuses quotes."""
     names = F.transform(_split_fields(F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")), _unquote)
-    first = keep_first(_filled(lines), ["file_name"], ["line_no"])
-    return first.select("file_name", F.col("line_no").alias("header_no"), names.alias("names"))
+    first = keep_first(_filled(lines), [file], ["line_no"])
+    return first.select(file, F.col("line_no").alias("header_no"), names.alias("names"))
 
 
-def split_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of (`file_name`, `line_no`, `line_text`), with `columns` as written and `is_malformed`.
+def split_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str], file: str = "file_name") -> DataFrame:
+    """The data lines among rows of `file`, `line_no` and `line_text`, with `columns` as written and `is_malformed`.
 
     Blank lines are skipped. Empty fields without quotes, columns the header lacks and fields a short line lacks are
     null. A line is malformed, and all its values null, if it has more fields than the header, or if it or the header
     misuses quotes.
     """
     places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in columns]
-    layouts = headers.select("file_name", "header_no", F.array_size("names"), F.struct(*places))
+    layouts = headers.select(file, "header_no", F.array_size("names"), F.struct(*places))
     return (
-        with_group_summary(_filled(lines), layouts.toDF("file_name", "header_no", "width", "at"), ["file_name"])
+        with_group_summary(_filled(lines), layouts.toDF(file, "header_no", "width", "at"), [file])
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", _split_fields(F.col("line_text")))
         .withColumn("fields", F.when(F.array_size("fields") <= F.col("width"), F.col("fields")))
         .withColumns({name: _unquote(F.get("fields", F.col("at")[name])) for name in columns})
-        .select("file_name", "line_no", "line_text", *columns, F.col("fields").isNull().alias("is_malformed"))
+        .select(*lines.columns, *columns, F.col("fields").isNull().alias("is_malformed"))
     )
 
 
-def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, columns: Sequence[str], file: str = "file_name") -> DataFrame:
     """Like `split_by_header` with each file's own header, and with null for all missing values."""
-    records = split_by_header(lines, find_headers(lines), columns)
+    records = split_by_header(lines, find_headers(lines, file), columns, file)
     return records.withColumns({name: null_if_missing(name) for name in columns})

@@ -103,6 +103,13 @@ FUND_CHANGES = Feed(
     },
 )
 BRANCH_CSV_LINES = Feed("branch_csv_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"})
+BRANCH_UPLOAD_LINES = Feed(
+    "branch_upload_lines",
+    {
+        "upload_id": "bigint", "file_name": "string", ARRIVAL: "timestamp_ntz", "line_no": "bigint",
+        "line_text": "string",
+    },
+)
 
 FACT_FEEDS = (NAV_HISTORY, INVESTOR_TRANSACTIONS, SCHEME_PERFORMANCE)
 
@@ -136,7 +143,7 @@ def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_transactions(parsed_lines: DataFrame) -> DataFrame:
     """The well-formed lines of uploaded files as a raw transaction feed, in order of `file_name` and `line_no`."""
     records, place = parsed_lines.where(~F.col("is_malformed")).drop("line_text"), ["file_name", "line_no"]
-    return _as_declared(number_rows(records, place, POSITION), INVESTOR_TRANSACTIONS, *place)
+    return as_declared(number_rows(records, place, POSITION), INVESTOR_TRANSACTIONS, *place)
 
 
 def _require_columns(found: list[str], required: list[str], path: str) -> None:
@@ -190,10 +197,10 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     text = parsed.where(~is_malformed)
     if POSITION in feed.columns and not has_positions:
         text = number_rows(text, ["file_name", "line_no"], POSITION)
-    return _as_declared(text, feed)
+    return as_declared(text, feed)
 
 
-def _as_declared(text: DataFrame, feed: Feed, *extra: str) -> DataFrame:
+def as_declared(text: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """Give text columns their declared types. Bad values become null, except that rows need their position."""
 
     def typed(name: str, kind: str) -> Column:

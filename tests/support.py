@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.definitions import sql_definition
 from fundlake.sources import feeds
 
-ALL_FEEDS = (feeds.FUND_MASTER, *feeds.FACT_FEEDS, feeds.NAV_CORRECTIONS, feeds.FUND_CHANGES, feeds.BRANCH_CSV_LINES)
+ALL_FEEDS = (
+    feeds.FUND_MASTER,
+    *feeds.FACT_FEEDS,
+    feeds.NAV_CORRECTIONS,
+    feeds.FUND_CHANGES,
+    feeds.BRANCH_CSV_LINES,
+    feeds.BRANCH_UPLOAD_LINES,
+)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
