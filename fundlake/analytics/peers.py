@@ -77,19 +77,18 @@ def market_share(assets: DataFrame) -> DataFrame:
     )
 
 
-def plan_costs(performance: DataFrame, assets: DataFrame) -> DataFrame:
+def plan_costs(sized_performance: DataFrame) -> DataFrame:
     """Per category, the asset-weighted fee of Direct and of Regular plans, from each fund's latest plausible one."""
     ratio, size = F.col("expense_ratio_pct"), F.col("aum_cr")
     direct, regular = F.col("plan_type") == "Direct", F.col("plan_type") == "Regular"
     is_plausible = ratio.isNotNull() & (F.col("is_expense_ratio_out_of_range") == 0)
-    plausible = performance.where((direct | regular) & is_plausible)
-    sized = plausible.join(assets.select("amfi_code", "period_end_date", size), ["amfi_code", "period_end_date"])
+    plausible = sized_performance.where((direct | regular) & is_plausible)
 
     def weighted_ratio(plan: Column) -> Column:
         return F.sum(F.when(plan, ratio * size)) / F.sum(F.when(plan, size))
 
     return (
-        keep_last(sized, ["amfi_code"], ["period_end_date"])
+        keep_last(plausible, ["amfi_code"], ["period_end_date"])
         .groupBy("category")
         .agg(
             F.count_if(direct).alias("direct_funds"),

@@ -88,8 +88,7 @@ def fund_house_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What Direct and Regular plans cost in each category."""
-    warehouse = open_warehouse(spark, data_dir)
-    return peers.plan_costs(warehouse.performance, warehouse.assets)
+    return peers.plan_costs(open_warehouse(spark, data_dir).sized_performance)
 
 
 def expense_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,12 @@ class Warehouse(ABC):
         """Fund sizes, one row per fund and `period_end_date`."""
         return self.star_join(FACT_AUM)
 
+    @property
+    def sized_performance(self) -> DataFrame:
+        """The rows of `performance` that `assets` has a size for, with that `aum_cr`."""
+        report = ["amfi_code", "period_end_date"]
+        return self.performance.join(self.assets.select(*report, "aum_cr"), report)
+
 
 class StoredWarehouse(Warehouse):
     """The tables that a load has written."""
@@ -100,10 +106,18 @@ class FeedWarehouse(Warehouse):
         return self.star_join(fact)
 
     def star_join(self, fact: Fact) -> DataFrame:
+        return self._loadable(fact)
+
+    @property
+    def sized_performance(self) -> DataFrame:
+        """Both facts come from the same clean rows, so the feed is cleaned once and not joined with itself."""
+        return self._loadable(FACT_PERFORMANCE, "aum_cr").where(star.is_loadable(FACT_AUM))
+
+    def _loadable(self, fact: Fact, *extra: str) -> DataFrame:
         clean = fact.source.clean(read_feed(self.spark, self.data_dir, fact.source.feed))
         keyed = star.with_dimension_keys(fact, clean.withColumnRenamed(POSITION, fact.key), self.funds)
         fund_columns = [name for name in DIM_FUND.columns if name not in fact.columns]
-        return fact.conform(keyed.where(star.is_loadable(fact)), *fund_columns, fact.date)
+        return fact.conform(keyed.where(star.is_loadable(fact)), *fund_columns, fact.date, *extra)
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.analytics.queries import plan_cost_comparison
 from fundlake.cleaning import CLEANERS
 from fundlake.operators.constraints import check_table
 from fundlake.operators.joins import MAX_BROADCAST_ROWS_SETTING, broadcast_if_small
@@ -79,6 +80,11 @@ def test_only_needed_columns_are_read_from_raw_feeds(spark, awkward_dir):
     assert "feed_pos,amfi_code,nav_date,nav" in [re.sub(r"#\d+L?", "", scan) for scan in scans]
 
 
+def test_fees_and_sizes_come_from_one_scan_of_their_raw_feed(spark, awkward_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(plan_cost_comparison(spark, awkward_dir)))
+    assert sum("period_end_date" in scan for scan in scans) == 1
+
+
 def test_filters_reach_the_stored_files(spark, hot_fund_warehouse):
     plan = plan_of(sip_yoy_growth(open_warehouse(spark, hot_fund_warehouse)))
     assert "EqualTo(transaction_type,SIP)" in plan and "Join" not in plan
