@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.corpus import brought_back, text_or_empty, tucked_away
-from fundlake.operators.joins import broadcast_if_small, with_group_summary
+from fundlake.llm.sieve import Sieve
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.selection import union_all
 from fundlake.scratch import scratch_dir, scratch_table
 from fundlake.sources import files
@@ -119,11 +120,11 @@ class ExactDeduplicator(StreamJob):
 
     def _mismatches(self, hits: DataFrame) -> DataFrame:
         """The `locator` of each hit whose text is not its original's, with that text as the `variant` to group by."""
-        wanted = hits.select("locator", "original").union(hits.select("original", "original")).distinct()
-        wanted = broadcast_if_small(wanted)
+        originals = hits.select("original", "original").distinct()
+        wanted = Sieve(hits.select("locator", "original").union(originals), "locator")
         # Only the files that hold a wanted row are opened. Spark keeps a list of all files in any case.
-        docs = self._read([row.file for row in wanted.select("locator.file").distinct().collect()])
-        fetched = docs.select(_locator().alias("locator"), "text").join(wanted, "locator")
+        docs = self._read([row.file for row in wanted.listed.select("locator.file").distinct().collect()])
+        fetched = wanted.matching(docs.select(_locator().alias("locator"), "text"))
         texts = scratch_table(fetched.withColumn("text", normalized_text()), "fetched")
         is_original = F.col("locator") == F.col("original")
         copies = texts.where(~is_original).withColumnRenamed("text", "variant")
@@ -148,6 +149,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     landing = scratch_dir(spark, "landing")
     tucked_away(docs).write.parquet(landing)
-    dropped = broadcast_if_small(exact_duplicate_groups(spark, landing).where(~F.col("kept")).select("locator"))
+    dropped = Sieve(exact_duplicate_groups(spark, landing).where(~F.col("kept")).select("locator"), "locator")
     located = spark.read.parquet(landing).withColumn("locator", _locator())
-    return brought_back(located.join(dropped, "locator", "left_anti"), docs.columns)
+    return brought_back(dropped.unlisted(located), docs.columns)
