@@ -11,6 +11,7 @@ very long texts and repeated rows, and turn an empty table into an empty one.
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from fundlake.llm.simhash import drop_near_duplicates
 from fundlake.llm.tokenizing import tokenizer_path
 from fundlake.scratch import scratch_dir
 from fundlake.session import build_session, job_settings
+from fundlake.sources import files
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,15 +67,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
+def _usable_folder(spark: SparkSession, first: str) -> str:
+    """A stage's first folder that is finished or not yet begun. Those of broken-off attempts are left as they are."""
+    folders = (f"{first}_attempt{attempt}" if attempt > 1 else first for attempt in count(1))
+    return next(path for path in folders if _is_finished(spark, path) or not files.exists(spark, path))
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
-    Each stage gets a new subfolder of `output_dir`, or of the shared scratch folder if none is given.
+    Each stage gets a new subfolder of `output_dir`, or of the shared scratch folder if none is given. With `resume`,
+    an earlier run into `output_dir` is continued after its last finished stage. Without, its folders are an error.
     """
     output_dir = output_dir or scratch_dir(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        path = f"{output_dir}/{number}_{name}"
+    paths, done = [f"{output_dir}/{number}_{name}" for number, (name, _) in enumerate(STAGES, start=1)], 0
+    if resume:
+        paths = [_usable_folder(spark, path) for path in paths]
+        done = max((number for number, path in enumerate(paths, start=1) if _is_finished(spark, path)), default=0)
+    docs = spark.read.parquet(paths[done - 1]) if done else read_table(spark, sf_dir, "documents")
+    for (_, stage), path in zip(STAGES[done:], paths[done:]):
         with job_settings(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
@@ -85,8 +101,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--resume", action="store_true", help="continue after the last stage finished in output_dir")
     arguments = parser.parse_args()
-    run(build_session("fundlake-corpus"), arguments.data_dir, arguments.output_dir)
+    run(build_session("fundlake-corpus"), arguments.data_dir, arguments.output_dir, arguments.resume)
 
 
 if __name__ == "__main__":

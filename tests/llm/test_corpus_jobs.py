@@ -10,13 +10,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fundlake.definitions import sql_definition
 from fundlake.llm import queries
 from tests.llm.brute_force import plain_components, plain_fingerprint, stripped_plainly
-from tests.llm.samples import documents, odd_rows, prose, rows_of
+from tests.llm.samples import documents, documents_table, odd_rows, prose, rows_of
 from tests.support import assert_same_rows, sorted_tuples, tuples
 
 
@@ -122,5 +123,32 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sum(piece["piece"] == 0 for piece in stages[4]) == len(stages[3])
 
 
+def test_a_broken_off_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def signing(letter: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(letter)
+            return docs.withColumn("text", F.concat("text", F.lit(letter)))
+
+        return letter, stage
+
+    pq.write_table(documents_table([(1, "")]), tmp_path / "documents.parquet")
+    arguments = spark, str(tmp_path), str(tmp_path / "output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [signing("a")])
+    corpus_pipeline.run(*arguments)
+    # What a second stage might leave when it is killed, made up for the test.
+    debris = tmp_path / "output" / "2_b" / "part-0.parquet"
+    debris.parent.mkdir()
+    debris.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(signing, "abc")))
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(*arguments, resume=True)) == [(1, "abc")]
+    assert calls == list("abc") and debris.read_bytes() == b"PAR1"
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(*arguments)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], {}) == [[]] * 5
