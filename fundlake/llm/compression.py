@@ -7,7 +7,8 @@ fixed chunks are judged too.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,9 +34,11 @@ PROSE_BANDS = (
 )
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_RATIO_STEPS = 200
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, "
-    "min_ratio double, max_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
+    "min_ratio double, max_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long, "
+    "mean_chunk_ratio double"
 )
 
 
@@ -90,7 +93,8 @@ def _compression_measures(texts: Texts, rules: CompressionRules, compressor: Zst
     ends = np.minimum(texts.offsets[owners] + (places + 1) * rules.chunk_bytes, texts.offsets[owners + 1])
     ratio, low, high = ratios_and_limits(np.maximum(ends - rules.chunk_bytes, texts.offsets[owners]), ends)
     outside = [np.bincount(owners[is_outside], minlength=texts.rows) for is_outside in (ratio < low, ratio > high)]
-    return [*ratios_and_limits(texts.offsets[:-1], texts.offsets[1:]), chunks, *outside]
+    mean_ratio = np.bincount(owners, ratio, texts.rows) / np.maximum(chunks, 1)
+    return [*ratios_and_limits(texts.offsets[:-1], texts.offsets[1:]), chunks, *outside, mean_ratio]
 
 
 def judge_by_compression(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
@@ -121,3 +125,30 @@ def judge_by_compression(docs: DataFrame, rules: CompressionRules = CompressionR
     }
     judged = with_reason(map_texts(docs, text_bytes(), _MEASURES, prepare), failures)
     return judged.withColumns({"base_failed": too_short | repeats_words, "kept": F.col(REASON).isNull()})
+
+
+def fit_bands(
+    docs: DataFrame, rules: CompressionRules = CompressionRules(), reach: float = 4.0, min_documents: int = 100
+) -> CompressionRules:
+    """The rules with bands that suit these documents, for a corpus that is not prose or that needs tighter limits.
+
+    Every document that passes the base rules counts at the power of two nearest to its length, and by the mean ratio
+    of its chunks at theirs. A band extends `reach` interquartile ranges beyond the quartiles, so a minority of junk
+    cannot stretch it. Lengths with fewer than `min_documents` take their limits from their neighbours. If all have
+    fewer, as in an empty table, the rules come back unchanged. Only a histogram of under 7,000 cells is collected.
+    """
+    judged, size = judge_by_compression(docs.select("text"), rules), F.length(text_bytes())
+    whole = F.struct(size.alias("size"), F.col("ratio"))
+    chunk = F.struct(F.lit(rules.chunk_bytes).alias("size"), F.col("mean_chunk_ratio").alias("ratio"))
+    both = F.when(size > rules.chunk_bytes, F.array(whole, chunk)).when(size > 0, F.array(whole))
+    measured = judged.select(F.inline(F.when(~F.col("base_failed"), both)))
+    cell = [F.round(F.log2("size")).cast("int").alias("power"), F.floor(F.col("ratio") * _RATIO_STEPS).alias("step")]
+    bands = []
+    for power, histogram in groupby(sorted(measured.groupBy(*cell).count().collect()), lambda row: row.power):
+        _, steps, counts = np.array(list(histogram)).T
+        if counts.sum() >= min_documents:
+            quartiles = np.quantile(steps, [0.25, 0.75], weights=counts, method="inverted_cdf")
+            low, high = ((quartiles + [0, 1]) / _RATIO_STEPS).tolist()
+            margin = reach * (high - low)
+            bands.append((2**power, max(low - margin, 0.0), min(high + margin, 1.0)))
+    return replace(rules, bands=tuple(bands) or rules.bands)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from fundlake.llm.attention import Pooling, encode, gradients, initial_weights
-from fundlake.llm.compression import judge_by_compression
+from fundlake.llm.compression import CompressionRules, fit_bands, judge_by_compression
 from fundlake.llm.quality_model import QualityModel, drop_low_quality, score_quality, train_quality_model
 from tests.llm.samples import bag, documents, odd_rows, prose, rows_of
 from tests.support import frame
@@ -52,6 +52,27 @@ def test_bands_keep_prose_of_any_length_and_reject_both_extremes(spark):
     assert [(row.reason, row.kept) for row in judged] == [(reason, reason is None) for _, reason in cases]
 
 
+def log_records(seed: int, lines: int) -> str:
+    """A machine's log, made up for the test, which compresses far better than prose."""
+    draw = random.Random(seed)
+    entry = '{{"service":"price-loader","level":"info","event":"batch_stored","region":"west","rows":{}}}\n'
+    return "".join(entry.format(draw.randrange(10**6)) for _ in range(lines))
+
+
+def test_fitted_bands_keep_unseen_texts_of_the_corpus_and_reject_its_junk(spark):
+    junk = [noise(seed, 6000) for seed in range(12)]
+    corpus = [log_records(seed, 60 + seed) for seed in range(300)] + junk
+    rules = fit_bands(documents(spark, [*enumerate(corpus), *odd_rows()]), min_documents=30)
+    assert [length for length, _, _ in rules.bands] == [1024, 8192, 16384, 32768]
+    unseen = documents(spark, enumerate([log_records(lines, lines + 7) for lines in (80, 150, 330)] + junk[:1]))
+    verdicts = [
+        [row.reason for row in judge_by_compression(unseen, chosen).orderBy("doc_id").collect()]
+        for chosen in (CompressionRules(), rules)
+    ]
+    assert verdicts == [["repetitive"] * 3 + ["incompressible"], [None] * 3 + ["incompressible"]]
+    assert fit_bands(documents(spark, [])) == CompressionRules()
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(1)
     weights = {name: draw.normal(0, 0.5, values.shape) for name, values in initial_weights(5, draw).items()}
