@@ -26,7 +26,8 @@ from xxhash import xxh64_intdigest
 from fundlake.llm.batches import Texts, whole_groups
 from fundlake.llm.components import LINKS, as_stars, lowest_reachable
 from fundlake.llm.corpus import map_texts, row_key, spare_name, text_bytes
-from fundlake.operators.joins import broadcast_if_small, with_group_summary
+from fundlake.llm.sieve import Sieve
+from fundlake.operators.joins import with_group_summary
 from fundlake.operators.selection import union_all
 from fundlake.scratch import scratch_table
 
@@ -172,9 +173,8 @@ def drop_near_duplicates(
     per_key = _keepers(docs, shingle_words, max_distance, max_bucket).groupBy("key", "keeper").count()
     stays, key = F.col("key") == F.col("keeper"), spare_name(docs, "key")
     troubled = per_key.where(~stays | (F.col("count") > 1)).select(F.col("key").alias(key), stays.alias("stays"))
-    troubled = broadcast_if_small(troubled)
-    keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(troubled, key, "left_anti")
-    if troubled.where("stays").count():
-        kept = kept.union(keyed.join(troubled.where("stays"), key, "left_semi").dropDuplicates([key]))
+    sieve, keyed = Sieve(troubled, key), docs.withColumn(key, row_key())
+    kept, twins = sieve.unlisted(keyed), sieve.listed.where("stays").select(key)
+    if twins.count():
+        kept = kept.unionByName(Sieve(twins, key).matching(keyed).dropDuplicates([key]))
     return kept.drop(key)
