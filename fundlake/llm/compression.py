@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
@@ -20,6 +20,8 @@ from fundlake.llm.corpus import TextKernel, map_texts, text_bytes
 from fundlake.llm.words import Words
 from fundlake.operators.screening import REASON, with_reason
 
+Bands = tuple[tuple[int, float, float], ...]
+
 # Bytes, and the lowest and highest ratio of compressed to raw size that prose of that length has at level 3.
 PROSE_BANDS = (
     (64, 0.45, 1.00),
@@ -38,7 +40,7 @@ _RATIO_STEPS = 200
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, "
     "min_ratio double, max_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long, "
-    "mean_chunk_ratio double"
+    "mean_chunk_ratio double, chunk_ratios array<double>"
 )
 
 
@@ -50,7 +52,7 @@ class CompressionRules:
     more bytes a character compress less, so their share of a text raises its upper limit by up to `wide_allowance`.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     level: int = 3
     wide_allowance: float = 0.15
     chunk_bytes: int = 1024
@@ -76,15 +78,27 @@ def _word_measures(texts: Texts) -> list:
     ]
 
 
+def _interpolated(bands: Bands, sizes: np.ndarray) -> np.ndarray:
+    lengths, *limits = np.array(bands).T
+    return np.array([np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits])
+
+
+def _limits(bands: Bands, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest ratio for each size. Beyond their lengths, bands widen as the limits of prose move."""
+    low, high = _interpolated(bands, sizes)
+    nearest = np.clip(sizes, bands[0][0], bands[-1][0])
+    low_drift, high_drift = _interpolated(PROSE_BANDS, sizes) / _interpolated(PROSE_BANDS, nearest)
+    return low * np.minimum(low_drift, 1), np.minimum(high * np.maximum(high_drift, 1), 1)
+
+
 def _compression_measures(texts: Texts, rules: CompressionRules, compressor: ZstdCompressor) -> list:
-    lengths, lows, highs = np.array(rules.bands).T
     wide_characters = np.flatnonzero(texts.data >= 0xE0)
 
     def ratios_and_limits(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.maximum(ends - starts, 1)
         packed = np.array([len(compressor.compress(texts.data[start:end])) for start, end in zip(starts, ends)])
         wide = np.searchsorted(wide_characters, ends) - np.searchsorted(wide_characters, starts)
-        low, high = (np.interp(np.log(sizes), np.log(lengths), limits) for limits in (lows, highs))
+        low, high = _limits(rules.bands, sizes)
         return np.minimum(packed / sizes, 1), low, high + rules.wide_allowance * np.minimum(3 * wide / sizes, 1)
 
     # The last chunk ends with its text and overlaps the one before, so that all have the same length.
@@ -94,7 +108,8 @@ def _compression_measures(texts: Texts, rules: CompressionRules, compressor: Zst
     ratio, low, high = ratios_and_limits(np.maximum(ends - rules.chunk_bytes, texts.offsets[owners]), ends)
     outside = [np.bincount(owners[is_outside], minlength=texts.rows) for is_outside in (ratio < low, ratio > high)]
     mean_ratio = np.bincount(owners, ratio, texts.rows) / np.maximum(chunks, 1)
-    return [*ratios_and_limits(texts.offsets[:-1], texts.offsets[1:]), chunks, *outside, mean_ratio]
+    chunk_ratios = np.split(ratio, np.cumsum(chunks))[:-1]
+    return [*ratios_and_limits(texts.offsets[:-1], texts.offsets[1:]), chunks, *outside, mean_ratio, chunk_ratios]
 
 
 def judge_by_compression(docs: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
@@ -127,28 +142,69 @@ def judge_by_compression(docs: DataFrame, rules: CompressionRules = CompressionR
     return judged.withColumns({"base_failed": too_short | repeats_words, "kept": F.col(REASON).isNull()})
 
 
+def _pooled(histogram: list[Row], min_documents: int) -> list[list[Row]]:
+    """The cells in runs of neighbouring lengths that each have `min_documents`. What is left over joins the last."""
+    pools, pending = [], []
+    for _, cells in groupby(sorted(histogram), lambda cell: cell.length_step):
+        pending += cells
+        if sum(cell.documents for cell in pending) >= min_documents:
+            pools.append(pending)
+            pending = []
+    if pools:
+        pools[-1] += pending
+    return pools
+
+
+def _smoothed(bands: list[tuple[int, float, float]]) -> Bands:
+    """Widen each band to the median of up to five around it, so that a mass of copies cannot narrow it at one length.
+
+    Limits that fall steadily with the length stay as they are, and so do those at either end.
+    """
+    smoothed = []
+    for place, (length, own_low, own_high) in enumerate(bands):
+        radius = min(2, place, len(bands) - 1 - place)
+        _, low, high = np.median(bands[place - radius : place + radius + 1], axis=0).tolist()
+        smoothed.append((length, min(low, own_low), max(high, own_high)))
+    return tuple(smoothed)
+
+
 def fit_bands(
-    docs: DataFrame, rules: CompressionRules = CompressionRules(), reach: float = 4.0, min_documents: int = 100
+    docs: DataFrame,
+    rules: CompressionRules = CompressionRules(),
+    reach: float = 4.0,
+    min_documents: int = 100,
+    steps_per_doubling: int = 1,
+    headroom: float = 0.0,
 ) -> CompressionRules:
     """The rules with bands that suit these documents, for a corpus that is not prose or that needs tighter limits.
 
-    Every document that passes the base rules counts at the power of two nearest to its length, and by the mean ratio
-    of its chunks at theirs. A band extends `reach` interquartile ranges beyond the quartiles, so a minority of junk
-    cannot stretch it. Lengths with fewer than `min_documents` take their limits from their neighbours. If all have
-    fewer, as in an empty table, the rules come back unchanged. Only a histogram of under 7,000 cells is collected.
+    Every document that passes the base rules counts at the nearest of `steps_per_doubling` lengths per power of two,
+    and its chunks share one more count at their length. A band extends `reach` interquartile ranges beyond the
+    quartiles, so a minority of junk cannot stretch it. Names, numbers and quotations raise the ratio of sound text, and
+    of single chunks most, so the upper limit also exceeds its quartile by at least the share `headroom`.
+
+    Lengths with fewer than `min_documents` are pooled with their neighbours. If all together have fewer, as in an
+    empty table, the rules come back unchanged. Only a histogram of at most 201 cells per length is collected.
     """
     judged, size = judge_by_compression(docs.select("text"), rules), F.length(text_bytes())
-    whole = F.struct(size.alias("size"), F.col("ratio"))
-    chunk = F.struct(F.lit(rules.chunk_bytes).alias("size"), F.col("mean_chunk_ratio").alias("ratio"))
-    both = F.when(size > rules.chunk_bytes, F.array(whole, chunk)).when(size > 0, F.array(whole))
-    measured = judged.select(F.inline(F.when(~F.col("base_failed"), both)))
-    cell = [F.round(F.log2("size")).cast("int").alias("power"), F.floor(F.col("ratio") * _RATIO_STEPS).alias("step")]
+    whole = F.struct(size.alias("size"), F.array("ratio").alias("ratios"))
+    chunks = F.struct(F.lit(rules.chunk_bytes).alias("size"), F.col("chunk_ratios").alias("ratios"))
+    both = F.when(size > rules.chunk_bytes, F.array(whole, chunks)).when(size > 0, F.array(whole))
+    # As decimals, the shares add up to the same in any order.
+    share = (1 / F.size("ratios")).cast("decimal(13,12)").alias("share")
+    listed = judged.select(F.inline(F.when(~F.col("base_failed"), both)))
+    measured = listed.select("*", share).select("size", "share", F.explode("ratios").alias("ratio"))
+    histogram = measured.groupBy(
+        F.round(F.log2("size") * steps_per_doubling).cast("int").alias("length_step"),
+        F.floor(F.col("ratio") * _RATIO_STEPS).alias("ratio_step"),
+    ).agg(F.sum("share").cast("double").alias("documents"))
     bands = []
-    for power, histogram in groupby(sorted(measured.groupBy(*cell).count().collect()), lambda row: row.power):
-        _, steps, counts = np.array(list(histogram)).T
-        if counts.sum() >= min_documents:
-            quartiles = np.quantile(steps, [0.25, 0.75], weights=counts, method="inverted_cdf")
-            low, high = ((quartiles + [0, 1]) / _RATIO_STEPS).tolist()
-            margin = reach * (high - low)
-            bands.append((2**power, max(low - margin, 0.0), min(high + margin, 1.0)))
-    return replace(rules, bands=tuple(bands) or rules.bands)
+    for pool in _pooled(histogram.collect(), min_documents):
+        length_steps, ratio_steps, counts = np.array(pool).T
+        middle = int(np.quantile(length_steps, 0.5, weights=counts, method="inverted_cdf"))
+        quartiles = np.quantile(ratio_steps, [0.25, 0.75], weights=counts, method="inverted_cdf")
+        low, high = ((quartiles + [0, 1]) / _RATIO_STEPS).tolist()
+        margin = reach * (high - low)
+        floor, ceiling = max(low - margin, 0.0), min(high + max(margin, headroom * high), 1.0)
+        bands.append((round(2 ** (middle / steps_per_doubling)), floor, ceiling))
+    return replace(rules, bands=_smoothed(bands) or rules.bands)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.byte_bpe import ID_TYPE, encode_texts
-from fundlake.llm.compression import judge_by_compression
+from fundlake.llm.compression import fit_bands, judge_by_compression
 from fundlake.llm.corpus import read_table, text_bytes
 from fundlake.llm.exact_dedup import exact_duplicate_groups
 from fundlake.llm.packing import pack_documents
@@ -24,6 +24,8 @@ from fundlake.scratch import scratch_dir, scratch_table
 
 TOKENIZER_FILE, RANK_FILE = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS, END_ID = 1024, 2
+# The reach is Tukey's usual fence for outliers. Within a quarter of a doubling, length barely moves the ratio.
+BAND_REACH, BAND_STEPS, BAND_HEADROOM = 1.5, 4, 0.25
 MIN_QUALITY = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 MIN_REPEAT_BYTES = 400
@@ -81,8 +83,10 @@ def bpe_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document has enough words, and compresses as prose of its length does."""
-    judged = judge_by_compression(_documents(spark, data_dir)).drop("text")
+    """Whether each document has enough words, and compresses as the table's other texts of its length do."""
+    docs = _documents(spark, data_dir)
+    rules = fit_bands(docs, reach=BAND_REACH, steps_per_doubling=BAND_STEPS, headroom=BAND_HEADROOM)
+    judged = judge_by_compression(docs, rules).drop("text", "chunk_ratios")
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -94,6 +96,22 @@ def test_quality_judgements_agree_with_labels_that_were_not_learned_from(spark,
     assert all(kept for doc_id, kept in verdicts if labels.get(doc_id) == 1)
 
 
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_verdicts_reject_words_padded_with_symbols_and_keep_prose(spark, tmp_path, copies):
+    clean = [prose(seed, 400 + seed) for seed in range(1200)]
+    rare_lengths = [prose(1, 60), prose(2, 20_000)]
+    # Corrupted on purpose and made up for the test: filler after every word, and encoded noise.
+    fillers = ["||| ", "### ", "$$$ "]
+    padded = [filler.join(prose(words, words).split()) for words in range(500, 1500, 100) for filler in fillers]
+    noise = base64.encodebytes(random.Random(1).randbytes(4000)).decode()
+    near_copies = [f"{prose(3, 800)} {noise[:400]} {number}" for number in range(copies)]
+    good = clean + rare_lengths + near_copies
+    pq.write_table(documents_table(enumerate([*good, *padded, noise])), tmp_path / "documents.parquet")
+    verdicts = queries.compression_verdicts(spark, str(tmp_path))
+    reasons = [None] * len(good) + ["repetitive"] * len(padded) + ["incompressible"]
+    assert sorted_tuples(verdicts, "doc_id", "reason", "kept") == [(n, why, not why) for n, why in enumerate(reasons)]
+
+
 def run_pipeline(spark, tmp_path, rows: list[tuple], labels: dict[int, int]) -> list[list[dict]]:
     """The rows that each stage wrote."""
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
