@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
+from datetime import date, timedelta
+from fractions import Fraction
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake.analytics import queries, sketches
-from tests.support import defined_rows, grouped, sorted_tuples, tuples
+from tests.support import defined_rows, grouped, sorted_tuples, tuples, write_feeds
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -54,6 +57,37 @@ def test_gains_equal_those_of_a_queue_of_lots(setting):
     assert sorted_tuples(queries.fifo_realized_gains(*setting)) == sorted(expected)
 
 
+def test_a_pooled_holding_with_huge_trades_is_matched_exactly_in_slices(wide_spark, tmp_path):
+    # Trades made up for the test, some with absurdly mistyped amounts.
+    mistyped = {0: (True, "3"), 20: (False, "2e23"), 45: (True, "4e24"), 70: (False, "1e60"), 100: (True, "8e61")}
+    draw, prices, trades, lots, expected = Random(4), [], [], deque(), []
+    for n in range(120):
+        day, nav = date(2024, 1, 1) + timedelta(15 * n), draw.choice(["0.5", "1", "2", "4"])
+        is_sale, amount = mistyped.get(n, (draw.random() < 0.4, str(draw.randrange(1, 10**5) / 100)))
+        prices.append({"nav_date": str(day), "nav": nav})
+        kind = "Redemption" if is_sale else "SIP"
+        trades.append({"transaction_date": str(day), "transaction_type": kind, "amount": amount})
+        units = wanted = Fraction(amount) / Fraction(nav)
+        if not is_sale:
+            lots.append((units, day, nav))
+            continue
+        gains = [0, 0]
+        while wanted and lots:
+            held, bought_on, cost = lots.popleft()
+            used = min(wanted, held)
+            gains[(day - bought_on).days > 365] += used * (Fraction(nav) - Fraction(cost))
+            wanted -= used
+            if held > used:
+                lots.appendleft((held - used, bought_on, cost))
+        expected.append((f"T{n + 1}", "I1", 1, *map(float, [units - wanted, wanted, *gains])))
+    assert all(any(row[column] for row in expected) for column in (3, 4, 5, 6))
+    folder = write_feeds(tmp_path, fund_master=[{}], nav_history=prices, investor_transactions=trades)
+    found = queries.fifo_realized_gains(wide_spark, folder)
+    assert sorted_tuples(found) == sorted(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "_slice" in plan and not any(word in plan for word in ("Python", "Pandas", "InArrow"))
+
+
 def test_xirr_is_a_root_wherever_one_is_bracketed(setting):
     valued_on = max(row["nav_date"] for row in defined_rows(setting[1], "loaded_prices", "nav_date"))
     trades = grouped([row for row in defined_rows(setting[1], "allotments") if row["price_date"]], "investor_id")

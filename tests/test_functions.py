@@ -18,6 +18,7 @@ from fundlake.functions.exact import exact_net, exact_sum, exact_worth, rounded_
 from fundlake.functions.numbers import any_outside, parse_number, round_nav
 from fundlake.functions.rates import balancing_log_growth, cash_flow
 from fundlake.functions.text import MISSING_TOKENS, WHITE_SPACE, null_if_missing, standardize
+from fundlake.functions.wide import Wide
 from tests.support import frame, tuples
 
 
@@ -157,3 +158,12 @@ def test_rates_balance_flows_even_over_centuries(spark):
     assert factors == {
         "a year": pytest.approx(1.12), "centuries": pytest.approx(2.0), "only payments": None, "nothing": None
     }
+
+
+def test_wide_numbers_keep_small_differences_beside_any_double(spark):
+    values = [0.0, 0.0001, 1234.5678, 1e16, 2e23, 1.2345678901234567e40, 1.7976931348623157e308, math.inf]
+    wide = Wide.for_sums(math.inf, 4)
+    rows = frame(spark, "x double", zip(values)).select("x", wide.of("x").alias("a"), wide.of(F.lit(0.0003)).alias("b"))
+    rows = rows.withColumn("less", wide.net(["a"], ["b"])).withColumn("gap", wide.net(["less"], ["a"]))
+    found = rows.select("x", wide.to_double("a").alias("a"), wide.to_double("gap").alias("gap"))
+    assert tuples(found) == [(value, value, -0.0003) for value in values]
