@@ -8,10 +8,15 @@ from urllib.parse import urlparse
 
 import pytest
 
+from fundlake.cleaning import CLEANERS
+from fundlake.definitions import sql_definition
 from fundlake.plans import queries as jobs
+from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
+from fundlake.plans.export import export_tables
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import run_together
-from tests.support import write_feeds
+from fundlake.sources.store import Store
+from tests.support import assert_same_rows, run_sql, write_feeds
 
 ROWS = 3000
 
@@ -44,3 +49,15 @@ def test_a_load_keeps_no_working_copy_of_its_rows(spark, feeds_dir, tmp_path, sc
     counts = jobs.load_warehouse(spark, feeds_dir, str(tmp_path))
     assert scratch_bytes() < ROWS
     assert ("fact_transactions", ROWS, ROWS, 0, "OK") in counts.collect()
+
+
+def test_large_clean_feeds_are_compressed_unchanged_and_exported_plain(spark, awkward_dir, tmp_path):
+    session, stored, exported = spark.newSession(), tmp_path / "clean", tmp_path / "export"
+    session.conf.set(MAX_PLAIN_ROWS_SETTING, "1")
+    jobs.clean_all_feeds(session, awkward_dir, str(stored))
+    export_tables(session, str(stored), [cleaner.output for cleaner in CLEANERS], str(exported))
+    assert {file.suffix for file in stored.glob("clean_*/*/part-*")} == {".gz"}
+    assert {file.suffix for file in exported.glob("*/part-*")} == {".csv"}
+    for cleaner in CLEANERS:
+        rows = Store(session, str(stored)).read(cleaner.output).select(*cleaner.columns)
+        assert_same_rows(rows.toArrow(), run_sql(awkward_dir, sql_definition(cleaner.output)))
