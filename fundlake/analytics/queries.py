@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.analytics import flows, holdings, investors, peers, returns, risk, similarity, sketches, statements
+from fundlake.scratch import scratch_table
 from fundlake.sources.feeds import FUND_CHANGES, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse.history import merger_survivors
@@ -29,7 +30,7 @@ def fund_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's moving average, rolling volatility and 52-week range on every pricing day."""
-    return returns.rolling_stats(open_warehouse(spark, data_dir).prices)
+    return scratch_table(returns.rolling_stats(open_warehouse(spark, data_dir).prices), "rolling-stats")
 
 
 def nav_spike_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from fundlake.analytics import queries as analytics
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
-from fundlake.session import run_together
+from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
 from fundlake.sources.store import Store
 from tests.support import assert_same_rows, run_sql, write_feeds
 
@@ -61,3 +63,46 @@ def test_large_clean_feeds_are_compressed_unchanged_and_exported_plain(spark, aw
     for cleaner in CLEANERS:
         rows = Store(session, str(stored)).read(cleaner.output).select(*cleaner.columns)
         assert_same_rows(rows.toArrow(), run_sql(awkward_dir, sql_definition(cleaner.output)))
+
+
+def test_a_job_reads_more_data_in_more_tasks_however_few_cores_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.range(0, 5_000_000, 1, 4).select(F.xxhash64("id")).write.parquet(str(tmp_path / "rows"))
+    with job_settings(session):
+        assert session.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() == 4
+
+
+def test_a_cluster_job_is_not_held_to_a_few_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr("fundlake.session.is_single_process", lambda _: False)
+    monkeypatch.setitem(RUNTIME_DEFAULTS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = session.range(500_000).select(F.xxhash64("id").alias("key")).distinct()
+    assert len(scratch_table(rows, "keys").inputFiles()) > 2
+
+
+@pytest.fixture
+def runs_in_small_tasks(spark, feeds_dir, monkeypatch, request):
+    """Tells whether a query, called with a plain session, reads its feeds in splits of the jobs' own size."""
+    assert "spark.sql.files.maxPartitionBytes" in RUNTIME_DEFAULTS
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run(query, feed: str = "investor_transactions") -> bool:
+        splits = 20
+        size = Path(feeds_dir, f"{feed}.parquet").stat().st_size // splits
+        monkeypatch.setitem(RUNTIME_DEFAULTS, "spark.sql.files.maxPartitionBytes", str(size))
+        context.setLocalProperty("spark.jobGroup.id", request.node.name)
+        try:
+            query(spark.newSession(), feeds_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        started = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(request.node.name)]
+        stages = [tracker.getStageInfo(stage) for job in started for stage in job.stageIds]
+        return any(stage.numTasks >= splits for stage in stages if stage)
+
+    return run
+
+
+def test_rolling_statistics_run_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(analytics.fund_rolling_stats, "nav_history")
