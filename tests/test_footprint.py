@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundlake.analytics import queries as analytics
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
+from fundlake.learning.queries import sip_stop_prediction
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
@@ -106,3 +107,7 @@ def runs_in_small_tasks(spark, feeds_dir, monkeypatch, request):
 
 def test_rolling_statistics_run_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(analytics.fund_rolling_stats, "nav_history")
+
+
+def test_sip_stops_are_predicted_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(sip_stop_prediction)
