@@ -111,3 +111,7 @@ def test_rolling_statistics_run_in_small_tasks(runs_in_small_tasks):
 
 def test_sip_stops_are_predicted_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(sip_stop_prediction)
+
+
+def test_kyc_changes_are_traced_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(analytics.kyc_status_changes)
