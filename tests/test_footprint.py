@@ -115,3 +115,7 @@ def test_sip_stops_are_predicted_in_small_tasks(runs_in_small_tasks):
 
 def test_kyc_changes_are_traced_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(analytics.kyc_status_changes)
+
+
+def test_active_investors_are_estimated_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(analytics.approx_active_investors)
