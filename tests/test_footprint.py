@@ -119,3 +119,7 @@ def test_kyc_changes_are_traced_in_small_tasks(runs_in_small_tasks):
 
 def test_active_investors_are_estimated_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(analytics.approx_active_investors)
+
+
+def test_transactions_are_cleaned_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(jobs.clean_investor_transactions)
