@@ -123,3 +123,7 @@ def test_active_investors_are_estimated_in_small_tasks(runs_in_small_tasks):
 
 def test_transactions_are_cleaned_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(jobs.clean_investor_transactions)
+
+
+def test_transactions_are_loaded_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(jobs.load_fact_transactions)
