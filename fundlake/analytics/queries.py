@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.analytics import flows, holdings, investors, peers, returns, risk, similarity, sketches, statements
-from fundlake.scratch import scratch_table
+from fundlake.scratch import materialize, scratch_table
 from fundlake.sources.feeds import FUND_CHANGES, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse.history import merger_survivors
@@ -221,4 +221,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts behind an outsized share of all transactions, such as pooled accounts."""
-    return sketches.heavy_investors(open_warehouse(spark, data_dir).transactions)
+    return materialize(sketches.heavy_investors(open_warehouse(spark, data_dir).transactions))

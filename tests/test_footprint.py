@@ -127,3 +127,7 @@ def test_transactions_are_cleaned_in_small_tasks(runs_in_small_tasks):
 
 def test_transactions_are_loaded_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(jobs.load_fact_transactions)
+
+
+def test_heavy_investors_are_found_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(analytics.approx_heavy_investors)
