@@ -216,7 +216,7 @@ def approx_active_investors(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail sizes of transactions per type, category and year."""
-    return sketches.amount_quantiles(open_warehouse(spark, data_dir).transactions)
+    return materialize(sketches.amount_quantiles(open_warehouse(spark, data_dir).transactions))
 
 
 def approx_heavy_investors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,7 @@ def test_transactions_are_loaded_in_small_tasks(runs_in_small_tasks):
 
 def test_heavy_investors_are_found_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(analytics.approx_heavy_investors)
+
+
+def test_amount_quantiles_are_estimated_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(analytics.approx_amount_quantiles)
