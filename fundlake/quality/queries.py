@@ -12,6 +12,7 @@ from fundlake.cleaning.cleaner import Cleaner
 from fundlake.cleaning.performance import MEASURES
 from fundlake.operators.selection import union_all
 from fundlake.quality import findings, profiles, uploads
+from fundlake.scratch import materialize
 from fundlake.sources.feeds import BRANCH_UPLOAD_LINES, FUND_MASTER, INVESTOR_TRANSACTIONS, NAV_HISTORY, read_feed
 from fundlake.warehouse.schema import FACTS
 from fundlake.warehouse.views import FeedWarehouse
@@ -27,7 +28,8 @@ def _per_feed(spark: SparkSession, data_dir: str, examine: Callable[[Cleaner, Da
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, missing tokens and distinct values of every raw column."""
-    return _per_feed(spark, data_dir, lambda cleaner, raw: profiles.missing_values(raw, cleaner.feed.content))
+    profile = _per_feed(spark, data_dir, lambda cleaner, raw: profiles.missing_values(raw, cleaner.feed.content))
+    return materialize(profile)
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from fundlake.learning.queries import sip_stop_prediction
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
+from fundlake.quality.queries import missing_value_profile
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
 from fundlake.sources.store import Store
@@ -135,3 +136,7 @@ def test_heavy_investors_are_found_in_small_tasks(runs_in_small_tasks):
 
 def test_amount_quantiles_are_estimated_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(analytics.approx_amount_quantiles)
+
+
+def test_missing_values_are_counted_in_small_tasks(runs_in_small_tasks):
+    assert runs_in_small_tasks(missing_value_profile)
