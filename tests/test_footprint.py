@@ -140,3 +140,8 @@ def test_amount_quantiles_are_estimated_in_small_tasks(runs_in_small_tasks):
 
 def test_missing_values_are_counted_in_small_tasks(runs_in_small_tasks):
     assert runs_in_small_tasks(missing_value_profile)
+
+
+def test_the_dictionary_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
+    jobs.warehouse_data_dictionary(spark, feeds_dir, str(tmp_path))
+    assert scratch_bytes() < 10 * ROWS
