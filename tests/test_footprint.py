@@ -145,3 +145,8 @@ def test_missing_values_are_counted_in_small_tasks(runs_in_small_tasks):
 def test_the_dictionary_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
     jobs.warehouse_data_dictionary(spark, feeds_dir, str(tmp_path))
     assert scratch_bytes() < 10 * ROWS
+
+
+def test_a_release_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
+    jobs.release_quarantined_rows(spark, feeds_dir, str(tmp_path))
+    assert scratch_bytes() < 10 * ROWS
