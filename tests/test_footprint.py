@@ -150,3 +150,8 @@ def test_the_dictionary_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_
 def test_a_release_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
     jobs.release_quarantined_rows(spark, feeds_dir, str(tmp_path))
     assert scratch_bytes() < 10 * ROWS
+
+
+def test_reporting_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
+    jobs.run_all_reports(spark, feeds_dir, str(tmp_path))
+    assert scratch_bytes() < 10 * ROWS
