@@ -155,3 +155,8 @@ def test_a_release_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path,
 def test_reporting_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
     jobs.run_all_reports(spark, feeds_dir, str(tmp_path))
     assert scratch_bytes() < 10 * ROWS
+
+
+def test_reading_slices_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
+    jobs.read_warehouse_slices(spark, feeds_dir, str(tmp_path))
+    assert scratch_bytes() < 10 * ROWS
