@@ -15,7 +15,7 @@ from fundlake.operators.screening import REASON, accepted, add_up, any_null, ref
 from fundlake.operators.selection import keep_last
 from fundlake.scratch import materialize
 from fundlake.session import run_together
-from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, POSITION
+from fundlake.sources.feeds import ARRIVAL, INVESTOR_TRANSACTIONS, POSITION
 from fundlake.sources.store import Layout, Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class TransactionJob(StreamJob):
     feeds = (INVESTOR_TRANSACTIONS,)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return with_copy_counts(TRANSACTIONS.screen(raw), TRANSACTIONS.keys)
+        return with_copy_counts(TRANSACTIONS.screen(raw.drop(ARRIVAL)), TRANSACTIONS.keys)
 
     def new_transactions(self, batch: DataFrame) -> DataFrame:
         """The clean transactions that this batch is the first to bring."""

@@ -20,7 +20,8 @@ from fundlake.quality.queries import missing_value_profile
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
 from fundlake.sources.store import Store
-from tests.support import assert_same_rows, run_sql, write_feeds
+from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
+from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
 
@@ -160,3 +161,13 @@ def test_reporting_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path,
 def test_reading_slices_keeps_no_working_copy_of_the_load(spark, feeds_dir, tmp_path, scratch_bytes):
     jobs.read_warehouse_slices(spark, feeds_dir, str(tmp_path))
     assert scratch_bytes() < 10 * ROWS
+
+
+@pytest.mark.parametrize("word_bits", [1, 19])
+def test_only_repeated_keys_are_counted_in_a_batch_and_shared_hashes_lose_no_row(spark, monkeypatch, word_bits):
+    monkeypatch.setattr("fundlake.operators.joins._BITMAP_WORD_BITS", word_bits)
+    firsts = [(None, 0), *[(key, key) for key in range(1, 500)]]
+    rows = [(key, position, None) for key, position in [*firsts, (None, 600), (7, 601), (7, 602)]]
+    batch = with_copy_counts(frame(spark, "key int, feed_pos bigint, reason string", [*rows, (8, 1, "bad")]), ["key"])
+    assert sorted_tuples(batch.dropna(subset="copies_so_far"), "key", "copies_so_far") == [(None, 2), (7, 3)]
+    assert sorted_tuples(new_first_copies(batch, ["key"])) == firsts
