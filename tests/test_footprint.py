@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -21,6 +22,7 @@ from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
 from fundlake.sources.store import Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
+from fundlake.streaming.prices import price_orders
 from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
@@ -171,3 +173,18 @@ def test_only_repeated_keys_are_counted_in_a_batch_and_shared_hashes_lose_no_row
     batch = with_copy_counts(frame(spark, "key int, feed_pos bigint, reason string", [*rows, (8, 1, "bad")]), ["key"])
     assert sorted_tuples(batch.dropna(subset="copies_so_far"), "key", "copies_so_far") == [(None, 2), (7, 3)]
     assert sorted_tuples(new_first_copies(batch, ["key"])) == firsts
+
+
+def test_orders_find_a_later_quote_without_lists_of_each_weeks_quotes(spark, capsys):
+    day, now, late = partial(date, 2024, 1), datetime(2024, 1, 10), datetime(2024, 3, 1)
+    order_columns = "transaction_id string, amfi_code bigint, transaction_date date, amount double"
+    orders = [(name, 1, day(number), 100.0, now) for name, number in (("A", 1), ("B", 2), ("C", 9), ("D", 11))]
+    quotes = [(1, day(2), 1.0, late), (1, day(3), 2.0, None), (1, day(9), 4.0, now), (1, day(10), 5.0, now)]
+    priced = price_orders(
+        frame(spark, f"{order_columns}, received_at timestamp_ntz", orders),
+        frame(spark, "amfi_code bigint, nav_date date, nav double, received_at timestamp_ntz", quotes),
+    )
+    priced.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    expected = [("A", None, None), ("B", day(9), 25.0), ("C", day(9), 25.0), ("D", None, None)]
+    assert sorted_tuples(priced, "transaction_id", "price_date", "units") == expected
