@@ -13,7 +13,7 @@ from fundlake.functions.exact import exact_net, exact_sums
 from fundlake.operators.running import Groups, scan_groups, tally_between
 from fundlake.operators.screening import REASON, accepted, add_up, any_null, refused
 from fundlake.operators.selection import keep_last
-from fundlake.scratch import materialize
+from fundlake.scratch import scratch_table
 from fundlake.session import run_together
 from fundlake.sources.feeds import ARRIVAL, INVESTOR_TRANSACTIONS, POSITION
 from fundlake.sources.store import Layout, Store
@@ -77,9 +77,14 @@ class DailyFundFlows(TransactionJob):
 
 
 def _unverified_totals(steps: DataFrame, groups: type[Groups]) -> DataFrame:
-    """Give each step the investor's `total` and `purchases` since their last verified one, itself included."""
+    """Give each step the investor's `total` and `purchases` since their last verified one, itself included.
+
+    A verified step that follows another changes nothing, and is left out.
+    """
     in_feed = groups(steps, ["investor_id"], [POSITION])
-    tallied = in_feed.tally_before(in_feed.rows, F.col("purchases"), "total", "tally")
+    compared = in_feed.latest_before(in_feed.rows, was_reset=F.col("resets"))
+    effective = compared.where(~(F.col("resets") & F.col("was_reset")).eqNullSafe(True))
+    tallied = in_feed.tally_before(effective, F.col("purchases"), "total", "tally")
     running = in_feed.latest_before(tallied, reset=F.when(F.col("resets"), F.col("tally")))
     purchases_before, total_before = tally_between(F.col("reset"), F.col("tally"))
     return running.withColumn("total_before", total_before).select(
@@ -119,7 +124,8 @@ class KycAlerts(TransactionJob):
         )
         # An investor's stored totals have no position, so they sort first and open the running sums.
         opened = self.with_stored(store, self.totals, steps, ["investor_id"])
-        running = materialize(scan_groups(opened, ["investor_id"], _unverified_totals).dropna(subset=POSITION))
+        totalled = scan_groups(opened, ["investor_id"], _unverified_totals)
+        running = scratch_table(totalled.dropna(subset=POSITION), "running")
         alerts = running.where((F.col("total_before") <= self.limit) & (F.col("total") > self.limit)).select(
             "transaction_id",
             "investor_id",

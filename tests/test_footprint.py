@@ -14,6 +14,7 @@ from fundlake.analytics import queries as analytics
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
+from fundlake.operators.running import Groups, SlicedGroups
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
@@ -23,6 +24,7 @@ from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
 from fundlake.sources.store import Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
+from fundlake.streaming.transactions import _unverified_totals
 from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
@@ -188,3 +190,12 @@ def test_orders_find_a_later_quote_without_lists_of_each_weeks_quotes(spark, cap
     assert "collect_list" not in capsys.readouterr().out
     expected = [("A", None, None), ("B", day(9), 25.0), ("C", day(9), 25.0), ("D", None, None)]
     assert sorted_tuples(priced, "transaction_id", "price_date", "units") == expected
+
+
+@pytest.mark.parametrize("groups", [Groups, SlicedGroups])
+def test_a_run_of_verified_transactions_is_totalled_once(spark, groups):
+    amounts = [None, None, 5.0, 6.0, None, None, None, 7.0]
+    rows = [("I1", n, amount is None, amount, int(amount is not None)) for n, amount in enumerate(amounts)]
+    steps = frame(spark, "investor_id string, feed_pos bigint, resets boolean, total double, purchases bigint", rows)
+    totals = _unverified_totals(steps.withColumns({"transaction_id": F.lit(""), "transaction_date": F.lit("")}), groups)
+    assert sorted_tuples(totals, "feed_pos", "total") == [(0, 0.0), (2, 5.0), (3, 11.0), (4, 0.0), (7, 7.0)]
