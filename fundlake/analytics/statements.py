@@ -2,55 +2,70 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.analytics.holdings import allotted_units
-from fundlake.analytics.terms import is_purchase, is_redemption
+from fundlake.analytics.terms import is_purchase
 from fundlake.functions.dates import first_day_of, month_number
 from fundlake.functions.exact import exact_sum, exact_sum_if, exact_worth
-from fundlake.scratch import materialize
+from fundlake.operators.joins import with_group_summary
+from fundlake.operators.running import Groups, scan_groups
+from fundlake.scratch import scratch_table
+
+_TRADES_PER_TASK = 400_000
 
 
-def _carried_on(rows: DataFrame, keys: list[str], last_month: Column) -> DataFrame:
-    """Repeat each row for every `month` from its `since` until the key's next row, or else until `last_month`."""
+def _with_until(rows: DataFrame, keys: list[str], last_month: Column) -> DataFrame:
+    """Add the month `until` which a row holds from its `since`: that before the key's next row, or `last_month`."""
     until = F.coalesce(F.lead("since").over(Window.partitionBy(*keys).orderBy("since")) - 1, "last_month")
-    spans = rows.withColumn("last_month", last_month).withColumn("until", until)
-    return spans.withColumn("month", F.explode(F.sequence("since", "until"))).drop("last_month", "until")
+    return rows.withColumn("last_month", last_month).withColumn("until", until).drop("last_month")
 
 
-def monthly_statements(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per investor and month, from their first trade to the latest price: values, money moved and funds held.
-
-    A trade counts in the month of its price. Holdings are valued at the last price up to the month's end, however
-    old, and a negative balance is carried on without value. Trades are summed per fund and month first, so every
-    window is bounded by the calendar, also for a pooled account.
-    """
-    prices = materialize(prices.select("amfi_code", "nav_date", "nav"))
-    last_month, holding = prices.agg(F.max(month_number("nav_date"))).scalar(), ["investor_id", "amfi_code"]
+def _month_end_prices(prices: DataFrame, last_month: Column) -> DataFrame:
+    """Per fund, the list `navs` of its latest price at the end of each month from its `first_month` on."""
     closes = prices.groupBy("amfi_code", month_number("nav_date").alias("since")).agg(
         F.max_by("nav", "nav_date").alias("nav")
     )
+    span = F.struct("since", F.array_repeat("nav", F.col("until") - F.col("since") + 1).alias("navs"))
+    navs = F.flatten(F.sort_array(F.collect_list(span))["navs"])
+    spans = _with_until(closes, ["amfi_code"], last_month)
+    return spans.groupBy("amfi_code").agg(F.min("since").alias("first_month"), navs.alias("navs"))
+
+
+def _statements(trades: DataFrame, groups: type[Groups], month_ends: DataFrame, last_month: Column) -> DataFrame:
+    """Give each balance the prices of the months that it lasts, spread it over those, and total each month.
+
+    An ordinary investor's rows are brought together before each total, so that the months are never shuffled.
+    Those of a pooled account are first totalled where they lie.
+    """
+    holding, is_ordinary = ["investor_id", "amfi_code"], groups is Groups
     moves = (
-        allotted_units(transactions, prices)
-        .dropna(subset="price_date")
-        .groupBy(*holding, month_number("price_date").alias("since"))
+        (trades.repartition(*holding) if is_ordinary else trades)
+        .groupBy(*holding, "since")
         .agg(
-            exact_sum_if(is_purchase(), "amount").alias("invested"),
-            exact_sum_if(is_redemption(), "amount").alias("withdrawn"),
-            exact_sum(F.when(is_purchase(), F.col("units")).otherwise(-F.col("units"))).alias("units"),
+            exact_sum_if(F.col("buys"), "amount").alias("invested"),
+            exact_sum_if(~F.col("buys"), "amount").alias("withdrawn"),
+            exact_sum(F.when(F.col("buys"), F.col("units")).otherwise(-F.col("units"))).alias("units"),
         )
         .withColumn("balance", exact_sum("units", Window.partitionBy(*holding).orderBy("since")))
     )
-    # Spark's size estimate overlooks the repetition of rows, and so could pick a broadcast that is far too large.
-    month_ends = _carried_on(closes, ["amfi_code"], last_month).drop("since").hint("merge")
-    is_traded, is_held = F.col("month") == F.col("since"), F.col("balance") > 0
+    navs = F.slice("navs", F.col("since") - F.col("first_month") + 1, F.col("until") - F.col("since") + 1)
+    balances = with_group_summary(_with_until(moves, holding, last_month), month_ends, ["amfi_code"]).select(
+        "investor_id", "since", "invested", "withdrawn", "balance", navs.alias("navs")
+    )
+    if is_ordinary:
+        # Spark would size the tasks by the rows before they are spread.
+        tasks = max(trades.count() // _TRADES_PER_TASK, trades.sparkSession.sparkContext.defaultParallelism)
+        balances = balances.repartition(tasks, "investor_id")
+    is_traded, is_held = F.col("age") == 0, F.col("balance") > 0
     opening = F.lag("closing_value", 1, 0.0).over(Window.partitionBy("investor_id").orderBy("month"))
     return (
-        _carried_on(moves, holding, last_month)
-        .join(month_ends, ["amfi_code", "month"])
+        balances.select("*", F.posexplode("navs").alias("age", "nav"))
         .withColumn("worth", exact_worth("balance", "nav"))
-        .groupBy("investor_id", "month")
+        .groupBy("investor_id", (F.col("since") + F.col("age")).alias("month"))
         .agg(
             exact_sum_if(is_traded, "invested").alias("invested"),
             exact_sum_if(is_traded, "withdrawn").alias("withdrawn"),
@@ -67,3 +82,23 @@ def monthly_statements(transactions: DataFrame, prices: DataFrame) -> DataFrame:
             "funds_held",
         )
     )
+
+
+def monthly_statements(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per investor and month, from their first trade to the latest price: values, money moved and funds held.
+
+    A trade counts in the month of its price. Holdings are valued at the last price up to the month's end, however
+    old, and a negative balance is carried on without value. Trades are summed per fund and month first, so every
+    window is bounded by the calendar, also for a pooled account.
+    """
+    prices = scratch_table(prices.select("amfi_code", "nav_date", "nav"), "prices")
+    last_month = prices.agg(F.max(month_number("nav_date"))).scalar()
+    # Spark's size estimate overlooks the length of the lists, and so could pick a broadcast that is far too large.
+    month_ends = _month_end_prices(prices, last_month).hint("merge")
+    trades = (
+        allotted_units(transactions, prices)
+        .dropna(subset="price_date")
+        .withColumns({"since": month_number("price_date"), "buys": is_purchase()})
+        .select("investor_id", "amfi_code", "since", "buys", "amount", "units")
+    )
+    return scan_groups(trades, ["investor_id"], partial(_statements, month_ends=month_ends, last_month=last_month))

@@ -14,7 +14,7 @@ from fundlake.analytics import queries as analytics
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
-from fundlake.operators.running import Groups, SlicedGroups
+from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
@@ -199,3 +199,16 @@ def test_a_run_of_verified_transactions_is_totalled_once(spark, groups):
     steps = frame(spark, "investor_id string, feed_pos bigint, resets boolean, total double, purchases bigint", rows)
     totals = _unverified_totals(steps.withColumns({"transaction_id": F.lit(""), "transaction_date": F.lit("")}), groups)
     assert sorted_tuples(totals, "feed_pos", "total") == [(0, 0.0), (2, 5.0), (3, 11.0), (4, 0.0), (7, 7.0)]
+
+
+def test_the_months_of_ordinary_statements_are_not_shuffled(spark, feeds_dir, capsys):
+    analytics.investor_monthly_statements(spark, feeds_dir).explain()
+    after_spreading, spreading, _ = capsys.readouterr().out.partition("Generate")
+    assert spreading and "Exchange" not in after_spreading
+
+
+def test_pooled_accounts_get_the_same_statements(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
+    expected = run_sql(awkward_dir, sql_definition("investor_monthly_statements"))
+    assert_same_rows(analytics.investor_monthly_statements(session, awkward_dir).toArrow(), expected)
