@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.analytics import queries as analytics
+from fundlake.analytics.holdings import _up_to_last_sale
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
@@ -212,3 +213,10 @@ def test_pooled_accounts_get_the_same_statements(spark, awkward_dir):
     session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
     expected = run_sql(awkward_dir, sql_definition("investor_monthly_statements"))
     assert_same_rows(analytics.investor_monthly_statements(session, awkward_dir).toArrow(), expected)
+
+
+def test_lots_that_no_redemption_can_reach_are_not_matched(spark):
+    trades = [(1, 1, "SIP"), (1, 2, "Redemption"), (1, 2, "SIP"), (1, 3, "SIP"), (2, 1, "SIP")]
+    rows = [("I1", fund, date(2024, 1, day), kind) for fund, day, kind in trades]
+    schema = "investor_id string, amfi_code bigint, transaction_date date, transaction_type string"
+    assert sorted_tuples(_up_to_last_sale(frame(spark, schema, rows))) == rows[:3]
