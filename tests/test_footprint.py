@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,7 @@ from fundlake.analytics.holdings import _up_to_last_sale
 from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
+from fundlake.operators.constraints import Table, check_table
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
 from fundlake.plans import queries as jobs
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
@@ -220,3 +222,13 @@ def test_lots_that_no_redemption_can_reach_are_not_matched(spark):
     rows = [("I1", fund, date(2024, 1, day), kind) for fund, day, kind in trades]
     schema = "investor_id string, amfi_code bigint, transaction_date date, transaction_type string"
     assert sorted_tuples(_up_to_last_sale(frame(spark, schema, rows))) == rows[:3]
+
+
+def test_the_check_for_repeats_shuffles_no_counters_of_other_rules(spark, capsys):
+    table = Table("t", {"key": "bigint", "code": "int", "size": "int"}, unique=("code",), positive=("size",))
+    report = check_table(table, frame(spark, "key bigint, code int, size int", [(1, 5, 0), (None, 5, None)]), {})
+    report.explain()
+    per_code = re.findall(r"keys=\[code#.*functions=\[(partial.*)\]", capsys.readouterr().out)
+    assert per_code == ["partial_count(1)"]
+    broken = {row.rule: row.violations for row in report.collect() if row.violations}
+    assert broken == {"primary_key(key)": 1, "unique(code)": 1, "positive(size)": 1, "not_null(size)": 1}
