@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fundlake.cleaning import TRANSACTIONS
 from fundlake.operators.constraints import check_table, raise_on_violations
+from fundlake.operators.joins import with_possible_match
 from fundlake.operators.screening import REASON
 from fundlake.operators.selection import union_all
 from fundlake.plans.load import extend_dim_date
-from fundlake.scratch import materialize
+from fundlake.scratch import materialize, scratch_scope
 from fundlake.session import run_together
 from fundlake.sources.feeds import POSITION
 from fundlake.sources.store import Store
@@ -42,16 +43,12 @@ def append_rows(store: Store, fact: Fact, batch: DataFrame) -> DataFrame:
     return store.read(fact.name)
 
 
-def append_delivery(store: Store, raw_transactions: DataFrame, delivery: int) -> DataFrame:
-    """Clean a delivery and insert the transactions whose ids are new, so that a replay inserts nothing.
-
-    New rows continue the keys in feed order and carry the `delivery` number. Stored rows never change.
-    Returns the fact as read back.
-    """
+def _stage_delivery(store: Store, raw_transactions: DataFrame, delivery: int) -> None:
     fact = FACT_TRANSACTIONS
     screened = star.screen_for_load(fact, TRANSACTIONS.clean(raw_transactions), store.read(DIM_FUND.name))
     if fact.name in store:
-        stored_ids = store.read(fact.name).select(F.col("transaction_id").alias("stored_id"))
+        stored = with_possible_match(store.read(fact.name), raw_transactions, ["transaction_id"], "may_recur")
+        stored_ids = stored.where("may_recur").select(F.col("transaction_id").alias("stored_id"))
         is_stored = (F.col("transaction_id") == F.col("stored_id")) & F.col(REASON).isNull()
         screened = screened.join(stored_ids, is_stored, "left_anti")
     new_rows, quarantined = (
@@ -64,5 +61,15 @@ def append_delivery(store: Store, raw_transactions: DataFrame, delivery: int) ->
         partial(extend_dim_date, store, new_rows),
     ]
     run_together(store.spark, writes)
+
+
+def append_delivery(store: Store, raw_transactions: DataFrame, delivery: int) -> DataFrame:
+    """Clean a delivery and insert the transactions whose ids are new, so that a replay inserts nothing.
+
+    New rows continue the keys in feed order and carry the `delivery` number. Stored rows never change.
+    Returns the fact as read back.
+    """
+    with scratch_scope(store.spark):
+        _stage_delivery(store, raw_transactions, delivery)
     store.publish()
-    return store.read(fact.name)
+    return store.read(FACT_TRANSACTIONS.name)

@@ -19,11 +19,13 @@ from fundlake.learning.queries import sip_stop_prediction
 from fundlake.operators.constraints import Table, check_table
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
 from fundlake.plans import queries as jobs
+from fundlake.plans.appends import append_delivery
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
 from fundlake.quality.queries import missing_value_profile
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
+from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, read_feed
 from fundlake.sources.store import Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
@@ -232,3 +234,12 @@ def test_the_check_for_repeats_shuffles_no_counters_of_other_rules(spark, capsys
     assert per_code == ["partial_count(1)"]
     broken = {row.rule: row.violations for row in report.collect() if row.violations}
     assert broken == {"primary_key(key)": 1, "unique(code)": 1, "positive(size)": 1, "not_null(size)": 1}
+
+
+def test_overlapping_deliveries_keep_no_working_copies(spark, feeds_dir, tmp_path, scratch_bytes):
+    jobs.load_dim_fund(spark, feeds_dir, str(tmp_path))
+    store, raw = Store(spark, str(tmp_path)), read_feed(spark, feeds_dir, INVESTOR_TRANSACTIONS)
+    append_delivery(store, raw.where(F.col("feed_pos") <= ROWS - 10), 1)
+    stored = append_delivery(store, raw.where(F.col("feed_pos") > ROWS - 20), 2)
+    assert scratch_bytes() < 10 * ROWS
+    assert sorted_tuples(stored.groupBy("delivery").count()) == [(1, ROWS - 10), (2, 10)]
