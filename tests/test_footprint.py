@@ -243,3 +243,24 @@ def test_overlapping_deliveries_keep_no_working_copies(spark, feeds_dir, tmp_pat
     stored = append_delivery(store, raw.where(F.col("feed_pos") > ROWS - 20), 2)
     assert scratch_bytes() < 10 * ROWS
     assert sorted_tuples(stored.groupBy("delivery").count()) == [(1, ROWS - 10), (2, 10)]
+
+
+@pytest.fixture
+def scratch_labels(spark):
+    """Gives the labels of the folders that have been added to the shared folder since the test began."""
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.iterdir())
+    return lambda: {new.name.rpartition("-")[0] for new in set(folder.iterdir()) - before} - {"rdd"}
+
+
+def test_parsed_feeds_are_gone_before_any_fact_is_written(spark, feeds_dir, tmp_path, scratch_labels, monkeypatch):
+    present, replace = set(), Store.replace
+
+    def recording(store, name, *arguments, **options):
+        if name.startswith("fact_"):
+            present.update(scratch_labels())
+        return replace(store, name, *arguments, **options)
+
+    monkeypatch.setattr(Store, "replace", recording)
+    assert jobs.warehouse_data_dictionary(spark, feeds_dir, str(tmp_path)).count() == 43
+    assert present == {"slices"}
