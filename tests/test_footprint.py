@@ -264,3 +264,11 @@ def test_parsed_feeds_are_gone_before_any_fact_is_written(spark, feeds_dir, tmp_
     monkeypatch.setattr(Store, "replace", recording)
     assert jobs.warehouse_data_dictionary(spark, feeds_dir, str(tmp_path)).count() == 43
     assert present == {"slices"}
+
+
+def test_the_lines_of_a_csv_feed_are_not_kept_beside_its_fields(spark, tmp_path, scratch_labels):
+    header = ",".join(INVESTOR_TRANSACTIONS.content)
+    (tmp_path / "investor_transactions.csv").write_text(f"{header}\nT1,I1,1,SIP,5,2024-01-02,Verified,\n")
+    rows = read_feed(spark, str(tmp_path), INVESTOR_TRANSACTIONS)
+    assert "lines" not in scratch_labels()
+    assert sorted_tuples(rows, "feed_pos", "transaction_id", "amount") == [(1, "T1", "5")]
