@@ -17,11 +17,13 @@ from fundlake.cleaning import CLEANERS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
 from fundlake.operators.constraints import Table, check_table
+from fundlake.operators.ordered import value_ranges
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
 from fundlake.plans import queries as jobs
 from fundlake.plans.appends import append_delivery
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
 from fundlake.plans.export import export_tables
+from fundlake.plans.load import MAX_SINGLE_SORT_ROWS_SETTING
 from fundlake.quality.queries import missing_value_profile
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
@@ -30,6 +32,7 @@ from fundlake.sources.store import Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
 from fundlake.streaming.transactions import _unverified_totals
+from fundlake.warehouse.schema import FACTS
 from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
@@ -272,3 +275,27 @@ def test_the_lines_of_a_csv_feed_are_not_kept_beside_its_fields(spark, tmp_path,
     rows = read_feed(spark, str(tmp_path), INVESTOR_TRANSACTIONS)
     assert "lines" not in scratch_labels()
     assert sorted_tuples(rows, "feed_pos", "transaction_id", "amount") == [(1, "T1", "5")]
+
+
+@pytest.mark.parametrize("values", [[None], [7] * 9, [None, -(2**63), *range(40), 2**63 - 1]])
+def test_ranges_hold_every_value_once_and_in_order(spark, values):
+    rows = frame(spark, "value bigint", [(value,) for value in values])
+    ranges = [sorted_tuples(rows.where(in_range)) for in_range in value_ranges(rows, "value", len(values), 4)]
+    assert [value for members in ranges for (value,) in members] == values
+    assert max(len(set(members)) for members in ranges) <= 12
+
+
+@pytest.fixture(scope="module")
+def loaded_in_ranges(spark, awkward_dir, tmp_path_factory):
+    """A warehouse whose facts all counted as large when they were loaded."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("ranges")
+    session.conf.set(MAX_SINGLE_SORT_ROWS_SETTING, "1")
+    counts = jobs.load_warehouse(session, awkward_dir, str(folder))
+    assert_same_rows(counts.toArrow(), run_sql(awkward_dir, sql_definition("load_warehouse")))
+    return Store(session, f"{folder}/warehouse")
+
+
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_a_fact_that_is_numbered_in_ranges_gets_the_same_keys(loaded_in_ranges, awkward_dir, fact):
+    expected = run_sql(awkward_dir, sql_definition(f"load_{fact.name}"))
+    assert_same_rows(loaded_in_ranges.read(fact.name).toArrow(), expected)
