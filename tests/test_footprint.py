@@ -299,3 +299,13 @@ def loaded_in_ranges(spark, awkward_dir, tmp_path_factory):
 def test_a_fact_that_is_numbered_in_ranges_gets_the_same_keys(loaded_in_ranges, awkward_dir, fact):
     expected = run_sql(awkward_dir, sql_definition(f"load_{fact.name}"))
     assert_same_rows(loaded_in_ranges.read(fact.name).toArrow(), expected)
+
+
+def test_a_large_fact_is_written_a_few_whole_months_at_a_time(spark, tmp_path):
+    session, days = spark.newSession(), [f"2024-{month}-{day}" for month in range(1, 13) for day in (1, 15, 28)]
+    session.conf.set(MAX_SINGLE_SORT_ROWS_SETTING, "10")
+    data_dir = write_feeds(tmp_path, fund_master=[{}], nav_history=[{"nav_date": day} for day in days])
+    jobs.load_warehouse(session, data_dir, f"{tmp_path}/output")
+    store = Store(session, f"{tmp_path}/output/warehouse")
+    months = [len(list(Path(folder).glob("_partition=*"))) for folder in store.folders()["fact_nav"]]
+    assert sum(months) == 12 and max(months) <= 4 and store.read("fact_nav").count() == len(days)
