@@ -309,3 +309,8 @@ def test_a_large_fact_is_written_a_few_whole_months_at_a_time(spark, tmp_path):
     store = Store(session, f"{tmp_path}/output/warehouse")
     months = [len(list(Path(folder).glob("_partition=*"))) for folder in store.folders()["fact_nav"]]
     assert sum(months) == 12 and max(months) <= 4 and store.read("fact_nav").count() == len(days)
+
+
+def test_facts_are_stored_tightly_compressed(loaded_in_ranges):
+    stored = [file for fact in FACTS for file in loaded_in_ranges.read(fact.name).inputFiles()]
+    assert stored and all(file.endswith(".zstd.parquet") for file in stored)
