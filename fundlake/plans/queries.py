@@ -19,6 +19,7 @@ from fundlake.plans.refresh import clean_and_load
 from fundlake.plans.release import release_quarantines
 from fundlake.reports.standard import largest_funds
 from fundlake.scratch import scratch_dir
+from fundlake.session import job_settings
 from fundlake.sources.csv_lines import parse_csv_lines
 from fundlake.sources.feeds import (
     ARRIVAL,
@@ -28,6 +29,7 @@ from fundlake.sources.feeds import (
     INVESTOR_TRANSACTIONS,
     NAV_CORRECTIONS,
     NAV_HISTORY,
+    feed_bytes,
     read_branch_lines,
     read_feed,
 )
@@ -62,7 +64,8 @@ def _load_one(fact: Fact, data_dir: str, store: Store) -> DataFrame:
     """Replace one fact. Stored dimensions keep their keys, so the other facts stay valid."""
     _ensure_dim_fund(data_dir, store)
     cleaned = fact.source.clean(read_feed(store.spark, data_dir, fact.source.feed))
-    load.stage_fact(store, fact, cleaned)
+    with job_settings(store.spark, input_bytes=feed_bytes(store.spark, data_dir, fact.source.feed)):
+        load.stage_fact(store, fact, cleaned)
     store.publish()
     return store.read(fact.name)
 

@@ -314,3 +314,36 @@ def test_a_large_fact_is_written_a_few_whole_months_at_a_time(spark, tmp_path):
 def test_facts_are_stored_tightly_compressed(loaded_in_ranges):
     stored = [file for fact in FACTS for file in loaded_in_ranges.read(fact.name).inputFiles()]
     assert stored and all(file.endswith(".zstd.parquet") for file in stored)
+
+
+@pytest.fixture
+def tasks_follow_the_feed(spark, feeds_dir, monkeypatch, request):
+    """Tells whether a query gives a large feed many tasks, although its session allows large splits."""
+    context, tracker, session = spark.sparkContext, spark.sparkContext.statusTracker(), spark.newSession()
+    tasks, size = 4 * context.defaultParallelism, Path(feeds_dir, "investor_transactions.parquet").stat().st_size
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr("fundlake.session._TASK_INPUT_BYTES", size // tasks)
+
+    def run(query) -> bool:
+        context.setLocalProperty("spark.jobGroup.id", request.node.name)
+        try:
+            query(session, feeds_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        started = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(request.node.name)]
+        stages = [tracker.getStageInfo(stage) for job in started for stage in job.stageIds]
+        return any(stage.numTasks >= tasks for stage in stages if stage)
+
+    return run
+
+
+def test_shuffles_grow_with_the_input_in_a_session_that_has_its_own_task_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    with job_settings(session, input_bytes=8 << 30):
+        assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "2048"
+
+
+def test_more_transactions_are_loaded_in_more_tasks(tasks_follow_the_feed):
+    assert tasks_follow_the_feed(jobs.load_fact_transactions)
