@@ -11,6 +11,7 @@ from fundlake.functions.dates import parse_date
 from fundlake.functions.numbers import parse_number
 from fundlake.functions.text import null_if_missing, standardize
 from fundlake.operators.constraints import assert_allowed
+from fundlake.operators.joins import with_possible_match
 from fundlake.operators.screening import REASON, Rules, accepted
 from fundlake.operators.selection import first_k_per_key
 from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, POSITION
@@ -74,8 +75,14 @@ class TransactionCleaner(Cleaner):
         return first_k_per_key(accepted(screened), self.keys, [POSITION], 1, "_copy").drop("_copy")
 
     def for_export(self, traced: DataFrame) -> DataFrame:
-        """Compliance reads these files, so the write fails rather than let an unknown KYC status through."""
-        return assert_allowed(super().for_export(traced), "kyc_status", KYC_STATUSES)
+        """Compliance reads these files, so the write fails rather than let an unknown KYC status through.
+
+        `traced` is cheap to read again, so its ids are counted first, and only rows that may be copies are sorted.
+        """
+        repeated = accepted(traced).groupBy(*self.keys).count().where(F.col("count") > 1)
+        rows, may_repeat = with_possible_match(traced, repeated, self.keys, "_may_repeat"), F.col("_may_repeat")
+        first_copies = accepted(rows.where(~may_repeat)).unionByName(self.first_copies(rows.where(may_repeat)))
+        return assert_allowed(self._finish(first_copies), "kyc_status", KYC_STATUSES)
 
     def count(self, traced: DataFrame) -> DataFrame:
         return self._count_screened(traced, {rule: F.col(REASON) == rule for rule in self.rules})

@@ -51,7 +51,8 @@ from fundlake.warehouse.views import StoredWarehouse
 
 
 def _clean_one(cleaner: Cleaner, data_dir: str, store: Store) -> DataFrame:
-    clean.write_clean_feeds(store, clean.read_raw_feeds(store.spark, data_dir, [cleaner]))
+    with job_settings(store.spark, input_bytes=feed_bytes(store.spark, data_dir, cleaner.feed)):
+        clean.write_clean_feeds(store, clean.read_raw_feeds(store.spark, data_dir, [cleaner]))
     return store.read(cleaner.output).select(*cleaner.columns)
 
 

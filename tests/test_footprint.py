@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.analytics import queries as analytics
 from fundlake.analytics.holdings import _up_to_last_sale
-from fundlake.cleaning import CLEANERS
+from fundlake.cleaning import CLEANERS, TRANSACTIONS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
 from fundlake.operators.constraints import Table, check_table
@@ -33,7 +33,7 @@ from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
 from fundlake.streaming.transactions import _unverified_totals
 from fundlake.warehouse.schema import FACTS
-from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, write_feeds
+from tests.support import assert_same_rows, feed_frame, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
 
@@ -347,3 +347,22 @@ def test_shuffles_grow_with_the_input_in_a_session_that_has_its_own_task_size(sp
 
 def test_more_transactions_are_loaded_in_more_tasks(tasks_follow_the_feed):
     assert tasks_follow_the_feed(jobs.load_fact_transactions)
+
+
+def test_only_transactions_that_may_be_copies_are_sorted_for_the_clean_feed(spark, monkeypatch):
+    copies = [{"transaction_id": name} for name in ("T1", "T2", None, "N/A")]
+    raw = feed_frame(spark, INVESTOR_TRANSACTIONS, [{"amount": "0"}, *[{}] * 499, *copies])
+    compared, first_copies = [], type(TRANSACTIONS).first_copies
+
+    def recording(cleaner, screened):
+        compared.extend(sorted_tuples(screened, "feed_pos"))
+        return first_copies(cleaner, screened)
+
+    monkeypatch.setattr(type(TRANSACTIONS), "first_copies", recording)
+    kept = TRANSACTIONS.for_export(TRANSACTIONS.trace(raw))
+    assert sorted_tuples(kept, "feed_pos") == [(position,) for position in (*range(2, 501), 503)]
+    assert compared == [(2,), (502,), (503,), (504,)]
+
+
+def test_more_transactions_are_cleaned_in_more_tasks(tasks_follow_the_feed):
+    assert tasks_follow_the_feed(jobs.clean_investor_transactions)
