@@ -13,8 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.learning import categories, inflows, recommendations, segments, sip_stops, unusual
-from fundlake.scratch import materialize
+from fundlake.scratch import materialize, scratch_scope, scratch_table
+from fundlake.session import job_settings
 from fundlake.sources.store import Store
+from fundlake.warehouse.schema import FACT_TRANSACTIONS
 from fundlake.warehouse.views import open_warehouse
 
 logger = logging.getLogger(__name__)
@@ -40,11 +42,12 @@ def sip_stop_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_month: date = date(2025, 12, 1)
 ) -> DataFrame:
     """The chance that each SIP paid in `last_month` stops, learned from nothing later, beside what happened."""
-    store, table = Store.at(spark, output_dir), "sip_stops"
-    sips = materialize(sip_stops.running_sips(open_warehouse(spark, data_dir).transactions, last_month))
-    model = sip_stops.StopModel.fit(sips)
-    predictions = store.replace(table, model.predict(sips))
-    return _publish(store, table, model, area_under_roc=sip_stops.area_under_roc(predictions))
+    store, table, warehouse = Store.at(spark, output_dir), "sip_stops", open_warehouse(spark, data_dir)
+    with job_settings(spark, input_bytes=warehouse.size_in_bytes(FACT_TRANSACTIONS)), scratch_scope(spark):
+        sips = scratch_table(sip_stops.running_sips(warehouse.transactions, last_month), "sips")
+        model = sip_stops.StopModel.fit(sips)
+        predictions = store.replace(table, model.predict(sips))
+        return _publish(store, table, model, area_under_roc=sip_stops.area_under_roc(predictions))
 
 
 def sip_inflow_forecast(

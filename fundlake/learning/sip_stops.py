@@ -9,18 +9,49 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.analytics.terms import is_redemption, is_sip, is_verified
 from fundlake.functions.dates import month_number
 from fundlake.learning import WEIGHT_PLACES
 from fundlake.operators.joins import with_group_summary
-from fundlake.scratch import materialize
+from fundlake.scratch import scratch_table
 
 QUARTER = 3
 
 
+def _holdings_at_cutoffs(months: DataFrame) -> DataFrame:
+    """Each holding's totals up to every cutoff since its first month, from one pass over its months in order.
+
+    `recently_paid`, `unverified` and `stopped` hold only where the holding has a trade in the cutoff's own month.
+    """
+    month, paid_month = F.col("month"), F.when(F.col("paid"), F.col("month"))
+    holding = Window.partitionBy("investor_id", "amfi_code").orderBy("month")
+    past = holding.rowsBetween(Window.unboundedPreceding, 0)
+    totals = months.where(month <= QUARTER).select(
+        "investor_id",
+        "amfi_code",
+        F.count(paid_month).over(past).alias("paid_months"),
+        F.min(paid_month).over(past).alias("first_paid"),
+        F.max(paid_month).over(past).alias("last_paid"),
+        F.count(paid_month).over(holding.rangeBetween(-QUARTER, -1)).alias("recently_paid"),
+        "unverified",
+        F.sum("trades").over(past).alias("trades"),
+        F.sum("redemptions").over(past).alias("redemptions"),
+        (F.count(paid_month).over(holding.rangeBetween(1, QUARTER)) == 0).alias("stopped"),
+        "month",
+        F.least(F.lead(month).over(holding) - 1, F.lit(0)).alias("until"),
+    )
+    # A month's totals stand for every cutoff from it until just before the holding's next month.
+    nearest, furthest = F.ceil(-F.col("until") / QUARTER).cast("int"), F.floor(-month / QUARTER).cast("int")
+    return (
+        totals.where(nearest <= furthest)
+        .select(F.explode(F.sequence(nearest, furthest)).alias("quarters_back"), *totals.drop("month", "until").columns)
+        .withColumns({name: F.col(name) + QUARTER * F.col("quarters_back") for name in ("first_paid", "last_paid")})
+    )
+
+
 def running_sips(transactions: DataFrame, last_month: date) -> DataFrame:
     """One row per SIP that was paid in `last_month`, or in the month any number of `quarters_back` from it.
 
@@ -34,25 +65,7 @@ def running_sips(transactions: DataFrame, last_month: date) -> DataFrame:
         F.count("*").alias("trades"),
         F.count_if(is_redemption()).alias("redemptions"),
     )
-    month, paid = F.col("month") + QUARTER * F.col("quarters_back"), F.col("paid")
-    is_past = month <= 0
-    # A month counts for every earlier cutoff whose following quarter it does not lie beyond.
-    furthest_back = F.floor((QUARTER - F.col("month")) / QUARTER).cast("int")
-    holdings = materialize(
-        months.where(F.col("month") <= QUARTER)
-        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), furthest_back)))
-        .groupBy("quarters_back", "investor_id", "amfi_code")
-        .agg(
-            F.count_if(is_past & paid).alias("paid_months"),
-            F.min(F.when(is_past & paid, month)).alias("first_paid"),
-            F.max(F.when(is_past & paid, month)).alias("last_paid"),
-            F.count_if(paid & month.between(-QUARTER, -1)).alias("recently_paid"),
-            F.bool_or((month == 0) & F.col("unverified")).alias("unverified"),
-            F.sum(F.when(is_past, F.col("trades"))).alias("trades"),
-            F.sum(F.when(is_past, F.col("redemptions"))).alias("redemptions"),
-            (~F.bool_or(paid & month.between(1, QUARTER))).alias("stopped"),
-        )
-    )
+    holdings = scratch_table(_holdings_at_cutoffs(months), "holdings")
     # Half a stop in twelve months is added, so that a short history does not give an extreme rate.
     investors = holdings.groupBy("quarters_back", "investor_id").agg(
         ((F.count_if(F.col("last_paid") < -1) + 0.5) / (F.sum("paid_months") + 12)).alias("stops_per_month"),

@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.functions.dates import date_of_key
-from fundlake.sources.feeds import FUND_MASTER, POSITION, read_feed
+from fundlake.sources import files
+from fundlake.sources.feeds import FUND_MASTER, POSITION, feed_bytes, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse import star
 from fundlake.warehouse.schema import (
@@ -38,6 +39,10 @@ class Warehouse(ABC):
     def star_join(self, fact: Fact) -> DataFrame:
         """A fact with its fund's columns, and its date under the feed's name for it."""
 
+    @abstractmethod
+    def size_in_bytes(self, fact: Fact) -> int:
+        """The size of the files that a fact is read from."""
+
     @property
     def prices(self) -> DataFrame:
         """One row per fund and `nav_date`."""
@@ -81,6 +86,9 @@ class StoredWarehouse(Warehouse):
     def star_join(self, fact: Fact) -> DataFrame:
         return self.fact(fact).join(self.funds, "fund_key").withColumn(fact.date, date_of_key("date_key"))
 
+    def size_in_bytes(self, fact: Fact) -> int:
+        return sum(files.size_in_bytes(self.store.spark, path) for path in self.store.folders().get(fact.name, []))
+
     def register_views(self) -> None:
         """Make the six tables available to `spark.sql` under their names."""
         for table in TABLES:
@@ -108,6 +116,9 @@ class FeedWarehouse(Warehouse):
     def star_join(self, fact: Fact) -> DataFrame:
         return self._loadable(fact)
 
+    def size_in_bytes(self, fact: Fact) -> int:
+        return feed_bytes(self.spark, self.data_dir, fact.source.feed)
+
     @property
     def sized_performance(self) -> DataFrame:
         """Both facts come from the same clean rows, so the feed is cleaned once and not joined with itself."""

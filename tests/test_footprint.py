@@ -16,6 +16,7 @@ from fundlake.analytics.holdings import _up_to_last_sale
 from fundlake.cleaning import CLEANERS, TRANSACTIONS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
+from fundlake.learning.sip_stops import _holdings_at_cutoffs
 from fundlake.operators.constraints import Table, check_table
 from fundlake.operators.ordered import value_ranges
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
@@ -366,3 +367,20 @@ def test_only_transactions_that_may_be_copies_are_sorted_for_the_clean_feed(spar
 
 def test_more_transactions_are_cleaned_in_more_tasks(tasks_follow_the_feed):
     assert tasks_follow_the_feed(jobs.clean_investor_transactions)
+
+
+def test_a_holdings_months_are_not_repeated_for_every_cutoff_before_a_shuffle(spark, capsys):
+    columns = "month int, paid boolean, unverified boolean, trades bigint, redemptions bigint"
+    rows = [("I1", 1, month, month != -1, False, 2, 0) for month in (-10, -3, -1, 0, 4)]
+    holdings = _holdings_at_cutoffs(frame(spark, f"investor_id string, amfi_code bigint, {columns}", rows))
+    holdings.explain()
+    after_spreading, spreading, _ = capsys.readouterr().out.partition("Generate")
+    assert spreading and not re.search("Exchange|Aggregate", after_spreading)
+    totals = sorted_tuples(holdings, "quarters_back", "paid_months", "first_paid", "last_paid", "trades")
+    assert totals == [(0, 3, -10, 0, 8), (1, 2, -7, 0, 4), (2, 1, -4, -4, 2), (3, 1, -1, -1, 2)]
+    running = holdings.where(F.col("last_paid") == 0)
+    assert sorted_tuples(running, "quarters_back", "recently_paid", "stopped") == [(0, 1, True), (1, 0, False)]
+
+
+def test_more_sip_stops_are_predicted_in_more_tasks(tasks_follow_the_feed):
+    assert tasks_follow_the_feed(sip_stop_prediction)
