@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.analytics import flows, holdings, investors, peers, returns, risk, similarity, sketches, statements
-from fundlake.scratch import materialize, scratch_table
+from fundlake.scratch import materialize, scratch_result, scratch_table
+from fundlake.session import job_settings
 from fundlake.sources.feeds import FUND_CHANGES, read_feed
 from fundlake.sources.store import Store
 from fundlake.warehouse.history import merger_survivors
+from fundlake.warehouse.schema import FACT_TRANSACTIONS
 from fundlake.warehouse.views import open_warehouse
 
 
@@ -171,7 +173,9 @@ def investor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kyc_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes in investors' KYC status, with what was traded under the earlier one."""
-    return investors.kyc_changes(open_warehouse(spark, data_dir).transactions)
+    warehouse = open_warehouse(spark, data_dir)
+    with job_settings(spark, input_bytes=warehouse.size_in_bytes(FACT_TRANSACTIONS)):
+        return scratch_result(spark, lambda: investors.kyc_changes(warehouse.transactions), "changes")
 
 
 def kyc_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -384,3 +384,12 @@ def test_a_holdings_months_are_not_repeated_for_every_cutoff_before_a_shuffle(sp
 
 def test_more_sip_stops_are_predicted_in_more_tasks(tasks_follow_the_feed):
     assert tasks_follow_the_feed(sip_stop_prediction)
+
+
+def test_more_kyc_changes_are_traced_in_more_tasks(tasks_follow_the_feed):
+    assert tasks_follow_the_feed(analytics.kyc_status_changes)
+
+
+def test_kyc_changes_leave_no_sort_to_the_callers_partitions(spark, feeds_dir, capsys, scratch_labels):
+    analytics.kyc_status_changes(spark, feeds_dir).explain()
+    assert "Exchange" not in capsys.readouterr().out and scratch_labels() == {"changes"}
