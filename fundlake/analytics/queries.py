@@ -211,9 +211,9 @@ def fund_investor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_investors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct investors per category by month, year and overall, from stored monthly sketches."""
-    store = Store.at(spark, output_dir)
-    monthly = sketches.investor_sketches(open_warehouse(spark, data_dir).transactions)
-    stored = store.replace("investor_sketches", monthly)
+    store, warehouse = Store.at(spark, output_dir), open_warehouse(spark, data_dir)
+    with job_settings(spark, sketches.SKETCH_DEFAULTS, warehouse.size_in_bytes(FACT_TRANSACTIONS)):
+        stored = store.replace("investor_sketches", sketches.investor_sketches(warehouse.transactions))
     store.publish()
     return sketches.active_investors(stored)
 

@@ -393,3 +393,7 @@ def test_more_kyc_changes_are_traced_in_more_tasks(tasks_follow_the_feed):
 def test_kyc_changes_leave_no_sort_to_the_callers_partitions(spark, feeds_dir, capsys, scratch_labels):
     analytics.kyc_status_changes(spark, feeds_dir).explain()
     assert "Exchange" not in capsys.readouterr().out and scratch_labels() == {"changes"}
+
+
+def test_more_active_investors_are_estimated_in_more_tasks(tasks_follow_the_feed):
+    assert tasks_follow_the_feed(analytics.approx_active_investors)
