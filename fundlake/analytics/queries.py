@@ -158,7 +158,8 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's money-weighted yearly return over all their funds."""
     warehouse = open_warehouse(spark, data_dir)
-    return holdings.money_weighted_returns(warehouse.transactions, warehouse.prices)
+    transactions, prices = warehouse.transactions, warehouse.prices
+    return scratch_result(spark, lambda: holdings.money_weighted_returns(transactions, prices), "returns")
 
 
 def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

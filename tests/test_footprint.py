@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.analytics import queries as analytics
-from fundlake.analytics.holdings import _up_to_last_sale
+from fundlake.analytics.holdings import _up_to_last_sale, money_weighted_returns
 from fundlake.cleaning import CLEANERS, TRANSACTIONS
 from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
@@ -34,6 +34,7 @@ from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
 from fundlake.streaming.transactions import _unverified_totals
 from fundlake.warehouse.schema import FACTS
+from fundlake.warehouse.views import open_warehouse
 from tests.support import assert_same_rows, feed_frame, frame, run_sql, sorted_tuples, write_feeds
 
 ROWS = 3000
@@ -397,3 +398,15 @@ def test_kyc_changes_leave_no_sort_to_the_callers_partitions(spark, feeds_dir, c
 
 def test_more_active_investors_are_estimated_in_more_tasks(tasks_follow_the_feed):
     assert tasks_follow_the_feed(analytics.approx_active_investors)
+
+
+@pytest.mark.parametrize("odd", [[], ["0.00001", "0.00002"]])
+def test_returns_sum_trades_in_decimals_only_where_they_need_them(spark, tmp_path, odd):
+    trades = [{"amount": "0.1"}, {"amount": "0.2"}, *[{"investor_id": "I2", "amount": amount} for amount in odd]]
+    data_dir = write_feeds(tmp_path, fund_master=[{}], nav_history=[{}], investor_transactions=trades)
+    warehouse = open_warehouse(spark, data_dir)
+    returns = money_weighted_returns(warehouse.transactions, warehouse.prices)
+    plan = returns._jdf.queryExecution().executedPlan().toString()
+    assert bool(re.search(r"keys=\[investor_id#\d+, transaction_date#.*decimal", plan)) == bool(odd)
+    expected = [("I1", 0.3, 0.3), *([("I2", 0.00003, 0.0)] if odd else [])]
+    assert sorted_tuples(returns, "investor_id", "invested", "market_value") == expected
