@@ -7,6 +7,8 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fundlake.definitions import sql_definition
 from fundlake.llm import queries
+from fundlake.scratch import shared_dir
 from tests.llm.brute_force import plain_components, plain_fingerprint, stripped_plainly
 from tests.llm.samples import documents, documents_table, odd_rows, prose, rows_of
 from tests.support import assert_same_rows, sorted_tuples, tuples
@@ -170,3 +173,17 @@ def test_a_broken_off_run_resumes_after_its_last_finished_stage(spark, tmp_path,
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], {}) == [[]] * 5
+
+
+def test_the_pipeline_keeps_no_working_copy_of_the_corpus(spark, tmp_path):
+    shared = Path(urlparse(shared_dir(spark)).path)
+    before = set(shared.iterdir())
+    assert len(run_pipeline(spark, tmp_path, [(n, prose(n)) for n in range(5)], {})[3]) == 5
+    left = {new.name.rpartition("-")[0] for new in set(shared.iterdir()) - before}
+    assert not left & {"landing", "scanned", "pieces"}
+
+
+def test_the_places_of_pieces_are_not_broadcast(spark, folder, capsys):
+    corpus_pipeline.pack_sequences(spark, documents(spark, [(1, prose(1))]), folder).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
