@@ -362,7 +362,7 @@ def test_only_transactions_that_may_be_copies_are_sorted_for_the_clean_feed(spar
 
     monkeypatch.setattr(type(TRANSACTIONS), "first_copies", recording)
     kept = TRANSACTIONS.for_export(TRANSACTIONS.trace(raw))
-    assert sorted_tuples(kept, "feed_pos") == [(position,) for position in (*range(2, 501), 503)]
+    assert sorted_tuples(kept, "feed_pos") == [(position,) for position in (*range(2, 501), 501, 503)]
     assert compared == [(2,), (502,), (503,), (504,)]
 
 
