@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from datetime import date, datetime
 from functools import partial
@@ -18,8 +19,9 @@ from fundlake.definitions import sql_definition
 from fundlake.learning.queries import sip_stop_prediction
 from fundlake.learning.sip_stops import _holdings_at_cutoffs
 from fundlake.operators.constraints import Table, check_table
-from fundlake.operators.ordered import value_ranges
+from fundlake.operators.ordered import number_rows, value_ranges
 from fundlake.operators.running import MAX_GROUP_ROWS_SETTING, Groups, SlicedGroups
+from fundlake.plans import load
 from fundlake.plans import queries as jobs
 from fundlake.plans.appends import append_delivery
 from fundlake.plans.clean import MAX_PLAIN_ROWS_SETTING
@@ -28,12 +30,13 @@ from fundlake.plans.load import MAX_SINGLE_SORT_ROWS_SETTING
 from fundlake.quality.queries import missing_value_profile
 from fundlake.scratch import scratch_scope, scratch_table, shared_dir
 from fundlake.session import RUNTIME_DEFAULTS, job_settings, run_together
-from fundlake.sources.feeds import INVESTOR_TRANSACTIONS, read_feed
-from fundlake.sources.store import Store
+from fundlake.sources.feeds import FUND_MASTER, INVESTOR_TRANSACTIONS, read_feed
+from fundlake.sources.store import GZIP_CSV, Store
 from fundlake.streaming.first_copies import new_first_copies, with_copy_counts
 from fundlake.streaming.prices import price_orders
 from fundlake.streaming.transactions import _unverified_totals
-from fundlake.warehouse.schema import FACTS
+from fundlake.warehouse import star
+from fundlake.warehouse.schema import FACT_NAV, FACTS, TABLES
 from fundlake.warehouse.views import open_warehouse
 from tests.support import assert_same_rows, feed_frame, frame, run_sql, sorted_tuples, write_feeds
 
@@ -318,6 +321,68 @@ def test_facts_are_stored_tightly_compressed(loaded_in_ranges):
     assert stored and all(file.endswith(".zstd.parquet") for file in stored)
 
 
+def test_keys_are_counted_exactly_without_shuffling_each_of_them(spark, tmp_path, capsys):
+    store, keys = Store(spark, str(tmp_path)), [None, -32768, -1, 0, 1, 1, 32768, 32769, 32769]
+    for table in TABLES:
+        store.replace(table.name, frame(spark, f"{table.key} {table.columns[table.key]}", [(key,) for key in keys]))
+    ranges = load.key_ranges(store)
+    ranges.explain()
+    assert not re.search(r"hashpartitioning\(\w+_key#", capsys.readouterr().out)
+    assert sorted_tuples(ranges) == sorted((table.name, 9, 6, -32768, 32769) for table in TABLES)
+
+
+def test_numbering_rising_values_takes_little_disk(spark, scratch_bytes):
+    numbered = number_rows(spark.range(200_000), ["id"], "number", start=0)
+    assert numbered.where("id = number").count() == 200_000 and scratch_bytes() < 50_000
+
+
+def daily_prices(spark, days: int):
+    """Clean prices of fund 1, at scattered feed positions."""
+    day = "date_add(date '2024-01-01', cast(id as int)) as nav_date"
+    return spark.range(days).selectExpr("1L as amfi_code", day, "cast(id > 0 as double) as nav", "hash(id) as feed_pos")
+
+
+def test_only_quarantined_prices_carry_their_feed_position_through_the_sort(spark, scratch_bytes):
+    prices, funds = daily_prices(spark, 100_000), frame(spark, "amfi_code bigint, fund_key bigint", [(1, 1)])
+    rows, quarantined = star.number_and_split(FACT_NAV, star.screen_for_load(FACT_NAV, prices, funds))
+    assert rows.count() == 99_999 and scratch_bytes() < 100_000
+    assert sorted_tuples(quarantined, *prices.columns) == sorted_tuples(prices.where("nav = 0"))
+
+
+@pytest.fixture
+def store_with_a_fund(spark, tmp_path):
+    store = Store(spark.newSession(), str(tmp_path))
+    with scratch_scope(store.spark):
+        load.begin_load(store, feed_frame(store.spark, FUND_MASTER, [{}]))
+    return store
+
+
+def test_a_very_large_fact_is_staged_in_more_ranges(store_with_a_fund):
+    store = store_with_a_fund
+    store.spark.conf.set(MAX_SINGLE_SORT_ROWS_SETTING, "10")
+    load.stage_fact(store, FACT_NAV, daily_prices(store.spark, 730), 730)
+    keys = [key for _, key in sorted_tuples(store.read(FACT_NAV.name), "date_key", "nav_key")]
+    assert len(store.folders()[FACT_NAV.name]) == 8 and keys == [*range(1, 730)]
+
+
+def test_numbered_rows_are_gone_before_their_fact_is_checked(store_with_a_fund, scratch_labels, monkeypatch):
+    present, enforce = [], load.enforce_constraints
+
+    def recording(*arguments):
+        present.append(scratch_labels())
+        return enforce(*arguments)
+
+    monkeypatch.setattr(load, "enforce_constraints", recording)
+    load.stage_fact(store_with_a_fund, FACT_NAV, daily_prices(store_with_a_fund.spark, 3))
+    assert present == [set()]
+
+
+def test_compressed_csv_is_packed_as_tightly_as_gzip_usually_does(spark, tmp_path):
+    Store(spark, str(tmp_path)).replace("prices", daily_prices(spark, 20_000).coalesce(1), GZIP_CSV)
+    (packed,) = [file.read_bytes() for file in tmp_path.rglob("part-*")]
+    assert len(packed) <= 1.02 * len(gzip.compress(gzip.decompress(packed), 6))
+
+
 @pytest.fixture
 def tasks_follow_the_feed(spark, feeds_dir, monkeypatch, request):
     """Tells whether a query gives a large feed many tasks, although its session allows large splits."""
